@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import sum_or_zero
+from soundmart.functions.aggregates import sum_or_zero, sums
 from soundmart.functions.dates import enclosing_periods, month_start
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.ordering import OrderedScan
@@ -29,67 +29,82 @@ def rolling_active_users(listening: DataFrame, spans: Sequence[int] = (1, 7, 30)
     pause = F.least(F.datediff(next_day, "playdate"), F.lit(max(spans)))
     pauses = active.select("playdate", pause.alias("pause")).groupBy("playdate", "pause").count()
 
-    names = [f"users_{span}d" for span in spans]
+    levels = {f"users_{span}d": F.when(F.col("span") == span, F.col("change")).otherwise(0) for span in spans}
     changes = (
         pauses.withColumn("span", F.explode(F.lit(list(spans))))
         .selectExpr("*", "stack(2, playdate, count, date_add(playdate, least(pause, span)), -count) AS (date, change)")
-        .selectExpr("playdate", "date", *(f"if(span = {span}, change, 0) AS {name}" for span, name in zip(spans, names)))
+        .withColumns(levels)
     )
-    return daily_levels(changes, "playdate", *names)
+    return daily_levels(changes, "playdate", *levels)
 
 
 def listener_retention(listening: DataFrame) -> DataFrame:
     """Each month's listeners as first-time, retained and returned ones, and those of the month before who lapsed."""
-    active = without_nulls(listening, "userid").select("userid", month_start("playdate").alias("month_start")).distinct()
+    active = without_nulls(listening, "userid").select("userid", month_start("playdate").alias("month_start"))
     previous = F.lag("month_start").over(Window.partitionBy("userid").orderBy("month_start"))
-    monthly = active.withColumn("previous", previous).groupBy("month_start").agg(
-        F.expr("count(*) AS active"),
-        F.expr("count_if(previous IS NULL) AS first_time"),
-        F.expr("count_if(previous = add_months(month_start, -1)) AS retained"),
-        F.expr("count_if(previous < add_months(month_start, -1)) AS returned"),
+    by_month = active.distinct().withColumn("previous", previous).groupBy("month_start")
+    month_before = F.add_months("month_start", -1)
+    monthly = by_month.agg(
+        F.count("*").alias("active"),
+        F.count_if(F.isnull("previous")).alias("first_time"),
+        F.count_if(F.col("previous") == month_before).alias("retained"),
+        F.count_if(F.col("previous") < month_before).alias("returned"),
     )
-    months = fill_months(monthly, F.lit(True), *monthly.columns[1:])
+    months = fill_months(monthly, F.lit(True), "active", "first_time", "retained", "returned")
     return months.withColumn("lapsed", F.lag("active", 1, 0).over(Window.orderBy("month_start")) - F.col("retained"))
 
 
 def listening_rollup(listening: DataFrame) -> DataFrame:
     """Listeners, plays and `listeningtime` per `genre` and for all genres, by month, quarter, year and all time.
 
-    Plays are reduced to one row per user, genre and month before they are fanned out to the eight totals.
+    A user counts for a period in their first active month of it, that is, when their previous one lies outside. That
+    makes distinct counts additive, so only monthly totals, not users or plays, are fanned out to the four periods.
     """
-    sums = (F.sum("totalplays").alias("totalplays"), F.sum("listeningtime").alias("listeningtime"))
-    monthly = (
+    measures = sums("totalplays", "listeningtime")
+    per_user = (
         listening.withColumnRenamed("playcount", "totalplays")
-        .groupBy("userid", F.expr("coalesce(genre, 'unknown') AS genre"), month_start("playdate").alias("month"))
-        .agg(*sums)
+        .withColumn("genre", F.explode(F.array(F.coalesce("genre", F.lit("unknown")), F.lit("ALL"))))
+        .groupBy("userid", "genre", month_start("playdate").alias("month"))
+        .agg(*measures)
     )
-    return (
-        monthly.withColumn("period", F.explode(F.array(*enclosing_periods("month"))))
-        .withColumn("genre", F.expr("explode(array(genre, 'ALL'))"))
-        .groupBy("genre", "period")
-        .agg(F.count_distinct("userid").alias("listeners"), *sums)
+    monthly = (
+        per_user.withColumn("previous", F.lag("month").over(Window.partitionBy("userid", "genre").orderBy("month")))
+        .groupBy("genre", "month", "previous")
+        .agg(F.count("userid").alias("users"), *measures)
     )
+    periods = monthly.select("*", F.posexplode(F.array(*enclosing_periods("month"))).alias("level", "period"))
+    is_first = F.isnull("previous") | (F.get(F.array(*enclosing_periods("previous")), "level") != F.col("period"))
+    listeners = sum_or_zero(F.when(is_first, F.col("users"))).alias("listeners")
+    return periods.groupBy("genre", "period").agg(listeners, *measures)
 
 
 def year_in_review(listening: DataFrame, users: DataFrame) -> DataFrame:
     """Each known user's active days, `listeningtime`, favourite track and artist, and rank among all listeners.
 
-    Ties between favourites go to the lower id, and users with equal listening time share a rank.
+    Ties between favourites go to the lower id, and users with equal listening time share a rank. Every play is
+    tallied under three facets at once, so that the plays are read and shuffled a single time.
     """
     facets = "stack(3, 'day', bigint(unix_date(playdate)), 'track', trackid, 'artist', artistid) AS (facet, id)"
     tallies = (
         without_nulls(listening.selectExpr("userid", "playcount", "listeningtime", facets), "userid", "id")
         .groupBy("userid", "facet", "id")
-        .agg(F.sum("playcount").alias("plays"), F.sum("listeningtime").alias("listeningtime"))
+        .agg(*sums("playcount", "listeningtime"))
     )
+
+    def of_facet(facet: str, value: Column) -> Column:
+        return F.when(F.col("facet") == facet, value)
+
+    most_played_first = F.struct(-F.col("playcount"), "id")
     summaries = tallies.groupBy("userid").agg(
-        F.expr("count_if(facet = 'day') AS active_days"),
-        sum_or_zero(F.expr("if(facet = 'day', listeningtime, 0)")).alias("listeningtime"),
-        F.expr("min(if(facet = 'track', struct(-plays, id), NULL)).id AS top_trackid"),
-        F.expr("min(if(facet = 'artist', struct(-plays, id), NULL)).id AS top_artistid"),
+        F.count(of_facet("day", F.col("id"))).alias("active_days"),
+        sum_or_zero(of_facet("day", F.col("listeningtime"))).alias("listeningtime"),
+        F.min(of_facet("track", most_played_first)).id.alias("top_trackid"),
+        F.min(of_facet("artist", most_played_first)).id.alias("top_artistid"),
     )
-    summaries = materialize(summaries.join(users, "userid", "semi"))
+    return _with_listener_rank(materialize(summaries.join(users, "userid", "semi")))
+
 
+def _with_listener_rank(summaries: DataFrame) -> DataFrame:
     levels = summaries.groupBy("listeningtime").count().withColumn("order", -F.col("listeningtime"))
     ranks = OrderedScan(levels, "order").sum_before(levels, [], ahead=F.col("count"))
     return lookup(summaries, ranks.selectExpr("listeningtime", "ahead + 1 AS listener_rank"), ["listeningtime"])

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import maxima, sums
+from soundmart.functions.dates import week_start
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
+from soundmart.star.facts import distinct_plays, of_known_tracks, with_genre
 
 LAUNCH_DAYS = 28
 
 
-def weekly_genre_charts(heard: DataFrame, length: int = 10) -> DataFrame:
-    """The most played tracks of each `genre` in every week from Monday, with their positions the week before."""
-    monday = F.expr("date_sub(playdate, weekday(playdate)) AS week_start")
-    totals = without_nulls(heard, "genre").groupBy(monday, "genre", "trackid").agg(F.expr("sum(playcount) totalplays"))
+def weekly_genre_charts(heard: DataFrame, tracks: DataFrame, artists: DataFrame, length: int = 10) -> DataFrame:
+    """The most played tracks of each genre in every week from Monday, with their positions the week before."""
+    by_week = heard.groupBy(week_start("playdate").alias("week_start"), "trackid")
+    totals = with_genre(by_week.agg(F.sum("playcount").alias("totalplays")), tracks, artists)
     charts = top_k(totals, ["week_start", "genre"], [F.desc("totalplays"), "trackid"], length)
     week_before = Window.partitionBy("trackid").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     previous = F.min("position").over(week_before).alias("previous_position")
@@ -23,61 +26,62 @@ def weekly_genre_charts(heard: DataFrame, length: int = 10) -> DataFrame:
 
 def album_performance(albums: DataFrame, tracks: DataFrame, heard: DataFrame, likes: DataFrame) -> DataFrame:
     """Each album's tracks, plays, plays in its first four weeks, distinct listeners and distinct fans."""
-    on_album = lookup(tracks.select("trackid", "albumid"), albums.select("albumid", "releasedate"), ["albumid"], "inner")
-    events = union_all(
-        [heard.select("trackid", "userid", "playdate", "playcount"), likes.selectExpr("trackid", "userid", "true liked")]
-    )
-    per_user = lookup(events, on_album, ["trackid"], "inner").groupBy("albumid", "userid").agg(
-        F.sum("playcount").alias("plays"),
-        F.expr(f"sum(playcount) FILTER (WHERE datediff(playdate, releasedate) BETWEEN 0 AND {LAUNCH_DAYS - 1}) launch"),
-        F.max("liked").alias("liked"),
+    releases = albums.select("albumid", "releasedate")
+    on_album = lookup(tracks.select("trackid", "albumid"), releases, ["albumid"], "inner")
+    events = union_all([heard, likes.withColumn("liked", F.lit(True))])
+    in_launch = F.datediff("playdate", "releasedate").between(0, LAUNCH_DAYS - 1)
+    by_user = lookup(events, on_album, ["trackid"], "inner").groupBy("albumid", "userid")
+    per_user = by_user.agg(
+        F.sum("playcount").alias("totalplays"),
+        F.sum(F.when(in_launch, F.col("playcount"))).alias("launch_plays"),
+        *maxima("liked"),
     )
+    is_user = F.isnotnull("userid")
     measures = per_user.groupBy("albumid").agg(
-        F.sum("plays").alias("totalplays"),
-        F.sum("launch").alias("launch_plays"),
-        F.expr("count(userid) FILTER (WHERE plays > 0) AS listeners"),
-        F.expr("count(userid) FILTER (WHERE liked) AS fans"),
+        *sums("totalplays", "launch_plays"),
+        F.count_if(is_user & F.isnotnull("totalplays")).alias("listeners"),
+        F.count_if(is_user & F.col("liked")).alias("fans"),
     )
     return (
         albums.select("albumid", "title", "releasedate")
-        .join(tracks.groupBy("albumid").agg(F.expr("count(*) AS track_count")), "albumid", "left")
+        .join(tracks.groupBy("albumid").agg(F.count("*").alias("track_count")), "albumid", "left")
         .join(measures, "albumid", "left")
         .fillna(0)
-        .withColumn("launch_plays", F.expr("if(releasedate IS NULL, NULL, launch_plays)"))
+        .withColumn("launch_plays", F.when(F.isnotnull("releasedate"), F.col("launch_plays")))
         .drop("releasedate")
     )
 
 
 def track_like_conversion(tracks: DataFrame, plays: DataFrame, likes: DataFrame) -> DataFrame:
     """For each track, its distinct listeners and likers, and the share of listeners who also like it."""
-    listened = plays.where("playcount > 0").selectExpr("trackid", "userid", "true AS listened")
-    liked = likes.selectExpr("trackid", "userid", "true AS liked")
-    per_user = without_nulls(union_all([listened, liked]), "userid").groupBy("trackid", "userid").agg(
-        F.max("listened").alias("listened"), F.max("liked").alias("liked")
-    )
+    listened = plays.where("playcount > 0").withColumn("listened", F.lit(True))
+    events = without_nulls(union_all([listened, likes.withColumn("liked", F.lit(True))]), "userid")
+    per_user = events.groupBy("trackid", "userid").agg(*maxima("listened", "liked"))
     counts = per_user.groupBy("trackid").agg(
         F.count("listened").alias("listeners"),
         F.count("liked").alias("likers"),
-        F.expr("count_if(listened AND liked) AS listening_likers"),
+        F.count_if(F.col("listened") & F.col("liked")).alias("listening_likers"),
     )
     report = tracks.select("trackid").join(counts, "trackid", "left").fillna(0)
     return report.withColumn("like_rate", F.try_divide("listening_likers", "listeners"))
 
 
 def play_spikes(
-    heard: DataFrame, tracks: DataFrame, min_plays: int = 100, factor: int = 10, prior_days: int = 28
+    plays: DataFrame, tracks: DataFrame, min_plays: int = 100, factor: int = 10, prior_days: int = 28
 ) -> DataFrame:
     """The days on which a known track has `min_plays` and `factor` times its daily mean over the `prior_days` before.
 
-    Few `listeners` on such a day point to faked plays, and many to a track going viral.
+    Few `listeners` on such a day point to faked plays, and many to a track going viral. Repeated deliveries can only
+    raise a total, so one cheap sum over the raw `plays` rules out most tracks before the exact work begins.
     """
-    daily = heard.groupBy("trackid", "playdate").agg(
-        F.sum("playcount").alias("totalplays"), F.count_distinct("userid").alias("listeners")
-    )
+    counted = plays.where("playdate IS NOT NULL AND playcount > 0")
+    upper_bounds = counted.groupBy("trackid", "playdate").agg(*sums("playcount"))
+    busy_tracks = tracks.join(upper_bounds.where(F.col("playcount") >= min_plays), "trackid", "semi")
+
+    by_day = distinct_plays(of_known_tracks(counted, busy_tracks)).groupBy("trackid", "playdate")
+    daily = by_day.agg(F.sum("playcount").alias("totalplays"), F.count_distinct("userid").alias("listeners"))
     before = Window.partitionBy("trackid").orderBy(F.unix_date("playdate")).rangeBetween(-prior_days, -1)
-    prior = F.coalesce(F.sum("totalplays").over(before), F.lit(0)).alias("prior_plays")
-    return (
-        daily.select("trackid", "playdate", "totalplays", prior, "listeners")
-        .where(f"totalplays >= {min_plays} AND {prior_days} * totalplays >= {factor} * prior_plays")
-        .join(tracks, "trackid", "semi")
-    )
+    prior = F.zeroifnull(F.sum("totalplays").over(before)).alias("prior_plays")
+    total = F.col("totalplays")
+    is_spike = (total >= min_plays) & (total * prior_days >= F.col("prior_plays") * factor)
+    return daily.select("trackid", "playdate", "totalplays", prior, "listeners").where(is_spike)

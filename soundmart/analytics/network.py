@@ -10,7 +10,7 @@ from soundmart.operators.graphs import bipartite_rank, connected_components
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.overlap import top_partners
 from soundmart.scratch import materialize
-from soundmart.star.facts import of_known_tracks, with_artists
+from soundmart.star.facts import of_known_tracks, with_artist
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
 
     labelled = lookup(tied, connected_components(tied), {"a": "node"})
     labelled = materialize(labelled.selectExpr("userid", "coalesce(component, a) AS component"))
-    groups = labelled.groupBy("component").agg(F.min("userid").alias("group_id"), F.expr("count(*) AS group_size"))
+    groups = labelled.groupBy("component").agg(F.min("userid").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(labelled, groups, ["component"]).drop("component")
 
 
 def artist_influence_rank(likes: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Each liked artist's distinct fans, and a score that is high when those fans also like high-scoring artists."""
-    liked = with_artists(without_nulls(likes, "userid"), tracks, artists)
+    liked = with_artist(without_nulls(likes, "userid"), tracks, artists)
     links = liked.selectExpr("artistid AS item", "userid AS member").distinct()
     return bipartite_rank(links).toDF("artistid", "fans", "score")
 

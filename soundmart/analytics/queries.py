@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.analytics import audience, catalog, network, revenue, subscribers
@@ -74,20 +72,21 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listening time and distinct listeners by genre at every level of the calendar."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    with_genre = facts.track_genres(tracks, artists)
+    with_genre = facts.with_artist_genre(tracks, artists)
     return audience.listening_rollup(facts.with_listening_time(facts.dated_plays(plays), with_genre, "genre"))
 
 
 def user_year_in_review(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each user's year: time listened, active days, favourite track and artist, and rank."""
     plays, tracks, users = read_tables(spark, data_dir, PLAYS, TRACKS, USERS)
-    heard = facts.heard_plays(facts.played_between(plays, date(year, 1, 1), date(year, 12, 31)))
+    heard = facts.heard_plays(facts.played_in(plays, year))
     return audience.year_in_review(facts.with_listening_time(heard, tracks, "artistid"), users)
 
 
 def weekly_genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's weekly top ten tracks, with their positions the week before."""
-    return catalog.weekly_genre_charts(_heard_by_artist(spark, data_dir))
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    return catalog.weekly_genre_charts(facts.heard_plays(plays), tracks, artists)
 
 
 def album_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +102,7 @@ def track_like_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a track's plays jump far above its recent level."""
-    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return catalog.play_spikes(facts.heard_plays(plays), tracks)
+    return catalog.play_spikes(*read_tables(spark, data_dir, PLAYS, TRACKS))
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +126,7 @@ def _fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _heard_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return facts.with_artists(facts.heard_plays(plays), tracks, artists)
+    return facts.with_artist(facts.heard_plays(plays), tracks, artists)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from soundmart.functions.aggregates import money_sum, money_sum_or_zero, sum_or_zero
 from soundmart.functions.dates import month_number, month_start, year_and_month
 from soundmart.operators.joins import flag_matches, lookup, without_nulls
-from soundmart.operators.ordering import OrderedScan, two_part_order
+from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import fill_months
+from soundmart.schema import MONEY_TOTAL
+from soundmart.scratch import materialize
 
 
 def payer_cohorts(payments: DataFrame) -> DataFrame:
     """For each month's first-time payers: how many pay in each later month, and how much they have paid by then."""
-    monthly = without_nulls(payments, "user_id", "date").groupBy("user_id", month_start("date").alias("month"))
-    monthly = monthly.agg(F.sum("amount").alias("amount"))
-    offset = (month_number("month") - month_number("cohort_month")).alias("month_offset")
+    by_month = without_nulls(payments, "user_id", "date").groupBy("user_id", month_start("date").alias("month"))
     cells = (
-        monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_month", offset)
-        .agg(F.expr("count(*) AS payers"), money_sum_or_zero("amount").alias("amount"))
+        by_month.agg(F.sum("amount").alias("amount"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("month_offset"))
+        .agg(F.count("*").alias("payers"), money_sum_or_zero("amount").alias("amount"))
     )
     so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
     return cells.select(
@@ -33,7 +34,7 @@ def payer_cohorts(payments: DataFrame) -> DataFrame:
         F.first("payers").over(so_far).alias("cohort_size"),
         "payers",
         "amount",
-        F.sum("amount").over(so_far).cast(cells.schema["amount"].dataType).alias("cumulative_amount"),
+        F.sum("amount").over(so_far).cast(MONEY_TOTAL.sql_type).alias("cumulative_amount"),
     )
 
 
@@ -46,20 +47,22 @@ def revenue_movements(fees: DataFrame) -> DataFrame:
     entries = fees.withColumn("month", month_start("startdate")).selectExpr(
         "userid", "monthlyfee", "stack(2, month, true, add_months(month, 1), false) AS (month_start, own)"
     )
+    own, fee, earlier = map(F.col, ("own", "fee", "earlier"))
     per_user = entries.groupBy("userid", "month_start").agg(
-        sum_or_zero(F.expr("if(own, monthlyfee, 0)")).alias("fee"),
-        sum_or_zero(F.expr("if(own, 0, monthlyfee)")).alias("earlier"),
-        F.max("own").alias("paid"),
+        sum_or_zero(F.when(own, F.col("monthlyfee"))).alias("fee"),
+        sum_or_zero(F.when(~own, F.col("monthlyfee"))).alias("earlier"),
+        F.some(own).alias("paid"),
     )
+    stayed = (earlier != 0) & (fee != 0)
     movements = {
-        "revenue": "fee",
-        "started": "if(earlier = 0, fee, 0)",
-        "increased": "if(earlier != 0 AND fee != 0, greatest(fee - earlier, 0), 0)",
-        "decreased": "if(earlier != 0 AND fee != 0, greatest(earlier - fee, 0), 0)",
-        "stopped": "if(fee = 0, earlier, 0)",
+        "revenue": fee,
+        "started": F.when(earlier == 0, fee),
+        "increased": F.when(stayed & (fee > earlier), fee - earlier),
+        "decreased": F.when(stayed & (fee < earlier), earlier - fee),
+        "stopped": F.when(fee == 0, earlier),
     }
     monthly = per_user.groupBy("month_start").agg(
-        F.max("paid").alias("paid"), *(money_sum(F.expr(amount)).alias(name) for name, amount in movements.items())
+        F.some("paid").alias("paid"), *(money_sum_or_zero(amount).alias(name) for name, amount in movements.items())
     )
     return fill_months(monthly, F.col("paid"), *movements)
 
@@ -69,41 +72,39 @@ def plan_transitions(fees: DataFrame) -> DataFrame:
 
     A payer's payments run by date, then id, and a change counts however long the pause before it.
     """
-    fees = fees.withColumn("order", two_part_order(F.unix_date("startdate"), "payment_id"))
     payment = F.struct("startdate", "payment_id", "subscriptionplanid", "monthlyfee")
-    compared = OrderedScan(fees, "order", "payment_id").max_before(fees, ["userid"], previous=payment)
+    compared = OrderedScan(fees, "startdate", "payment_id").max_before(fees, ["userid"], previous=payment)
     changes = compared.where("previous.subscriptionplanid != subscriptionplanid").groupBy(
         *year_and_month("startdate"),
         F.col("previous.subscriptionplanid").alias("from_plan_id"),
         F.col("subscriptionplanid").alias("to_plan_id"),
     )
     return changes.agg(
-        F.expr("count(*) AS changes"),
+        F.count("*").alias("changes"),
         F.count_distinct("userid").alias("payers"),
-        F.expr("max(monthlyfee - previous.monthlyfee) AS price_change"),
+        F.max(F.col("monthlyfee") - F.col("previous.monthlyfee")).alias("price_change"),
     )
 
 
 def payment_reconciliation(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
     """Each month's cash against the fees that the warehouse books, with the payments left out or charged twice."""
     dated = flag_matches(without_nulls(payments, "date"), users, {"user_id": "userid"}, "user_known")
-    priced = lookup(dated, plans.selectExpr("subscription_plan_id", "struct(price) AS plan"), ["subscription_plan_id"])
-    alike = (
-        priced.withColumn("booked", F.expr("user_known AND plan IS NOT NULL"))
-        .groupBy("user_id", "date", "amount")
-        .agg(
-            F.expr("count(*) AS charges"),
-            F.expr("count_if(NOT booked) AS unbooked"),
-            F.expr("sum(plan.price) FILTER (WHERE booked) AS fees"),
-        )
+    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("plan_known"))
+    booked = F.col("user_known") & F.isnotnull("plan_known")
+    by_charge = lookup(dated, prices, ["subscription_plan_id"]).groupBy("user_id", "date", "amount")
+    alike = by_charge.agg(
+        F.count("*").alias("charges"),
+        F.count_if(~booked).alias("unbooked"),
+        F.sum(F.when(booked, F.col("price"))).alias("fees"),
     )
+    amount, charges = F.col("amount"), F.col("charges")
     return alike.groupBy(*year_and_month("date")).agg(
-        F.sum("charges").alias("payment_count"),
-        money_sum_or_zero(F.expr("amount * charges")).alias("cash"),
+        F.sum(charges).alias("payment_count"),
+        money_sum_or_zero(amount * charges).alias("cash"),
         money_sum_or_zero("fees").alias("booked_fees"),
         F.sum("unbooked").alias("unbooked_count"),
-        money_sum_or_zero(F.expr("amount * unbooked")).alias("unbooked_cash"),
-        F.expr("sum(if(user_id IS NOT NULL AND amount > 0, charges - 1, 0)) AS repeat_charges"),
+        money_sum_or_zero(amount * F.col("unbooked")).alias("unbooked_cash"),
+        sum_or_zero(F.when(F.isnotnull("user_id") & (amount > 0), charges - 1)).alias("repeat_charges"),
     )
 
 
@@ -112,6 +113,7 @@ def artist_revenue_pro_rata(fees: DataFrame, listening: DataFrame) -> DataFrame:
     month = ["year", "month"]
     pools = fees.groupBy(*year_and_month("startdate")).agg(F.sum("monthlyfee").alias("pool"))
     per_artist = listening.groupBy(*year_and_month("playdate"), "artistid").agg(F.sum("playcount").alias("totalplays"))
+    per_artist = materialize(per_artist)
     months = per_artist.groupBy(month).agg(F.sum("totalplays").alias("month_plays")).join(pools, month, "left")
     return lookup(per_artist, months, month).selectExpr(
         *month, "artistid", "totalplays", "double(coalesce(pool, 0)) * totalplays / month_plays AS revenue"
@@ -122,10 +124,9 @@ def artist_revenue_user_centric(fees: DataFrame, listening: DataFrame) -> DataFr
     """Each payer's fees for a month, shared only among the artists whom that payer played in it."""
     payer_month = ["userid", "start"]
     paid = fees.groupBy("userid", month_start("startdate").alias("start")).agg(F.sum("monthlyfee").alias("fee"))
-    per_artist = listening.groupBy("userid", month_start("playdate").alias("start"), "artistid").agg(
-        F.sum("playcount").alias("plays")
-    )
+    by_artist = listening.groupBy("userid", month_start("playdate").alias("start"), "artistid")
+    per_artist = materialize(by_artist.agg(F.sum("playcount").alias("plays")))
     played = per_artist.groupBy(payer_month).agg(F.sum("plays").alias("all_plays"))
     rates = played.join(paid.where("fee > 0"), payer_month).selectExpr(*payer_month, "double(fee) / all_plays AS rate")
     shares = lookup(per_artist, rates, payer_month, "inner").groupBy(*year_and_month("start"), "artistid")
-    return shares.agg(F.expr("count(*) AS payers"), F.expr("sum(plays * rate) AS revenue"))
+    return shares.agg(F.count("*").alias("payers"), F.sum(F.col("plays") * F.col("rate")).alias("revenue"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import sum_or_zero
+from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import year_and_month
 from soundmart.operators.joins import union_all
 from soundmart.operators.periods import daily_levels, merge_periods
@@ -18,7 +18,8 @@ def valid_terms(subscriptions: DataFrame) -> DataFrame:
 
 def subscription_coverage(subscriptions: DataFrame) -> DataFrame:
     """Each user's unbroken runs of subscribed days, the number of `terms` in each, and the lapse before it."""
-    runs = merge_periods(valid_terms(subscriptions), "user_id", "start_date", "end_date", terms=F.lit(1))
+    terms = valid_terms(subscriptions).withColumn("terms", F.lit(1))
+    runs = merge_periods(terms, "user_id", "start_date", "end_date", "terms")
     previous_end = F.lag("end_date").over(Window.partitionBy("user_id").orderBy("start_date"))
     return runs.withColumn("gap_days", F.datediff("start_date", previous_end) - 1)
 
@@ -39,15 +40,13 @@ def listening_by_subscription_status(listening: DataFrame, subscriptions: DataFr
     """
     played = listening.selectExpr("userid", "playdate AS date", "1 AS records", "playcount")
     begun = valid_terms(subscriptions).selectExpr("user_id AS userid", "start_date AS date", "end_date")
-    days = union_all([played, begun]).groupBy("userid", "date").agg(
-        F.sum("records").alias("records"), F.sum("playcount").alias("playcount"), F.max("end_date").alias("end_date")
-    )
-    covered_until = F.max("end_date").over(Window.partitionBy("userid").orderBy("date"))
-    status = F.expr("CASE WHEN until >= date THEN 'active' WHEN until < date THEN 'expired' ELSE 'none' END AS status")
+    days = union_all([played, begun]).groupBy("userid", "date").agg(*sums("records", "playcount"), *maxima("end_date"))
+    is_covered = F.max("end_date").over(Window.partitionBy("userid").orderBy("date")) >= F.col("date")
+    status = F.when(F.col("is_covered"), "active").when(~F.col("is_covered"), "expired").otherwise("none")
     return (
-        days.withColumn("until", covered_until)
+        days.withColumn("is_covered", is_covered)
         .where("records > 0")
-        .groupBy(*year_and_month("date"), status)
+        .groupBy(*year_and_month("date"), status.alias("status"))
         .agg(
             F.sum("records").alias("records"),
             F.count_distinct("userid").alias("listeners"),

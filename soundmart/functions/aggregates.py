@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from soundmart.schema import MONEY_TOTAL
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def maxima(*columns: str) -> list[Column]:
+    """The maximum of each column, under the column's own name."""
+    return [F.max(name).alias(name) for name in columns]
+
+
 def sum_or_zero(value: str | Column) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -25,9 +35,13 @@ def money_sum_or_zero(amount: str | Column) -> Column:
 
 def last_known(value: str, order: str) -> Column:
     """The non-null `value` with the highest `order`."""
-    return F.expr(f"max_by(`{value}`, if(`{value}` IS NULL, NULL, `{order}`))")
+    return F.max_by(value, _order_if_known(value, order))
 
 
 def last_known_position(value: str, order: str) -> Column:
     """The `order` at which `last_known` found its value, so that partial results can be merged later."""
-    return F.expr(f"max(if(`{value}` IS NULL, NULL, `{order}`))")
+    return F.max(_order_if_known(value, order))
+
+
+def _order_if_known(value: str, order: str) -> Column:
+    return F.when(F.isnotnull(value), F.col(order))

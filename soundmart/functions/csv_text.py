@@ -1,12 +1,14 @@
-"""SQL expressions that split CSV records into fields and turn fields into typed values.
+"""Splitting CSV records into fields, and turning fields into typed values.
 
 Spark's `from_csv` and plain casts are too forgiving for a load: they accept an unclosed quote, ` 12 ` as a number and
-`2023-1` as a date, and they cannot say which field was wrong. Each function takes and returns SQL text, which keeps
-the plans of wide tables quick to build.
+`2023-1` as a date, and they cannot say which field was wrong.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from soundmart.functions.durations import CLOCK_PATTERN
 from soundmart.schema import BIGINT, CLOCK, DATE, INT, MONEY, Domain
 
@@ -24,41 +26,37 @@ _WRITTEN_FORMS = {
 }
 
 
-def fields_sql(record: str) -> str:
-    """The record's fields with their quotes still on, or null if it is not well-formed CSV."""
-    return rf"""CASE
-        WHEN NOT {record} RLIKE r'["\r\n]' THEN split({record}, ',', -1)
-        WHEN {record} RLIKE r'{_RECORD}' THEN regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)
-    END"""
+def is_well_formed(record: Column) -> Column:
+    """Whether every quote of the record opens, closes or is doubled within a field, and line breaks are quoted."""
+    return record.rlike(_RECORD)
 
 
-def unquoted_sql(field: str) -> str:
-    """The text that a field stands for: null if it is empty, and without its quoting if it has any."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
+def split_fields(record: Column) -> Column:
+    """The text of each field, null for an unquoted empty one. Null as a whole if the record is not well-formed."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(F.when(is_well_formed(record), fields), _unquoted)
 
 
-def quoted_sql(text: str) -> str:
-    """The field that stands for `text`, in quotes only where it needs them."""
-    in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return rf"""if({text} = '' OR {text} RLIKE r'[",\r\n]', {in_quotes}, coalesce({text}, ''))"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def value_sql(text: str, domain: Domain) -> str:
+def parse_value(text: Column, domain: Domain) -> Column:
     """`text` as a value of the domain, or null if it is none. Money is rounded to cents, halves away from zero."""
-    if domain in _WRITTEN_FORMS:
-        return f"try_cast(if({text} RLIKE r'{_WRITTEN_FORMS[domain]}', {text}, NULL) AS {domain.sql_type})"
     if domain.max_length is not None:
-        return f"if(length({text}) <= {domain.max_length}, {text}, NULL)"
-    return f"try_cast({text} AS {domain.sql_type})"
+        return F.when(F.length(text) <= domain.max_length, text)
+    if domain in _WRITTEN_FORMS:
+        text = F.when(text.rlike(_WRITTEN_FORMS[domain]), text)
+    return text.try_cast(domain.sql_type)
 
 
-def problem_sql(text: str, domain: Domain) -> str:
+def value_problem(text: Column, domain: Domain) -> Column:
     """Why `text` is no value of the domain: 'length', 'type' or 'range'. Null if it is one, or is null itself."""
     if domain.max_length is not None:
-        problem = "'length'"
+        problem = F.lit("length")
     elif domain in (BIGINT, INT, MONEY):
-        problem = f"if({text} RLIKE r'{_WRITTEN_FORMS[domain]}', 'range', 'type')"
+        problem = F.when(text.rlike(_WRITTEN_FORMS[domain]), "range").otherwise("type")
     else:
-        problem = "'type'"
-    return f"if({text} IS NOT NULL AND {value_sql(text, domain)} IS NULL, {problem}, NULL)"
+        problem = F.lit("type")
+    return F.when(F.isnotnull(text) & F.isnull(parse_value(text, domain)), problem)

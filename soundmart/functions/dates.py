@@ -11,17 +11,23 @@ _EPOCH = date(1970, 1, 1)
 
 
 def month_start(day: str | Column) -> Column:
+    """The first day of the month that holds `day`."""
     return F.trunc(day, "month")
 
 
+def week_start(day: str | Column) -> Column:
+    """The Monday on or before `day`."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def year_and_month(day: str) -> list[Column]:
     """The `year` and `month` columns that monthly reports are keyed on."""
     return [F.year(day).alias("year"), F.month(day).alias("month")]
 
 
-def month_number(day: str) -> Column:
+def month_number(day: str | Column) -> Column:
     """A number that rises by one with each calendar month."""
-    return F.expr(f"year(`{day}`) * 12 + month(`{day}`)")
+    return F.year(day) * 12 + F.month(day)
 
 
 def enclosing_periods(day: str) -> list[Column]:

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 CLOCK_PATTERN = r"\A(?:1900-01-01 )?((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])(?:\.[0-9]+)?\z"
 
 
-def _clock_sql(duration: str) -> str:
-    return f"nullif(regexp_extract(`{duration}`, r'{CLOCK_PATTERN}', 1), '')"
-
-
 def plain_clock(duration: str) -> Column:
     """The duration as plain HH:MM:SS, or null if it is no valid clock time."""
-    return F.expr(_clock_sql(duration))
+    return F.nullif(F.regexp_extract(duration, CLOCK_PATTERN, 1), F.lit(""))
 
 
 def duration_seconds(duration: str) -> Column:
     """The duration in whole seconds, or null if it is no valid clock time."""
-    return F.expr(f"CAST(CAST({_clock_sql(duration)} AS INTERVAL HOUR TO SECOND) AS BIGINT)")
+    return plain_clock(duration).cast("interval hour to second").cast("bigint")
 
 
 def listening_time(playcount: str = "playcount", seconds: str = "seconds") -> Column:
     """Seconds listened. It is worked in 64 bits, since a count alone may reach a billion."""
-    return F.expr(f"CAST(`{playcount}` AS BIGINT) * `{seconds}`")
+    return F.col(playcount).cast("bigint") * F.col(seconds)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from soundmart.functions.nulls import is_true
 from soundmart.schema import Table
 
 
-def tidy_genre(genre: str = "genre") -> Column:
-    """The genre in lower case without outer spaces, or null if it is blank."""
-    return F.expr(f"nullif(lower(trim(`{genre}`)), '')")
+def tidy_label(text: str) -> Column:
+    """A free-text label such as a genre, in lower case without outer spaces, or null if it is blank."""
+    return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
 def login_form(text: str) -> Column:
@@ -22,5 +25,4 @@ def login_form(text: str) -> Column:
 
 def too_long(table: Table, *columns: str) -> Column:
     """Whether any of the columns holds more code points than `table` allows it. Null text fits."""
-    excess = " OR ".join(f"length(`{name}`) > {table.domains[name].max_length}" for name in columns)
-    return F.expr(f"({excess}) IS TRUE")
+    return is_true(reduce(or_, (F.length(name) > table.domains[name].max_length for name in columns)))

@@ -10,47 +10,26 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_number
+from soundmart.functions.nulls import is_true
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.scratch import materialize
 
 QUIET_MONTHS = 2
 
 
-def _over_months(first: str, last: str = "CURRENT ROW") -> str:
-    return f"OVER (PARTITION BY user_id ORDER BY month RANGE BETWEEN {first} AND {last})"
-
-
-_FEATURES = (
-    # How long and how steadily the user has paid
-    f"ln(count(paid_on) {_over_months('UNBOUNDED PRECEDING')})",
-    f"log1p(month - min(if(paid_on IS NULL, NULL, month)) {_over_months('UNBOUNDED PRECEDING')})",
-    f"count(paid_on) {_over_months('5 PRECEDING')}",
-    # What this month's payment was like: one that covers several months is followed by a pause
-    "day(paid_on)",
-    "coalesce(price, 0)",
-    "int((months_bought BETWEEN 2.5 AND 12.5) IS TRUE)",
-    "int((months_bought < 0.95) IS TRUE)",
-    "int(refunded IS TRUE)",
-    # Whether their listening is fading
-    "log1p(coalesce(bit_count(days_played), 0))",
-    "log1p(coalesce(bit_count(shiftright(days_played, 16)), 0))",
-    f"log1p(coalesce(sum(bit_count(days_played)) {_over_months('3 PRECEDING', '1 PRECEDING')}, 0))",
-    f"log1p(least(datediff(last_day(paid_on), max(played_on) {_over_months('3 PRECEDING')}), 120))",
-)
-
-
 def churn_risk(payments: DataFrame, plays: DataFrame, plans: DataFrame, month: date) -> DataFrame:
     """The `risk` of each user who paid in `month`, from a logistic regression. Nothing later than that is looked at."""
     month_end = F.last_day(F.lit(month))
-    history = _payer_months(payments.where(F.col("date") <= month_end), plays.where(F.col("playdate") <= month_end), plans)
-    age = F.lit(month.year * 12 + month.month) - F.col("month")
+    payments, plays = payments.where(F.col("date") <= month_end), plays.where(F.col("playdate") <= month_end)
+    history = _described(_user_months(payments, plays, plans))
+    age = month_number(F.lit(month)) - F.col("month")
     training, current = history.where(age >= QUIET_MONTHS), history.where(age == 0)
 
-    rate = training.agg(F.avg("label")).first()[0]
+    (rate,) = training.agg(F.avg("label")).first()
     if rate in (None, 0, 1):
         return current.select("user_id", F.lit(0.5 if rate is None else rate).alias("risk"))
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
@@ -60,33 +39,58 @@ def churn_risk(payments: DataFrame, plays: DataFrame, plans: DataFrame, month: d
 
 def churned(payments: DataFrame, month: date) -> DataFrame:
     """For each user who paid in `month`, whether they `churned`."""
-    offset = month_number("date") - (month.year * 12 + month.month)
+    offset = month_number("date") - month_number(F.lit(month))
     span = F.col("date").between(month.replace(day=1), F.last_day(F.add_months(F.lit(month), QUIET_MONTHS)))
     payers = without_nulls(payments, "user_id").where(span).groupBy("user_id")
     offsets = payers.agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
     return offsets.where("first = 0").selectExpr("user_id", "last = 0 AS churned")
 
 
-def _payer_months(payments: DataFrame, plays: DataFrame, plans: DataFrame) -> DataFrame:
-    """`features` and `label` for every user and month with a payment. Windows see one row per user and month."""
+def _user_months(payments: DataFrame, plays: DataFrame, plans: DataFrame) -> DataFrame:
+    """What each user paid and played in each month. `days_played` has a bit for each day of the month."""
     priced = lookup(payments, plans.select("subscription_plan_id", "price"), ["subscription_plan_id"])
-    paid = priced.withColumn("month", month_number("date")).select("user_id", "month", "date", "amount", "price")
-    played = plays.where("date(received_at) <= last_day(playdate)").select(
-        F.col("userid").alias("user_id"), month_number("playdate").alias("month"), "playdate"
+    timely = plays.where(F.to_date("received_at") <= F.last_day("playdate")).withColumnRenamed("userid", "user_id")
+    events = without_nulls(union_all([priced, timely]), "user_id")
+    return events.groupBy("user_id", month_number(F.coalesce("date", "playdate")).alias("month")).agg(
+        F.max("date").alias("paid_on"),
+        F.max("price").alias("price"),
+        F.max(F.try_divide(F.col("amount").cast("double"), "price")).alias("months_bought"),
+        F.some(F.col("amount") < 0).alias("refunded"),
+        F.expr("bit_or(shiftleft(1L, day(playdate)))").alias("days_played"),
+        F.max("playdate").alias("played_on"),
     )
-    months = without_nulls(union_all([paid, played]), "user_id").groupBy("user_id", "month").agg(
-        F.expr("max(date) AS paid_on"),
-        F.expr("max(price) AS price"),
-        F.expr("max(try_divide(double(amount), price)) AS months_bought"),
-        F.expr("any(amount < 0) AS refunded"),
-        F.expr("bit_or(shiftleft(1L, day(playdate))) AS days_played"),
-        F.expr("max(playdate) AS played_on"),
-    )
-    described = months.selectExpr(
-        "user_id",
-        "month",
-        "paid_on",
-        f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS features",
-        f"double(count(paid_on) {_over_months('1 FOLLOWING', f'{QUIET_MONTHS} FOLLOWING')} = 0) AS label",
-    )
-    return materialize(described.where("paid_on IS NOT NULL")).withColumn("features", array_to_vector("features"))
+
+
+def _described(months: DataFrame) -> DataFrame:
+    """`features` and `label` for every user and month with a payment. Windows see one row per user and month."""
+    features = F.array(*(feature.cast("double") for feature in _features().values()))
+    label = (F.count("paid_on").over(_months_from(1, QUIET_MONTHS)) == 0).cast("double")
+    described = without_nulls(months.withColumns({"features": features, "label": label}), "paid_on")
+    stored = materialize(described.select("user_id", "month", "features", "label"))
+    return stored.withColumn("features", array_to_vector("features"))
+
+
+def _features() -> dict[str, Column]:
+    so_far = _months_from(Window.unboundedPreceding, 0)
+    first_paid_month = F.min(F.when(F.isnotnull("paid_on"), F.col("month"))).over(so_far)
+    days_played = F.zeroifnull(F.bit_count("days_played"))
+    earlier_days = F.zeroifnull(F.sum(days_played).over(_months_from(-3, -1)))
+    silent_days = F.datediff(F.last_day("paid_on"), F.max("played_on").over(_months_from(-3, 0)))
+    return {
+        "months paid": F.ln(F.count("paid_on").over(so_far)),
+        "months since the first payment": F.log1p(F.col("month") - first_paid_month),
+        "months paid of the last six": F.count("paid_on").over(_months_from(-5, 0)),
+        "day of the payment": F.dayofmonth("paid_on"),
+        "price of the plan": F.zeroifnull("price"),
+        "paid several months ahead": is_true(F.col("months_bought").between(2.5, 12.5)),
+        "paid less than the price": is_true(F.col("months_bought") < 0.95),
+        "was refunded": is_true("refunded"),
+        "listening days": F.log1p(days_played),
+        "listening days from the 16th": F.log1p(F.zeroifnull(F.bit_count(F.shiftright("days_played", 16)))),
+        "listening days of the three months before": F.log1p(earlier_days),
+        "days since the last play": F.log1p(F.least(silent_days, F.lit(120))),
+    }
+
+
+def _months_from(first: int, last: int) -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("month").rangeBetween(first, last)

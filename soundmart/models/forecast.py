@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.operators.joins import lookup, without_nulls
@@ -22,25 +22,29 @@ MIN_TREND_DAYS = 12 * 7
 
 def forecast_daily_listeners(listening: DataFrame, first: date, last: date) -> DataFrame:
     """Per `genre` and day from `first` to `last`, the `actual` listeners and a `forecast` from earlier days alone."""
-    by_day = without_nulls(listening, "genre", "userid", "playdate").groupBy(
-        "genre", F.datediff("playdate", F.lit(first)).alias("day")
-    )
+    day = F.datediff("playdate", F.lit(first)).alias("day")
+    by_day = without_nulls(listening, "userid", "playdate").groupBy("genre", day)
     counts = materialize(by_day.agg(F.count_distinct("userid").alias("actual")))
     genres = counts.where("day < 0").groupBy("genre").agg(F.min("day").alias("since"))
 
-    def every_day(start: str, end: int) -> DataFrame:
-        days = genres.selectExpr("genre", f"explode(sequence({start}, {end})) AS day")
-        return days.join(counts, ["genre", "day"], "left").fillna(0).withColumn("weekday", F.expr("pmod(day, 7)"))
+    def every_day(start: Column, end: int) -> DataFrame:
+        days = genres.select("genre", F.explode(F.sequence(start, F.lit(end))).alias("day"))
+        return days.join(counts, ["genre", "day"], "left").fillna(0).withColumn("weekday", F.pmod("day", F.lit(7)))
 
-    history = every_day(f"greatest(since, -{FITTED_DAYS})", -1)
+    history = every_day(F.greatest("since", F.lit(-FITTED_DAYS)), -1)
     pattern = history.groupBy("weekday").agg(F.avg("actual").alias("factor"))
-    typical = pattern.agg(F.avg("factor")).scalar()
-    adjusted = lookup(history, pattern, ["weekday"]).withColumn("level", F.try_divide("actual", "factor"))
-    trends = adjusted.groupBy("genre").agg(
-        F.expr(f"if(count(level) >= {MIN_TREND_DAYS}, regr_intercept(level, day), avg(level)) AS level"),
-        F.expr(f"if(count(level) >= {MIN_TREND_DAYS}, regr_slope(level, day), 0) AS slope"),
-    )
+    trends = _trends(lookup(history, pattern, ["weekday"]).withColumn("level", F.try_divide("actual", "factor")))
 
-    future = lookup(every_day("0", (last - first).days), pattern, ["weekday"]).join(trends, "genre")
-    forecast = F.greatest(F.expr("level + slope * day") * F.coalesce("factor", typical), F.lit(0.0))
+    future = lookup(every_day(F.lit(0), (last - first).days), pattern, ["weekday"]).join(trends, "genre")
+    factor = F.coalesce("factor", pattern.agg(F.avg("factor")).scalar())
+    forecast = F.greatest((F.col("level") + F.col("slope") * F.col("day")) * factor, F.lit(0.0))
     return future.select("genre", F.date_add(F.lit(first), "day").alias("date"), "actual", forecast.alias("forecast"))
+
+
+def _trends(levels: DataFrame) -> DataFrame:
+    """Each genre's `level` on day 0 and its `slope` per day."""
+    has_trend = F.count("level") >= MIN_TREND_DAYS
+    return levels.groupBy("genre").agg(
+        F.when(has_trend, F.regr_intercept("level", "day")).otherwise(F.avg("level")).alias("level"),
+        F.when(has_trend, F.regr_slope("level", "day")).otherwise(0).alias("slope"),
+    )

@@ -7,54 +7,71 @@ never informs its own suggestion, and a suggestion that differs is an independen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.scratch import materialize
+from soundmart.star.facts import with_artist_genre
 
-# Leaving one artist out lowers one count by one, so the lead stays among the two `leaders`. Counts are negated to
-# make the smallest struct the most frequent genre, with ties going to the first name.
-_LEADER_WITHOUT_OWN = """array_min(transform(
-    leaders, leader -> named_struct('minus_count', int(leader.genre <=> genre) - leader.count, 'genre', leader.genre)
-))"""
 
-
-def infer_genres(listening: DataFrame) -> DataFrame:
+def infer_genres(listening: DataFrame, artists: DataFrame) -> DataFrame:
     """Per `artistid` in `listening`, its stored `genre`, the `predicted_genre` and that genre's share of the vote.
 
     An artist whose listeners know nobody else gets the commonest genre of the other artists, with confidence 0.
     """
-    links = materialize(without_nulls(listening, "userid").select("userid", "artistid", "genre").distinct())
-    artists = materialize(links.groupBy("artistid", "genre").agg(F.expr("count(*) AS audience")))
-    genres = without_nulls(artists, "genre").groupBy("genre").agg(F.expr("count(*) count"), F.expr("sum(audience) reach"))
-
-    votes = (
-        lookup(links, _favourites(links), ["userid"], "inner")
-        .selectExpr("artistid", f"{_LEADER_WITHOUT_OWN} AS choice", "followed - int(genre IS NOT NULL) AS others")
-        .where("choice.minus_count < 0")
-        .groupBy("artistid", F.col("choice.genre").alias("candidate"))
-        .agg(F.expr("sum(-choice.minus_count / others) AS votes"))
-    )
-    weighed = lookup(votes.join(artists, "artistid"), genres, {"candidate": "genre"})
-    weight = F.expr("float(votes / sqrt(reach - if(candidate <=> genre, audience, 0)))")
-    winners = weighed.withColumn("weight", weight).groupBy("artistid").agg(
-        F.expr("min(struct(-weight, candidate)).candidate AS winner"), F.expr("max(weight) / sum(weight) AS confidence")
-    )
+    pairs = without_nulls(listening, "userid").select("userid", "artistid").distinct()
+    links = materialize(with_artist_genre(pairs, artists))
+    played = materialize(links.groupBy("artistid", "genre").agg(F.count("*").alias("audience")))
+    by_genre = without_nulls(played, "genre").groupBy("genre")
+    genres = by_genre.agg(F.count("*").alias("count"), F.sum("audience").alias("reach"))
 
-    commonest = genres.orderBy(F.desc("count"), "genre").limit(2).selectExpr("collect_list(struct(count, genre))")
-    return artists.withColumn("leaders", commonest.scalar()).join(winners, "artistid", "left").selectExpr(
+    commonest = genres.orderBy(F.desc("count"), "genre").limit(2).agg(_leaders())
+    decided = played.join(_winners(_votes(links), played, genres), "artistid", "left")
+    return decided.withColumn("leaders", commonest.scalar()).select(
         "artistid",
         "genre",
-        f"coalesce(winner, {_LEADER_WITHOUT_OWN}.genre) AS predicted_genre",
-        "coalesce(confidence, 0) AS confidence",
+        F.coalesce("winner", _leader_without_own().genre).alias("predicted_genre"),
+        F.zeroifnull("confidence").alias("confidence"),
     )
 
 
-def _favourites(links: DataFrame) -> DataFrame:
-    """Each listener's two `leaders` among genres, and the number of artists with a genre whom they have `followed`."""
-    counts = without_nulls(links, "genre").groupBy("userid", "genre").count()
-    leaders = top_k(counts, ["userid"], [F.desc("count"), "genre"], 2).groupBy("userid")
-    followed = counts.groupBy("userid").agg(F.sum("count").alias("followed"))
-    return leaders.agg(F.expr("collect_list(struct(count, genre)) AS leaders")).join(followed, "userid")
+def _votes(links: DataFrame) -> DataFrame:
+    """The `votes` that each artist's listeners give to each `candidate` genre."""
+    counts = materialize(without_nulls(links, "genre").groupBy("userid", "genre").count())
+    leaders = top_k(counts, ["userid"], [F.desc("count"), "genre"], 2).groupBy("userid").agg(_leaders())
+    favourites = leaders.join(counts.groupBy("userid").agg(F.sum("count").alias("followed")), "userid")
+
+    others = F.col("followed") - F.isnotnull("genre").cast("int")
+    choices = lookup(links, favourites, ["userid"], "inner").withColumn("choice", _leader_without_own())
+    by_candidate = choices.groupBy("artistid", F.col("choice.genre").alias("candidate"))
+    return by_candidate.agg(F.sum(F.try_divide(-F.col("choice.minus_count"), others)).alias("votes")).where("votes > 0")
+
+
+def _winners(votes: DataFrame, played: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each artist's `winner` and its `confidence`. Single precision keeps the order of a sum from deciding a tie."""
+    own_reach = F.when(F.equal_null("candidate", "genre"), F.col("audience")).otherwise(0)
+    weight = (F.col("votes") / F.sqrt(F.col("reach") - own_reach)).cast("float")
+    weighed = lookup(votes.join(played, "artistid"), genres, {"candidate": "genre"}).withColumn("weight", weight)
+    return weighed.groupBy("artistid").agg(
+        F.min(F.struct(-F.col("weight"), "candidate")).candidate.alias("winner"),
+        (F.max("weight") / F.sum("weight")).alias("confidence"),
+    )
+
+
+def _leaders() -> Column:
+    return F.collect_list(F.struct("count", "genre")).alias("leaders")
+
+
+def _leader_without_own() -> Column:
+    """Which of the two `leaders` is ahead once the row's own artist is left out. That lowers one count by one.
+
+    Counts are negated, so that the smallest struct is the most frequent genre and ties go to the first name.
+    """
+
+    def corrected(leader: Column) -> Column:
+        minus_count = F.equal_null(leader.genre, "genre").cast("int") - leader["count"]
+        return F.struct(minus_count.alias("minus_count"), leader.genre.alias("genre"))
+
+    return F.array_min(F.transform("leaders", corrected))

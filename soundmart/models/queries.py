@@ -31,17 +31,18 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of listeners with a similar mix of genres."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
     heard = facts.distinct_plays(plays.where("userid IS NOT NULL AND playcount > 0"))
-    return segments.listener_segments(facts.with_artists(heard, tracks, artists))
+    return segments.listener_segments(facts.with_genre(heard, tracks, artists))
 
 
 def forecast_daily_listeners(
     spark: SparkSession, data_dir: str, first: date = date(2024, 2, 1), last: date = date(2024, 2, 29)
 ) -> DataFrame:
     """Each genre's forecast listeners for the days from `first` to `last`, beside the actual ones."""
-    listening = facts.with_artists(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS))
+    listening = facts.with_genre(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS))
     return forecast.forecast_daily_listeners(listening, first, last)
 
 
 def infer_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre that each artist's audience suggests, beside the stored one."""
-    return genres.infer_genres(facts.with_artists(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)))
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    return genres.infer_genres(facts.with_artist(plays, tracks, artists), artists)

@@ -1,8 +1,8 @@
 """Recommending tracks that a listener has not played yet.
 
-The model takes a listener's next new track to come, with probability `loyalty`, from an artist whom they already play,
-in proportion to how many of that artist's tracks they know, and otherwise from the whole catalogue. Either way, tracks
-are picked by their number of listeners. Loyalty is fitted to the data by leave-one-out likelihood.
+A listener's first track of an artist is a discovery, and each further one is a return to that artist. The model takes
+their next new track to repeat one of these past choices: a discovery from the whole catalogue, or a return to one of
+their artists. Either way, tracks are picked in proportion to their number of listeners.
 
 Each artist is thus a shelf of tracks in order of popularity, and so is the catalogue. A listener's best `k` unplayed
 tracks lie within the first `k` + played places of their shelves. The top `k` is therefore exact, and costs a fixed
@@ -14,60 +14,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import lookup
-from soundmart.operators.ordering import OrderedScan, count_up, top_k, two_part_order
+from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.ordering import OrderedScan, count_up, top_k
 from soundmart.scratch import materialize
 
-_LOYALTIES = [step / 20 for step in range(1, 20)]
 _SHELF = ["is_artist", "shelf"]
 
 
 def recommend_tracks(listening: DataFrame, k: int = 10) -> DataFrame:
     """For each user in `listening` (`userid`, `trackid`, `artistid`), the `k` likeliest tracks that others played."""
     played = materialize(listening.select("userid", "trackid", "artistid").distinct())
-    shelves = _shelves(played.groupBy("trackid", "artistid").agg(F.expr("count(*) AS listeners")))
-    tastes = _tastes(played, shelves)
-    loyalty = _fit_loyalty(tastes)
-
-    from_artist = f"if(is_artist, {loyalty}D * known / all_known / weight, 0)"
-    wishes = tastes.selectExpr(
-        "userid",
-        *_SHELF,
-        f"least(length, known + {k}) AS depth",
-        f"{from_artist} + {1 - loyalty}D / all_weight AS per_listener",
-    )
-    offered = lookup(count_up(wishes, "depth", "place"), shelves, [*_SHELF, "place"])
-    unplayed = lookup(offered, played, ["userid", "trackid"], "anti")
-    scored = unplayed.groupBy("userid", "trackid").agg(F.expr("max(per_listener * listeners) AS score"))
-    return top_k(scored, ["userid"], [F.desc("score"), "trackid"], k).select("userid", "position", "trackid", "score")
-
-
-def _on_both_shelves(rows: DataFrame) -> DataFrame:
-    """Each row once for the catalogue and once for its artist, if it has one."""
-    return rows.selectExpr("*", "stack(2, false, 0L, true, artistid) AS (is_artist, shelf)").where("shelf IS NOT NULL")
-
-
-def _shelves(popularity: DataFrame) -> DataFrame:
-    """Each track's `place` on its shelves."""
-    ordered = materialize(popularity.withColumn("order", two_part_order(-F.col("listeners"), "trackid")))
-    placed = OrderedScan(ordered, "order", "trackid").number(_on_both_shelves(ordered), _SHELF, "place")
+    shelves = _shelves(played)
+    wishes = _wishes(played, shelves).withColumn("depth", F.least("length", F.col("known") + k))
+
+    places = count_up(wishes.select("userid", *_SHELF, "chance_per_listener", "depth"), "depth", "place")
+    score = F.max(F.col("chance_per_listener") * F.col("listeners")).alias("score")
+    offered = lookup(places, shelves, [*_SHELF, "place"]).groupBy("userid", "trackid").agg(score)
+    unplayed = offered.join(played, ["userid", "trackid"], "anti")
+    return top_k(unplayed, ["userid"], [F.desc("score"), "trackid"], k).select("userid", "position", "trackid", "score")
+
+
+def _shelves(played: DataFrame) -> DataFrame:
+    """Each track's `listeners`, and its `place` in the catalogue and among its artist's tracks."""
+    popularity = materialize(played.groupBy("trackid", "artistid").agg(F.count("*").alias("listeners")))
+    ordered = popularity.withColumn("obscurity", -F.col("listeners"))
+    shelved = union_all([_in_catalogue(ordered), _by_artist(ordered)])
+    placed = OrderedScan(ordered, "obscurity", "trackid").number(shelved, _SHELF, "place")
     return materialize(placed.select(*_SHELF, "place", "trackid", "listeners"))
 
 
-def _tastes(played: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per user and shelf, the tracks `known`, and the shelf's `length` and `weight`; and the same for the catalogue."""
-    sizes = shelves.groupBy(_SHELF).agg(F.expr("count(*) AS length"), F.sum("listeners").alias("weight"))
-    tastes = lookup(_on_both_shelves(played).groupBy("userid", *_SHELF).agg(F.expr("count(*) AS known")), sizes, _SHELF)
-    overall = tastes.where("NOT is_artist").selectExpr("userid", "known AS all_known", "weight AS all_weight")
-    return materialize(lookup(tastes, overall, ["userid"]))
+def _wishes(played: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each user's shelves, with their `length`, the tracks `known` there, and the chance of a track per listener.
 
+    A track on an artist's shelf can be reached both by a return and by a discovery.
+    """
+    tastes = played.groupBy("userid", "artistid").agg(F.count("*").alias("known"))
+    tastes = materialize(tastes.withColumn("returns", F.when(F.isnull("artistid"), 0).otherwise(F.col("known") - 1)))
+    users = tastes.groupBy("userid").agg(F.sum("known").alias("choices"), F.sum("returns").alias("all_returns"))
+    sizes = shelves.groupBy(_SHELF).agg(F.count("*").alias("length"), F.sum("listeners").alias("weight"))
 
-def _fit_loyalty(tastes: DataFrame) -> float:
-    """The loyalty under which each played track's artist is best predicted from the listener's other tracks."""
-    likelihoods = tastes.where("is_artist AND all_known > 1").selectExpr(
-        *(
-            f"coalesce(sum(known * ln({p}D * (known - 1) / (all_known - 1) + {1 - p}D * weight / all_weight)), 0)"
-            for p in _LOYALTIES
-        )
-    )
-    return max(zip(likelihoods.first(), _LOYALTIES))[1]
+    favourites = lookup(_by_artist(tastes.where("returns > 0")), users, ["userid"])
+    browsing = _in_catalogue(users).withColumns({"known": F.col("choices"), "returns": F.lit(0)})
+    by_return = F.col("returns") / F.col("weight")
+    by_discovery = (F.col("choices") - F.col("all_returns")) / played.groupBy().count().scalar()
+    wishes = lookup(union_all([favourites, browsing]), sizes, _SHELF)
+    return wishes.withColumn("chance_per_listener", (by_return + by_discovery) / F.col("choices"))
+
+
+def _in_catalogue(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"is_artist": F.lit(False), "shelf": F.lit(0).cast("bigint")})
+
+
+def _by_artist(rows: DataFrame) -> DataFrame:
+    return without_nulls(rows, "artistid").withColumns({"is_artist": F.lit(True), "shelf": F.col("artistid")})

@@ -19,12 +19,12 @@ def listener_segments(listening: DataFrame, segments: int = 8, seed: int = 1) ->
 
     A profile holds each `genre`'s share of the user's `playcount`. Distances are exact, over all genres.
     """
-    counts = without_nulls(listening, "userid", "genre").groupBy("userid", "genre").agg(F.expr("sum(playcount) plays"))
+    counts = without_nulls(listening, "userid").groupBy("userid", "genre").agg(F.sum("playcount").alias("plays"))
     totals = counts.groupBy("userid").agg(F.sum("plays").alias("all_plays"))
     shares = materialize(lookup(counts, totals, ["userid"]).selectExpr("userid", "genre", "plays / all_plays AS share"))
 
     weights = shares.groupBy("genre").agg(F.round(F.sum("share"), 6).alias("weight"))
-    axes = [genre for (genre,) in weights.orderBy(F.desc("weight"), "genre").select("genre").take(MAX_AXES)]
+    axes = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(MAX_AXES)]
     if not axes:
         return shares.selectExpr("userid", "0 AS segment", "0D AS distance")
 
@@ -35,20 +35,26 @@ def listener_segments(listening: DataFrame, segments: int = 8, seed: int = 1) ->
 
 def _as_vectors(shares: DataFrame, axes: list[str]) -> DataFrame:
     own_axis = F.nullif(F.array_position(F.lit(axes), F.col("genre")), F.lit(0))
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("genre"), F.lit(len(axes))) + 1)
-    coordinates = ", ".join(f"sum(if(axis = {number + 1}, share, 0))" for number in range(len(axes)))
-    profiles = shares.withColumn("axis", axis).groupBy("userid").agg(F.expr(f"array({coordinates}) AS features"))
+    axis = F.coalesce(own_axis - 1, F.pmod(F.xxhash64("genre"), F.lit(len(axes))))
+    wide = shares.withColumn("axis", axis).groupBy("userid").pivot("axis", list(range(len(axes)))).sum("share")
+    profiles = wide.select("userid", F.array(*map(F.zeroifnull, wide.columns[1:])).alias("features"))
     return materialize(profiles.sortWithinPartitions("userid")).withColumn("features", array_to_vector("features"))
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:
-    """A profile lists only the genres that its user played. Each of the segment's other genres adds its mean squared."""
+    """A profile lists only the genres that its user played. Each other genre of the segment adds its mean squared."""
     sizes = shares.groupBy("segment").agg(F.round(F.sum("share")).alias("users"))
     means = lookup(shares.groupBy("segment", "genre").agg(F.sum("share").alias("total")), sizes, ["segment"])
     means = materialize(means.selectExpr("segment", "genre", "total / users AS mean"))
-    norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"), F.expr("count(*) AS segment_genres"))
-    per_user = lookup(shares, means, ["segment", "genre"]).groupBy("userid", "segment").agg(
-        F.expr("sum(pow(share - mean, 2)) AS played"), F.expr("sum(mean * mean) AS covered"), F.expr("count(*) AS genres")
+
+    mean_squares = F.sum(F.pow("mean", 2))
+    norms = means.groupBy("segment").agg(mean_squares.alias("norm"), F.count("*").alias("segment_genres"))
+    by_user = lookup(shares, means, ["segment", "genre"]).groupBy("userid", "segment")
+    per_user = by_user.agg(
+        F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("played"),
+        mean_squares.alias("covered"),
+        F.count("*").alias("genres"),
     )
-    unplayed = "if(genres = segment_genres, 0, greatest(norm - covered, 0))"
-    return lookup(per_user, norms, ["segment"]).selectExpr("userid", "segment", f"sqrt(played + {unplayed}) AS distance")
+    unplayed = F.expr("if(genres = segment_genres, 0, greatest(norm - covered, 0))")
+    distance = F.sqrt(F.col("played") + unplayed).alias("distance")
+    return lookup(per_user, norms, ["segment"]).select("userid", "segment", distance)

@@ -20,10 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _distinct_edges(edges, "a", "b")
     while not edges.isEmpty():
-        seed = len(merges)
-        lower = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-        offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-        merge = materialize(offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")))
+        merge = _lowest_neighbours(edges, seed=len(merges))
         for end in ("a", "b"):
             edges = lookup(edges, merge.withColumnRenamed("component", f"merged_{end}"), {end: "node"})
         edges = _distinct_edges(edges, "merged_a", "merged_b")
@@ -32,60 +29,66 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         followed = lookup(merge, components.toDF("merged", "final"), {"component": "merged"})
-        components = followed.selectExpr("node", "coalesce(final, component) AS component")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
 def _distinct_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
-    ordered = edges.where(f"{a} != {b}").selectExpr(f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b")
+    ordered = edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     return materialize(ordered.distinct())
 
 
-def bipartite_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """PageRank of items under a walk that goes from an item to one of its members and on to one of that member's items.
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, the `component` that it merges into: whichever of itself and its neighbours hashes lowest."""
+    salt = F.lit(seed)
+    lower = F.when(F.xxhash64(salt, "a") < F.xxhash64(salt, "b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(salt, "offer")).alias("component")))
+
+
+def bipartite_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 200
+) -> DataFrame:
+    """PageRank of items under a walk from an item to one of its members, and on to one of that member's items.
 
     `links` holds distinct (`item`, `member`) pairs. The result has each `item`, its `members` and its `score`, which
     is within the relative `tolerance` of the exact value.
 
     The walk passes through the members and never pairs items up. It is reversible, so the scores solve a symmetric
     linear system, and conjugate gradients need a fraction of the passes that repeating the walk would. The variant of
-    Chronopoulos and Gear (1989) takes one walk and one set of sums per pass.
+    Chronopoulos and Gear (1989) takes one walk and one set of sums per pass. An item's state is its `score`, the
+    `residual` of its equation, the search `direction`, and the `effect` of that direction on the residual.
     """
     links = materialize(links)
-    breadths = materialize(links.groupBy("member").agg(F.expr("count(*) AS items")))
-    start = ("item", "members", "0D AS score", "1D AS residual", "0D AS direction", "0D AS effect")
-    state = links.groupBy("item").agg(F.expr("count(*) AS members")).selectExpr(*start)
+    state = links.groupBy("item").agg(F.count("*").alias("members"))
+    state = state.withColumns({"residual": F.lit(1.0), **dict.fromkeys(("score", "direction", "effect"), F.lit(0.0))})
+    score, residual, response, members = map(F.col, ("score", "residual", "response", "members"))
+    progress = (
+        F.count("*"),
+        F.max(F.abs(residual)),
+        F.sum(residual * residual / members),
+        F.sum(residual * response / members),
+    )
 
     previous_norm = step = None
-    while True:
-        state = materialize(
-            state.join(_walk(links, breadths, state), "item").selectExpr(
-                *state.columns, f"residual - {damping!r}D * received AS response"
-            )
-        )
-        items, worst, norm, curvature = state.selectExpr(
-            "count(*)", "max(abs(residual))", "sum(residual * residual / members)", "sum(residual * response / members)"
-        ).first()
+    for _ in range(max_iterations):
+        walked = state.join(_walk(links, state), "item")
+        state = materialize(walked.withColumn("response", residual - damping * F.col("received")).drop("received"))
+        items, worst, norm, curvature = state.agg(*progress).first()
         if not items or worst <= tolerance:
-            return state.select("item", "members", (F.col("score") * (1 - damping) / max(items, 1)).alias("score"))
+            return state.select("item", "members", (score * ((1 - damping) / max(items, 1))).alias("score"))
 
-        keep = norm / previous_norm if previous_norm else 0.0
-        step = norm / (curvature - keep * norm / step) if previous_norm else norm / curvature
+        momentum = norm / previous_norm if previous_norm else 0.0
+        step = norm / (curvature - momentum * norm / step) if previous_norm else norm / curvature
         previous_norm = norm
-        direction, effect = f"(residual + {keep!r}D * direction)", f"(response + {keep!r}D * effect)"
-        state = state.selectExpr(
-            "item",
-            "members",
-            f"score + {step!r}D * {direction} AS score",
-            f"residual - {step!r}D * {effect} AS residual",
-            f"{direction} AS direction",
-            f"{effect} AS effect",
-        )
-
-
-def _walk(links: DataFrame, breadths: DataFrame, state: DataFrame) -> DataFrame:
+        state = state.withColumns(
+            {"direction": residual + momentum * F.col("direction"), "effect": response + momentum * F.col("effect")}
+        ).withColumns({"score": score + step * F.col("direction"), "residual": residual - step * F.col("effect")})
+    raise ArithmeticError(f"The ranks did not settle within {max_iterations} iterations")
+
+
+def _walk(links: DataFrame, state: DataFrame) -> DataFrame:
     """What each item has `received` after all residuals are split among members, and by them among their items."""
     given = lookup(links, state.selectExpr("item", "residual / members AS share"), ["item"])
-    held = given.groupBy("member").agg(F.expr("sum(share) AS held")).join(breadths, "member")
-    returned = lookup(links, held.selectExpr("member", "held / items AS share"), ["member"])
-    return returned.groupBy("item").agg(F.expr("sum(share) AS received"))
+    returned = lookup(links, given.groupBy("member").agg(F.avg("share").alias("share")), ["member"])
+    return returned.groupBy("item").agg(F.sum("share").alias("received"))

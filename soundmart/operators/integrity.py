@@ -1,31 +1,37 @@
-"""Key constraints, checked over whole tables. Both checks count by key first, so only distinct keys are shuffled."""
+"""Key constraints, checked over whole tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import without_nulls
-
-
-def any_null(columns: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
+from soundmart.functions.nulls import any_null, none_null
+from soundmart.operators.joins import flag_matches, lookup, without_nulls
+from soundmart.schema import ForeignKey
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that hold a null or occur more than once, with their `problem` and `row_count`."""
-    counted = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
-    problem = F.when(any_null(key), "null").when(F.expr("row_count > 1"), "repeated")
-    return without_nulls(counted.withColumn("problem", problem), "problem")
+    problem = F.when(any_null(key), "null").when(F.col("row_count") > 1, "repeated")
+    return without_nulls(_counted(rows, key).withColumn("problem", problem), "problem")
+
+
+def missing_parents(child: DataFrame, foreign: ForeignKey, parent: DataFrame) -> DataFrame:
+    """The foreign key values that `parent` lacks, with their `row_count`. A value with a null in it passes."""
+    return lookup(_counted(without_nulls(child, *foreign.columns), foreign.columns), parent, foreign.on, "anti")
+
 
+def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str) -> DataFrame:
+    """Add the boolean column `flag`, which says whether any of the row's foreign keys points to a missing parent."""
+    rows = rows.withColumn(flag, F.lit(False))
+    for foreign, parent in parents.items():
+        is_missing = none_null(foreign.columns) & ~F.col("_has_parent")
+        rows = flag_matches(rows, parent, foreign.on, "_has_parent")
+        rows = rows.withColumn(flag, F.col(flag) | is_missing).drop("_has_parent")
+    return rows
 
-def missing_parents(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """The foreign key values that `parent` lacks, with their `row_count`. A value with a null in it passes.
 
-    `on` maps the child's columns to the parent's key.
-    """
-    counted = without_nulls(child, *on).groupBy(*on).agg(F.expr("count(*) AS row_count"))
-    keys = parent.selectExpr(*(f"`{theirs}` AS `{ours}`" for ours, theirs in on.items()))
-    return counted.join(keys, list(on), "anti")
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))

@@ -4,78 +4,92 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
+from soundmart.functions.nulls import none_null
 
+# The key columns of a join, or a mapping from their names on the left to those on the right.
 JoinColumns = Sequence[str] | Mapping[str, str]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: JoinColumns, how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: JoinColumns,
+    how: str = "left",
+    where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per key, in a way that lets Spark split hot keys.
+    """Join `rows` to a `table` that has one or a few rows per key, in a way that lets Spark split hot keys.
 
-    `on` lists the key columns, or maps their names in `rows` to those in `table`. `how` is left, inner, semi or anti.
+    `how` is left, inner, semi or anti, and `where` is a further condition on a match.
 
     A table that Spark measures as small is broadcast. Otherwise adaptive execution cuts a hot key's partition into
     many tasks, but only if both sides are shuffled for this join alone: it gives up when `table` is an aggregate on the
     key, or when the next step groups by the key. Null-safe equality partitions by its own expressions, so neither side
     shares a shuffle with its neighbours and the split always applies.
     """
-    names = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    names = _paired_names(on)
     hidden = {theirs: f"_lookup_{theirs}" for theirs in names.values()}
-    if how in ("semi", "anti"):
+    if how in ("semi", "anti") and where is None:
         table = table.select(*hidden)
     if not nulls_match:
         table = without_nulls(table, *hidden)
         if how in ("inner", "semi"):
             rows = without_nulls(rows, *names)
-    condition = " AND ".join(f"`{ours}` <=> `{hidden[theirs]}`" for ours, theirs in names.items())
-    return rows.join(table.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
+    conditions = [F.equal_null(ours, hidden[theirs]) for ours, theirs in names.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(hidden), reduce(and_, conditions), how).drop(*hidden.values())
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str) -> DataFrame:
-    """Add the boolean column `flag`, which says whether `table` has the row's key."""
-    keys = on.values() if isinstance(on, Mapping) else on
-    marked = table.selectExpr(*(f"`{name}`" for name in keys), f"true AS `{flag}`")
-    return lookup(rows, marked, on).withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
+    """Add the boolean column `flag`, which says whether `table`, with one row per key, has the row's key."""
+    marked = table.select(*_paired_names(on).values(), F.lit(True).alias(flag))
+    return lookup(rows, marked, on).withColumn(flag, F.isnotnull(flag))
 
 
 def with_latest_event(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
-    """An as-of join: add `event_day`, the key's latest day in `events` that is on or before the row's `day`.
+    """An as-of join: add the columns of the key's latest event on or before the row's `day`, or nulls.
 
-    A range join would compare every row of a busy key with every one of its events. Instead each key and month is
-    summed up as a bit mask of its event days and the latest event of earlier months, so that a row needs one lookup.
+    `events` has at most one row per key and `event_day`. A plain range join would compare every row of a busy key with
+    every one of its events. Instead the key's timeline is cut at each event and at the start of each month that has
+    rows, and a row looks only at the pieces of its own month. The calendar bounds a timeline, so its window is small.
     """
-
-    def by_month(frame: DataFrame, column: str, mask: str) -> DataFrame:
-        dated = without_nulls(frame, key, column)
-        return dated.select(key, month_start(column).alias("_month"), F.expr(mask).alias("_days"))
-
-    def latest_day(mask: str) -> str:
-        return f"date_add(_month, length(bin(nullif({mask}, 0))) - 1)"
-
-    earlier_months = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    months = (
-        by_month(events, event_day, f"shiftleft(1L, day(`{event_day}`) - 1)")
-        .unionByName(by_month(rows, day, "0L"))
-        .groupBy(key, "_month")
-        .agg(F.bit_or("_days").alias("_days"))
-        .withColumn("_earlier", F.max(F.expr(latest_day("_days"))).over(earlier_months))
+    event = F.struct(*(name for name in events.columns if name != key))
+    cuts = union_all(
+        [
+            without_nulls(rows, key, day).select(key, month_start(day).alias("_from")).distinct(),
+            without_nulls(events, key, event_day).select(key, F.col(event_day).alias("_from"), event.alias("_event")),
+        ]
     )
-    this_month = latest_day(f"_days & (shiftleft(1L, day(`{day}`)) - 1)")
-    matched = lookup(rows.withColumn("_month", month_start(day)), months, [key, "_month"])
-    return matched.withColumn(event_day, F.expr(f"coalesce({this_month}, _earlier)")).drop(*months.columns[1:])
+    timeline = Window.partitionBy(key).orderBy("_from", "_is_event")
+    pieces = cuts.withColumn("_is_event", F.isnotnull("_event")).select(
+        key,
+        month_start("_from").alias("_month"),
+        "_from",
+        F.lead("_from").over(timeline).alias("_until"),
+        F.last("_event", ignorenulls=True).over(timeline).alias("_event"),
+    )
+    covers_day = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+    by_month = rows.withColumn("_month", month_start(day))
+    matched = lookup(by_month, without_nulls(pieces, "_event"), [key, "_month"], where=covers_day)
+    return matched.select(*rows.columns, "_event.*")
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all the columns. Unlike `dropna`, this filter reaches the Parquet reader."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return rows.where(none_null(columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _paired_names(on: JoinColumns) -> dict[str, str]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}

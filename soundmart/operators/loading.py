@@ -1,25 +1,30 @@
-"""Insert-only loads: a row is added when its key is new, so that repeating a load adds nothing."""
+"""Insert-only loads: a row is added when its key is new, so that repeating a load adds nothing.
+
+In a checked load, `judge` gives each offered row an outcome and `screened` stages and counts the judged rows. Only then
+are the accepted ones appended and the refused ones quarantined.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.integrity import any_null, key_violations, missing_parents
+from soundmart.functions.nulls import any_null
+from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
-from soundmart.schema import Table
-from soundmart.scratch import cached
-from soundmart.sources.base import Source, Target
+from soundmart.schema import ForeignKey, Table
+from soundmart.scratch import staged
+from soundmart.sources.base import Target, read_parents
 
-# What can become of an offered row, in the order in which it is decided.
+# What can become of an offered row, in order of precedence.
 NULL_KEY = "null_key"
-MISSING_VALUE = "missing_value"
 ALREADY_STORED = "already_stored"
+MISSING_VALUE = "missing_value"
 REPEATED_KEY = "repeated_key"
 ORPHAN = "orphan"
 INSERTED = "inserted"
@@ -33,103 +38,108 @@ def append_new_keys(target: Target, table: Table, batch: DataFrame, key: Sequenc
     """Append the batch rows whose `key` no stored row has, and count them. Null equals null.
 
     Stored rows never change, and batch rows are not compared with each other. An absent table counts as empty, and
-    no file is written when there is nothing to add.
+    no file is added to it when there is nothing new.
     """
     target.create_missing(table)
-    stored = target.read(table).select(*key).distinct()
-    with cached(lookup(table.conform(batch), stored, key, "anti", nulls_match=True)) as new:
+    with staged(_unstored(target, table, batch, key)) as new:
         if count := new.count():
             target.append(table, new)
         return count
 
 
+def load_checked(
+    target: Target, table: Table, rows: DataFrame, quarantine: Table | None = None, strict: bool = False
+) -> Counter[str]:
+    """Append the rows that are new and keep the table's constraints, and count the outcomes.
+
+    The others go to `quarantine` with a reason. If there are any, a `strict` load raises and appends nothing.
+    """
+    with screened(judge(rows, table, target.read(table), read_parents(target, table)), unique=table.key) as batch:
+        if refused := refusals(batch.outcomes):
+            set_aside(target, quarantine or table.quarantine(), batch.refused)
+            if strict:
+                raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
+        if batch.outcomes[INSERTED]:
+            target.append(table, batch.accepted)
+        return batch.outcomes
+
+
+def judge(rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame]) -> DataFrame:
+    """Give each row the `outcome` that it would have if it were offered alone. One that it brings along stands."""
+    flagged = flag_orphans(flag_matches(rows, stored, table.key, "_stored"), parents, "_orphan")
+    outcome = (
+        F.when(any_null(table.key), NULL_KEY)
+        .when(F.col("_stored"), ALREADY_STORED)
+        .when(any_null(table.required), MISSING_VALUE)
+        .when(F.col("_orphan"), ORPHAN)
+        .otherwise(INSERTED)
+    )
+    if "outcome" in rows.columns:
+        outcome = F.coalesce("outcome", outcome)
+    return flagged.withColumn("outcome", outcome).drop("_stored", "_orphan")
+
+
 @dataclass(frozen=True)
 class ScreenedBatch:
-    """Offered rows with the `outcome` of each, and the number of rows per outcome."""
+    """Staged rows with the `outcome` of each, and the number of rows per outcome."""
 
     rows: DataFrame
     outcomes: Counter[str]
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where(f"outcome = '{INSERTED}'")
+        return self.rows.where(F.col("outcome") == INSERTED)
 
     @property
     def refused(self) -> DataFrame:
-        refused = self.rows.where(f"outcome NOT IN ('{INSERTED}', '{ALREADY_STORED}')")
-        return refused.withColumnRenamed("outcome", "reason")
-
-
-def refusals(outcomes: Counter[str]) -> Counter[str]:
-    """The outcomes that send a row to quarantine."""
-    return Counter({name: count for name, count in outcomes.items() if name not in (INSERTED, ALREADY_STORED)})
+        return self.rows.where(~F.col("outcome").isin(INSERTED, ALREADY_STORED)).withColumnRenamed("outcome", "reason")
 
 
 @contextmanager
-def screened(source: Source, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> Iterator[ScreenedBatch]:
-    """Stage `rows` and check them against the table's keys. The staged rows are dropped when the block ends.
+def screened(judged: DataFrame, unique: Sequence[str] = ()) -> Iterator[ScreenedBatch]:
+    """Stage judged rows for the block, and refuse all those that share a new value of the `unique` columns.
 
-    Rows may bring an `outcome` of their own, which stands. `stored` narrows the search for existing keys to the part
-    of the table that can hold them. The checks run on distinct keys, and only those that fail are joined back, so the
-    full rows of a clean batch are not shuffled for them.
+    Rows that are already stored are only counted, so they are staged without their values and take next to no room.
     """
-    if "outcome" not in rows.columns:
-        rows = rows.withColumn("outcome", F.expr("string(NULL)"))
-    rows = _decide(rows, NULL_KEY, any_null(table.key))
-    rows = _decide_matches(rows, ALREADY_STORED, source.read(table) if stored is None else stored, table.key)
-    if table.required:
-        rows = _decide(rows, MISSING_VALUE, any_null(table.required))
-
-    with ExitStack() as staging:
-        rows = staging.enter_context(cached(rows))
-        undecided = rows.where("outcome IS NULL")
-        checks = [(REPEATED_KEY, key_violations(undecided, table.key), table.key)]
-        for foreign in table.foreign_keys:
-            on = dict(zip(foreign.columns, foreign.parent.key))
-            checks.append((ORPHAN, missing_parents(undecided, source.read(foreign.parent), on), foreign.columns))
-
-        findings = [found.selectExpr(f"'{number}' AS outcome") for number, (_, found, _) in enumerate(checks)]
-        outcomes = _tally(union_all([rows.select("outcome"), *findings]))
-        failed = [check for number, check in enumerate(checks) if outcomes.pop(str(number), 0)]
-        if failed:
-            for outcome, found, columns in failed:
-                rows = _decide_matches(rows, outcome, found, columns)
-            rows = staging.enter_context(cached(rows))
-            outcomes = _tally(rows)
-        yield ScreenedBatch(_decide(rows, INSERTED, F.lit(True)), outcomes)
+    is_new = F.col("outcome") != ALREADY_STORED
+    values = {name: F.when(is_new, F.col(name)) for name in judged.columns if name != "outcome"}
+    with staged(judged.withColumns(values)) as rows:
+        if unique:
+            yield _refusing_repeats(rows, unique)
+        else:
+            yield ScreenedBatch(rows, _tally(rows.groupBy("outcome").count()))
 
 
-def load_checked(
-    target: Target, table: Table, rows: DataFrame, quarantine: Table | None = None, strict: bool = False
-) -> Counter[str]:
-    """Append the rows that are new and keep the table's constraints, and count the outcomes.
-
-    The others go to `quarantine` with a reason. If there are any, a `strict` load raises and appends nothing.
-    """
-    with screened(target, table, rows) as batch:
-        if refused := refusals(batch.outcomes):
-            set_aside(target, quarantine or table.quarantine(), batch.refused)
-            if strict:
-                raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
-        if batch.outcomes[INSERTED]:
-            target.append(table, batch.accepted)
-        return batch.outcomes
+def refusals(outcomes: Counter[str]) -> Counter[str]:
+    """The outcomes that send a row to quarantine."""
+    return Counter({name: count for name, count in outcomes.items() if name not in (INSERTED, ALREADY_STORED)})
 
 
 def set_aside(target: Target, quarantine: Table, refused: DataFrame) -> None:
     """Quarantine refused rows, unless an earlier run has done so for the same reason."""
     target.create_missing(quarantine)
-    stored = target.read(quarantine).distinct()
-    target.append(quarantine, lookup(quarantine.conform(refused), stored, quarantine.columns, "anti", nulls_match=True))
+    target.append(quarantine, _unstored(target, quarantine, refused, quarantine.columns))
+
 
+def _unstored(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return lookup(table.conform(rows), target.read(table).select(*key).distinct(), key, "anti", nulls_match=True)
 
-def _decide(rows: DataFrame, outcome: str, applies: Column) -> DataFrame:
-    return rows.withColumn("outcome", F.coalesce("outcome", F.when(applies, outcome)))
 
+def _refusing_repeats(rows: DataFrame, key: Sequence[str]) -> ScreenedBatch:
+    """Only the keys are shuffled for counting. The rows are joined with the repeated ones, if there are any."""
+    competes = F.col("outcome").isin(INSERTED, ORPHAN)
+    key_outcome = F.when(F.count("*") > 1, REPEATED_KEY).when(F.some(F.col("outcome") == ORPHAN), ORPHAN)
+    per_key = rows.where(competes).groupBy(*key)
+    per_key = per_key.agg(key_outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
+    settled = rows.where(~competes).select("outcome", F.lit(1).alias("count"))
+    outcomes = _tally(union_all([per_key, settled]).groupBy("outcome").sum("count"))
 
-def _decide_matches(rows: DataFrame, outcome: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _decide(flag_matches(rows, keys, columns, "_matches"), outcome, F.col("_matches")).drop("_matches")
+    if outcomes[REPEATED_KEY]:
+        flagged = flag_matches(rows, key_violations(rows.where(competes), key), key, "_repeated")
+        outcome = F.when(competes & F.col("_repeated"), REPEATED_KEY).otherwise(F.col("outcome"))
+        rows = flagged.withColumn("outcome", outcome).drop("_repeated")
+    return ScreenedBatch(rows, outcomes)
 
 
-def _tally(rows: DataFrame) -> Counter[str]:
-    return Counter({outcome or INSERTED: count for outcome, count in rows.groupBy("outcome").count().collect()})
+def _tally(counts_by_outcome: DataFrame) -> Counter[str]:
+    return Counter(dict(counts_by_outcome.collect()))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from soundmart.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
-_QUANTILE_ACCURACY = 10_000
-_NUMBERS_PER_TASK_ROW = 10_000
+_MAX_BLOCKS = 4096
+_NUMBERS_PER_PIECE = 10_000
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -23,47 +23,39 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     rows from each of them.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {k}")
-
-
-def two_part_order(whole_number: Column, unique_id: str) -> Column:
-    """One number that sorts by `whole_number` and then by id, so that `OrderedScan` can also cut between ties.
-
-    A logarithm squeezes every 64-bit id into less than one unit. Neighbouring ids may round to the same number, so the
-    id must also be the scan's tiebreak.
-    """
-    return whole_number + F.expr(f"sign(`{unique_id}`) * log1p(abs(double(`{unique_id}`))) / 100")
+    return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
 class OrderedScan:
-    """Running aggregates over groups of any size, in the order of a numeric column.
+    """Running aggregates over groups of any size.
 
-    The order is cut at its quantiles into blocks of similar size. A window runs inside each group and block, and a
-    second one carries the blocks' totals forward, so no task holds more of a group than one block. The cuts are taken
-    once from `log` and serve any rows derived from it. They decide the balance of the work, never its result.
+    Rows run by the `order` columns, which together must be unique within a group. The last one is numeric, and is cut
+    at its quantiles into blocks of similar size. Any before it must have few values, as a date does. A window runs
+    inside each group and block, and a second one carries the blocks' totals forward, so no task holds more of a group
+    than one block or one row per block.
 
-    `order`, followed by `tiebreak`, must be unique within a group. Rows with a null key get no meaningful value.
+    The cuts are taken once from `log` and serve any rows derived from it. They decide the balance of the work, never
+    its result. Rows with a null key get no meaningful value.
     """
 
-    def __init__(self, log: DataFrame, order: str, *tiebreak: str):
-        blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(log.sparkSession)
-        shares = ", ".join(f"{step / blocks}D" for step in range(1, blocks))
-        accuracy = max(_QUANTILE_ACCURACY, 2 * blocks)
-        cuts = log.selectExpr(f"percentile_approx(double(`{order}`), array({shares}), {accuracy})").first()[0]
+    def __init__(self, log: DataFrame, *order: str):
+        *coarse, self._fine = order
+        self._block = [*coarse, "_block"]
+        blocks = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * shuffle_partitions(log.sparkSession))
+        cuts = log.approxQuantile(self._fine, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
         splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-        self._blocks = Bucketizer(splits=splits, inputCol=order, outputCol="_block")
-        self._order = [order, *tiebreak]
+        self._cutter = Bucketizer(splits=splits, inputCol=self._fine, outputCol="_block")
 
     def sum_before(self, rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
         """Add a column per named value: its sum over the group's earlier rows, 0 for the first."""
-        return self._scan(rows, keys, values, F.sum, "coalesce({}, 0) + coalesce({}, 0)")
+        return self._scan(rows, keys, values, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
 
     def max_before(self, rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
         """Add a column per named value: its maximum over the group's earlier rows, null for the first.
 
-        The maximum of a struct that starts with the order column is the previous row.
+        The maximum of a struct that starts with the order columns is the previous row.
         """
-        return self._scan(rows, keys, values, F.max, "greatest({}, {})")
+        return self._scan(rows, keys, values, F.max, F.greatest)
 
     def number(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add the column `name`: the row's position in its group, from 1."""
@@ -75,28 +67,27 @@ class OrderedScan:
         keys: Sequence[str],
         values: dict[str, Column],
         fold: Callable[[Column | str], Column],
-        combine: str,
+        combine: Callable[[str, str], Column],
     ) -> DataFrame:
         before = (Window.unboundedPreceding, -1)
-        earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*self._order).rowsBetween(*before)
-        earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
+        earlier_rows = Window.partitionBy(*keys, *self._block).orderBy(self._fine).rowsBetween(*before)
+        earlier_blocks = Window.partitionBy(*keys).orderBy(*self._block).rowsBetween(*before)
+        carried = {name: f"_carried_{name}" for name in values}
 
-        blocked = self._blocks.transform(rows).withColumn("_block", F.expr("int(_block)"))
-        totals = blocked.groupBy(*keys, "_block").agg(*(fold(value).alias(name) for name, value in values.items()))
-        carried = totals.select(
-            *keys, "_block", *(fold(name).over(earlier_blocks).alias(f"_carried_{name}") for name in values)
-        )
+        blocked = self._cutter.transform(rows).withColumn("_block", F.col("_block").cast("int"))
+        totals = blocked.groupBy(*keys, *self._block).agg(*(fold(value).alias(name) for name, value in values.items()))
+        running = totals.withColumns({carried[name]: fold(name).over(earlier_blocks) for name in values}).drop(*values)
         return (
-            blocked.join(carried, [*keys, "_block"], "left")
+            blocked.join(running, [*keys, *self._block], "left")
             .withColumns({name: fold(value).over(earlier_rows) for name, value in values.items()})
-            .withColumns({name: F.expr(combine.format(f"`{name}`", f"`_carried_{name}`")) for name in values})
-            .drop("_block", *(f"_carried_{name}" for name in values))
+            .withColumns({name: combine(name, carried[name]) for name in values})
+            .drop("_block", *carried.values())
         )
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     """Repeat each row with `name` running from 1 to its positive `last`, sharing long runs among tasks."""
-    pieces = rows.withColumn("_first", F.expr(f"explode(sequence(1L, `{last}`, {_NUMBERS_PER_TASK_ROW}L))"))
-    numbers = F.expr(f"explode(sequence(_first, least(`{last}`, _first + {_NUMBERS_PER_TASK_ROW - 1})))")
+    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_PIECE))))
+    numbers = F.sequence("_first", F.least(last, F.col("_first") + (_NUMBERS_PER_PIECE - 1)))
     spread = pieces.repartition(shuffle_partitions(rows.sparkSession), *pieces.columns)
-    return spread.withColumn(name, numbers).drop("_first")
+    return spread.withColumn(name, F.explode(numbers)).drop("_first")

@@ -6,9 +6,10 @@ catalogue would outweigh all others together. Such heavy members are kept out of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import sums
 from soundmart.operators.joins import lookup
 from soundmart.operators.ordering import top_k
 from soundmart.scratch import materialize
@@ -20,8 +21,7 @@ LIGHT_LIMIT = 500
 # The most heavy members that one item's signature can list. Any beyond them are paired in tiles like light ones.
 SIGNATURE_LIMIT = 1024
 
-_TILE_SIDE = 256
-_MEMBERS_PER_SLICE = 4096
+TILE_SIDE = 256
 
 
 def shared_counts(links: DataFrame) -> DataFrame:
@@ -31,16 +31,16 @@ def shared_counts(links: DataFrame) -> DataFrame:
     a chunk of items, and the tiles of one member spread over all tasks.
     """
     chunk_counts = links.groupBy("member").count().where("count > 1")
-    chunk_counts = chunk_counts.selectExpr("member", f"ceil(count / {_TILE_SIDE}) AS chunks")
-    chunks = (
+    chunk_counts = chunk_counts.select("member", F.ceil(F.col("count") / TILE_SIDE).alias("chunks"))
+    tile_sides = (
         lookup(links, chunk_counts, ["member"], "inner")
-        .groupBy("member", "chunks", F.expr("pmod(xxhash64(item), chunks) AS chunk"))
+        .groupBy("member", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
         .agg(F.collect_list("item").alias("items"))
         .selectExpr("member", "chunk", "items", "explode(sequence(0, chunks - 1)) AS facing")
-        .selectExpr("*", "least(chunk, facing) AS low", "greatest(chunk, facing) AS high")
+        .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
     )
     tiles = (
-        chunks.repartition(shuffle_partitions(links.sparkSession), "member", "low", "high")
+        tile_sides.repartition(shuffle_partitions(links.sparkSession), "member", "low", "high")
         .groupBy("member", "low", "high")
         .agg(F.min_by("items", "chunk").alias("rows"), F.max_by("items", "chunk").alias("columns"))
     )
@@ -50,7 +50,7 @@ def shared_counts(links: DataFrame) -> DataFrame:
         .where("a < b OR NOT diagonal")
         .selectExpr("least(a, b) AS item", "greatest(a, b) AS other")
     )
-    return pairs.groupBy("item", "other").agg(F.expr("count(*) AS shared"))
+    return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
 def top_partners(links: DataFrame, k: int, min_shared: int, light_limit: int = LIGHT_LIMIT) -> DataFrame:
@@ -60,18 +60,18 @@ def top_partners(links: DataFrame, k: int, min_shared: int, light_limit: int = L
     is the overlap of two signatures. Pairs that only heavy members connect come from `_best_by_signature`.
     """
     links = materialize(links)
-    sizes = links.groupBy("member").count().where(f"count > {light_limit}")
+    sizes = links.groupBy("member").count().where(F.col("count") > light_limit)
     heavy = materialize(sizes.orderBy(F.desc("count"), "member").limit(SIGNATURE_LIMIT))
     pairs = _both_ways(shared_counts(lookup(links, heavy, ["member"], "anti")))
 
     if not heavy.isEmpty():
-        heaviest_first = F.expr("sort_array(collect_list(struct(count, member)), false).member AS signature")
+        heaviest_first = F.sort_array(F.collect_list(F.struct("count", "member")), asc=False).member.alias("signature")
         signatures = materialize(lookup(links, heavy, ["member"], "inner").groupBy("item").agg(heaviest_first))
         candidates = pairs.unionByName(_best_by_signature(signatures, k, min_shared).withColumn("shared", F.lit(0)))
-        light_counts = candidates.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+        light_counts = candidates.groupBy("item", "other").agg(*sums("shared"))
         pairs = _with_overlap(light_counts, signatures).selectExpr("item", "other", "shared + overlap AS shared")
 
-    return top_k(pairs.where(f"shared >= {min_shared}"), ["item"], [F.desc("shared"), "other"], k)
+    return top_k(pairs.where(F.col("shared") >= min_shared), ["item"], [F.desc("shared"), "other"], k)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _with_overlap(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     pairs = lookup(pairs, signatures.selectExpr("item", "signature AS ours"), ["item"])
     pairs = lookup(pairs, signatures.selectExpr("item AS other", "signature AS theirs"), ["other"])
-    overlap = F.expr("coalesce(array_size(array_intersect(ours, theirs)), 0)")
+    overlap = F.zeroifnull(F.array_size(F.array_intersect("ours", "theirs")))
     return pairs.withColumn("overlap", overlap).drop("ours", "theirs")
 
 
@@ -94,78 +94,15 @@ def _best_by_signature(signatures: DataFrame, k: int, min_shared: int) -> DataFr
     `min_shared` - 1 heaviest, so the very heaviest members pair up nothing at all.
     """
     classes = materialize(signatures.groupBy("signature").agg(F.min("item").alias("item")))
-    classes = classes.where(f"array_size(signature) >= {min_shared}")
+    classes = classes.where(F.array_size("signature") >= min_shared)
     class_of = lookup(signatures, classes.withColumnRenamed("item", "class"), ["signature"], "inner").drop("signature")
 
-    lighter = classes.selectExpr("item", f"explode(slice(signature, {min_shared}, {SIGNATURE_LIMIT})) AS member")
+    lighter = classes.select("item", F.explode(F.slice("signature", min_shared, SIGNATURE_LIMIT)).alias("member"))
     class_pairs = _both_ways(shared_counts(lighter)).drop("shared").union(classes.select("item", "item"))
     best_classes = top_k(_with_overlap(class_pairs, classes), ["item"], [F.desc("overlap"), "other"], k + 1)
 
     offers = top_k(class_of, ["class"], ["item"], k + 1).groupBy("class").agg(F.collect_list("item").alias("offers"))
     offered = lookup(best_classes, offers, {"other": "class"})
     offered = offered.selectExpr("item AS class", "overlap", "explode(offers) AS other")
-    best = top_k(offered, ["class"], [F.desc("overlap"), "other"], k + 1)
-    lists = best.groupBy("class").agg(F.collect_list("other").alias("others"))
-    return lookup(class_of, lists, ["class"]).selectExpr("item", "explode(others) AS other").where("item != other")
-
-
-def similar_items(
-    links: DataFrame,
-    min_size: int,
-    min_similarity: float,
-    sure_similarity: float,
-    sketch_size: int = 128,
-    light_limit: int = LIGHT_LIMIT,
-) -> DataFrame:
-    """Pairs of an `item` below an `other` whose members have a Jaccard `similarity` of at least `min_similarity`.
-
-    Only items with `min_size` members count. Candidates come from bottom-k sketches, so a popular item costs no more
-    to pair than a small one, and are then measured on all their members. Every similarity is therefore exact; a pair
-    near the threshold may be missed, while one at `sure_similarity` or above is found almost surely.
-    """
-    links = materialize(links)
-    sizes = materialize(links.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}"))
-    links = lookup(links, sizes, ["item"], "inner")
-    sketches = materialize(top_k(links, ["item"], [F.xxhash64("member"), "member"], sketch_size).drop("position"))
-
-    # A sure pair shares at least this many members, so it still meets after each item skips one fewer heavy ones.
-    sketched = f"least(size, {sketch_size})"
-    sure_overlap = _overlap_sql(sure_similarity, sketched, f"greatest({min_size}, {sure_similarity} * {sketched})")
-    weighed = lookup(sketches, sketches.groupBy("member").count(), ["member"])
-    heaviest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "member"))
-    skip = (F.col("count") > light_limit) & (heaviest_first < F.expr(sure_overlap))
-    sketches = materialize(weighed.select("item", "member", "size", skip.alias("skip")))
-
-    items = sketches.groupBy("item", "size").agg(F.count_if("skip").alias("skipped"))
-    pairs = lookup(shared_counts(sketches.where("NOT skip").select("item", "member")), items, ["item"])
-    pairs = lookup(pairs, items.toDF("other", "other_size", "other_skipped"), ["other"])
-
-    # Sketches show the share `seen` of an overlap. A fifth is taken off for their sampling error.
-    seen = f"least(1, 0.8 * {sketch_size} / greatest(size, other_size))"
-    needed = _overlap_sql(min_similarity, "size", "other_size")
-    plausible = f"shared + greatest(skipped, other_skipped) >= {seen} * {needed} AND least(size, other_size) >= {needed}"
-    candidates = materialize(pairs.where(plausible).select("item", "other", "size", "other_size"))
-    return _measure(candidates, links).where(F.col("similarity") >= min_similarity)
-
-
-def _overlap_sql(similarity: float, size: str, other_size: str) -> str:
-    """The number of common members at which two sets reach the similarity, less a margin for rounding."""
-    return f"({similarity / (1 + similarity)!r}D * ({size} + {other_size}) - 1e-6)"
-
-
-def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """The exact similarity of each candidate, found by looking up the smaller item's members, a slice at a time."""
-    slices = candidates.selectExpr(
-        "if(size <= other_size, item, other) AS item",
-        "if(size <= other_size, other, item) AS larger",
-        "size + other_size AS total",
-        f"explode(sequence(0, ceil(least(size, other_size) / {_MEMBERS_PER_SLICE}) - 1)) AS slice",
-    )
-    members = links.groupBy("item", F.expr(f"pmod(xxhash64(member), ceil(size / {_MEMBERS_PER_SLICE})) AS slice")).agg(
-        F.collect_list("member").alias("members")
-    )
-    probes = lookup(slices, members, ["item", "slice"]).selectExpr("item", "larger", "total", "explode(members) member")
-    common = lookup(probes, links, {"larger": "item", "member": "member"}, "semi").groupBy("item", "larger", "total")
-    return common.count().selectExpr(
-        "least(item, larger) AS item", "greatest(item, larger) AS other", "count / (total - count) AS similarity"
-    )
+    best = top_k(offered, ["class"], [F.desc("overlap"), "other"], k + 1).select("class", "other")
+    return lookup(class_of, best, ["class"], "inner").where("item != other").drop("class")

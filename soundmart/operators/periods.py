@@ -8,23 +8,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import sums
 
-def merge_periods(periods: DataFrame, key: str, start: str, end: str, **measures: Column) -> DataFrame:
-    """Merge each key's periods that overlap or touch into unbroken runs, summing the named measures.
+
+def merge_periods(periods: DataFrame, key: str, start: str, end: str, *measures: str) -> DataFrame:
+    """Merge each key's periods that overlap or touch into unbroken runs, summing the measures.
 
     Both ends of a period are included.
     """
-    by_start = periods.groupBy(key, start).agg(
-        F.max(end).alias(end), *(F.sum(value).alias(name) for name, value in measures.items())
-    )
+    by_start = periods.groupBy(key, start).agg(F.max(end).alias(end), *sums(*measures))
     in_order = Window.partitionBy(key).orderBy(start)
     covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.coalesce(F.datediff(start, covered_until) > 1, F.lit(True))
     return (
-        by_start.withColumn("_opens_run", opens_run.cast("int"))
-        .withColumn("_run", F.sum("_opens_run").over(in_order))
+        by_start.withColumn("_follows_gap", F.datediff(start, covered_until) > 1)
+        .withColumn("_run", F.count_if("_follows_gap").over(in_order))
         .groupBy(key, "_run")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in measures))
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *sums(*measures))
         .drop("_run")
     )
 
@@ -34,7 +33,7 @@ def daily_levels(changes: DataFrame, last_day: str, *levels: str) -> DataFrame:
 
     The days run from the first change to the greatest `last_day`. The one unpartitioned window sees a row per date.
     """
-    by_date = changes.groupBy("date").agg(F.max(last_day).alias("_last"), *(F.sum(name).alias(name) for name in levels))
+    by_date = changes.groupBy("date").agg(F.max(last_day).alias("_last"), *sums(*levels))
     in_order = Window.orderBy("date")
     all_dates = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = by_date.select(
@@ -42,7 +41,7 @@ def daily_levels(changes: DataFrame, last_day: str, *levels: str) -> DataFrame:
         F.least(F.date_sub(F.lead("date").over(in_order), 1), F.max("_last").over(all_dates)).alias("_until"),
         *(F.sum(name).over(in_order).alias(name) for name in levels),
     )
-    return steps.where("date <= _until").selectExpr("explode(sequence(date, _until)) AS date", *levels)
+    return steps.where("date <= _until").select(F.explode(F.sequence("date", "_until")).alias("date"), *levels)
 
 
 def fill_months(monthly: DataFrame, observed: Column, *measures: str) -> DataFrame:
@@ -54,9 +53,12 @@ def fill_months(monthly: DataFrame, observed: Column, *measures: str) -> DataFra
     all_months = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last = F.max(F.when(observed, F.col("month_start"))).over(all_months)
     until = F.least(F.add_months(F.lead("month_start").over(in_order), -1), last)
+    months = F.sequence("month_start", "_until", F.expr("INTERVAL 1 MONTH"))
+    is_filler = F.col("_offset") > 0
     return (
         monthly.withColumn("_until", until)
         .where("month_start <= _until")
-        .selectExpr("posexplode(sequence(month_start, _until, INTERVAL 1 MONTH)) AS (_gap, month_start)", *measures)
-        .selectExpr("month_start", *(f"if(_gap = 0, `{name}`, 0) AS `{name}`" for name in measures))
+        .select(F.posexplode(months).alias("_offset", "month_start"), *measures)
+        .withColumns({name: F.when(is_filler, 0).otherwise(F.col(name)) for name in measures})
+        .drop("_offset")
     )

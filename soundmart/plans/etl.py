@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import Counter
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from soundmart.operators.loading import ALREADY_STORED, INSERTED, load_checked, refusals
 from soundmart.plans.increments import append_to_play_fact
 from soundmart.schema import BIGINT, DATE, TEXT, Table
-from soundmart.session import map_concurrently
+from soundmart.session import run_concurrently
 from soundmart.sources.base import Source, Target, row_counts
 from soundmart.star import calendar, dimensions, facts
 from soundmart.tables import (
@@ -34,6 +36,8 @@ from soundmart.tables import (
     USERS,
 )
 
+log = logging.getLogger(__name__)
+
 # Each star table, and the source table whose rows the load log counts as read for it.
 MAIN_SOURCES = {
     DIM_USER: USERS,
@@ -70,28 +74,20 @@ def load_star(source: Source, target: Target, as_of: date) -> DataFrame:
     Rows that break a key are quarantined, chiefly users whose period lacks a start or an end. Each table is appended
     in one step and only with keys that it lacks, so a load that stopped is finished by running it again.
     """
-    target.create_missing(*MAIN_SOURCES, LOAD_LOG)
     rows_read = row_counts(source, dict.fromkeys(MAIN_SOURCES.values()))
+    target.create_missing(*MAIN_SOURCES, LOAD_LOG)
     outcomes = _load_dimensions(source, target, as_of)
     outcomes |= _load_facts(source, target, as_of)
 
-    load_id = uuid.uuid4().hex
-    entries = [
-        {
-            "load_id": load_id,
-            "as_of": as_of,
-            "table_name": table.name,
-            "rows_read": rows_read[MAIN_SOURCES[table].name],
-            "rows_built": counts.total(),
-            "rows_already_stored": counts[ALREADY_STORED],
-            "rows_quarantined": refusals(counts).total(),
-            "rows_inserted": counts[INSERTED],
-        }
-        for table, counts in outcomes.items()
-    ]
-    log = LOAD_LOG.of(target.spark, entries)
-    target.append(LOAD_LOG, log.hint("rebalance"))
-    return log
+    load_id, entries = uuid.uuid4().hex, []
+    for table, main_source in MAIN_SOURCES.items():
+        counts = outcomes[table]
+        log.info("Loaded %s: %s", table.name, dict(counts))
+        tally = (counts.total(), counts[ALREADY_STORED], refusals(counts).total(), counts[INSERTED])
+        entries.append((load_id, as_of, table.name, rows_read[main_source.name], *tally))
+    report = LOAD_LOG.of(target.spark, entries)
+    target.append(LOAD_LOG, report.hint("rebalance"))
+    return report
 
 
 def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table, Counter[str]]:
@@ -106,17 +102,18 @@ def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table,
         DIM_TRACK: dimensions.dim_track(tracks),
         DIM_PLAN: dimensions.subscription_plan(plans),
     }
-    return dict(zip(built, map_concurrently(target.spark, lambda item: load_checked(target, *item), built.items())))
+    loads = {table: partial(load_checked, target, table, rows) for table, rows in built.items()}
+    return run_concurrently(target.spark, loads)
 
 
 def _load_facts(source: Source, target: Target, as_of: date) -> dict[Table, Counter[str]]:
     users, tracks, plans, payments, plays = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS, PLAYS))
     origin = calendar.origin_of(target.read(DIM_TIME))
     subscriptions = facts.fact_subscription(facts.booked_fees(payments, users, plans), origin, as_of)
-    listening = facts.with_listening_time(facts.dated_plays(plays), tracks)
+    listening = facts.with_listening_time(facts.dated_plays(plays), target.read(DIM_TRACK))
     loads = {
-        FACT_PLAYS: lambda: append_to_play_fact(target, listening, target.read(DIM_USER_HISTORY)),
-        FACT_SUBSCRIPTION: lambda: load_checked(target, FACT_SUBSCRIPTION, subscriptions),
-        FACT_STREAMING: lambda: load_checked(target, FACT_STREAMING, facts.fact_streaming(tracks)),
+        FACT_PLAYS: partial(append_to_play_fact, target, listening, target.read(FACT_PLAYS)),
+        FACT_SUBSCRIPTION: partial(load_checked, target, FACT_SUBSCRIPTION, subscriptions),
+        FACT_STREAMING: partial(load_checked, target, FACT_STREAMING, facts.fact_streaming(tracks)),
     }
-    return dict(zip(loads, map_concurrently(target.spark, lambda load: load(), loads.values())))
+    return run_concurrently(target.spark, loads)

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
 from soundmart.operators.joins import lookup, without_nulls
-from soundmart.operators.loading import INSERTED, append_new_keys, refusals, screened, set_aside
-from soundmart.schema import BIGINT, INT, Table
+from soundmart.operators.loading import INSERTED, append_new_keys, judge, refusals, screened, set_aside
+from soundmart.schema import BIGINT, DATE, INT, Table
 from soundmart.sources.base import Target
 from soundmart.sources.store import TableStore
 from soundmart.star import calendar, email_versions, facts
 from soundmart.star.email_versions import EMAIL_VERSIONS
-from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_STREAMING, PLAYS
+from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_STREAMING, PLAYS, TO_DAY
 
 UNDATED = "undated"
 UNKNOWN_TRACK = "unknown_track"
@@ -24,57 +24,55 @@ UNKNOWN_TRACK = "unknown_track"
 PLAY_QUARANTINE = PLAYS.quarantine()
 
 # The plays that have been added to `fact_streaming`.
-MERGED_PLAYS = Table(
-    "fact_streaming_plays",
-    {"playid": BIGINT, "trackid": BIGINT, "playcount": INT},
-    key=("playid",),
-    sort_by=("playid",),
-)
+MERGED_PLAYS = Table("fact_streaming_plays", {"playid": BIGINT, "trackid": BIGINT, "playcount": INT}, key=("playid",))
 
+_DATES = Table("dates", {"date": DATE})
 
-def extend_calendar(target: Target, dates: DataFrame, first_origin: Column | None = None) -> int:
+
+def extend_calendar(target: Target, dates: DataFrame) -> int:
     """Append the days that the stored calendar lacks to hold every `date`, and count them. Stored ids stay valid."""
     target.create_missing(DIM_TIME)
-    days = calendar.extended(target.read(DIM_TIME), dates, first_origin)
-    return append_new_keys(target, DIM_TIME, days, DIM_TIME.key)
+    return append_new_keys(target, DIM_TIME, calendar.extended(target.read(DIM_TIME), dates), DIM_TIME.key)
 
 
 def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns: str) -> DataFrame:
-    """Add each play's `listeningtime`, any other columns of its track, and as `name` why it cannot be loaded, if so."""
+    """Add each play's `listeningtime`, any other columns of its track, and as `name` any reason to refuse it."""
     known = facts.track_seconds(tracks, *track_columns).withColumn("track_known", F.lit(True))
     reason = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("track_known"), UNKNOWN_TRACK)
     judged = lookup(plays, known, ["trackid"]).withColumns({"listeningtime": listening_time(), name: reason})
     return judged.drop("seconds", "track_known")
 
 
-def load_play_batch(target: Target, plays: DataFrame, versions: DataFrame | None = None) -> Counter[str]:
+def load_play_batch(target: Target, plays: DataFrame) -> Counter[str]:
     """Append a batch of listening records to the play fact, each to the month of its `playdate`, and count outcomes.
 
-    Undated plays and those whose track is not in `dim_track` are quarantined. Plays are tied to the stored user
-    versions unless others are given. A repeated delivery has the same date, so only the batch's months are searched
-    for stored ids and the cost of a batch does not grow with the history.
+    Undated plays and those whose track is not in `dim_track` are quarantined. A repeated delivery has the same date,
+    so only the batch's months are searched for stored ids and the cost of a batch does not grow with the history.
     """
     target.create_missing(FACT_PLAYS)
     first, last = plays.agg(F.min("playdate"), F.max("playdate")).first()
-    span = F.array(F.lit(first), F.lit(last)).cast("array<date>")
-    extend_calendar(target, target.spark.range(1).select(F.explode(span).alias("date")))
+    extend_calendar(target, _DATES.of(target.spark, [(first,), (last,)]))
+
+    listening = with_refusals(facts.distinct_plays(plays), target.read(DIM_TRACK), "outcome")
+    same_months = F.col("playmonth").between(month_start(F.lit(first)), F.lit(last))
+    return append_to_play_fact(target, listening, target.read(FACT_PLAYS).where(same_months))
 
-    rows = with_refusals(facts.distinct_plays(plays), target.read(DIM_TRACK), "outcome")
-    stored = target.read(FACT_PLAYS).where(F.col("playmonth").between(month_start(span[0]), span[1]))
-    return append_to_play_fact(target, rows, target.read(DIM_USER_HISTORY) if versions is None else versions, stored)
 
+def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame) -> Counter[str]:
+    """Append the plays that are not among the `stored` ones, and count the outcomes.
 
-def append_to_play_fact(
-    target: Target, listening: DataFrame, versions: DataFrame, stored: DataFrame | None = None
-) -> Counter[str]:
-    """Check distinct, timed plays against the fact's keys, and tie only those that are new to a user version."""
-    origin = calendar.origin_of(target.read(DIM_TIME))
-    rows = listening.withColumns({"dateid": calendar.date_id("playdate", origin), "playmonth": month_start("playdate")})
-    with screened(target, FACT_PLAYS, rows, stored) as batch:
+    `listening` has one row per play, timed by its row of `dim_track`. That settles the key's uniqueness and the track,
+    and leaves the day to be checked. Only the accepted plays are tied to a user version.
+    """
+    days = target.read(DIM_TIME)
+    dated = listening.withColumns(
+        {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
+    )
+    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
         if refusals(batch.outcomes):
             set_aside(target, PLAY_QUARANTINE, batch.refused)
         if batch.outcomes[INSERTED]:
-            target.append(FACT_PLAYS, facts.with_user_version(batch.accepted, versions))
+            target.append(FACT_PLAYS, facts.with_user_version(batch.accepted, target.read(DIM_USER_HISTORY)))
         return batch.outcomes
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import logging
+from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.integrity import any_null
-from soundmart.operators.joins import lookup
+from soundmart.functions.nulls import any_null
+from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.loading import (
     ALREADY_STORED,
     INSERTED,
@@ -19,12 +21,13 @@ from soundmart.operators.loading import (
     load_checked,
     set_aside,
 )
+from soundmart.operators.merging import UNCHANGED, merge
 from soundmart.quality.records import Deliveries, typed_rows
 from soundmart.schema import BIGINT, TEXT, Table
-from soundmart.scratch import cached, materialize
-from soundmart.session import map_concurrently
+from soundmart.scratch import staged
+from soundmart.session import run_concurrently
 from soundmart.sources.base import Target, row_counts
-from soundmart.sources.store import TableStore
+from soundmart.sources.store import TableStore, Transaction
 from soundmart.tables import (
     ALBUMS,
     ARTISTS,
@@ -38,6 +41,8 @@ from soundmart.tables import (
     USERS,
 )
 
+log = logging.getLogger(__name__)
+
 MALFORMED = "malformed"
 OUTCOMES = (MALFORMED, NULL_KEY, ALREADY_STORED, REPEATED_KEY, ORPHAN, INSERTED)
 
@@ -67,6 +72,11 @@ def staging_table(table: Table) -> Table:
     return replace(table, name=f"staged_{table.name}", key=(), foreign_keys=())
 
 
+def offered_rows(records: DataFrame, table: Table, by_name: bool = False) -> DataFrame:
+    """The records as typed rows, of which the invalid ones already have their `outcome`."""
+    return typed_rows(records, table, by_name).withColumn("outcome", F.when(~F.col("valid"), MALFORMED)).drop("valid")
+
+
 def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name: bool = False) -> DataFrame:
     """Add the delivered records with new keys to the nine operational tables, parents first, and report per table.
 
@@ -74,22 +84,22 @@ def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name
     new key with another record or points to a missing parent is quarantined. If `strict`, any such record also fails
     the run and leaves its table, and those that depend on it, unchanged.
     """
-    target.create_missing(*DELIVERED_TABLES)
 
     def load(table: Table) -> Counter[str]:
-        if table not in deliveries:
-            return Counter()
-        rows = typed_rows(deliveries[table], table, by_name).withColumn("outcome", F.when(~F.col("valid"), MALFORMED))
-        return load_checked(target, table, rows, record_quarantine(table), strict)
+        rows = offered_rows(deliveries[table], table, by_name)
+        counts = load_checked(target, table, rows, record_quarantine(table), strict)
+        log.info("Ingested %s: %s", table.name, dict(counts))
+        return counts
 
-    outcomes = {}
+    target.create_missing(*DELIVERED_TABLES)
+    outcomes = defaultdict(Counter)
     for step in LOAD_STEPS:
-        outcomes.update(zip(step, map_concurrently(target.spark, load, step)))
+        loads = {table: partial(load, table) for table in step if table in deliveries}
+        outcomes |= run_concurrently(target.spark, loads)
 
     rows_after = row_counts(target, DELIVERED_TABLES)
     report = [
-        {"table_name": table.name, "records": outcomes[table].total(), "rows_after": rows_after[table.name]}
-        | {name: outcomes[table][name] for name in OUTCOMES}
+        (table.name, outcomes[table].total(), *(outcomes[table][name] for name in OUTCOMES), rows_after[table.name])
         for table in DELIVERED_TABLES
     ]
     return INGEST_REPORT.of(target.spark, report)
@@ -102,38 +112,36 @@ def stage_whole_files(deliveries: Deliveries, staging: TableStore, by_name: bool
     """
     with staging.transaction() as tables:
         tables.truncate(FILE_REPORT, *map(staging_table, DELIVERED_TABLES))
-
-        def stage(table: Table) -> None:
-            with cached(typed_rows(deliveries[table], table, by_name).drop("record_text")) as rows:
-                files = rows.groupBy("file_name").agg(
-                    F.expr("count(*) AS records"),
-                    F.expr("count_if(NOT valid) AS bad_records"),
-                    F.expr("min(record_id) FILTER (WHERE NOT valid) AS first_bad_record_id"),
-                    F.expr("if(every(valid), count(*), 0) AS rows_staged"),
-                )
-                files = tables.append(FILE_REPORT, files.withColumn("table_name", F.lit(table.name)))
-                tables.append(staging_table(table), lookup(rows, files.where("bad_records > 0"), ["file_name"], "anti"))
-
-        map_concurrently(staging.spark, stage, deliveries)
+        jobs = {table: partial(_stage_files, tables, table, records, by_name) for table, records in deliveries.items()}
+        run_concurrently(staging.spark, jobs)
     return staging.read(FILE_REPORT)
 
 
+def _stage_files(tables: Transaction, table: Table, records: DataFrame, by_name: bool) -> None:
+    is_bad = ~F.col("valid")
+    with staged(typed_rows(records, table, by_name).drop("record_text")) as rows:
+        files = rows.groupBy(F.lit(table.name).alias("table_name"), "file_name").agg(
+            F.count("*").alias("records"),
+            F.count_if(is_bad).alias("bad_records"),
+            F.min(F.when(is_bad, F.col("record_id"))).alias("first_bad_record_id"),
+            F.when(F.every("valid"), F.count("*")).otherwise(0).alias("rows_staged"),
+        )
+        failed = tables.append(FILE_REPORT, files).where("bad_records > 0")
+        tables.append(staging_table(table), lookup(rows, failed, ["file_name"], "anti"))
+
+
 def upsert(records: DataFrame, store: TableStore, table: Table, by_name: bool = False) -> DataFrame:
     """Merge delivered records into a table without foreign keys, and return it with each row's `action`.
 
-    The last record of a key replaces all its values, even with null. No row is deleted. Malformed records and those
-    without a key are quarantined.
+    Of a key's records, the one with the highest `record_id` replaces all its values, even with null. No row is deleted.
+    Malformed records and those without a key are quarantined.
     """
     if table.foreign_keys:
         raise ValueError(f"{table.name} has foreign keys, which a merge does not check")
-    key, row = list(table.key), F.struct(*table.columns)
-    with store.transaction() as tables, cached(typed_rows(records, table, by_name)) as typed:
-        refused = typed.where(any_null(key)).withColumn("reason", F.when(F.col("valid"), NULL_KEY).otherwise(MALFORMED))
+    key = list(table.key)
+    with store.transaction() as tables, staged(offered_rows(records, table, by_name)) as rows:
+        refused = rows.where(any_null(key)).withColumn("reason", F.coalesce("outcome", F.lit(NULL_KEY)))
         set_aside(tables, record_quarantine(table), refused)
-
-        stored = tables.read(table)
-        latest = typed.where(~any_null(key)).groupBy(key).agg(F.max_by(row, "record_id").alias("delivered"))
-        compared = latest.join(stored.select(*key, row.alias("stored")), key, "left").where("NOT delivered <=> stored")
-        changes = materialize(compared.selectExpr("delivered.*", "if(stored IS NULL, 'inserted', 'updated') AS action"))
-        merged = tables.replace(table, stored.join(changes, key, "anti").unionByName(changes.drop("action")))
-    return merged.join(changes.select(*key, "action"), key, "left").fillna({"action": "unchanged"})
+        last_record = F.max_by(F.struct(*table.columns), "record_id").alias("last")
+        changes = merge(tables, table, without_nulls(rows, *key).groupBy(key).agg(last_record).select("last.*"))
+    return store.read(table).join(changes.select(*key, "action"), key, "left").fillna({"action": UNCHANGED})

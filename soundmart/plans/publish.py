@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.defaults import REPORT_YEAR
-from soundmart.operators.joins import union_all
+from soundmart.functions.aggregates import sum_or_zero
+from soundmart.operators.joins import lookup, union_all
 from soundmart.reports import standard
 from soundmart.schema import BIGINT, INT, MONEY_TOTAL, TEXT, Table
-from soundmart.session import map_concurrently
+from soundmart.session import run_concurrently
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore
 from soundmart.star.calendar import with_date
@@ -52,8 +54,9 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
     listening = with_date(warehouse.read(FACT_PLAYS), days, "playdate")
     fees = warehouse.read(FACT_SUBSCRIPTION)
     in_year = listening.where(F.col("playmonth").between(date(year, 1, 1), date(year, 12, 1)))
+    paid = lookup(listening, standard.version_fees(fees), ["userid", "startdate"], "inner")
     reports = {
-        REVENUE_BY_ARTIST: standard.revenue_by_artist(fees, listening, tracks, artists),
+        REVENUE_BY_ARTIST: standard.revenue_by_artist(paid, tracks, artists),
         ARTIST_TREND: standard.artist_trend(listening, tracks, artists),
         MONTHLY_ENGAGEMENT: standard.monthly_engagement(listening),
         TOP_TRACKS: standard.top_tracks(in_year, tracks),
@@ -62,17 +65,18 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
         USER_GROWTH: standard.user_growth(warehouse.read(DIM_USER_HISTORY)),
     }
     with output.transaction() as tables:
-        map_concurrently(output.spark, lambda report: tables.replace(*report), reports.items())
+        writes = {report: partial(tables.replace, report, rows) for report, rows in reports.items()}
+        run_concurrently(output.spark, writes)
         tables.replace(MONTHLY_ACTIVE_USERS, standard.monthly_active_users(tables.read(MONTHLY_ENGAGEMENT)))
 
 
 def control_totals(output: Source) -> DataFrame:
     """Each written report's number of rows and the total of its main measure, for checking a publication."""
     return union_all(
-        output.read(report).selectExpr(
-            f"'{report.name}' AS report",
-            "count(*) AS row_count",
-            f"coalesce(sum(CAST({report.columns[-1]} AS DECIMAL(38, 2))), 0) AS total",
+        output.read(report).agg(
+            F.lit(report.name).alias("report"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(F.col(report.columns[-1]).cast("decimal(38,2)")).alias("total"),
         )
         for report in REPORTS
     )

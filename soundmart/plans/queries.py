@@ -58,10 +58,7 @@ def run_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFram
     first = row_counts(star, STAR_TABLES)
     etl.load_star(snapshot, star, as_of)
     second = row_counts(star, STAR_TABLES)
-    growth = [
-        {"table_name": name, "rows_inserted": first[name], "rows_inserted_again": second[name] - first[name]}
-        for name in (table.name for table in STAR_TABLES)
-    ]
+    growth = [(table.name, first[table.name], second[table.name] - first[table.name]) for table in STAR_TABLES]
     return log.select("table_name", "rows_built", "rows_quarantined").join(_GROWTH.of(spark, growth), "table_name")
 
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from soundmart.functions.csv_text import fields_sql, problem_sql, unquoted_sql
+from soundmart.functions.csv_text import split_fields, value_problem
 from soundmart.operators.integrity import key_violations, missing_parents
-from soundmart.operators.joins import union_all
-from soundmart.schema import Table
+from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.schema import INT, TEXT, ForeignKey, Table
 from soundmart.sources.base import Source
 
+# Where each column lies in a record that has its table's `width`, and the number of its domain.
+_LAYOUT = Table("layout", {"table_name": TEXT, "width": INT, "place": INT, "column_name": TEXT, "domain": INT})
+
 
 def check_domains(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Every field of the CSV records that breaks its column's type, range or length, in one pass for all tables.
@@ -19,33 +23,29 @@ def check_domains(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     Records that are not well-formed, or have the wrong number of fields, have no columns to check.
     """
     domains = list(dict.fromkeys(domain for table in tables for domain in table.domains.values()))
+    layout = [
+        (table.name, len(table.domains), place, name, domains.index(domain))
+        for table in tables
+        for place, (name, domain) in enumerate(table.domains.items())
+    ]
+    split = records.withColumn("fields", split_fields(F.col("record_text"))).withColumn("width", F.array_size("fields"))
+    fields = split.select("record_id", "table_name", "width", F.posexplode_outer("fields").alias("place", "value"))
+    cells = lookup(fields, _LAYOUT.of(records.sparkSession, layout), ["table_name", "width", "place"])
 
-    def layout(table: Table) -> str:
-        columns = (f"('{name}' AS name, {domains.index(kind)} AS domain)" for name, kind in table.domains.items())
-        return f"WHEN '{table.name}' THEN array({', '.join(columns)})"
-
-    problems = " ".join(f"WHEN {number} THEN {problem_sql('value', kind)}" for number, kind in enumerate(domains))
-    origin = ("record_id", "table_name")
-    return (
-        records.selectExpr(
-            *origin,
-            f"CASE table_name {' '.join(map(layout, tables))} END AS target",
-            f"{fields_sql('record_text')} AS field",
-        )
-        .selectExpr(*origin, "inline(if(array_size(field) = array_size(target), arrays_zip(target, field), NULL))")
-        .selectExpr(*origin, "target", f"{unquoted_sql('field')} AS value")
-        .selectExpr(*origin, "target.name AS column_name", f"CASE target.domain {problems} END AS problem", "value")
-        .where("problem IS NOT NULL")
-    )
+    def problem_in(number: int) -> Column:
+        return F.when(F.col("domain") == number, value_problem(F.col("value"), domains[number]))
+
+    problem = F.coalesce(*map(problem_in, range(len(domains)))).alias("problem")
+    return without_nulls(cells.select("record_id", "table_name", "column_name", problem, "value"), "problem")
 
 
 def check_primary_keys(source: Source, keys: Mapping[Table, Sequence[str]]) -> DataFrame:
     """Every null or repeated value of the given keys, written as one `key_text` with `|` between its parts."""
 
     def findings(table: Table, key: Sequence[str]) -> DataFrame:
-        parts = ", ".join(f"coalesce(string(`{name}`), 'null')" for name in key)
-        return key_violations(source.read(table), key).selectExpr(
-            f"'{table.name}' AS table_name", f"concat_ws('|', {parts}) AS key_text", "problem", "row_count"
+        parts = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in key)
+        return key_violations(source.read(table), key).select(
+            F.lit(table.name).alias("table_name"), F.concat_ws("|", *parts).alias("key_text"), "problem", "row_count"
         )
 
     return union_all(findings(table, key) for table, key in keys.items())
@@ -54,11 +54,13 @@ def check_primary_keys(source: Source, keys: Mapping[Table, Sequence[str]]) -> D
 def check_foreign_keys(source: Source, tables: Iterable[Table]) -> DataFrame:
     """Every id that a table's single-column foreign keys name but their parent lacks, and how many rows hold it."""
 
-    def findings(table: Table, column: str, parent: Table) -> DataFrame:
-        return missing_parents(source.read(table), source.read(parent), {column: parent.key[0]}).selectExpr(
-            f"'{table.name}' AS child_table", f"'{column}' AS child_column", f"`{column}` AS missing_id", "row_count"
+    def findings(table: Table, foreign: ForeignKey) -> DataFrame:
+        (column,) = foreign.columns
+        return missing_parents(source.read(table), foreign, source.read(foreign.parent)).select(
+            F.lit(table.name).alias("child_table"),
+            F.lit(column).alias("child_column"),
+            F.col(column).alias("missing_id"),
+            "row_count",
         )
 
-    return union_all(
-        findings(table, *foreign.columns, foreign.parent) for table in tables for foreign in table.foreign_keys
-    )
+    return union_all(findings(table, foreign) for table in tables for foreign in table.foreign_keys)

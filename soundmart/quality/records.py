@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.csv_text import fields_sql, unquoted_sql, value_sql
+from soundmart.functions.csv_text import parse_value, split_fields
 from soundmart.schema import Table
 from soundmart.scratch import staged
 from soundmart.tables import DELIVERED_TABLES
@@ -20,7 +22,8 @@ _ORIGIN = ("record_id", "file_name", "record_text")
 
 
 def records_for(records: DataFrame, table: Table) -> DataFrame:
-    return records.where(f"table_name = '{table.name}'")
+    """The part of a mixed feed of records that is meant for the table."""
+    return records.where(F.col("table_name") == table.name)
 
 
 @contextmanager
@@ -35,27 +38,31 @@ def typed_rows(records: DataFrame, table: Table, by_name: bool = False) -> DataF
     """Each record with its id, file and text, whether it is `valid`, and the table's columns, all null if it is not.
 
     A record is valid when it is well-formed CSV with the right number of fields and every value fits its domain.
-    Fields bind by position, or `by_name` to the file's header in any case. Then the header must name the table's key,
-    columns that it lacks are null, and names that the table lacks are ignored.
+    Fields bind by position, or `by_name` to the file's `header_text` in any case. Then the header must name the
+    table's key, columns that it lacks are null, and names that the table lacks are ignored.
     """
-    split = records.selectExpr(
-        *_ORIGIN, f"{fields_sql('record_text')} AS _fields", "split(lower(header_text), ',', -1) AS _header"
-    )
+    split = records.withColumn("_fields", split_fields(F.col("record_text")))
     if by_name:
-        places = {name: f"int(array_position(_header, '{name}')) - 1" for name in table.columns}
-        shaped = ["array_size(_fields) = array_size(_header)", *(f"{places[name]} >= 0" for name in table.key)]
-    else:
-        places = {name: place for place, name in enumerate(table.columns)}
-        shaped = [f"array_size(_fields) = {len(places)}"]
-
-    texts = split.selectExpr(
-        *_ORIGIN,
-        f"({' AND '.join(shaped)}) IS TRUE AS valid",
-        *(f"{unquoted_sql(f'get(_fields, {place})')} AS _text_{name}" for name, place in places.items()),
-    )
-    values = texts.selectExpr(
-        "*", *(f"{value_sql(f'_text_{name}', domain)} AS `{name}`" for name, domain in table.domains.items())
-    )
-    all_fit = " AND ".join(f"(_text_{name} IS NULL OR `{name}` IS NOT NULL)" for name in table.columns)
-    checked = values.withColumn("valid", F.expr(f"valid AND {all_fit}"))
-    return checked.selectExpr(*_ORIGIN, "valid", *(f"if(valid, `{name}`, NULL) AS `{name}`" for name in table.columns))
+        split = split.withColumn("_header", F.split(F.lower("header_text"), ","))
+    bound = split.select(*_ORIGIN, (_by_name(table) if by_name else _by_position(table)).alias("_texts"))
+
+    texts = {name: F.get("_texts", place) for place, name in enumerate(table.columns)}
+    typed = bound.withColumns({name: parse_value(text, table.domains[name]) for name, text in texts.items()})
+    fits = (F.isnull(text) | F.isnotnull(name) for name, text in texts.items())
+    checked = typed.withColumn("valid", reduce(and_, fits, F.isnotnull("_texts")))
+
+    valid = F.col("valid")
+    return checked.select(*_ORIGIN, valid, *(F.when(valid, F.col(name)).alias(name) for name in table.columns))
+
+
+def _by_position(table: Table) -> Column:
+    """The text of each of the table's columns, or null for a record of the wrong shape."""
+    return F.when(F.array_size("_fields") == len(table.columns), F.col("_fields"))
+
+
+def _by_name(table: Table) -> Column:
+    """Like `_by_position`, with the header saying where each column is."""
+    names_key = (F.array_contains("_header", name) for name in table.key)
+    fits_header = reduce(and_, names_key, F.array_size("_fields") == F.array_size("_header"))
+    places = ((F.array_position("_header", name) - 1).cast("int") for name in table.columns)
+    return F.when(fits_header, F.array(*(F.get("_fields", place) for place in places)))

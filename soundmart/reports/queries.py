@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from soundmart.defaults import REPORT_YEAR
 from soundmart.operators.joins import without_nulls
@@ -41,16 +40,17 @@ def monthly_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tracks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The ten most played tracks of a year."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    in_year = facts.played_between(plays, date(year, 1, 1), date(year, 12, 31))
-    return standard.top_tracks(facts.distinct_plays(in_year), tracks)
+    return standard.top_tracks(facts.distinct_plays(facts.played_in(plays, year)), tracks)
 
 
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees credited to the artists whom the payers went on to play, once for each play."""
     plays, tracks, artists, users, payments = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS, USERS, PAYMENTS)
-    tied = facts.with_user_version(plays, dimensions.user_versions(users, payments))
-    listening = facts.distinct_plays(without_nulls(tied, "startdate"))
-    return standard.revenue_by_artist(_fees(spark, data_dir), listening, tracks, artists)
+    fees = standard.version_fees(_fees(spark, data_dir)).withColumn("booked", F.lit(True))
+    # A payment without a known plan books no fee, but still ends the version before it.
+    versions = dimensions.user_versions(users, payments).join(fees, ["userid", "startdate"], "left")
+    paid = facts.with_user_version(plays, versions, "fee", "booked").where("booked")
+    return standard.revenue_by_artist(facts.distinct_plays(paid.select("playid", "trackid", "fee")), tracks, artists)
 
 
 def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per month of their latest payment, which is when their row of the user dimension starts."""
-    return standard.user_growth(dimensions.user_versions(*read_tables(spark, data_dir, USERS, PAYMENTS)))
+    return standard.user_growth(dimensions.payment_days(*read_tables(spark, data_dir, USERS, PAYMENTS)))
 
 
 def first_time_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per month of their first payment."""
-    versions = dimensions.user_versions(*read_tables(spark, data_dir, USERS, PAYMENTS))
-    return standard.user_growth(versions, first_payment=True)
+    days = dimensions.payment_days(*read_tables(spark, data_dir, USERS, PAYMENTS))
+    return standard.user_growth(days, first_payment=True)
 
 
 def artist_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import money_sum
+from soundmart.functions.aggregates import money_sum, sums
 from soundmart.functions.dates import month_start, year_and_month
 from soundmart.operators.joins import lookup, without_nulls
-from soundmart.star.facts import with_artists
 
 
 def monthly_active_users(engagement: DataFrame) -> DataFrame:
@@ -24,9 +23,7 @@ def monthly_active_users(engagement: DataFrame) -> DataFrame:
 
 def monthly_engagement(listening: DataFrame) -> DataFrame:
     """Distinct listeners and seconds listened per month. Signed-out listening adds time but no listener."""
-    per_user = listening.groupBy(month_start("playdate").alias("start"), "userid").agg(
-        F.sum("listeningtime").alias("listeningtime")
-    )
+    per_user = listening.groupBy(month_start("playdate").alias("start"), "userid").agg(*sums("listeningtime"))
     report = per_user.groupBy(*year_and_month("start")).agg(
         F.count("userid").alias("activeusers"), F.sum("listeningtime").alias("totallisteningtime")
     )
@@ -46,15 +43,17 @@ def top_tracks(listening: DataFrame, tracks: DataFrame, k: int = 10) -> DataFram
     return titled.orderBy(F.desc_nulls_first("totalplays"), "trackid").limit(k)
 
 
-def revenue_by_artist(fees: DataFrame, listening: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The fees of each user version, credited in full for every play that `listening` ties to its `startdate`.
+def version_fees(fees: DataFrame) -> DataFrame:
+    """The `fee` of each user version with a booked payment. Summing first spares a many-to-many join with the plays."""
+    return fees.groupBy("userid", "startdate").agg(F.sum("monthlyfee").alias("fee"))
+
+
+def revenue_by_artist(paid_listening: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each artist's credit, given plays with the `fee` of their user version. Every play counts that fee in full.
 
-    This measures the paying audience behind an artist, so the totals do not add up to revenue. Fees are summed per
-    version first, which turns the join of two facts into one lookup per play.
+    This measures the paying audience behind an artist, so the totals do not add up to revenue.
     """
-    version_fees = fees.groupBy("userid", "startdate").agg(F.sum("monthlyfee").alias("fee"))
-    credited = lookup(listening, version_fees, ["userid", "startdate"], "inner")
-    per_track = credited.groupBy("trackid").agg(F.sum("fee").alias("fee")).join(tracks, "trackid")
+    per_track = paid_listening.groupBy("trackid").agg(F.sum("fee").alias("fee")).join(tracks, "trackid")
     per_artist = per_track.groupBy("artistid").agg(money_sum("fee").alias("totalrevenue"))
     report = artists.select("artistid", "name").join(per_artist, "artistid")
     return report.orderBy(F.desc_nulls_first("totalrevenue"), "artistid")
@@ -72,11 +71,13 @@ def user_growth(versions: DataFrame, first_payment: bool = False) -> DataFrame:
     """Users per month in which their latest version starts, or their first if `first_payment`. Not cumulative."""
     pick = F.min if first_payment else F.max
     starts = without_nulls(versions, "startdate").groupBy("userid").agg(pick("startdate").alias("startdate"))
-    return starts.groupBy(*year_and_month("startdate")).agg(F.expr("count(*) AS newusers")).orderBy("year", "month")
+    return starts.groupBy(*year_and_month("startdate")).agg(F.count("*").alias("newusers")).orderBy("year", "month")
 
 
 def artist_trend(listening: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Plays per artist name and month. Namesakes merge."""
-    named = with_artists(listening, tracks, artists)
-    report = named.groupBy("name", *year_and_month("playdate")).agg(F.sum("playcount").alias("totalplays"))
+    """Plays per artist name and month. Namesakes merge. Names are joined to the totals, not to every play."""
+    credited = lookup(listening, tracks.select("trackid", "artistid"), ["trackid"], "inner")
+    per_artist = credited.groupBy("artistid", month_start("playdate").alias("start")).agg(*sums("playcount"))
+    named = per_artist.join(artists, "artistid")
+    report = named.groupBy("name", *year_and_month("start")).agg(F.sum("playcount").alias("totalplays"))
     return report.orderBy(F.asc_nulls_last("name"), "year", "month")

@@ -1,4 +1,4 @@
-"""`update_user_email`."""
+"""Changing users' email addresses."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.text import too_long
 from soundmart.operators.joins import flag_matches
-from soundmart.routines.batch import NOT_FOUND, REJECTED, UPDATED, CallBatch, after_updates
+from soundmart.routines.batch import CallBatch, after_updates
+from soundmart.routines.names import NOT_FOUND, REJECTED, UPDATE_EMAIL, UPDATED
 from soundmart.tables import USERS
 
-ROUTINES = ("update_user_email",)
+ROUTINES = (UPDATE_EMAIL,)
 
 
 def apply_calls(batch: CallBatch) -> None:
@@ -18,4 +19,4 @@ def apply_calls(batch: CallBatch) -> None:
     calls = flag_matches(batch.calls, users, ["userid"], "found")
     outcome = F.when(~F.col("found"), NOT_FOUND).when(too_long(USERS, "email"), REJECTED).otherwise(UPDATED)
     outcomes = batch.record(calls.withColumn("outcome", outcome))
-    batch.tables.replace(USERS, after_updates(users, outcomes, "update_user_email", "userid", "email"))
+    batch.tables.replace(USERS, after_updates(users, outcomes, UPDATE_EMAIL, "userid", "email"))

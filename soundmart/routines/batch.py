@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,11 @@ from pyspark.sql import functions as F
 from soundmart.operators.joins import union_all
 from soundmart.operators.ordering import OrderedScan
 from soundmart.routines.ids import INSERTS_INTO, assign_ids, highest_key
+from soundmart.routines.names import DELETED, INSERTED, UPDATED
 from soundmart.schema import BIGINT, TEXT, Table
 from soundmart.sources.store import Transaction
 from soundmart.tables import ROUTINE_CALLS
 
-INSERTED = "inserted"
-UPDATED = "updated"
-DELETED = "deleted"
-NOT_FOUND = "not found"
-REJECTED = "rejected"
-
 # Every applied call, with its arguments. `drawn_id` is the id that an inserting call drew, even if it then failed.
 CALL_OUTCOMES = Table(
     "call_outcomes",
@@ -30,12 +26,24 @@ CALL_OUTCOMES = Table(
 
 @dataclass(frozen=True)
 class CallBatch:
-    """The calls that one family is to apply, which of its `routines` they use, and a `scan` over their order."""
+    """The calls that one family is to apply, and which of its `routines` they use."""
 
     tables: Transaction
     calls: DataFrame
     routines: frozenset[str]
-    scan: OrderedScan
+
+    @cached_property
+    def scan(self) -> OrderedScan:
+        """Running aggregates in the order of the calls."""
+        return OrderedScan(self.calls, "seq")
+
+    def has(self, *routines: str) -> bool:
+        """Whether any of the routines is called."""
+        return not self.routines.isdisjoint(routines)
+
+    def needed_by(self, rows: DataFrame, *routines: str) -> DataFrame:
+        """`rows` if any of the routines is called, else none of them, so that the optimizer drops their joins."""
+        return rows if self.has(*routines) else rows.limit(0)
 
     def calls_with_ids(self) -> DataFrame:
         """The calls, each inserting one with its `drawn_id`.
@@ -43,23 +51,29 @@ class CallBatch:
         As with a database sequence, a failed call uses up its id and no id is drawn twice. A call's id therefore does
         not depend on the outcomes of others, nor on how the log is cut into batches.
         """
-        last_ids = {routine: self._last_id(routine) for routine in sorted(self.routines & INSERTS_INTO.keys())}
+        last_ids = {routine: self._last_id(routine) for routine in INSERTS_INTO if self.has(routine)}
         if not last_ids:
-            return self.calls.withColumn("drawn_id", F.expr("bigint(NULL)"))
+            return self.calls.withColumn("drawn_id", F.lit(None).cast("bigint"))
         return assign_ids(self.calls, last_ids, self.scan, "drawn_id")
 
+    def record(self, outcomes: DataFrame) -> DataFrame:
+        """Add decided calls to the outcome log and return them as written."""
+        return self.tables.append(CALL_OUTCOMES, CALL_OUTCOMES.padded(outcomes))
+
     def _last_id(self, routine: str) -> Column:
         table = INSERTS_INTO[routine]
-        drawn = self.tables.read(CALL_OUTCOMES).where(f"routine = '{routine}'").select("drawn_id")
+        drawn = self.tables.read(CALL_OUTCOMES).where(is_call(routine)).select("drawn_id")
         return highest_key(self.tables.read(table).select(*table.key).union(drawn), table)
 
-    def record(self, outcomes: DataFrame) -> DataFrame:
-        """Add decided calls to the outcome log and return them as written."""
-        return self.tables.append(CALL_OUTCOMES, union_all([outcomes, CALL_OUTCOMES.empty(self.tables.spark)]))
+
+def is_call(*routines: str) -> Column:
+    """Whether the call is to one of the routines."""
+    return F.col("routine").isin(*routines)
 
 
 def with_outcome(outcomes: DataFrame, routine: str, outcome: str) -> DataFrame:
-    return outcomes.where(f"routine = '{routine}' AND outcome = '{outcome}'")
+    """The routine's calls that had the outcome."""
+    return outcomes.where(is_call(routine) & (F.col("outcome") == outcome))
 
 
 def inserted_rows(outcomes: DataFrame, routine: str) -> DataFrame:
@@ -77,7 +91,8 @@ def last_updates(outcomes: DataFrame, routine: str, key: str, column: str) -> Da
 def after_updates(rows: DataFrame, outcomes: DataFrame, routine: str, key: str, column: str) -> DataFrame:
     """The rows with `column` as the routine's last successful call set it, which may be to null."""
     matched = rows.join(last_updates(outcomes, routine, key, column), key, "left")
-    return matched.withColumn(column, F.expr(f"if(updated_by IS NULL, `{column}`, new_value)")).select(rows.columns)
+    value = F.when(F.isnull("updated_by"), F.col(column)).otherwise(F.col("new_value"))
+    return matched.withColumn(column, value).select(rows.columns)
 
 
 def after_deletions(rows: DataFrame, outcomes: DataFrame, routine: str, key: str) -> DataFrame:
@@ -85,12 +100,16 @@ def after_deletions(rows: DataFrame, outcomes: DataFrame, routine: str, key: str
     return rows.join(with_outcome(outcomes, routine, DELETED).select(key), key, "anti")
 
 
-def origins(stored: DataFrame, creating_calls: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Every row that may exist during a batch, and the call that it is `created_by`, which is null if it is stored."""
-    created = creating_calls.selectExpr(f"drawn_id AS {key}", *columns, "seq AS created_by")
-    return union_all([stored.select(key, *columns), created])
+def origins(stored: DataFrame, creating_calls: DataFrame, key: str, name: str, *columns: str) -> DataFrame:
+    """Every row that may exist during a batch, as its `key` and a struct `name`.
+
+    The struct holds the given columns and the call that the row is `created_by`, which is null if it is stored.
+    """
+    created = creating_calls.select(F.col("drawn_id").alias(key), *columns, F.col("seq").alias("created_by"))
+    return union_all([stored.select(key, *columns), created]).select(key, F.struct("created_by", *columns).alias(name))
 
 
-def existed_sql(origin: str) -> str:
-    """Whether a row had come into being by the time of a call, given a struct of its origin that is null if none."""
-    return f"({origin} IS NOT NULL AND ({origin}.created_by < seq) IS NOT FALSE)"
+def existed(origin: str) -> Column:
+    """Whether a row had come into being by the time of a call, given its struct from `origins` or null."""
+    created_by = F.col(origin).created_by
+    return F.isnotnull(origin) & (F.isnull(created_by) | (created_by < F.col("seq")))

@@ -1,26 +1,29 @@
-"""`process_payment` and `check_subscription_status`."""
+"""Taking payments, and answering whether a user is subscribed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.text import too_long
-from soundmart.operators.joins import flag_matches, lookup
-from soundmart.routines.batch import REJECTED, CallBatch
+from soundmart.operators.joins import flag_matches, lookup, without_nulls
+from soundmart.routines.batch import CallBatch, is_call
+from soundmart.routines.names import (
+    ACTIVE,
+    CHECK_STATUS,
+    EXPIRED,
+    NO_SUBSCRIPTION,
+    PLAN_NOT_FOUND,
+    PROCESS_PAYMENT,
+    REJECTED,
+    SUBSCRIBED,
+)
 from soundmart.schema import MONEY
 from soundmart.tables import PAYMENTS, PLANS, SUBSCRIPTIONS, USERS
 
-ROUTINES = ("process_payment", "check_subscription_status")
+ROUTINES = (PROCESS_PAYMENT, CHECK_STATUS)
 
-SUBSCRIBED = "Payment accepted and subscription updated."
-PLAN_NOT_FOUND = "Payment accepted but the plan was not found."
-NO_SUBSCRIPTION = "No active subscription"
-EXPIRED = "Subscription expired"
-ACTIVE = "Subscription active"
-
-_CENTS = f"try_cast(amount AS {MONEY.sql_type})"
-_TERM_END = f"if(outcome = '{SUBSCRIBED}', add_months(date(called_at), 12), NULL)"
+TERM_MONTHS = 12
 
 
 def apply_calls(batch: CallBatch) -> None:
@@ -29,56 +32,70 @@ def apply_calls(batch: CallBatch) -> None:
     A payment never extends an earlier subscription, and its amount need not match the plan's price.
     """
     calls = _decide_payments(batch)
-    if "check_subscription_status" in batch.routines:
-        calls = _answer_status_requests(batch, calls)
-    paid = receipts(batch.record(calls)).where(f"outcome != '{REJECTED}'")
-
-    if "process_payment" in batch.routines:
+    outcomes = batch.record(_answer_status_requests(batch, calls) if batch.has(CHECK_STATUS) else calls)
+    if batch.has(PROCESS_PAYMENT):
+        paid = without_nulls(receipts(outcomes), "payment_id")
         batch.tables.append(PAYMENTS, paid.withColumnRenamed("plan_id", "subscription_plan_id"))
-        batch.tables.append(SUBSCRIPTIONS, paid.where("plan_id IS NOT NULL").withColumnRenamed("date", "start_date"))
+        batch.tables.append(SUBSCRIPTIONS, without_nulls(paid, "plan_id").withColumnRenamed("date", "start_date"))
 
 
 def receipts(outcomes: DataFrame) -> DataFrame:
-    """What each `process_payment` call in the outcome log recorded. A rejected call recorded nothing."""
-    recorded = {"payment_id": "drawn_id", "amount": _CENTS, "method": "method", "date": "date(called_at)"}
-    return outcomes.where("routine = 'process_payment'").selectExpr(
+    """What each payment call in the outcome log recorded. A rejected call recorded nothing."""
+    accepted = F.col("outcome") != REJECTED
+    return outcomes.where(is_call(PROCESS_PAYMENT)).select(
         "seq",
-        "userid AS user_id",
+        F.col("userid").alias("user_id"),
         "outcome",
-        *(f"if(outcome = '{REJECTED}', NULL, {value}) AS `{name}`" for name, value in recorded.items()),
-        f"if(outcome = '{SUBSCRIBED}', plan_id, NULL) AS plan_id",
-        f"{_TERM_END} AS end_date",
+        F.when(accepted, F.col("drawn_id")).alias("payment_id"),
+        F.when(accepted, _in_cents()).alias("amount"),
+        F.when(accepted, F.col("method")).alias("method"),
+        F.when(accepted, F.to_date("called_at")).alias("date"),
+        F.when(F.col("outcome") == SUBSCRIBED, F.col("plan_id")).alias("plan_id"),
+        _term_end().alias("end_date"),
     )
 
 
-def subscription_status(requests: DataFrame, subscriptions: DataFrame, bought_until: str = "NULL") -> DataFrame:
+def subscription_status(requests: DataFrame, subscriptions: DataFrame, bought_until: str | None = None) -> DataFrame:
     """Add each request's `status`, from the latest end date of its user on the day of the call.
 
     A subscription without an end date ranks as the latest and reads as no subscription, which hides the user's others.
     `bought_until` names a column with the end of any subscription that is not stored yet.
     """
     ends = subscriptions.groupBy("user_id").agg(
-        F.max("end_date").alias("stored_until"), F.expr("any(end_date IS NULL) AS has_endless")
+        F.max("end_date").alias("stored_until"), F.some(F.isnull("end_date")).alias("has_endless")
     )
-    latest = f"greatest(stored_until, {bought_until})"
-    status = f"""CASE
-        WHEN has_endless OR {latest} IS NULL THEN '{NO_SUBSCRIPTION}'
-        WHEN {latest} < date(called_at) THEN '{EXPIRED}'
-        ELSE '{ACTIVE}'
-    END"""
-    return lookup(requests, ends, {"userid": "user_id"}).selectExpr(*requests.columns, f"{status} AS status")
+    latest = F.greatest("stored_until", bought_until) if bought_until else F.col("stored_until")
+    status = (
+        F.when(F.col("has_endless") | F.isnull(latest), NO_SUBSCRIPTION)
+        .when(latest < F.to_date("called_at"), EXPIRED)
+        .otherwise(ACTIVE)
+    )
+    return lookup(requests, ends, {"userid": "user_id"}).select(*requests.columns, status.alias("status"))
 
 
 def _decide_payments(batch: CallBatch) -> DataFrame:
     calls = flag_matches(batch.calls_with_ids(), batch.tables.read(USERS), ["userid"], "user_known")
     calls = flag_matches(calls, batch.tables.read(PLANS), {"plan_id": "subscription_plan_id"}, "plan_known")
-    invalid = F.expr(f"userid IS NOT NULL AND NOT user_known OR amount IS NOT NULL AND {_CENTS} IS NULL")
-    outcome = F.when(invalid | too_long(PAYMENTS, "method"), REJECTED).when(F.col("plan_known"), SUBSCRIBED)
-    return calls.withColumn("outcome", F.when(F.expr("routine = 'process_payment'"), outcome.otherwise(PLAN_NOT_FOUND)))
+    unknown_user = F.isnotnull("userid") & ~F.col("user_known")
+    too_large = F.isnotnull("amount") & F.isnull(_in_cents())
+    outcome = (
+        F.when(unknown_user | too_large | too_long(PAYMENTS, "method"), REJECTED)
+        .when(F.col("plan_known"), SUBSCRIBED)
+        .otherwise(PLAN_NOT_FOUND)
+    )
+    return calls.withColumn("outcome", F.when(is_call(PROCESS_PAYMENT), outcome))
 
 
 def _answer_status_requests(batch: CallBatch, calls: DataFrame) -> DataFrame:
     """A request also sees the subscriptions that earlier calls of the batch opened."""
-    calls = batch.scan.max_before(calls, ["userid"], bought_until=F.when(F.isnotnull("userid"), F.expr(_TERM_END)))
+    calls = batch.scan.max_before(calls, ["userid"], bought_until=F.when(F.isnotnull("userid"), _term_end()))
     answered = subscription_status(calls, batch.tables.read(SUBSCRIPTIONS), "bought_until")
     return answered.withColumn("outcome", F.coalesce("outcome", "status"))
+
+
+def _in_cents() -> Column:
+    return F.col("amount").try_cast(MONEY.sql_type)
+
+
+def _term_end() -> Column:
+    return F.when(F.col("outcome") == SUBSCRIBED, F.add_months(F.to_date("called_at"), TERM_MONTHS))

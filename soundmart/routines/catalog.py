@@ -6,54 +6,51 @@ deleted. So outcomes are found as a fixed point: assume no deletions, derive the
 allow, decide again, and stop when no move or creation changes its outcome. Every outcome depends only on earlier calls,
 so each pass settles at least one more link of every chain, and the fixed point is what one call at a time would give.
 The tables are read once; the passes touch only the calls.
+
+While they are decided, the calls carry these columns:
+
+- `artist`, `album`, `track`: where the row that the call names came from, or null for an unknown one
+- `owner`: the artist whom the call concerns, directly or through its album
+- `album_uses`, `artist_uses`: how many stored rows point to its album and its artist
+- `album_deleted_by`, `artist_deleted_by`: the calls taken to delete its album and its owner
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.functions.nulls import is_true
 from soundmart.functions.text import too_long
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.routines.batch import (
-    DELETED,
-    INSERTED,
-    NOT_FOUND,
-    REJECTED,
-    UPDATED,
     CallBatch,
     after_deletions,
     after_updates,
-    existed_sql,
+    existed,
     inserted_rows,
+    is_call,
     origins,
     with_outcome,
 )
+from soundmart.routines.names import (
+    CREATE_ALBUM,
+    CREATE_ARTIST,
+    DELETE_ALBUM,
+    DELETE_ARTIST,
+    DELETED,
+    INSERTED,
+    MOVE_TRACK,
+    NOT_FOUND,
+    REJECTED,
+    UPDATED,
+)
 from soundmart.scratch import materialize
 from soundmart.tables import ALBUMS, ARTISTS, TRACKS
 
-CREATE_ARTIST = "create_new_artist"
-CREATE_ALBUM = "create_new_album"
-MOVE_TRACK = "add_track_to_album"
-DELETE_ALBUM = "delete_album"
-DELETE_ARTIST = "delete_artist"
 ROUTINES = (CREATE_ARTIST, CREATE_ALBUM, MOVE_TRACK, DELETE_ALBUM, DELETE_ARTIST)
 
-# An album whose creating call came after the deletion of its artist never existed.
-_ALBUM_EXISTED = f"({existed_sql('album')} AND (artist_deleted_by < album.created_by) IS NOT TRUE)"
-_ALBUM_PRESENT = f"({_ALBUM_EXISTED} AND (album_deleted_by < seq) IS NOT TRUE)"
-_ARTIST_PRESENT = f"({existed_sql('artist')} AND (artist_deleted_by < seq) IS NOT TRUE)"
-
-_OUTCOME = f"""CASE routine
-    WHEN '{CREATE_ARTIST}' THEN if(too_long, '{REJECTED}', '{INSERTED}')
-    WHEN '{CREATE_ALBUM}' THEN if(NOT too_long AND (artistid IS NULL OR {_ARTIST_PRESENT}), '{INSERTED}', '{REJECTED}')
-    WHEN '{MOVE_TRACK}' THEN
-        if(track IS NULL, '{NOT_FOUND}', if(albumid IS NULL OR {_ALBUM_PRESENT}, '{UPDATED}', '{REJECTED}'))
-    WHEN '{DELETE_ALBUM}' THEN
-        if({_ALBUM_PRESENT}, if(album_deleted_by = seq, '{DELETED}', '{REJECTED}'), '{NOT_FOUND}')
-    WHEN '{DELETE_ARTIST}' THEN
-        if({_ARTIST_PRESENT}, if(artist_deleted_by = seq, '{DELETED}', '{REJECTED}'), '{NOT_FOUND}')
-END"""
+_DELETIONS = ("album_deleted_by", "artist_deleted_by")
 
 
 def apply_calls(batch: CallBatch) -> None:
@@ -61,95 +58,136 @@ def apply_calls(batch: CallBatch) -> None:
     outcomes = batch.record(_settle(batch, _with_targets(batch)))
     tables = batch.tables
     for table, create, delete in ((ARTISTS, CREATE_ARTIST, DELETE_ARTIST), (ALBUMS, CREATE_ALBUM, DELETE_ALBUM)):
-        if create in batch.routines:
+        if batch.has(create):
             tables.append(table, inserted_rows(outcomes, create))
-        if delete in batch.routines:
+        if batch.has(delete):
             tables.replace(table, after_deletions(tables.read(table), outcomes, delete, *table.key))
-    if MOVE_TRACK in batch.routines:
+    if batch.has(MOVE_TRACK):
         tables.replace(TRACKS, after_updates(tables.read(TRACKS), outcomes, MOVE_TRACK, "trackid", "albumid"))
 
 
 def _with_targets(batch: CallBatch) -> DataFrame:
-    """Give each call the origin of the `artist`, `album` and `track` that it names, or null for an unknown one."""
-    tracks, albums, artists = (batch.tables.read(table) for table in (TRACKS, ALBUMS, ARTISTS))
-    is_artist = F.expr(f"routine = '{CREATE_ARTIST}'")
-    excess = F.when(is_artist, too_long(ARTISTS, "name", "genre")).otherwise(too_long(ALBUMS, "title", "genre"))
-    calls = batch.calls_with_ids().withColumn("too_long", excess)
+    tracks, albums, artists = map(batch.tables.read, (TRACKS, ALBUMS, ARTISTS))
+    calls = batch.calls_with_ids()
+    if batch.has(CREATE_ARTIST, CREATE_ALBUM) and len(batch.routines) > 1:
+        # The calls are about to be joined with the rows that they create themselves.
+        calls = materialize(calls)
 
-    new_artists = calls.where(f"routine = '{CREATE_ARTIST}' AND NOT too_long")
-    artist = origins(artists, new_artists, "artistid").selectExpr("artistid", "struct(created_by) AS artist")
-    calls = lookup(calls, artist, ["artistid"])
+    new_artists = batch.needed_by(calls.where(is_call(CREATE_ARTIST) & _artist_fits()), CREATE_ARTIST)
+    known_artists = origins(artists, new_artists, "artistid", "artist")
+    calls = lookup(calls, batch.needed_by(known_artists, CREATE_ALBUM, DELETE_ARTIST), ["artistid"])
 
-    has_owner = f"(artistid IS NULL OR {existed_sql('artist')})"
-    new_albums = calls.where(f"routine = '{CREATE_ALBUM}' AND NOT too_long AND {has_owner}")
-    album = origins(albums, new_albums, "albumid", "artistid")
-    calls = lookup(calls, album.selectExpr("albumid", "struct(created_by, artistid) AS album"), ["albumid"])
+    may_succeed = _album_fits() & (F.isnull("artistid") | existed("artist"))
+    new_albums = batch.needed_by(calls.where(is_call(CREATE_ALBUM) & may_succeed), CREATE_ALBUM)
+    known_albums = origins(albums, new_albums, "albumid", "album", "artistid")
+    calls = lookup(calls, batch.needed_by(known_albums, MOVE_TRACK, DELETE_ALBUM), ["albumid"])
 
-    calls = lookup(calls, tracks.selectExpr("trackid", "struct(albumid) AS track"), ["trackid"])
-    return calls.selectExpr("*", f"if(routine IN ('{MOVE_TRACK}', '{DELETE_ALBUM}'), album.artistid, artistid) AS owner")
+    known_tracks = tracks.select("trackid", F.struct("albumid").alias("track"))
+    calls = lookup(calls, batch.needed_by(known_tracks, MOVE_TRACK), ["trackid"])
+    owner = F.when(is_call(MOVE_TRACK, DELETE_ALBUM), F.col("album.artistid")).otherwise(F.col("artistid"))
+    return calls.withColumn("owner", owner)
 
 
 def _with_stored_uses(batch: CallBatch, calls: DataFrame) -> DataFrame:
-    """Count the stored rows that point to each call's album and artist."""
     tracks, albums = batch.tables.read(TRACKS), batch.tables.read(ALBUMS)
-    album_uses = tracks.groupBy("albumid").agg(F.expr("count(*) AS album_uses"))
-    by_artist = tracks.select("artistid").union(albums.select("artistid")).groupBy("artistid")
-    return lookup(lookup(calls, album_uses, ["albumid"]), by_artist.agg(F.expr("count(*) AS artist_uses")), ["artistid"])
+    album_uses = tracks.groupBy("albumid").agg(F.count("*").alias("album_uses"))
+    credits = tracks.select("artistid").union(albums.select("artistid"))
+    artist_uses = credits.groupBy("artistid").agg(F.count("*").alias("artist_uses"))
+    calls = lookup(calls, batch.needed_by(album_uses, DELETE_ALBUM), ["albumid"])
+    return lookup(calls, batch.needed_by(artist_uses, DELETE_ARTIST), ["artistid"])
 
 
 def _settle(batch: CallBatch, calls: DataFrame) -> DataFrame:
-    undeleted = calls.selectExpr("*", "bigint(NULL) AS album_deleted_by", "bigint(NULL) AS artist_deleted_by")
-    calls = undeleted.withColumn("outcome", F.expr(_OUTCOME))
-    if not batch.routines & {DELETE_ALBUM, DELETE_ARTIST}:
+    outcome = _outcome()
+    calls = calls.withColumns(dict.fromkeys(_DELETIONS, F.lit(None).cast("bigint"))).withColumn("outcome", outcome)
+    if not batch.has(DELETE_ALBUM, DELETE_ARTIST):
         return calls
 
     calls = materialize(_with_stored_uses(batch, calls))
+    was_wrong = is_call(MOVE_TRACK, CREATE_ALBUM) & (F.col("outcome") != F.col("assumed"))
     while True:
         albums = _album_deletions(batch, calls)
         artists = _artist_deletions(batch, calls, albums)
-        calls = calls.drop("album_deleted_by", "artist_deleted_by").withColumn("assumed", F.col("outcome"))
+        calls = calls.drop(*_DELETIONS).withColumn("assumed", F.col("outcome"))
         calls = lookup(calls, albums.selectExpr("target", "seq AS album_deleted_by"), {"albumid": "target"})
         calls = lookup(calls, artists.selectExpr("target", "seq AS artist_deleted_by"), {"owner": "target"})
-        calls = calls.withColumn("outcome", F.expr(_OUTCOME))
-        if not batch.routines & {MOVE_TRACK, CREATE_ALBUM}:
+        calls = calls.withColumn("outcome", outcome)
+        if not batch.has(MOVE_TRACK, CREATE_ALBUM):
             return calls
         calls = materialize(calls)
-        if calls.where(f"routine IN ('{MOVE_TRACK}', '{CREATE_ALBUM}') AND outcome != assumed").isEmpty():
+        if calls.where(was_wrong).isEmpty():
             return calls
 
 
+def _outcome() -> Column:
+    """A call's outcome, if the deletions that it carries are the true ones."""
+    seq = F.col("seq")
+    album_present = _album_existed() & ~_before("album_deleted_by", "seq")
+    artist_present = existed("artist") & ~_before("artist_deleted_by", "seq")
+    is_missing = (
+        is_call(MOVE_TRACK) & F.isnull("track")
+        | is_call(DELETE_ALBUM) & ~album_present
+        | is_call(DELETE_ARTIST) & ~artist_present
+    )
+    return (
+        F.when(is_missing, NOT_FOUND)
+        .when(is_call(CREATE_ARTIST) & _artist_fits(), INSERTED)
+        .when(is_call(CREATE_ALBUM) & _album_fits() & (F.isnull("artistid") | artist_present), INSERTED)
+        .when(is_call(MOVE_TRACK) & (F.isnull("albumid") | album_present), UPDATED)
+        .when(is_call(DELETE_ALBUM) & (F.col("album_deleted_by") == seq), DELETED)
+        .when(is_call(DELETE_ARTIST) & (F.col("artist_deleted_by") == seq), DELETED)
+        .otherwise(REJECTED)
+    )
+
+
 def _album_deletions(batch: CallBatch, calls: DataFrame) -> DataFrame:
     """The deletions that succeed, given that each successful move leaves one album and enters another."""
     changes = []
-    if MOVE_TRACK in batch.routines:
+    if batch.has(DELETE_ALBUM) and batch.has(MOVE_TRACK):
         moves = with_outcome(calls, MOVE_TRACK, UPDATED)
         moves = batch.scan.max_before(moves, ["trackid"], previous=F.struct("seq", "albumid"))
-        left = "if(previous IS NULL, track.albumid, previous.albumid)"
-        changes.append(moves.selectExpr("seq", f"stack(2, albumid, 1, {left}, -1) AS (target, change)"))
-    attempts = calls.where(f"routine = '{DELETE_ALBUM}' AND {_ALBUM_EXISTED}")
+        moves = moves.withColumn("former", F.expr("if(previous IS NULL, track.albumid, previous.albumid)"))
+        changes.append(materialize(moves.selectExpr("seq", "stack(2, albumid, 1, former, -1) AS (target, change)")))
+    attempts = batch.needed_by(calls, DELETE_ALBUM).where(is_call(DELETE_ALBUM) & _album_existed())
     return _first_unused(batch, attempts.selectExpr("seq", "albumid AS target", "album_uses AS uses", "owner"), changes)
 
 
 def _artist_deletions(batch: CallBatch, calls: DataFrame, album_deletions: DataFrame) -> DataFrame:
     """The deletions that succeed, given the albums that each artist gains and loses."""
     changes = []
-    if CREATE_ALBUM in batch.routines:
+    if batch.has(DELETE_ARTIST) and batch.has(CREATE_ALBUM, DELETE_ALBUM):
         changes.append(with_outcome(calls, CREATE_ALBUM, INSERTED).selectExpr("seq", "owner AS target", "1 AS change"))
-    if {DELETE_ALBUM, DELETE_ARTIST} <= batch.routines:
         changes.append(album_deletions.selectExpr("seq", "owner AS target", "-1 AS change"))
-    attempts = calls.where(f"routine = '{DELETE_ARTIST}' AND {existed_sql('artist')}")
+    attempts = batch.needed_by(calls, DELETE_ARTIST).where(is_call(DELETE_ARTIST) & existed("artist"))
     return _first_unused(batch, attempts.selectExpr("seq", "owner AS target", "artist_uses AS uses", "owner"), changes)
 
 
 def _first_unused(batch: CallBatch, attempts: DataFrame, changes: list[DataFrame]) -> DataFrame:
     """Per `target`, the first attempt at which its stored `uses` and all earlier changes to them add up to nothing."""
 
-    def first_where(events: DataFrame, unused: str) -> DataFrame:
-        return events.where(unused).groupBy("target").agg(F.min("seq").alias("seq"), F.min("owner").alias("owner"))
+    def first_of(unused: DataFrame) -> DataFrame:
+        return unused.groupBy("target").agg(F.min("seq").alias("seq"), F.min("owner").alias("owner"))
 
     attempts = attempts.fillna({"uses": 0})
     if not changes:
-        return first_where(attempts, "uses = 0")
+        return first_of(attempts.where("uses = 0"))
     events = without_nulls(union_all([attempts, *changes]), "target")
     events = batch.scan.sum_before(events, ["target"], changed=F.col("change"))
-    return materialize(first_where(events, "uses + changed = 0"))
+    return materialize(first_of(events.where("uses + changed = 0")))
+
+
+def _artist_fits() -> Column:
+    return ~too_long(ARTISTS, "name", "genre")
+
+
+def _album_fits() -> Column:
+    return ~too_long(ALBUMS, "title", "genre")
+
+
+def _album_existed() -> Column:
+    """An album whose creating call came after the deletion of its artist never existed."""
+    return existed("album") & ~_before("artist_deleted_by", "album.created_by")
+
+
+def _before(earlier: str, later: str) -> Column:
+    return is_true(F.col(earlier) < F.col(later))

@@ -8,26 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.operators.ordering import OrderedScan
+from soundmart.routines.names import ADD_LIKE, CREATE_ALBUM, CREATE_ARTIST, CREATE_PLAYLIST, PROCESS_PAYMENT
 from soundmart.schema import Table
 from soundmart.tables import ALBUMS, ARTISTS, LIKES, PAYMENTS, PLAYLISTS
 
 INSERTS_INTO = {
-    "add_like": LIKES,
-    "process_payment": PAYMENTS,
-    "create_new_album": ALBUMS,
-    "create_new_artist": ARTISTS,
-    "create_new_playlist": PLAYLISTS,
+    ADD_LIKE: LIKES,
+    PROCESS_PAYMENT: PAYMENTS,
+    CREATE_ALBUM: ALBUMS,
+    CREATE_ARTIST: ARTISTS,
+    CREATE_PLAYLIST: PLAYLISTS,
 }
 
 
 def highest_key(rows: DataFrame, table: Table) -> Column:
     """The highest key among the table's `rows`, or 0 if there are none, as a scalar subquery."""
-    return rows.selectExpr(f"coalesce(max(`{table.key[0]}`), 0)").scalar()
+    return rows.agg(F.zeroifnull(F.max(*table.key))).scalar()
 
 
 def per_routine(values: Mapping[str, Column | str]) -> Column:
     """The value that belongs to each call's routine, or null."""
-    return F.coalesce(*(F.when(F.expr(f"routine = '{routine}'"), value) for routine, value in values.items()))
+    routine = F.col("routine")
+    return F.coalesce(*(F.when(routine == name, value) for name, value in values.items()))
 
 
 def assign_ids(calls: DataFrame, last_ids: Mapping[str, Column], scan: OrderedScan, name: str) -> DataFrame:

@@ -1,18 +1,19 @@
-"""`add_like` and `remove_like`."""
+"""Adding and removing likes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import flag_matches, lookup
-from soundmart.routines.batch import DELETED, INSERTED, REJECTED, CallBatch, inserted_rows, with_outcome
-from soundmart.tables import LIKES, TRACKS, USERS
+from soundmart.functions.nulls import none_null
+from soundmart.operators.integrity import flag_orphans
+from soundmart.operators.joins import lookup
+from soundmart.routines.batch import CallBatch, inserted_rows, is_call, with_outcome
+from soundmart.routines.names import ADD_LIKE, ALREADY_LIKED, DELETED, INSERTED, NO_LIKE, REJECTED, REMOVE_LIKE
+from soundmart.sources.base import read_parents
+from soundmart.tables import LIKES
 
-ROUTINES = ("add_like", "remove_like")
-
-ALREADY_LIKED = "User already liked this track."
-NO_LIKE = "No like was found for this user and track combination."
+ROUTINES = (ADD_LIKE, REMOVE_LIKE)
 
 _PAIR = ["userid", "trackid"]
 
@@ -24,13 +25,13 @@ def apply_calls(batch: CallBatch) -> None:
     """
     likes = batch.tables.read(LIKES)
     outcomes = batch.record(_decide(batch, likes))
-    if "remove_like" not in batch.routines:
-        batch.tables.append(LIKES, inserted_rows(outcomes, "add_like"))
+    if not batch.has(REMOVE_LIKE):
+        batch.tables.append(LIKES, inserted_rows(outcomes, ADD_LIKE))
         return
 
-    removals = with_outcome(outcomes, "remove_like", DELETED).groupBy(_PAIR).agg(F.max("seq").alias("removed_by"))
+    removals = with_outcome(outcomes, REMOVE_LIKE, DELETED).groupBy(_PAIR).agg(F.max("seq").alias("removed_by"))
     lasting = lookup(outcomes, removals, _PAIR).where("removed_by IS NULL OR removed_by < seq")
-    batch.tables.replace(LIKES, lookup(likes, removals, _PAIR, "anti").union(inserted_rows(lasting, "add_like")))
+    batch.tables.replace(LIKES, lookup(likes, removals, _PAIR, "anti").union(inserted_rows(lasting, ADD_LIKE)))
 
 
 def _decide(batch: CallBatch, likes: DataFrame) -> DataFrame:
@@ -38,28 +39,25 @@ def _decide(batch: CallBatch, likes: DataFrame) -> DataFrame:
 
     The stored likes last until the first removal. After that, one like is present if a valid add came last.
     """
-    calls = batch.scan.max_before(
-        batch.calls_with_ids(),
-        _PAIR,
-        last_add=F.expr("if(routine = 'add_like', seq, NULL)"),
-        last_removal=F.expr("if(routine = 'remove_like', seq, NULL)"),
-    )
-    called_for = lookup(likes, batch.calls.select(_PAIR).distinct(), _PAIR, "semi")
-    calls = lookup(calls, called_for.groupBy(_PAIR).agg(F.expr("count(*) AS stored")), _PAIR)
-    calls = flag_matches(calls, batch.tables.read(USERS), ["userid"], "user_known")
-    calls = flag_matches(calls, batch.tables.read(TRACKS), ["trackid"], "track_known")
+    adds, removes, seq = is_call(ADD_LIKE), is_call(REMOVE_LIKE), F.col("seq")
+    calls = batch.calls_with_ids()
+    calls = batch.scan.max_before(calls, _PAIR, last_add=F.when(adds, seq), last_removal=F.when(removes, seq))
 
-    present = """CASE
-        WHEN stored > 0 AND last_removal IS NULL THEN stored
-        WHEN user_known AND track_known AND last_add = greatest(last_add, last_removal) THEN 1
-        ELSE 0
-    END"""
-    outcome = f"""CASE
-        WHEN routine = 'remove_like' THEN if(present > 0, '{DELETED}', '{NO_LIKE}')
-        WHEN present > 0 THEN '{ALREADY_LIKED}'
-        WHEN (user_known OR userid IS NULL) AND (track_known OR trackid IS NULL) THEN '{INSERTED}'
-        ELSE '{REJECTED}'
-    END"""
-    return calls.selectExpr("*", f"{present} AS present").selectExpr(
-        "*", f"{outcome} AS outcome", "if(routine = 'remove_like', present, NULL) AS rows_deleted"
+    called_for = lookup(likes, batch.calls.select(_PAIR).distinct(), _PAIR, "semi")
+    calls = lookup(calls, called_for.groupBy(_PAIR).agg(F.count("*").alias("stored")), _PAIR)
+    calls = flag_orphans(calls, read_parents(batch.tables, LIKES) if batch.has(ADD_LIKE) else {}, "orphan")
+
+    is_orphan = F.col("orphan")
+    added_last = F.col("last_add") == F.greatest("last_add", "last_removal")
+    present = (
+        F.when(F.isnotnull("stored") & F.isnull("last_removal"), F.col("stored"))
+        .when(added_last & none_null(_PAIR) & ~is_orphan, 1)
+        .otherwise(0)
+    )
+    outcome = (
+        F.when(removes, F.when(present > 0, DELETED).otherwise(NO_LIKE))
+        .when(present > 0, ALREADY_LIKED)
+        .when(is_orphan, REJECTED)
+        .otherwise(INSERTED)
     )
+    return calls.withColumns({"outcome": outcome, "rows_deleted": F.when(removes, present)})

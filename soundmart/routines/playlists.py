@@ -1,4 +1,4 @@
-"""`create_new_playlist` and `update_playlist_title`."""
+"""Creating and renaming playlists."""
 
 from __future__ import annotations
 
@@ -6,50 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.text import too_long
-from soundmart.operators.joins import flag_matches, lookup
+from soundmart.operators.integrity import flag_orphans
+from soundmart.operators.joins import lookup
 from soundmart.routines.batch import (
     CALL_OUTCOMES,
-    INSERTED,
-    NOT_FOUND,
-    REJECTED,
-    UPDATED,
     CallBatch,
     after_updates,
-    existed_sql,
+    existed,
     inserted_rows,
+    is_call,
     origins,
     with_outcome,
 )
-from soundmart.tables import PLAYLISTS, USERS
+from soundmart.routines.names import CREATE_PLAYLIST, INSERTED, NOT_FOUND, REJECTED, RENAME_PLAYLIST, UPDATED
+from soundmart.sources.base import read_parents
+from soundmart.tables import PLAYLISTS
 
-CREATE = "create_new_playlist"
-RENAME = "update_playlist_title"
-ROUTINES = (CREATE, RENAME)
+ROUTINES = (CREATE_PLAYLIST, RENAME_PLAYLIST)
 
 
 def apply_calls(batch: CallBatch) -> None:
     """Insert playlists whose owner is known or null, then rename stored and new ones. Over-long titles are rejected."""
     stored = batch.tables.read(PLAYLISTS)
     creations = CALL_OUTCOMES.empty(batch.tables.spark)
-    if CREATE in batch.routines:
+    if batch.has(CREATE_PLAYLIST):
         creations = batch.record(_decide_creations(batch))
-        batch.tables.append(PLAYLISTS, inserted_rows(creations, CREATE))
-    if RENAME in batch.routines:
-        playlists = origins(stored, with_outcome(creations, CREATE, INSERTED), "playlistid")
+        batch.tables.append(PLAYLISTS, inserted_rows(creations, CREATE_PLAYLIST))
+    if batch.has(RENAME_PLAYLIST):
+        playlists = origins(stored, with_outcome(creations, CREATE_PLAYLIST, INSERTED), "playlistid", "playlist")
         renames = batch.record(_decide_renames(batch, playlists))
-        renamed = after_updates(batch.tables.read(PLAYLISTS), renames, RENAME, "playlistid", "title")
+        renamed = after_updates(batch.tables.read(PLAYLISTS), renames, RENAME_PLAYLIST, "playlistid", "title")
         batch.tables.replace(PLAYLISTS, renamed)
 
 
 def _decide_creations(batch: CallBatch) -> DataFrame:
-    calls = batch.calls_with_ids().where(f"routine = '{CREATE}'")
-    calls = flag_matches(calls, batch.tables.read(USERS), ["userid"], "owner_known")
-    invalid = F.expr("userid IS NOT NULL AND NOT owner_known") | too_long(PLAYLISTS, "title")
+    calls = batch.calls_with_ids().where(is_call(CREATE_PLAYLIST))
+    calls = flag_orphans(calls, read_parents(batch.tables, PLAYLISTS), "orphan")
+    invalid = F.col("orphan") | too_long(PLAYLISTS, "title")
     return calls.withColumn("outcome", F.when(invalid, REJECTED).otherwise(INSERTED))
 
 
 def _decide_renames(batch: CallBatch, playlists: DataFrame) -> DataFrame:
-    targets = playlists.selectExpr("playlistid", "struct(created_by) AS playlist")
-    calls = lookup(batch.calls.where(f"routine = '{RENAME}'"), targets, ["playlistid"])
-    outcome = F.when(~F.expr(existed_sql("playlist")), NOT_FOUND).when(too_long(PLAYLISTS, "title"), REJECTED)
-    return calls.withColumn("outcome", outcome.otherwise(UPDATED))
+    calls = lookup(batch.calls.where(is_call(RENAME_PLAYLIST)), playlists, ["playlistid"])
+    outcome = F.when(~existed("playlist"), NOT_FOUND).when(too_long(PLAYLISTS, "title"), REJECTED).otherwise(UPDATED)
+    return calls.withColumn("outcome", outcome)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundmart.operators.ordering import OrderedScan
-from soundmart.routines import billing, ids
-from soundmart.routines.batch import CALL_OUTCOMES, INSERTED, last_updates, with_outcome
+from soundmart.routines import billing, ids, names
+from soundmart.routines.batch import CALL_OUTCOMES, is_call, last_updates, with_outcome
 from soundmart.routines.replay import replay_calls
 from soundmart.schema import Table
 from soundmart.sources.snapshot import Snapshot, read_tables
@@ -18,93 +18,94 @@ from soundmart.tables import LIKES, PLAYLISTS, ROUTINE_CALLS, SNAPSHOT_TABLES, S
 def replay_routine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole mixed log in order, and give each call's outcome and the id of any row that it inserted."""
     outcomes = _replayed(spark, data_dir).read(CALL_OUTCOMES)
-    has_inserted = F.col("outcome").isin(INSERTED, billing.SUBSCRIBED, billing.PLAN_NOT_FOUND)
+    has_inserted = F.col("outcome").isin(names.INSERTED, names.SUBSCRIBED, names.PLAN_NOT_FOUND)
     return outcomes.select("seq", "routine", "outcome", F.when(has_inserted, F.col("drawn_id")).alias("new_id"))
 
 
 def add_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add likes, skipping pairs that exist and rejecting unknown users and tracks."""
-    return _insertions(spark, data_dir, "add_like").select("seq", "userid", "trackid", "outcome", "likeid")
+    return _insertions(spark, data_dir, names.ADD_LIKE).select("seq", "userid", "trackid", "outcome", "likeid")
 
 
 def remove_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every like of each called pair."""
-    outcomes = _replayed(spark, data_dir, "remove_like").read(CALL_OUTCOMES)
+    outcomes = _replayed(spark, data_dir, names.REMOVE_LIKE).read(CALL_OUTCOMES)
     return outcomes.select("seq", "userid", "trackid", "rows_deleted", "outcome")
 
 
 def apply_like_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likes after mixed adds and removals, each traced to its stored row or to the call that added it."""
-    store = _replayed(spark, data_dir, "add_like", "remove_like")
-    added = with_outcome(store.read(CALL_OUTCOMES), "add_like", INSERTED).selectExpr("drawn_id AS likeid", "seq")
-    return store.read(LIKES).join(added, "likeid", "left").selectExpr(
+    store = _replayed(spark, data_dir, names.ADD_LIKE, names.REMOVE_LIKE)
+    added = with_outcome(store.read(CALL_OUTCOMES), names.ADD_LIKE, names.INSERTED)
+    traced = store.read(LIKES).join(added.selectExpr("drawn_id AS likeid", "seq"), "likeid", "left")
+    return traced.selectExpr(
         "if(seq IS NULL, 'stored', 'call') AS origin", "coalesce(seq, likeid) AS origin_id", "userid", "trackid"
     )
 
 
 def process_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record payments, and open a one-year subscription for each one with a known plan."""
-    return billing.receipts(_replayed(spark, data_dir, "process_payment").read(CALL_OUTCOMES))
+    return billing.receipts(_replayed(spark, data_dir, names.PROCESS_PAYMENT).read(CALL_OUTCOMES))
 
 
 def check_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each status request from the stored subscriptions."""
     calls, subscriptions = read_tables(spark, data_dir, ROUTINE_CALLS, SUBSCRIPTIONS)
-    requests = calls.where("routine = 'check_subscription_status'")
+    requests = calls.where(is_call(names.CHECK_STATUS))
     return billing.subscription_status(requests, subscriptions).select("seq", "userid", "status")
 
 
 def create_new_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert albums, rejecting unknown artists and over-long text."""
-    return _insertions(spark, data_dir, "create_new_album")
+    return _insertions(spark, data_dir, names.CREATE_ALBUM)
 
 
 def create_new_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert artists, namesakes included, rejecting over-long text."""
-    return _insertions(spark, data_dir, "create_new_artist")
+    return _insertions(spark, data_dir, names.CREATE_ARTIST)
 
 
 def create_new_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert playlists, rejecting unknown owners and over-long titles."""
-    return _insertions(spark, data_dir, "create_new_playlist")
+    return _insertions(spark, data_dir, names.CREATE_PLAYLIST)
 
 
 def delete_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete albums, rejecting those that still have a track."""
-    return _replayed(spark, data_dir, "delete_album").read(CALL_OUTCOMES).select("seq", "albumid", "outcome")
+    return _replayed(spark, data_dir, names.DELETE_ALBUM).read(CALL_OUTCOMES).select("seq", "albumid", "outcome")
 
 
 def delete_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete artists, rejecting those that still have an album or a track."""
-    return _replayed(spark, data_dir, "delete_artist").read(CALL_OUTCOMES).select("seq", "artistid", "outcome")
+    return _replayed(spark, data_dir, names.DELETE_ARTIST).read(CALL_OUTCOMES).select("seq", "artistid", "outcome")
 
 
 def update_user_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users after their email changes, with the call that made the last one."""
-    return _updates(spark, data_dir, "update_user_email", USERS, "email").drop("password")
+    return _updates(spark, data_dir, names.UPDATE_EMAIL, USERS, "email").drop("password")
 
 
 def update_playlist_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playlists after their renames, with the call that made the last one."""
-    return _updates(spark, data_dir, "update_playlist_title", PLAYLISTS, "title")
+    return _updates(spark, data_dir, names.RENAME_PLAYLIST, PLAYLISTS, "title")
 
 
 def add_track_to_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks after their moves between albums, with the call that made the last one."""
-    tracks = _updates(spark, data_dir, "add_track_to_album", TRACKS, "albumid")
+    tracks = _updates(spark, data_dir, names.MOVE_TRACK, TRACKS, "albumid")
     return tracks.select("trackid", "artistid", "albumid", "updated_by")
 
 
 def apply_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of mixed track moves, album deletions and artist deletions, each depending on those before."""
-    store = _replayed(spark, data_dir, "add_track_to_album", "delete_album", "delete_artist")
+    store = _replayed(spark, data_dir, names.MOVE_TRACK, names.DELETE_ALBUM, names.DELETE_ARTIST)
     return store.read(CALL_OUTCOMES).select("seq", "routine", "outcome")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each inserting call draws: gapless, in call order, after its table's highest."""
     snapshot = Snapshot(spark, data_dir)
-    calls = snapshot.read(ROUTINE_CALLS).where(F.col("routine").isin(*ids.INSERTS_INTO))
+    calls = snapshot.read(ROUTINE_CALLS).where(is_call(*ids.INSERTS_INTO))
     last_ids = {routine: ids.highest_key(snapshot.read(table), table) for routine, table in ids.INSERTS_INTO.items()}
     table_name = ids.per_routine({routine: table.name for routine, table in ids.INSERTS_INTO.items()})
     numbered = ids.assign_ids(calls, last_ids, OrderedScan(calls, "seq"), "new_id")
@@ -116,14 +117,15 @@ def _replayed(spark: SparkSession, data_dir: str, *routines: str) -> TableStore:
     snapshot = Snapshot(spark, data_dir)
     store = scratch_clone(snapshot, *SNAPSHOT_TABLES, SUBSCRIPTIONS)
     calls = snapshot.read(ROUTINE_CALLS)
-    replay_calls(store, calls.where(F.col("routine").isin(*routines)) if routines else calls)
+    replay_calls(store, calls.where(is_call(*routines)) if routines else calls)
     return store
 
 
 def _insertions(spark: SparkSession, data_dir: str, routine: str) -> DataFrame:
     key, *arguments = ids.INSERTS_INTO[routine].columns
     outcomes = _replayed(spark, data_dir, routine).read(CALL_OUTCOMES)
-    return outcomes.selectExpr("seq", "outcome", f"if(outcome = '{INSERTED}', drawn_id, NULL) AS {key}", *arguments)
+    new_id = F.when(F.col("outcome") == names.INSERTED, F.col("drawn_id"))
+    return outcomes.select("seq", "outcome", new_id.alias(key), *arguments)
 
 
 def _updates(spark: SparkSession, data_dir: str, routine: str, table: Table, column: str) -> DataFrame:

@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
-from types import ModuleType
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.ordering import OrderedScan
 from soundmart.routines import accounts, billing, catalog, likes, playlists
-from soundmart.routines.batch import CALL_OUTCOMES, CallBatch
-from soundmart.session import map_concurrently
-from soundmart.sources.store import TableStore
+from soundmart.routines.batch import CALL_OUTCOMES, CallBatch, is_call
+from soundmart.routines.names import UNKNOWN_ROUTINE
+from soundmart.scratch import materialize
+from soundmart.session import run_concurrently
+from soundmart.sources.store import TableStore, Transaction
 
 FAMILIES = (catalog, likes, billing, playlists, accounts)
 ROUTINES = tuple(routine for family in FAMILIES for routine in family.ROUTINES)
 
-UNKNOWN_ROUTINE = "unknown routine"
-
 
 def replay_calls(store: TableStore, calls: DataFrame) -> DataFrame:
-    """Apply the calls that have no outcome yet, in `seq` order, and return the whole outcome log.
+    """Apply the calls that have no outcome yet, in `seq` order, and return their rows of the outcome log.
 
     A call that breaks a constraint fails alone. All changed tables and the outcomes are committed together, so a replay
     that stops changes nothing and one that is repeated applies nothing twice. Replaying a log in consecutive batches
     gives the same tables as replaying it at once.
     """
     with store.transaction() as tables:
-        pending = calls.join(tables.read(CALL_OUTCOMES).select("seq"), "seq", "anti")
-        is_known = F.col("routine").isin(*ROUTINES)
+        pending = _pending(tables, calls)
+        is_known = is_call(*ROUTINES)
         names = pending.select(F.when(is_known, F.col("routine")).otherwise(UNKNOWN_ROUTINE)).distinct()
         called = frozenset(name for (name,) in names.collect())
-        scan = OrderedScan(pending, "seq")
 
-        def apply(family: ModuleType) -> None:
+        jobs = {}
+        for family in FAMILIES:
             if routines := called.intersection(family.ROUTINES):
-                family.apply_calls(CallBatch(tables, pending.where(F.col("routine").isin(*routines)), routines, scan))
+                batch = CallBatch(tables, pending.where(is_call(*sorted(routines))), routines)
+                jobs[family] = partial(family.apply_calls, batch)
+        run_concurrently(store.spark, jobs)
 
-        map_concurrently(store.spark, apply, FAMILIES)
         if UNKNOWN_ROUTINE in called:
-            strays = CallBatch(tables, pending.where(~is_known), frozenset(), scan)
-            strays.record(strays.calls.withColumn("outcome", F.lit(UNKNOWN_ROUTINE)))
-    return store.read(CALL_OUTCOMES)
+            strays = pending.where(~is_known).withColumn("outcome", F.lit(UNKNOWN_ROUTINE))
+            tables.append(CALL_OUTCOMES, CALL_OUTCOMES.padded(strays))
+    return store.added_since(CALL_OUTCOMES, tables.base)
+
+
+def _pending(tables: Transaction, calls: DataFrame) -> DataFrame:
+    """The calls without an outcome. They are read many times, but compared with the log only once."""
+    if not tables.folders(CALL_OUTCOMES):
+        return calls
+    return materialize(calls.join(tables.read(CALL_OUTCOMES), "seq", "anti"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class ForeignKey:
     columns: tuple[str, ...]
     parent: Table
 
+    @property
+    def on(self) -> dict[str, str]:
+        """The parent's name for each of the columns."""
+        return dict(zip(self.columns, self.parent.key, strict=True))
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -45,6 +51,7 @@ class Table:
 
     `required` names the columns beside the key that may not be null. `partition_by` gives each value of a column its
     own folder, and `sort_by` orders the rows of each file, so that Parquet statistics can stand in for an index.
+    `cluster_by` names columns by which rows arrive roughly in order, an order that compaction must keep.
     """
 
     name: str
@@ -54,6 +61,7 @@ class Table:
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -67,14 +75,21 @@ class Table:
         """Pick the table's columns from `rows` by name, in declared order and type."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind.sql_type}) `{name}`" for name, kind in self.domains.items()))
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """Like `conform`, with null for the columns that `rows` lack."""
+        absent = set(self.domains).difference(rows.columns)
+        return self.conform(rows.withColumns(dict.fromkeys(sorted(absent), F.lit(None))))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins against it."""
-        nulls = (f"CAST(NULL AS {domain.sql_type}) `{name}`" for name, domain in self.domains.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
-
-    def of(self, spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
-        """A few rows of the table from Python values, such as the counts of a load."""
-        return self.conform(spark.createDataFrame(pyarrow.Table.from_pylist(rows))) if rows else self.empty(spark)
+        return self.padded(spark.range(0)).limit(0)
+
+    def of(self, spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+        """A few rows of the table from Python values in column order, such as the counts of a load."""
+        if not rows:
+            return self.empty(spark)
+        columns = dict(zip(self.columns, map(list, zip(*rows, strict=True)), strict=True))
+        return spark.createDataFrame(pyarrow.table(columns), self.ddl)
 
     def quarantine(self, domains: Mapping[str, Domain] | None = None) -> Table:
         """The table that keeps this one's refused rows, or the given columns of them, with a `reason`."""

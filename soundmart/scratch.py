@@ -14,22 +14,11 @@ from soundmart.sources.files import Location
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for this run alone, which is removed when the application ends."""
-    folder = Location(spark, f"{_shared_root(spark)}/soundmart-{uuid.uuid4().hex}")
+    folder = _new_folder(spark)
     folder.create_temporary()
     return folder.uri
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="soundmart-"))
-    return context.getCheckpointDir()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and tells the optimizer their true size."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
@@ -39,7 +28,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold `rows` in a staging table that is dropped when the block ends. `spark` is the session that reads it."""
     spark = spark or rows.sparkSession
-    folder = Location(spark, f"{_shared_root(spark)}/soundmart-staging-{uuid.uuid4().hex}")
+    folder = _new_folder(spark)
     with folder.temporary():
         yield _write_and_read(rows, folder.uri, spark, *partition_by)
 
@@ -49,11 +38,17 @@ def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession, *partitio
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def _new_folder(spark: SparkSession) -> Location:
+    return Location(spark, f"{_shared_root(spark)}/soundmart-{uuid.uuid4().hex}")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session without separate executors may fall back on the local disk."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="soundmart-"))
+    return context.getCheckpointDir()

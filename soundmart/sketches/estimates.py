@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.dates import enclosing_periods, year_and_month
 from soundmart.operators.joins import without_nulls
-from soundmart.operators.overlap import similar_items
+from soundmart.operators.similarity import JaccardSearch
 from soundmart.schema import DATE, Domain, Table
 from soundmart.sources.store import TableStore
 
@@ -24,8 +24,8 @@ def update_daily_listeners(store: TableStore, plays: DataFrame) -> DataFrame:
     days = without_nulls(plays, "userid", "playdate").groupBy("playdate")
     new = days.agg(F.hll_sketch_agg("userid", _LOG_REGISTERS).alias("sketch"))
     with store.transaction() as tables:
-        merged = tables.read(DAILY_LISTENERS).union(new).groupBy("playdate").agg(F.hll_union_agg("sketch").alias("sketch"))
-        return tables.replace(DAILY_LISTENERS, merged)
+        by_day = tables.read(DAILY_LISTENERS).union(new).groupBy("playdate")
+        return tables.replace(DAILY_LISTENERS, by_day.agg(F.hll_union_agg("sketch").alias("sketch")))
 
 
 def listeners_by_period(daily_sketches: DataFrame) -> DataFrame:
@@ -48,10 +48,9 @@ def heavy_tracks(plays: DataFrame, share: float = 0.005) -> DataFrame:
     reported from three quarters of it.
     """
     cutoff, counters = 0.75 * share, math.ceil(20 / share)
-    months = without_nulls(plays, "trackid", "playdate").groupBy(*year_and_month("playdate")).agg(
-        F.expr(f"approx_top_k(trackid, {math.ceil(1 / cutoff)}, {counters}) AS leaders"),
-        F.expr("count(*) AS month_records"),
-    )
+    sketch = F.call_function("approx_top_k", F.col("trackid"), F.lit(math.ceil(1 / cutoff)), F.lit(counters))
+    by_month = without_nulls(plays, "trackid", "playdate").groupBy(*year_and_month("playdate"))
+    months = by_month.agg(sketch.alias("leaders"), F.count("*").alias("month_records"))
     leaders = months.selectExpr("year", "month", "inline(leaders) AS (trackid, records)", "month_records")
     return leaders.where(F.col("records") >= cutoff * F.col("month_records"))
 
@@ -69,5 +68,5 @@ def listening_quantiles(listening: DataFrame, rank_error: float = 0.0005) -> Dat
 def similar_artists(listening: DataFrame, min_audience: int = 10) -> DataFrame:
     """Pairs of artists whose audiences have a Jaccard similarity of 0.1 or more. Few at 0.15 or more are missed."""
     links = without_nulls(listening, "userid").selectExpr("artistid AS item", "userid AS member").distinct()
-    pairs = similar_items(links, min_audience, min_similarity=0.1, sure_similarity=0.15)
+    pairs = JaccardSearch(min_audience, min_similarity=0.1, sure_similarity=0.15).pairs(links)
     return pairs.toDF("artistid", "other_artistid", "similarity")

@@ -7,12 +7,15 @@ from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from soundmart.operators.joins import union_all
-from soundmart.schema import Table
+from soundmart.schema import ForeignKey, Table
 
 
 class Source(Protocol):
+    """Something that holds declared tables."""
+
     spark: SparkSession
 
     def read(self, table: Table) -> DataFrame:
@@ -20,6 +23,8 @@ class Source(Protocol):
 
 
 class Target(Source, Protocol):
+    """A source that rows can be added to."""
+
     def create_missing(self, *tables: Table) -> None:
         """Create those of the tables that do not exist yet, without rows."""
 
@@ -27,7 +32,12 @@ class Target(Source, Protocol):
         """Add `rows` by column name."""
 
 
+def read_parents(source: Source, table: Table) -> dict[ForeignKey, DataFrame]:
+    """The rows that each of the table's foreign keys may point to."""
+    return {foreign: source.read(foreign.parent) for foreign in table.foreign_keys}
+
+
 def row_counts(source: Source, tables: Iterable[Table]) -> Counter[str]:
     """The number of rows in each table, by name, counted in one job."""
-    names = union_all(source.read(table).selectExpr(f"'{table.name}' AS name") for table in tables)
+    names = union_all(source.read(table).select(F.lit(table.name).alias("name")) for table in tables)
     return Counter(dict(names.groupBy("name").count().collect()))

@@ -11,16 +11,16 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from soundmart.functions.csv_text import quoted_sql
+from soundmart.functions.csv_text import is_well_formed
 from soundmart.operators.joins import lookup
 from soundmart.schema import Table
 from soundmart.sources.files import Location
 from soundmart.sources.store import TableStore
 from soundmart.tables import DELIVERED_TABLES
 
-# Spark reads text equal to `nullValue` as null, which by default would swallow `""`. Unicode reserves these code
-# points for a program's internal use, and an unquoted empty field reads as null regardless.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff\ufffe\uffff"}
+# Spark reads text equal to `nullValue` as null, which by default would swallow `""`. Unicode reserves this code point
+# for a program's internal use, and an unquoted empty field reads as null regardless.
+_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": chr(0xFFFF) * 3}
 
 # A file with quoted line breaks is read by one task, so written files are kept to a size that one task handles well.
 _WRITE_OPTIONS = {
@@ -33,7 +33,7 @@ _WRITE_OPTIONS = {
 
 
 class CsvStore(TableStore):
-    """A table store whose files are CSV."""
+    """A table store whose files are CSV. They are read by their declared schemas, and a bad record is an error."""
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.options(**_READ_OPTIONS).csv(paths, multiLine=True, mode="FAILFAST")
@@ -42,10 +42,15 @@ class CsvStore(TableStore):
         writer.options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_deliveries(spark: SparkSession, folder: str, multiline: bool = True) -> dict[Table, DataFrame]:
-    """The records of each table that has files in `folder`."""
-    found = find_deliveries(spark, folder)
-    return {table: read_records(spark, paths, table, multiline) for table, paths in found.items()}
+def read_deliveries(
+    spark: SparkSession, folder: str, multiline: bool = True, with_headers: bool = False
+) -> dict[Table, DataFrame]:
+    """The records of each table that has files in `folder`. Binding fields by name needs them `with_headers`."""
+    deliveries = {}
+    for table, paths in find_deliveries(spark, folder).items():
+        records = read_records(spark, paths, multiline)
+        deliveries[table] = lookup(records, _header_lines(spark, paths), ["file_name"]) if with_headers else records
+    return deliveries
 
 
 def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
@@ -55,7 +60,7 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
     do not matter, so `PremiumFeatures.csv` and `premium_features_0007.csv.gz` both hold premium features.
     """
     export = CsvStore(spark, folder)
-    if export.latest().number:
+    if export.exists():
         found = {table: export.paths(table) for table in DELIVERED_TABLES}
     else:
         names = Location(spark, export.root).names()
@@ -66,30 +71,30 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
     return {table: paths for table, paths in found.items() if paths}
 
 
-def _is_named_after(name: str, table: Table) -> bool:
-    return bool(re.fullmatch(table.name.replace("_", "_?") + r"[-_0-9]*(\.csv(\.gz|\.bz2)?)?", name, re.IGNORECASE))
-
+def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+    """The `file_name` and exact `record_text` of every record below the headers, with a `record_id`.
 
-def read_records(spark: SparkSession, paths: list[str], table: Table, multiline: bool = True) -> DataFrame:
-    """One row of unchecked text per record of the files, in the shape of the `csv_records` feed.
+    Spark's reader only finds where records end. It would quietly repair stray quotes and change quoted line ends, so
+    it is given a schema that no record fits and hands over each one unparsed. The lines that an unclosed quote has
+    swallowed become records of their own again.
 
     Without `multiline`, Spark splits a large file over many tasks, but fields may not hold line breaks.
     """
-    schema = ", ".join(f"`{name}` string" for name in [*table.columns, "_misshapen"])
-    rows = spark.read.options(**_READ_OPTIONS).csv(
-        paths, schema, multiLine=multiline, columnNameOfCorruptRecord="_misshapen"
-    )
-    fields = ", ".join(quoted_sql(f"`{name}`") for name in table.columns)
-    records = rows.selectExpr(
-        "monotonically_increasing_id() AS record_id",
-        "_metadata.file_path AS file_name",
-        f"'{table.name}' AS table_name",
-        rf"coalesce(regexp_replace(_misshapen, r'\r?\n?\z', ''), concat_ws(',', {fields})) AS record_text",
-    )
-    return lookup(records, _header_lines(spark, paths), ["file_name"])
+    reader = spark.read.options(**_READ_OPTIONS).schema("nothing boolean, unparsed string")
+    records = reader.csv(paths, multiLine=multiline, columnNameOfCorruptRecord="unparsed")
+    unparsed = F.coalesce("unparsed", F.col("nothing").cast("string"), F.lit('""'))
+    texts = F.when(is_well_formed(unparsed), F.array(unparsed)).otherwise(F.split(unparsed, r"\r?\n"))
+    named = records.select(F.col("_metadata.file_path").alias("file_name"), F.explode(texts).alias("record_text"))
+    return named.where("record_text != ''").withColumn("record_id", F.monotonically_increasing_id())
 
 
 def _header_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text(paths).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS file_name", "value", "monotonically_increasing_id() AS line")
-    return numbered.groupBy("file_name").agg(F.min_by("value", "line").alias("header_text"))
+    first_blocks = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    lines = first_blocks.select(
+        F.col("_metadata.file_path").alias("file_name"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    return lines.groupBy("file_name").agg(F.translate(F.min_by("value", "line"), '"', "").alias("header_text"))
+
+
+def _is_named_after(name: str, table: Table) -> bool:
+    return bool(re.fullmatch(table.name.replace("_", "_?") + r"[-_0-9]*(\.csv(\.gz|\.bz2)?)?", name, re.IGNORECASE))

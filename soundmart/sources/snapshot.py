@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.schema import Table
+from soundmart.session import shuffle_partitions
 from soundmart.sources.files import Location
 
+# A stream works off a backlog in batches of this much input for each shuffle partition.
+_BATCH_BYTES_PER_PARTITION = 128 * 2**20
+
 
 class Snapshot:
     """Reads tables by their declared schemas. A missing table is an error."""
@@ -21,13 +25,12 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream, including those that arrive later."""
         if not Location(self.spark, self.path(table)).exists():
             raise FileNotFoundError(self.path(table))
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 

@@ -1,4 +1,4 @@
-"""Tables as folders of files that change together or not at all.
+"""Parquet tables that change together or not at all.
 
 Spark writes every batch of rows to a new folder, `<root>/<table>/write=<id>`. A numbered JSON file in
 `<root>/_commits` then says which folders make up each table. Readers follow the highest number, so a job that stops
@@ -37,7 +37,7 @@ class Commit:
 
 
 class TableStore:
-    """Parquet tables under one root, for one writing application at a time. An absent table reads as empty."""
+    """Tables under one root, for one writing application at a time. An absent table reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,18 +45,21 @@ class TableStore:
         self._known = Commit()
         self._lock = threading.RLock()
 
+    def exists(self) -> bool:
+        """Whether anything has been committed under this root."""
+        return self.latest().number > 0
+
     def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later commits do not change the result."""
         return self.begin().read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` by column name, in a commit of their own, and return them as written."""
         with self.transaction() as transaction:
             return transaction.append(table, rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        with self.transaction() as transaction:
-            return transaction.replace(table, rows)
-
     def create_missing(self, *tables: Table) -> None:
+        """Declare those of the tables that do not exist yet, without rows."""
         with self.transaction() as transaction:
             transaction.create_missing(*tables)
 
@@ -66,15 +69,6 @@ class TableStore:
             for table in tables:
                 transaction.create(table, Location(self.spark, snapshot.path(table)).uri)
 
-    def added_since(self, table: Table, commit: Commit) -> DataFrame:
-        """The rows that were appended to the table after an earlier commit."""
-        earlier = set(commit.folders.get(table.name, []))
-        return self.read_folders(table, [folder for folder in self.begin().folders(table) if folder not in earlier])
-
-    def paths(self, table: Table) -> list[str]:
-        """The folders that hold the table now, for readers outside this library."""
-        return [self._resolve(folder) for folder in self.latest().folders.get(table.name, [])]
-
     def begin(self) -> Transaction:
         """A view of the current state that later commits do not disturb."""
         return Transaction(self, self.latest())
@@ -100,13 +94,40 @@ class TableStore:
                 self._known = Commit(**json.loads(self._commit_file(number).read_text()))
             return self._known
 
+    def added_since(self, table: Table, commit: Commit) -> DataFrame:
+        """The rows that were written to the table after an earlier commit."""
+        earlier = set(commit.folders.get(table.name, []))
+        return self.read_folders(table, [folder for folder in self.begin().folders(table) if folder not in earlier])
+
+    def paths(self, table: Table) -> list[str]:
+        """The folders that hold the table now, for readers outside this library."""
+        return [self._resolve(folder) for folder in self.begin().folders(table)]
+
+    def unused_paths(self, table: Table) -> list[str]:
+        """The folders of replaced versions and unfinished writes, for whoever looks after retention."""
+        home = Location(self.spark, self._resolve(table.name))
+        written = {f"{home.uri}/{name}" for name in home.names()} if home.exists() else set()
+        return sorted(written.difference(self.paths(table)))
+
+    def compact(self, table: Table, keep: int = 0) -> None:
+        """Merge the table's folders, but for the `keep` oldest, into one with well-sized files."""
+        with self.transaction() as transaction:
+            folders = transaction.folders(table)
+            if len(folders) <= keep + 1:
+                return
+            rows = self.read_folders(table, folders[keep:])
+            transaction.changed[table.name] = folders[:keep]
+            spread = rows.repartitionByRange(*table.cluster_by) if table.cluster_by else rows.hint("rebalance")
+            transaction.append(table, spread)
+
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl)
+        reader, paths = self.spark.read.schema(table.ddl), [self._resolve(folder) for folder in folders]
         if table.partition_by:
-            reader = reader.option("basePath", self._resolve(table.name))
-        return self._load(reader, [self._resolve(folder) for folder in folders]).drop("write")
+            return self._load(reader.option("basePath", self._resolve(table.name)), paths).select(table.columns)
+        return self._load(reader, paths)
 
     def write_folder(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` to a new folder that no commit names yet."""
@@ -159,9 +180,11 @@ class Transaction:
         self._lock = threading.Lock()
 
     def folders(self, table: Table) -> list[str]:
+        """The folders that make up the table, oldest first."""
         return self.changed.get(table.name, self.base.folders.get(table.name, []))
 
     def read(self, table: Table) -> DataFrame:
+        """The table with this transaction's writes so far."""
         return self._store.read_folders(table, self.folders(table))
 
     def create(self, table: Table, *folders: str) -> None:
@@ -170,10 +193,12 @@ class Transaction:
             self.changed.setdefault(table.name, list(folders))
 
     def create_missing(self, *tables: Table) -> None:
+        """Declare those of the tables that do not exist yet, without rows."""
         for table in tables:
             self.create(table)
 
     def truncate(self, *tables: Table) -> None:
+        """Make the tables empty. Their files stay where they are."""
         for table in tables:
             self.changed[table.name] = []
 

@@ -19,18 +19,19 @@ def first_release(tracks: DataFrame) -> Column:
 
 def origin_of(calendar: DataFrame) -> Column:
     """The origin of an existing calendar, or null if it is empty."""
-    return calendar.selectExpr("min(date_sub(date, dateid - 1))").scalar()
+    return calendar.agg(F.min(F.date_sub("date", F.col("dateid") - 1))).scalar()
 
 
 def date_id(day: str, origin: Column) -> Column:
+    """The id of `day` in the calendar with that origin."""
     return F.datediff(day, origin) + 1
 
 
 def dim_time(dates: DataFrame, origin: Column | None = None) -> DataFrame:
     """Every day from the first to the last `date`. Without an origin, ids start on the first day."""
-    span = dates.selectExpr("min(date) AS first", "max(date) AS last")
+    span = dates.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     span = span.withColumn("origin", F.col("first") if origin is None else F.coalesce(origin, "first"))
-    return span.selectExpr("origin", "explode(sequence(first, last)) AS date").select(
+    return span.withColumn("date", F.explode(F.sequence("first", "last"))).select(
         date_id("date", F.col("origin")).alias("dateid"),
         "date",
         F.month("date").alias("month"),
@@ -49,13 +50,16 @@ def extended(calendar: DataFrame, dates: DataFrame, first_origin: Column | None
     return dim_time(calendar.select("date").union(dates), origin)
 
 
+def dates_in(rows: DataFrame, column: str) -> DataFrame:
+    """One column of the rows, as the `date` that calendars are built from."""
+    return rows.select(F.col(column).alias("date"))
+
+
 def activity_dates(tracks: DataFrame, payments: DataFrame, plays: DataFrame) -> DataFrame:
     """Every `date` that the warehouse's calendar must hold."""
-    return union_all(
-        [tracks.selectExpr("releasedate AS date"), payments.select("date"), plays.selectExpr("playdate AS date")]
-    )
+    return union_all([dates_in(tracks, "releasedate"), dates_in(payments, "date"), dates_in(plays, "playdate")])
 
 
 def with_date(fact: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
     """Add the day that each fact row's `dateid` stands for, as the column `name`."""
-    return lookup(fact, calendar.selectExpr("dateid", f"date AS `{name}`"), ["dateid"], "inner")
+    return lookup(fact, calendar.select("dateid", F.col("date").alias(name)), ["dateid"], "inner")

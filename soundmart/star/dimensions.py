@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from soundmart.operators.joins import without_nulls
+from soundmart.operators.joins import lookup, without_nulls
 from soundmart.star.payers import paid_through, payment_summary, payment_summary_history
 from soundmart.tables import DIM_ALBUM, DIM_ARTIST, DIM_TRACK, DIM_USER
 
@@ -25,15 +25,22 @@ def dim_user_history(users: DataFrame, payments: DataFrame, plans: DataFrame, as
 
 def user_versions(users: DataFrame, payments: DataFrame) -> DataFrame:
     """Only the keys of `dim_user_history`, for facts that are built without a stored star."""
-    starts = without_nulls(payments, "date").selectExpr("user_id AS userid", "date AS startdate").distinct()
-    return starts.join(users, "userid", "semi")
+    return payment_days(users, payments).distinct()
+
+
+def payment_days(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """The `userid` and day, as `startdate`, of each dated payment by a known user."""
+    days = without_nulls(payments, "date").selectExpr("user_id AS userid", "date AS startdate")
+    return lookup(days, users, ["userid"], "semi")
 
 
 def dim_artist(artists: DataFrame) -> DataFrame:
+    """Artists as they are stored."""
     return artists.select(DIM_ARTIST.columns)
 
 
 def dim_album(albums: DataFrame) -> DataFrame:
+    """Albums without their artist and genre."""
     return albums.select(DIM_ALBUM.columns)
 
 
@@ -43,4 +50,5 @@ def dim_track(tracks: DataFrame) -> DataFrame:
 
 
 def subscription_plan(plans: DataFrame) -> DataFrame:
+    """The plans' names. Their prices are in the facts."""
     return plans.selectExpr("subscription_plan_id AS subscriptionplanid", "name")

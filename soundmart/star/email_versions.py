@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from soundmart.functions.text import too_long
 from soundmart.operators.joins import lookup, union_all
 from soundmart.operators.ordering import OrderedScan
+from soundmart.routines.names import UPDATE_EMAIL
 from soundmart.schema import BIGINT, BOOLEAN, DATE, INT, TEXT_255, Table
 from soundmart.scratch import materialize
 from soundmart.tables import USERS
@@ -28,9 +29,8 @@ EMAIL_VERSIONS = Table(
 
 
 def first_versions(users: DataFrame) -> DataFrame:
-    """Version 1 of every user, which has no start."""
-    open_ended = ("date(NULL) AS startdate", "date(NULL) AS enddate", "true AS iscurrent", "bigint(NULL) AS opened_by")
-    return users.selectExpr("userid", "1 AS version", "email", *open_ended)
+    """Version 1 of every user, which has neither start nor end."""
+    return EMAIL_VERSIONS.padded(users.withColumns({"version": F.lit(1), "iscurrent": F.lit(True)}))
 
 
 def merge_email_changes(versions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -39,19 +39,23 @@ def merge_email_changes(versions: DataFrame, calls: DataFrame) -> DataFrame:
     Calls for unknown users, with an over-long email or with the current one are skipped. Each version remembers the
     call that it was `opened_by`, and only later calls apply, so merging the same calls again changes nothing.
     """
-    calls = calls.where("routine = 'update_user_email'").where(~too_long(USERS, "email"))
+    calls = calls.where((F.col("routine") == UPDATE_EMAIL) & ~too_long(USERS, "email"))
     scan = OrderedScan(calls, "seq")
-    current = versions.where("iscurrent").selectExpr("userid", "version", "email AS stored_email", "opened_by")
-    unseen = lookup(calls, current, ["userid"], "inner").where("opened_by IS NULL OR seq > opened_by")
-
-    compared = scan.max_before(unseen, ["userid"], previous=F.struct("seq", "email"))
-    changes = compared.where("NOT email <=> if(previous IS NULL, stored_email, previous.email)")
-    changes = materialize(changes.selectExpr("userid", "version", "email", "date(called_at) AS startdate", "seq"))
+    changes = materialize(_effective_changes(versions.where("iscurrent"), calls, scan))
     opened = scan.number(changes, ["userid"], "step").selectExpr(
-        "userid", "int(version + step) AS version", "email", "startdate", "seq AS opened_by"
+        "userid", "int(version + step) AS version", "email", "date(called_at) AS startdate", "seq AS opened_by"
     )
-
     closings = opened.selectExpr("userid", "version - 1 AS version", "startdate AS closed_on")
     merged = union_all([versions, opened]).join(closings, ["userid", "version"], "left")
     end = F.coalesce("enddate", "closed_on")
-    return merged.withColumns({"enddate": end, "iscurrent": end.isNull()}).select(EMAIL_VERSIONS.columns)
+    return merged.withColumns({"enddate": end, "iscurrent": F.isnull(end)}).select(EMAIL_VERSIONS.columns)
+
+
+def _effective_changes(current: DataFrame, calls: DataFrame, scan: OrderedScan) -> DataFrame:
+    """The unmerged calls whose email differs from the one before, each with its user's stored `version`."""
+    stored = current.selectExpr("userid", "version", "email AS stored_email", "opened_by")
+    unseen = lookup(calls, stored, ["userid"], "inner").where("opened_by IS NULL OR seq > opened_by")
+    compared = scan.max_before(unseen, ["userid"], previous=F.struct("seq", "email"))
+    earlier_email = F.when(F.isnull("previous"), F.col("stored_email")).otherwise(F.col("previous.email"))
+    changes = compared.where(~F.equal_null("email", earlier_email))
+    return changes.select("userid", "version", "email", "called_at", "seq")

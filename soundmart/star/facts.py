@@ -7,16 +7,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import maxima
 from soundmart.functions.durations import duration_seconds, listening_time
-from soundmart.functions.text import tidy_genre
+from soundmart.functions.text import tidy_label
 from soundmart.operators.joins import lookup, with_latest_event, without_nulls
 from soundmart.star.calendar import date_id
-from soundmart.tables import FACT_SUBSCRIPTION
+from soundmart.tables import FACT_PLAYS, FACT_SUBSCRIPTION
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per `playid`. Repeated deliveries are exact copies, so it does not matter which one stays."""
-    return plays.dropDuplicates(["playid"])
+    """One row per `playid`.
+
+    Repeated deliveries are exact copies, so a column's maximum is its value. That shuffles half as many fields as
+    `dropDuplicates` does, and still lets the optimizer prune the columns that nothing reads.
+    """
+    return plays.groupBy("playid").agg(*maxima(*(name for name in plays.columns if name != "playid")))
 
 
 def dated_plays(plays: DataFrame) -> DataFrame:
@@ -29,8 +34,9 @@ def heard_plays(plays: DataFrame) -> DataFrame:
     return dated_plays(plays.where("playcount > 0"))
 
 
-def played_between(plays: DataFrame, first: date, last: date) -> DataFrame:
-    return plays.where(F.col("playdate").between(first, last))
+def played_in(plays: DataFrame, year: int) -> DataFrame:
+    """The plays whose day lies in the year."""
+    return plays.where(F.col("playdate").between(date(year, 1, 1), date(year, 12, 31)))
 
 
 def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:
@@ -38,24 +44,26 @@ def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:
     return tracks.select("trackid", *columns, duration_seconds("duration").alias("seconds"))
 
 
-def track_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The `artistid`, artist `name` and tidied `genre` of each track whose artist is known."""
-    known = artists.select("artistid", "name", tidy_genre().alias("genre"))
-    return lookup(tracks.select("trackid", "artistid"), known, ["artistid"], "inner")
+def of_known_tracks(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The rows whose `trackid` is in `tracks`."""
+    return lookup(rows, tracks, ["trackid"], "semi")
 
 
-def track_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """All tracks, with their artist's tidied `genre` or null."""
-    return lookup(tracks, artists.select("artistid", tidy_genre().alias("genre")), ["artistid"])
+def with_artist(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The rows whose track has a known artist, with that `artistid`."""
+    credited = lookup(tracks.select("trackid", "artistid"), artists, ["artistid"], "semi")
+    return lookup(rows, credited, ["trackid"], "inner")
 
 
-def of_known_tracks(rows: DataFrame, tracks: DataFrame) -> DataFrame:
-    return lookup(rows, tracks, ["trackid"], "semi")
+def with_artist_genre(rows: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add the tidied `genre` of each row's `artistid`, or null."""
+    return lookup(rows, artists.select("artistid", tidy_label("genre").alias("genre")), ["artistid"])
 
 
-def with_artists(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The rows whose track has a known artist, with the columns of `track_artists`."""
-    return lookup(rows, track_artists(tracks, artists), ["trackid"], "inner")
+def with_genre(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The rows whose track has an artist with a genre, with that tidied `genre`."""
+    genres = without_nulls(with_artist_genre(tracks, artists), "genre")
+    return lookup(rows, genres.select("trackid", "genre"), ["trackid"], "inner")
 
 
 def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str) -> DataFrame:
@@ -64,9 +72,10 @@ def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str
     return timed.withColumn("listeningtime", listening_time()).drop("seconds")
 
 
-def with_user_version(plays: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the `startdate` of the user version in force on each `playdate`, or null if there is none."""
-    return with_latest_event(plays, versions, "userid", "playdate", "startdate")
+def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
+    """Add the `startdate`, and any other columns, of the user version in force on each `playdate`, or nulls."""
+    starts = versions.select("userid", "startdate", *version_columns)
+    return with_latest_event(plays, starts, "userid", "playdate", "startdate")
 
 
 def booked_fees(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def add_plays(fact: DataFrame, plays: DataFrame, tracks: DataFrame) -> DataFrame
     return (
         fact.join(added, "trackid", "left")
         .join(track_seconds(tracks), "trackid", "left")
-        .withColumn("playcount", F.expr("coalesce(playcount + added, playcount, added)"))
+        .withColumn("playcount", F.coalesce(F.zeroifnull("playcount") + F.col("added"), "playcount"))
         .withColumn("listeningtime", F.when(F.isnull("added"), F.col("listeningtime")).otherwise(listening_time()))
         .select(fact.columns)
     )
@@ -110,8 +119,6 @@ def agreeing_with_versions(subscriptions: DataFrame, versions: DataFrame) -> Dat
 
 def fact_plays(plays: DataFrame, tracks: DataFrame, versions: DataFrame, origin: Column) -> DataFrame:
     """One row per dated play of a known track, tied to its day and to the user version then in force."""
-    timed = with_listening_time(without_nulls(plays, "playdate"), tracks)
-    tied = with_user_version(timed, versions).withColumn("dateid", date_id("playdate", origin))
-    return distinct_plays(
-        tied.select("playid", "userid", "startdate", "trackid", "dateid", "playcount", "listeningtime")
-    )
+    tied = with_user_version(without_nulls(plays, "playdate"), versions)
+    timed = with_listening_time(distinct_plays(tied), tracks).withColumn("dateid", date_id("playdate", origin))
+    return timed.select(*(name for name in FACT_PLAYS.columns if name not in FACT_PLAYS.partition_by))

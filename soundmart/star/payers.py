@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import last_known, last_known_position
 from soundmart.functions.dates import try_add_days
+from soundmart.functions.nulls import is_true
 from soundmart.operators.joins import lookup, without_nulls
 
 DAYS_PER_MONTHLY_PRICE = 30
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
-    """Each payer's first and latest date, and the last amount and plan that were booked. `payments` may be a stream."""
-    return without_nulls(payments, "user_id").groupBy("user_id").agg(
+    """Each payer's first and latest date, and the last amount and plan booked. `payments` may be a stream."""
+    by_payer = without_nulls(payments, "user_id").groupBy("user_id")
+    return by_payer.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("latest_date"),
         last_known("amount", "payment_id").alias("last_amount"),
@@ -33,7 +35,8 @@ def payment_summary_history(payments: DataFrame) -> DataFrame:
 
     Payments are reduced to one row per day first, so the calendar bounds the window of even the busiest account.
     """
-    daily = without_nulls(payments, "user_id", "date").groupBy("user_id", "date").agg(
+    by_day = without_nulls(payments, "user_id", "date").groupBy("user_id", "date")
+    daily = by_day.agg(
         last_known("amount", "payment_id").alias("amount"),
         last_known_position("amount", "payment_id").alias("amount_booking"),
         last_known("subscription_plan_id", "payment_id").alias("plan_id"),
@@ -55,10 +58,11 @@ def paid_through(summary: DataFrame, plans: DataFrame, as_of: date) -> DataFrame
     buys 122 of them. Without an amount, or without a non-zero price, the period has no end and is not current.
     """
     prices = plans.select("subscription_plan_id", "price")
-    days = F.expr(f"bigint(try_divide(double(last_amount), double(price)) * {DAYS_PER_MONTHLY_PRICE})")
+    months = F.try_divide(F.col("last_amount").cast("double"), F.col("price").cast("double"))
+    days = (months * DAYS_PER_MONTHLY_PRICE).cast("bigint")
     periods = lookup(summary, prices, {"last_plan_id": "subscription_plan_id"}).select(
         F.col("user_id").alias("userid"),
         F.col("latest_date").alias("startdate"),
         try_add_days("latest_date", days).alias("enddate"),
     )
-    return periods.withColumn("iscurrent", F.coalesce(F.col("enddate") >= as_of, F.lit(False)))
+    return periods.withColumn("iscurrent", is_true(F.col("enddate") >= as_of))

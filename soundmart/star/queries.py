@@ -56,7 +56,7 @@ def subscription_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first track release to the last."""
     (tracks,) = read_tables(spark, data_dir, TRACKS)
-    return calendar.dim_time(tracks.selectExpr("releasedate AS date"))
+    return calendar.dim_time(calendar.dates_in(tracks, "releasedate"))
 
 
 def fact_streaming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from soundmart.functions.aggregates import sum_or_zero
+from soundmart.functions.aggregates import sums
 from soundmart.functions.dates import month_start
-from soundmart.operators.joins import flag_matches, lookup, union_all, without_nulls
-from soundmart.operators.loading import ALREADY_STORED, NULL_KEY, ORPHAN
-from soundmart.plans.ingest import MALFORMED, record_quarantine
-from soundmart.quality.records import records_for, typed_rows
+from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.loading import INSERTED, judge, refusals, screened
+from soundmart.plans.ingest import offered_rows, record_quarantine
+from soundmart.quality.records import records_for
 from soundmart.schema import BIGINT, BOOLEAN, DATE, Table
-from soundmart.scratch import cached
-from soundmart.sources.base import Source
+from soundmart.sources.base import Source, read_parents
 from soundmart.sources.store import TableStore, Transaction
 from soundmart.star.payers import paid_through, payment_summary
-from soundmart.streaming.sink import Changelog, into_store, within_span
-from soundmart.tables import PAYMENTS
+from soundmart.streaming.changelog import Changelog
+from soundmart.streaming.plays import first_deliveries, play_ledger
+from soundmart.streaming.sink import changes_into_store, into_store, read_span
+from soundmart.tables import PAYMENTS, PLANS, PLAYS, USERS
 
 PAID_PERIODS = Changelog(
     "paid_periods", {"userid": BIGINT, "startdate": DATE, "enddate": DATE, "iscurrent": BOOLEAN}, key=("userid",)
@@ -29,19 +30,23 @@ PAID_PERIODS = Changelog(
 STREAMED_PAYMENTS = Table("streamed_payments", {**PAYMENTS.domains, "record_id": BIGINT}, key=("payment_id",))
 REFUSED_PAYMENTS = record_quarantine(STREAMED_PAYMENTS)
 
-_USE = {"records": BIGINT, "totalplays": BIGINT}
-USER_DAY_PLAYS = Table("user_day_plays", {"user_id": BIGINT, "playdate": DATE, **_USE}, sort_by=("playdate",))
-SEEN_PAYMENTS = Table("seen_payments", {"payment_id": BIGINT, "user_id": BIGINT, "date": DATE}, sort_by=("date",))
-PERIOD_PLAYS = Table("period_plays", {"user_id": BIGINT, "date": DATE, **_USE})
+SEEN_PAYMENTS = Table("seen_payments", {"payment_id": BIGINT, "user_id": BIGINT, "date": DATE}, cluster_by=("date",))
+PERIOD_PLAYS = Table("period_plays", {"user_id": BIGINT, "date": DATE, "records": BIGINT, "totalplays": BIGINT})
+SEEN_PLAYS = play_ledger(PERIOD_PLAYS.name)
 
+_PERIOD = ["user_id", "date"]
+_USE = ["records", "totalplays"]
+_LONGEST_PERIOD_DAYS = 31
 
-def paid_periods(payments: DataFrame, users: DataFrame, plans: DataFrame, store: TableStore, as_of: date) -> DataStreamWriter:
+
+def follow_paid_periods(payments: DataFrame, operational: Source, store: TableStore, as_of: date) -> DataStreamWriter:
     """Keep the period that each known payer has paid for. The state is one summary per payer."""
 
-    def write(tables: Transaction, changed: DataFrame) -> None:
-        PAID_PERIODS.upsert(tables, paid_through(changed, plans, as_of).join(users, "userid", "semi"))
+    def update(tables: Transaction, changed: DataFrame) -> None:
+        periods = paid_through(changed, operational.read(PLANS), as_of)
+        PAID_PERIODS.upsert(tables, periods.join(operational.read(USERS), "userid", "semi"))
 
-    return into_store(payment_summary(payments), store, PAID_PERIODS.table.name, write, mode="update")
+    return changes_into_store(payment_summary(payments), store, PAID_PERIODS.table.name, update)
 
 
 def ingest_payments(records: DataFrame, operational: Source, store: TableStore) -> DataStreamWriter:
@@ -51,63 +56,55 @@ def ingest_payments(records: DataFrame, operational: Source, store: TableStore)
     unknown user or plan, are quarantined.
     """
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        judged = flag_matches(batch, operational.read(PAYMENTS), PAYMENTS.key, "stored")
-        is_orphan = F.lit(False)
-        for foreign in PAYMENTS.foreign_keys:
-            (column,), known = foreign.columns, f"in_{foreign.parent.name}"
-            judged = flag_matches(judged, operational.read(foreign.parent), {column: foreign.parent.key[0]}, known)
-            is_orphan |= F.isnotnull(column) & ~F.col(known)
-        reason = F.when(~F.col("valid"), MALFORMED).when(F.isnull("payment_id"), NULL_KEY)
-        reason = reason.when(F.col("stored"), ALREADY_STORED).when(is_orphan, ORPHAN)
-
-        with cached(judged.withColumn("reason", reason)) as rows:
-            tables.append(REFUSED_PAYMENTS, rows.where(F.col("reason") != ALREADY_STORED))
-            first = F.min_by(F.struct(*STREAMED_PAYMENTS.columns), "record_id").alias("first")
-            winners = rows.where("reason IS NULL").groupBy("payment_id").agg(first).select("first.*")
-            tables.append(STREAMED_PAYMENTS, winners.join(tables.read(STREAMED_PAYMENTS), "payment_id", "anti"))
+    def update(tables: Transaction, delivered: DataFrame) -> None:
+        rows = offered_rows(delivered, PAYMENTS)
+        with screened(judge(rows, PAYMENTS, operational.read(PAYMENTS), read_parents(operational, PAYMENTS))) as batch:
+            if refusals(batch.outcomes):
+                tables.append(REFUSED_PAYMENTS, batch.refused)
+            if batch.outcomes[INSERTED]:
+                first = F.min_by(F.struct(*STREAMED_PAYMENTS.columns), "record_id").alias("first")
+                winners = batch.accepted.groupBy("payment_id").agg(first)
+                new = winners.join(tables.read(STREAMED_PAYMENTS), "payment_id", "anti")
+                tables.append(STREAMED_PAYMENTS, new.select("first.*"))
 
-    return into_store(typed_rows(records_for(records, PAYMENTS), PAYMENTS), store, STREAMED_PAYMENTS.name, write)
+    return into_store(records_for(records, PAYMENTS), store, STREAMED_PAYMENTS.name, update)
 
 
-def plays_after_payment(payments: DataFrame, plays: DataFrame, store: TableStore) -> DataStreamWriter:
+def follow_payment_use(payments: DataFrame, plays: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count the plays in the month that each payment covers, whichever of the two arrives first.
 
-    Spark's own stream-stream join would have to buffer every play, or drop late ones. Here plays are kept as one row
-    per user and day. A batch matches its new periods with all days, and the earlier periods with its new days, so each
-    play meets each period once.
+    Spark's own stream-stream join would have to buffer every play, or drop late ones. Here a batch matches its new
+    periods with all plays near them, and the earlier periods with its new plays, so each play meets each period once.
     """
+    periods = without_nulls(payments, *_PERIOD).select(SEEN_PAYMENTS.columns)
+    events = union_all([periods, without_nulls(plays, "userid", "playdate")])
+    return into_store(events, store, PERIOD_PLAYS.name, _update_payment_use)
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        reach = batch.selectExpr("explode(array(date_sub(day, 31), date_add(day, 31)))")
-        earlier = within_span(tables.read(SEEN_PAYMENTS), "date", reach).select("user_id", "date").distinct()
-        paid = tables.append(SEEN_PAYMENTS, without_nulls(batch, "payment_id").withColumnRenamed("day", "date"))
-        new_periods = paid.select("user_id", "date").distinct().join(earlier, ["user_id", "date"], "anti")
-
-        played = batch.where("payment_id IS NULL").groupBy("user_id", F.col("day").alias("playdate"))
-        played = played.agg(F.expr("count(*) AS records"), F.sum("playcount").alias("totalplays"))
-        new_days = tables.append(USER_DAY_PLAYS, played)
-        all_days = within_span(tables.read(USER_DAY_PLAYS), "playdate", reach)
-        tables.append(PERIOD_PLAYS, _plays_in(new_periods, all_days).union(_plays_in(earlier, new_days)))
-
-    events = union_all(
-        [
-            payments.selectExpr("user_id", "date AS day", "payment_id"),
-            plays.selectExpr("userid AS user_id", "playdate AS day", "playcount"),
-        ]
-    )
-    return into_store(without_nulls(events, "user_id", "day"), store, PERIOD_PLAYS.name, write)
 
+def read_payment_use(source: Source) -> DataFrame:
+    """Every payment seen so far, with the `records` and `totalplays` of its period."""
+    use = source.read(PERIOD_PLAYS).groupBy(_PERIOD).agg(*sums(*_USE))
+    return lookup(source.read(SEEN_PAYMENTS), use, _PERIOD).fillna(0, _USE)
 
-def _plays_in(periods: DataFrame, days: DataFrame) -> DataFrame:
-    """A period touches two calendar months. Joining on the month leaves a day at most 62 periods to be checked against."""
-    months = periods.withColumn("month", F.explode(F.array(month_start("date"), F.add_months(month_start("date"), 1))))
-    matched = days.withColumn("month", month_start("playdate")).join(months, ["user_id", "month"])
-    inside = matched.where("playdate >= date AND playdate < add_months(date, 1)")
-    return inside.groupBy("user_id", "date").agg(*(F.sum(name).alias(name) for name in _USE))
 
+def _update_payment_use(tables: Transaction, events: DataFrame) -> None:
+    paid, played = without_nulls(events, "payment_id"), without_nulls(events, "playid").select(PLAYS.columns)
+    days = events.select(F.coalesce("date", "playdate").alias("day"))
+    earlier_periods = read_span(tables, SEEN_PAYMENTS, "date", days, _LONGEST_PERIOD_DAYS).select(_PERIOD).distinct()
+    earlier_plays = read_span(tables, SEEN_PLAYS, "playdate", paid.select("date"), _LONGEST_PERIOD_DAYS)
 
-def read_payment_use(source: Source) -> DataFrame:
-    """Every payment seen so far, with the `records` and `totalplays` of its period."""
-    use = source.read(PERIOD_PLAYS).groupBy("user_id", "date").agg(*(sum_or_zero(name).alias(name) for name in _USE))
-    return lookup(source.read(SEEN_PAYMENTS), use, ["user_id", "date"]).fillna(0, list(_USE))
+    new_periods = tables.append(SEEN_PAYMENTS, paid).select(_PERIOD).distinct().join(earlier_periods, _PERIOD, "anti")
+    new_plays = first_deliveries(tables, SEEN_PLAYS, played)
+    all_plays = union_all([earlier_plays, new_plays])
+    tables.append(PERIOD_PLAYS, _plays_in(new_periods, all_plays).union(_plays_in(earlier_periods, new_plays)))
+
+
+def _plays_in(periods: DataFrame, plays: DataFrame) -> DataFrame:
+    """A period touches two calendar months. Joining on the month leaves a user's day at most 62 periods to check."""
+    days = plays.groupBy(F.col("userid").alias("user_id"), "playdate").agg(
+        F.count("*").alias("records"), F.sum("playcount").alias("totalplays")
+    )
+    months = periods.withColumn("month", F.explode(F.array(month_start("date"), F.add_months(month_start("date"), 1))))
+    inside = F.expr("date <= playdate AND playdate < add_months(date, 1)")
+    matched = lookup(days.withColumn("month", month_start("playdate")), months, ["user_id", "month"], "inner", inside)
+    return matched.groupBy(_PERIOD).agg(*sums(*_USE))

@@ -1,7 +1,8 @@
 """Tables that follow the stream of listening records.
 
-Spark's state store removes repeated deliveries. Everything else that a job must remember lies in its tables, of which
-a batch reads only the days, months or users that it touches, so a play may be any number of days late.
+`follow_plays` removes repeated deliveries and hands the new plays to any of the updates below, which commit together.
+A watermark would bound Spark's state only by dropping late plays, and without one the state would hold every id ever
+seen. So all that a job must remember lies in its tables, of which a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import month_start, year_and_month
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
@@ -18,8 +20,9 @@ from soundmart.plans.increments import with_refusals
 from soundmart.schema import BIGINT, DATE, INT, TEXT, Table
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore, Transaction
-from soundmart.star.facts import with_listening_time
-from soundmart.streaming.sink import Changelog, into_store, within_span
+from soundmart.star.facts import distinct_plays, with_listening_time
+from soundmart.streaming.changelog import Changelog
+from soundmart.streaming.sink import Update, into_store, read_span
 from soundmart.tables import PLAYS
 
 LOADED_PLAYS = Table(
@@ -34,14 +37,17 @@ LOADED_PLAYS = Table(
         "listeningtime": BIGINT,
     },
     key=("playid",),
-    sort_by=("playdate",),
 )
 REFUSED_PLAYS = LOADED_PLAYS.quarantine(PLAYS.domains)
 
-MONTH_LISTENERS = Table("month_listeners", {"playmonth": DATE, "userid": BIGINT}, sort_by=("playmonth",))
-ENGAGEMENT = Table("monthly_engagement", {"year": INT, "month": INT, "activeusers": BIGINT, "totallisteningtime": BIGINT})
+MONTH_LISTENERS = Table("month_listeners", {"playmonth": DATE, "userid": BIGINT}, cluster_by=("playmonth",))
+ENGAGEMENT = Table(
+    "live_engagement", {"year": INT, "month": INT, "activeusers": BIGINT, "totallisteningtime": BIGINT}
+)
 
-TRACK_DAY_PLAYS = Table("track_day_plays", {"playdate": DATE, "trackid": BIGINT, "plays": BIGINT}, sort_by=("playdate",))
+TRACK_DAY_PLAYS = Table(
+    "track_day_plays", {"playdate": DATE, "trackid": BIGINT, "playcount": BIGINT}, cluster_by=("playdate",)
+)
 DAILY_CHART = Table(
     "daily_top_tracks", {"playdate": DATE, "position": INT, "trackid": BIGINT, "title": TEXT, "totalplays": BIGINT}
 )
@@ -57,109 +63,102 @@ STREAKS = Changelog(
 )
 
 
-def first_deliveries(plays: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """The stream with each `playid` once. The jobs of this module take its result.
-
-    By default every id is remembered, which is right however late a copy comes. A feed that arrives in order of
-    `received_at`, give or take a `redelivery_window` such as "60 days", needs state only for that window.
-    """
-    if redelivery_window is None:
-        return plays.dropDuplicates(["playid"])
-    timed = plays.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("_arrival", redelivery_window).dropDuplicatesWithinWatermark(["playid"]).drop("_arrival")
-
+def follow_plays(plays: DataFrame, store: TableStore, *updates: Update, name: str = "plays") -> DataStreamWriter:
+    """A writer that applies the updates to each play once. Streams that share a store need a `name` each."""
 
-def load_plays(plays: DataFrame, tracks: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append each play with its artist and listening time. Undated plays and unknown tracks are quarantined."""
+    def update_all(tables: Transaction, batch: DataFrame) -> None:
+        new = first_deliveries(tables, play_ledger(name), batch)
+        for update in updates:
+            update(tables, new)
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        judged = with_refusals(batch, tracks, "reason", "artistid")
-        tables.append(LOADED_PLAYS, judged.where("reason IS NULL"))
-        tables.append(REFUSED_PLAYS, judged.where("reason IS NOT NULL").hint("rebalance"))
+    return into_store(plays, store, name, update_all)
 
-    return into_store(plays, store, LOADED_PLAYS.name, write)
 
+def play_ledger(stream: str) -> Table:
+    """The table of the distinct plays that a stream has received."""
+    domains = {**PLAYS.domains, "received_on": DATE}
+    return Table(f"{stream}_received", domains, key=("playid",), cluster_by=("received_on",))
 
-def monthly_engagement(plays: DataFrame, tracks: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep each month's distinct listeners and listening time. A listener is added once, when first seen in a month."""
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        listening = with_listening_time(batch, tracks).withColumn("playmonth", month_start("playdate"))
-        known = within_span(tables.read(MONTH_LISTENERS), "playmonth", batch.select(month_start("playdate")))
-        seen = without_nulls(listening, "userid").select(MONTH_LISTENERS.columns).distinct()
-        newcomers = tables.append(MONTH_LISTENERS, seen.join(known, MONTH_LISTENERS.columns, "anti"))
-        parts = [
-            tables.read(ENGAGEMENT),
-            newcomers.select(*year_and_month("playmonth"), F.lit(1).alias("activeusers")),
-            listening.select(*year_and_month("playmonth"), F.col("listeningtime").alias("totallisteningtime")),
-        ]
-        totals = (F.expr("coalesce(sum(activeusers), 0) activeusers"), F.expr("sum(totallisteningtime) totallisteningtime"))
-        tables.replace(ENGAGEMENT, union_all(parts).groupBy("year", "month").agg(*totals))
+def first_deliveries(tables: Transaction, ledger: Table, batch: DataFrame) -> DataFrame:
+    """Add the batch's unseen plays to the ledger, each once, and return them.
 
-    dated = without_nulls(plays, "playdate").select("userid", "trackid", "playdate", "playcount")
-    return into_store(dated, store, ENGAGEMENT.name, write)
+    However late a copy comes, it still bears the time of the first arrival, so only those days are searched.
+    """
+    dated = batch.withColumn("received_on", F.to_date("received_at"))
+    seen = read_span(tables, ledger, "received_on", dated.select("received_on"))
+    return tables.append(ledger, distinct_plays(dated).join(seen, "playid", "anti")).drop("received_on")
 
 
-def daily_top_tracks(plays: DataFrame, tracks: DataFrame, store: TableStore, length: int = 10) -> DataStreamWriter:
+def load_plays(tables: Transaction, plays: DataFrame, tracks: DataFrame) -> None:
+    """Append each play with its artist and listening time. Undated plays and unknown tracks are quarantined."""
+    judged = with_refusals(plays, tracks, "reason", "artistid")
+    tables.append(LOADED_PLAYS, judged.where("reason IS NULL"))
+    tables.append(REFUSED_PLAYS, judged.where("reason IS NOT NULL").hint("rebalance"))
+
+
+def update_engagement(tables: Transaction, plays: DataFrame, tracks: DataFrame) -> None:
+    """Keep each month's distinct listeners and listening time. A listener is added when first seen in a month."""
+    dated = without_nulls(plays, "playdate").withColumn("playmonth", month_start("playdate"))
+    listening = with_listening_time(dated, tracks)
+    known = read_span(tables, MONTH_LISTENERS, "playmonth", dated.select("playmonth"))
+    seen = without_nulls(listening, "userid").select(MONTH_LISTENERS.columns).distinct()
+    newcomers = tables.append(MONTH_LISTENERS, seen.join(known, MONTH_LISTENERS.columns, "anti"))
+    parts = [
+        tables.read(ENGAGEMENT),
+        newcomers.select(*year_and_month("playmonth"), F.lit(1).alias("activeusers")),
+        listening.select(*year_and_month("playmonth"), F.col("listeningtime").alias("totallisteningtime")),
+    ]
+    totals = (sum_or_zero("activeusers").alias("activeusers"), *sums("totallisteningtime"))
+    tables.replace(ENGAGEMENT, union_all(parts).groupBy("year", "month").agg(*totals))
+
+
+def update_daily_chart(tables: Transaction, plays: DataFrame, tracks: DataFrame, length: int = 10) -> None:
     """Keep each day's most played tracks. A batch adds its counts and ranks only its own days again."""
+    heard = plays.where("playdate IS NOT NULL AND playcount > 0")
+    days = heard.select("playdate").distinct()
+    earlier = lookup(read_span(tables, TRACK_DAY_PLAYS, "playdate", days), days, ["playdate"], "semi")
+    added = tables.append(TRACK_DAY_PLAYS, heard.groupBy("playdate", "trackid").agg(*sums("playcount")))
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        added = tables.append(TRACK_DAY_PLAYS, batch.groupBy("playdate", "trackid").agg(F.expr("sum(playcount) plays")))
-        days = added.select("playdate").distinct()
-        counts = lookup(within_span(tables.read(TRACK_DAY_PLAYS), "playdate", days), days, ["playdate"], "semi")
-        totals = counts.groupBy("playdate", "trackid").agg(F.sum("plays").alias("totalplays"))
-        titled = totals.join(tracks.select("trackid", "title"), "trackid")
-        charts = top_k(titled, ["playdate"], [F.desc("totalplays"), "trackid"], length)
-        tables.replace(DAILY_CHART, tables.read(DAILY_CHART).join(days, "playdate", "anti").unionByName(charts))
-
-    heard = plays.where("playdate IS NOT NULL AND playcount > 0").select("trackid", "playdate", "playcount")
-    return into_store(heard, store, DAILY_CHART.name, write)
+    totals = earlier.union(added).groupBy("playdate", "trackid").agg(F.sum("playcount").alias("totalplays"))
+    titled = totals.join(tracks.select("trackid", "title"), "trackid")
+    charts = top_k(titled, ["playdate"], [F.desc("totalplays"), "trackid"], length)
+    tables.replace(DAILY_CHART, tables.read(DAILY_CHART).join(days, "playdate", "anti").unionByName(charts))
 
 
-def late_plays(plays: DataFrame, store: TableStore, grace_days: int = 2) -> DataStreamWriter:
-    """Keep each day's totals of plays that arrived within `grace_days` and of later ones, and set the later ones aside.
+def update_day_totals(tables: Transaction, plays: DataFrame, grace_days: int = 2) -> None:
+    """Keep each day's totals of plays that came within `grace_days` and of later ones, and set the later ones aside.
 
     Lateness is judged by each record's own `received_at`, so it does not depend on when the job happens to run.
     """
-
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        delayed = batch.selectExpr("*", "datediff(date(received_at), playdate) AS delay_days")
-        late = f"delay_days > {grace_days}"
-        tables.append(LATE_PLAYS, delayed.where(late))
-        counted = delayed.selectExpr(
-            "playdate",
-            f"if({late}, 0, 1) AS on_time_records",
-            f"if({late}, 0, coalesce(playcount, 0)) AS on_time_plays",
-            f"if({late}, 1, 0) AS late_records",
-            f"if({late}, coalesce(playcount, 0), 0) AS late_plays",
-            "delay_days AS max_delay_days",
-        )
-        totals = tables.read(DAY_TOTALS).unionByName(counted).groupBy("playdate").agg(
-            *(F.sum(name).alias(name) for name in _DAY_COUNTS), F.max("max_delay_days").alias("max_delay_days")
-        )
-        tables.replace(DAY_TOTALS, totals)
-
-    return into_store(without_nulls(plays, "playdate"), store, DAY_TOTALS.name, write)
-
-
-def listening_streaks(plays: DataFrame, store: TableStore) -> DataStreamWriter:
+    delayed = without_nulls(plays, "playdate").withColumn("delay_days", F.datediff("received_at", "playdate"))
+    late, playcount = F.col("delay_days") > grace_days, F.col("playcount")
+    tables.append(LATE_PLAYS, delayed.where(late).hint("rebalance"))
+    added = delayed.groupBy("playdate").agg(
+        F.count_if(~late).alias("on_time_records"),
+        sum_or_zero(F.when(~late, playcount)).alias("on_time_plays"),
+        F.count_if(late).alias("late_records"),
+        sum_or_zero(F.when(late, playcount)).alias("late_plays"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+    days = tables.read(DAY_TOTALS).unionByName(added).groupBy("playdate")
+    tables.replace(DAY_TOTALS, days.agg(*sums(*_DAY_COUNTS), *maxima("max_delay_days")))
+
+
+def update_streaks(tables: Transaction, plays: DataFrame) -> None:
     """Keep each listener's runs of consecutive days. A late play may lengthen a run or join two."""
+    active = without_nulls(plays, "userid", "playdate")
+    (earliest,) = active.agg(F.min("playdate")).first()
+    nearby = STREAKS.read(tables, within=active.select("userid").distinct())
+    nearby = nearby.where(F.col("last_day") >= F.date_sub(F.lit(earliest), 1))
 
-    def write(tables: Transaction, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("playdate")).first()[0]
-        nearby = STREAKS.read(tables, within=batch.select("userid").distinct())
-        nearby = nearby.where(F.col("last_day") >= F.date_sub(F.lit(earliest), 1))
-        new_days = batch.selectExpr("userid", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
-        measures = {"records": F.col("records"), "new": F.col("new")}
-        runs = merge_periods(union_all([nearby, new_days]), "userid", "first_day", "last_day", **measures)
-        key = list(STREAKS.table.key)
-        STREAKS.upsert(tables, runs.where("new > 0"), removed_keys=nearby.select(key).join(runs, key, "anti"))
-
-    days = without_nulls(plays, "userid", "playdate").select("userid", "playdate")
-    return into_store(days, store, STREAKS.table.name, write)
+    days = active.selectExpr("userid", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
+    runs = merge_periods(union_all([nearby, days]), "userid", "first_day", "last_day", "records", "new")
+    key = list(STREAKS.table.key)
+    STREAKS.upsert(tables, runs.where("new > 0"), removed_keys=nearby.select(key).join(runs, key, "anti"))
 
 
 def read_streaks(source: Source, min_days: int = 2) -> DataFrame:
     """The stored runs of at least `min_days`, including those that may still grow."""
     runs = STREAKS.read(source).withColumn("days", F.datediff("last_day", "first_day") + 1)
-    return runs.where(f"days >= {min_days}").select("userid", "first_day", "last_day", "days", "records")
+    return runs.where(F.col("days") >= min_days).select("userid", "first_day", "last_day", "days", "records")

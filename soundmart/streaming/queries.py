@@ -2,57 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.defaults import AS_OF
 from soundmart.sources.snapshot import Snapshot
-from soundmart.sources.store import scratch_store
+from soundmart.sources.store import TableStore, scratch_store
 from soundmart.streaming import likes, payments, plays
-from soundmart.streaming.sink import drain
-from soundmart.tables import CSV_RECORDS, LIKES, PAYMENTS, PLANS, PLAYS, ROUTINE_CALLS, TRACKS, USERS
+from soundmart.streaming.sink import Update, drain
+from soundmart.tables import CSV_RECORDS, PAYMENTS, PLAYS, ROUTINE_CALLS, TRACKS
 
 
 def stream_load_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play once, with its artist and listening time."""
-    snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(plays.load_plays(_plays(snapshot), snapshot.read(TRACKS), store))
-    return store.read(plays.LOADED_PLAYS)
+    return _after_plays_of_tracks(Snapshot(spark, data_dir), plays.load_plays).read(plays.LOADED_PLAYS)
 
 
 def stream_monthly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners and seconds listened per month."""
-    snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(plays.monthly_engagement(_plays(snapshot), snapshot.read(TRACKS), store))
-    return store.read(plays.ENGAGEMENT)
+    return _after_plays_of_tracks(Snapshot(spark, data_dir), plays.update_engagement).read(plays.ENGAGEMENT)
 
 
 def stream_daily_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most played tracks."""
-    snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(plays.daily_top_tracks(_plays(snapshot), snapshot.read(TRACKS), store))
-    return store.read(plays.DAILY_CHART)
+    return _after_plays_of_tracks(Snapshot(spark, data_dir), plays.update_daily_chart).read(plays.DAILY_CHART)
 
 
 def stream_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's plays that arrived within two days, and those that came later."""
-    snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(plays.late_plays(_plays(snapshot), store))
-    return store.read(plays.DAY_TOTALS)
+    return _after_plays(Snapshot(spark, data_dir), plays.update_day_totals).read(plays.DAY_TOTALS)
 
 
 def stream_listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's runs of two or more consecutive listening days."""
-    snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(plays.listening_streaks(_plays(snapshot), store))
-    return plays.read_streaks(store)
+    return plays.read_streaks(_after_plays(Snapshot(spark, data_dir), plays.update_streaks))
 
 
 def stream_dim_user(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The period that each payer has paid for."""
     snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(payments.paid_periods(snapshot.stream(PAYMENTS), snapshot.read(USERS), snapshot.read(PLANS), store, as_of))
+    drain(payments.follow_paid_periods(snapshot.stream(PAYMENTS), snapshot, store, as_of))
     return payments.PAID_PERIODS.read(store)
 
 
@@ -66,16 +58,22 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_plays_after_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each paid month was used."""
     snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(payments.plays_after_payment(snapshot.stream(PAYMENTS), _plays(snapshot), store))
+    drain(payments.follow_payment_use(snapshot.stream(PAYMENTS), snapshot.stream(PLAYS), store))
     return payments.read_payment_use(store)
 
 
 def stream_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each called track's fans before and after the like and unlike calls."""
     snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
-    drain(likes.like_counts(snapshot.stream(ROUTINE_CALLS), *map(snapshot.read, (LIKES, USERS, TRACKS)), store))
+    drain(likes.follow_likes(snapshot.stream(ROUTINE_CALLS), snapshot, store))
     return likes.LIKE_COUNTS.read(store)
 
 
-def _plays(snapshot: Snapshot) -> DataFrame:
-    return plays.first_deliveries(snapshot.stream(PLAYS))
+def _after_plays(snapshot: Snapshot, update: Update) -> TableStore:
+    store = scratch_store(snapshot.spark)
+    drain(plays.follow_plays(snapshot.stream(PLAYS), store, update))
+    return store
+
+
+def _after_plays_of_tracks(snapshot: Snapshot, update: Callable[..., None]) -> TableStore:
+    return _after_plays(snapshot, partial(update, tracks=snapshot.read(TRACKS)))

@@ -159,11 +159,16 @@ DIM_TIME = Table(
     key=("dateid",),
 )
 DIM_PLAN = Table("subscription_plan", {"subscriptionplanid": BIGINT, "name": TEXT_255}, key=("subscriptionplanid",))
+
+TO_TRACK = ForeignKey(("trackid",), DIM_TRACK)
+TO_DAY = ForeignKey(("dateid",), DIM_TIME)
+TO_USER_VERSION = ForeignKey(("userid", "startdate"), DIM_USER_HISTORY)
+
 FACT_STREAMING = Table(
     "fact_streaming",
     {"trackid": BIGINT, "playcount": BIGINT, "listeningtime": BIGINT},
     key=("trackid",),
-    foreign_keys=(ForeignKey(("trackid",), DIM_TRACK),),
+    foreign_keys=(TO_TRACK,),
     sort_by=("trackid",),
 )
 FACT_SUBSCRIPTION = Table(
@@ -179,8 +184,9 @@ FACT_SUBSCRIPTION = Table(
         "monthlyfee": MONEY,
     },
     key=("payment_id",),
-    foreign_keys=(ForeignKey(("userid", "startdate"), DIM_USER_HISTORY), ForeignKey(("dateid",), DIM_TIME)),
+    foreign_keys=(TO_USER_VERSION, TO_DAY),
     sort_by=("dateid", "userid"),
+    cluster_by=("dateid",),
 )
 FACT_PLAYS = Table(
     "fact_plays",
@@ -195,7 +201,7 @@ FACT_PLAYS = Table(
         "playmonth": DATE,
     },
     key=("playid",),
-    foreign_keys=(ForeignKey(("trackid",), DIM_TRACK), ForeignKey(("dateid",), DIM_TIME)),
+    foreign_keys=(TO_TRACK, TO_DAY),
     partition_by=("playmonth",),
     sort_by=("dateid", "trackid"),
 )
