@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import sum_or_zero, sums
-from soundmart.functions.dates import enclosing_periods, month_start
+from soundmart.functions.dates import enclosing_periods, month_start, year_and_month
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import daily_levels, fill_months
@@ -54,6 +54,18 @@ def listener_retention(listening: DataFrame) -> DataFrame:
     return months.withColumn("lapsed", F.lag("active", 1, 0).over(Window.orderBy("month_start")) - F.col("retained"))
 
 
+def playlist_activity(playlists: DataFrame) -> DataFrame:
+    """Each month's new playlists, their distinct `creators`, and how many of those made their first playlist."""
+    by_owner = without_nulls(playlists, "creationdate").groupBy("userid", month_start("creationdate").alias("start"))
+    is_first = F.col("start") == F.min("start").over(Window.partitionBy("userid"))
+    by_month = by_owner.count().withColumn("is_first", is_first).groupBy(*year_and_month("start"))
+    return by_month.agg(
+        F.sum("count").alias("playlists"),
+        F.count("userid").alias("creators"),
+        F.count_if(F.isnotnull("userid") & F.col("is_first")).alias("first_time_creators"),
+    )
+
+
 def listening_rollup(listening: DataFrame) -> DataFrame:
     """Listeners, plays and `listeningtime` per `genre` and for all genres, by month, quarter, year and all time.
 

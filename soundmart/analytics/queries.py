@@ -9,7 +9,7 @@ from soundmart.defaults import REPORT_YEAR
 from soundmart.operators.joins import without_nulls
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import facts
-from soundmart.tables import ALBUMS, ARTISTS, LIKES, PAYMENTS, PLANS, PLAYS, SUBSCRIPTIONS, TRACKS, USERS
+from soundmart.tables import ALBUMS, ARTISTS, LIKES, PAYMENTS, PLANS, PLAYLISTS, PLAYS, SUBSCRIPTIONS, TRACKS, USERS
 
 
 def payer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_reconciliation(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
 
 
+def payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's payers, cash and refunds by payment method."""
+    return revenue.payment_methods(*read_tables(spark, data_dir, PAYMENTS))
+
+
 def artist_revenue_pro_rata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's fees, shared among artists by their part of all plays."""
     return revenue.artist_revenue_pro_rata(_fees(spark, data_dir), _heard_by_artist(spark, data_dir))
@@ -69,6 +74,11 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.listener_retention(_activity(spark, data_dir))
 
 
+def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new playlists, their creators and the first-time creators among them."""
+    return audience.playlist_activity(*read_tables(spark, data_dir, PLAYLISTS))
+
+
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listening time and distinct listeners by genre at every level of the calendar."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import money_sum, money_sum_or_zero, sum_or_zero
 from soundmart.functions.dates import month_number, month_start, year_and_month
+from soundmart.functions.text import tidy_label
 from soundmart.operators.joins import flag_matches, lookup, without_nulls
 from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import fill_months
@@ -108,6 +109,20 @@ def payment_reconciliation(payments: DataFrame, users: DataFrame, plans: DataFra
     )
 
 
+def payment_methods(payments: DataFrame) -> DataFrame:
+    """Each month's payments, distinct payers, net cash and refunds per method, whatever its case and outer spaces."""
+    method = F.coalesce(tidy_label("method"), F.lit("unknown")).alias("method")
+    amount = F.col("amount")
+    by_method = without_nulls(payments, "date").groupBy(*year_and_month("date"), method)
+    return by_method.agg(
+        F.count("*").alias("payments"),
+        F.count_distinct("user_id").alias("payers"),
+        money_sum_or_zero(amount).alias("cash"),
+        F.count_if(amount < 0).alias("refunds"),
+        money_sum_or_zero(F.when(amount < 0, -amount)).alias("refunded"),
+    )
+
+
 def artist_revenue_pro_rata(fees: DataFrame, listening: DataFrame) -> DataFrame:
     """Each month's fees, shared among artists by their part of all plays. The shares add up to the month's fees."""
     month = ["year", "month"]

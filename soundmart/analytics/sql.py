@@ -33,7 +33,8 @@ months AS (
     FROM fees
 ),
 monthly AS (
-    SELECT user_id, date_trunc('month', date)::DATE AS month_start, coalesce(sum(price), 0) AS fee FROM fees GROUP BY ALL
+    SELECT user_id, date_trunc('month', date)::DATE AS month_start, coalesce(sum(price), 0) AS fee
+    FROM fees GROUP BY ALL
 ),
 compared AS (
     SELECT month_start, coalesce(fee, 0) AS fee, coalesce(earlier, 0) AS earlier
@@ -79,6 +80,15 @@ SELECT year(date)::INT AS year, month(date)::INT AS month, count(*) AS payment_c
 FROM judged GROUP BY ALL
 """
 
+PAYMENT_METHODS = """
+SELECT year(date)::INT AS year, month(date)::INT AS month,
+       coalesce(nullif(lower(trim(method, ' ')), ''), 'unknown') AS method,
+       count(*) AS payments, count(DISTINCT user_id) AS payers, coalesce(sum(amount), 0)::DECIMAL(20, 2) AS cash,
+       count(*) FILTER (amount < 0) AS refunds,
+       coalesce(-sum(amount) FILTER (amount < 0), 0)::DECIMAL(20, 2) AS refunded
+FROM payments WHERE date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 ARTIST_REVENUE_PRO_RATA = f"""
 WITH {_HEARD}, {FEES},
 pools AS (SELECT year, month, sum(price)::DOUBLE AS pool FROM fees GROUP BY ALL),
@@ -164,6 +174,13 @@ SELECT month_start, count(*) FILTER (now) AS active, count(*) FILTER (now AND NO
 FROM judged GROUP BY month_start
 """
 
+PLAYLIST_ACTIVITY = """
+SELECT year(creationdate)::INT AS year, month(creationdate)::INT AS month, count(*) AS playlists,
+       count(DISTINCT userid) AS creators, count(DISTINCT userid) FILTER (is_first) AS first_time_creators
+FROM (SELECT *, creationdate = min(creationdate) OVER (PARTITION BY userid) AS is_first FROM playlists)
+WHERE creationdate IS NOT NULL GROUP BY ALL
+"""
+
 LISTENING_ROLLUP = f"""
 WITH {LISTENING},
 by_genre AS (

@@ -97,10 +97,7 @@ def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table,
         DIM_USER: dimensions.dim_user(users, payments, plans, as_of),
         DIM_USER_HISTORY: dimensions.dim_user_history(users, payments, plans, as_of),
         DIM_TIME: calendar.extended(target.read(DIM_TIME), dates, calendar.first_release(tracks)),
-        DIM_ARTIST: dimensions.dim_artist(source.read(ARTISTS)),
-        DIM_ALBUM: dimensions.dim_album(source.read(ALBUMS)),
-        DIM_TRACK: dimensions.dim_track(tracks),
-        DIM_PLAN: dimensions.subscription_plan(plans),
+        **dimensions.mirrored(source),
     }
     loads = {table: partial(load_checked, target, table, rows) for table, rows in built.items()}
     return run_concurrently(target.spark, loads)

@@ -1,20 +1,23 @@
-"""Keeping a loaded star up to date between full loads: new days, new plays and changed emails."""
+"""Keeping a loaded star up to date between full loads: new days, new plays and changed values."""
 
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.loading import INSERTED, append_new_keys, judge, refusals, screened, set_aside
+from soundmart.operators.merging import merge
 from soundmart.schema import BIGINT, DATE, INT, Table
-from soundmart.sources.base import Target
+from soundmart.session import run_concurrently
+from soundmart.sources.base import Source, Target
 from soundmart.sources.store import TableStore
-from soundmart.star import calendar, email_versions, facts
+from soundmart.star import calendar, dimensions, email_versions, facts
 from soundmart.star.email_versions import EMAIL_VERSIONS
 from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_STREAMING, PLAYS, TO_DAY
 
@@ -94,3 +97,18 @@ def merge_email_changes(store: TableStore, users: DataFrame, calls: DataFrame) -
     append_new_keys(store, EMAIL_VERSIONS, email_versions.first_versions(users), ["userid"])
     with store.transaction() as tables:
         return tables.replace(EMAIL_VERSIONS, email_versions.merge_email_changes(tables.read(EMAIL_VERSIONS), calls))
+
+
+def refresh_dimensions(source: Source, store: TableStore) -> DataFrame:
+    """Bring the artist, album, track and plan dimensions in line with the source, which an insert-only load does not.
+
+    Rows that the source has lost stay, since facts may point to them. The four tables change together. The result has
+    the `table_name`, `id` and `action` of each changed row.
+    """
+    with store.transaction() as tables:
+        merges = {table: partial(merge, tables, table, rows) for table, rows in dimensions.mirrored(source).items()}
+        changes = run_concurrently(store.spark, merges)
+    return union_all(
+        changed.select(F.lit(table.name).alias("table_name"), F.col(*table.key).alias("id"), "action")
+        for table, changed in changes.items()
+    )

@@ -10,15 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.nulls import any_null
-from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.joins import lookup
 from soundmart.operators.loading import (
     ALREADY_STORED,
     INSERTED,
     NULL_KEY,
     ORPHAN,
     REPEATED_KEY,
+    judge,
     load_checked,
+    refusals,
+    screened,
     set_aside,
 )
 from soundmart.operators.merging import UNCHANGED, merge
@@ -26,7 +28,7 @@ from soundmart.quality.records import Deliveries, typed_rows
 from soundmart.schema import BIGINT, TEXT, Table
 from soundmart.scratch import staged
 from soundmart.session import run_concurrently
-from soundmart.sources.base import Target, row_counts
+from soundmart.sources.base import Target, read_parents, row_counts
 from soundmart.sources.store import TableStore, Transaction
 from soundmart.tables import (
     ALBUMS,
@@ -131,17 +133,17 @@ def _stage_files(tables: Transaction, table: Table, records: DataFrame, by_name:
 
 
 def upsert(records: DataFrame, store: TableStore, table: Table, by_name: bool = False) -> DataFrame:
-    """Merge delivered records into a table without foreign keys, and return it with each row's `action`.
+    """Merge delivered records into a table, and return it with each row's `action`.
 
     Of a key's records, the one with the highest `record_id` replaces all its values, even with null. No row is deleted.
-    Malformed records and those without a key are quarantined.
+    Records that are malformed, lack a key or point to a missing parent are quarantined.
     """
-    if table.foreign_keys:
-        raise ValueError(f"{table.name} has foreign keys, which a merge does not check")
     key = list(table.key)
-    with store.transaction() as tables, staged(offered_rows(records, table, by_name)) as rows:
-        refused = rows.where(any_null(key)).withColumn("reason", F.coalesce("outcome", F.lit(NULL_KEY)))
-        set_aside(tables, record_quarantine(table), refused)
-        last_record = F.max_by(F.struct(*table.columns), "record_id").alias("last")
-        changes = merge(tables, table, without_nulls(rows, *key).groupBy(key).agg(last_record).select("last.*"))
+    with store.transaction() as tables:
+        rows = offered_rows(records, table, by_name)
+        with screened(judge(rows, table, table.empty(store.spark), read_parents(tables, table))) as batch:
+            if refusals(batch.outcomes):
+                set_aside(tables, record_quarantine(table), batch.refused)
+            last_record = F.max_by(F.struct(*table.columns), "record_id").alias("last")
+            changes = merge(tables, table, batch.accepted.groupBy(key).agg(last_record).select("last.*"))
     return store.read(table).join(changes.select(*key, "action"), key, "left").fillna({"action": UNCHANGED})

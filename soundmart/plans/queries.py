@@ -18,8 +18,11 @@ from soundmart.sources.snapshot import Snapshot, read_tables
 from soundmart.sources.store import scratch_clone, scratch_store
 from soundmart.star import facts
 from soundmart.tables import (
+    ALBUMS,
+    ARTISTS,
     CSV_RECORDS,
     FACT_STREAMING,
+    PLANS,
     PLAYS,
     ROUTINE_CALLS,
     SNAPSHOT_TABLES,
@@ -28,6 +31,7 @@ from soundmart.tables import (
     USERS,
 )
 
+_CATALOGUE = (ARTISTS, ALBUMS, TRACKS, PLANS)
 _GROWTH = Table("growth", {"table_name": TEXT, "rows_inserted": BIGINT, "rows_inserted_again": BIGINT})
 
 
@@ -62,6 +66,23 @@ def run_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFram
     return log.select("table_name", "rows_built", "rows_quarantined").join(_GROWTH.of(spark, growth), "table_name")
 
 
+def load_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Load an empty star, and give the logged rows read, built, already stored, refused and inserted per table."""
+    star = scratch_store(spark)
+    etl.load_star(Snapshot(spark, data_dir), star, as_of)
+    return star.read(etl.LOAD_LOG).drop("load_id", "as_of")
+
+
+def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered catalogue and plan records into their tables, and list the dimension rows that change."""
+    snapshot, star = Snapshot(spark, data_dir), scratch_store(spark)
+    increments.refresh_dimensions(snapshot, star)
+    operational = scratch_clone(snapshot, *_CATALOGUE)
+    for table in _CATALOGUE:
+        ingest.upsert(records_for(snapshot.read(CSV_RECORDS), table), operational, table)
+    return increments.refresh_dimensions(operational, star)
+
+
 def fact_streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-track fact, merge all plays into it, and flag the tracks that they updated."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
@@ -91,7 +112,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     snapshot, warehouse = Snapshot(spark, data_dir), refresh.Warehouse(spark, scratch_folder(spark))
     warehouse.operational.attach(snapshot, *SNAPSHOT_TABLES, PLAYS)
     with sorted_by_table(snapshot.read(CSV_RECORDS)) as deliveries:
-        refresh.refresh(deliveries, warehouse, as_of)
+        refresh.refresh_warehouse(deliveries, warehouse, as_of)
     return warehouse.reports.read(publish.PLAN_PERFORMANCE)
 
 

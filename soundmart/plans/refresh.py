@@ -23,7 +23,7 @@ class Warehouse:
         self.reports = TableStore(spark, f"{root}/reports")
 
 
-def refresh(
+def refresh_warehouse(
     deliveries: Deliveries,
     warehouse: Warehouse,
     as_of: date,

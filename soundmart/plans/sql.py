@@ -112,11 +112,56 @@ built(table_name, rows_built, rows_quarantined) AS (
 SELECT *, rows_built - rows_quarantined AS rows_inserted, 0::BIGINT AS rows_inserted_again FROM built
 """
 
+LOAD_REPORT = f"""
+WITH sources(table_name, rows_read) AS (
+    SELECT 'dim_user', count(*) FROM users
+    UNION ALL SELECT 'dim_artist', count(*) FROM artists
+    UNION ALL SELECT 'dim_album', count(*) FROM albums
+    UNION ALL SELECT 'subscription_plan', count(*) FROM subscription_plans
+    UNION ALL SELECT 'fact_plays', count(*) FROM plays
+    UNION ALL SELECT unnest(['dim_user_history', 'fact_subscription']), count(*) FROM payments
+    UNION ALL SELECT unnest(['dim_track', 'dim_time', 'fact_streaming']), count(*) FROM tracks
+)
+SELECT table_name, rows_read, rows_built, 0::BIGINT AS rows_already_stored, rows_quarantined, rows_inserted
+FROM ({RUN_ETL}) JOIN sources USING (table_name)
+"""
+
+REFRESH_DIMENSIONS = f"""
+WITH {RECORDS},
+delivered AS MATERIALIZED (SELECT *, v[1]::BIGINT AS id FROM records WHERE v[1] IS NOT NULL),
+all_artists AS (SELECT artistid FROM artists UNION SELECT id FROM delivered WHERE table_name = 'artists'),
+credited AS MATERIALIZED (
+    FROM delivered
+    WHERE table_name NOT IN ('albums', 'tracks') OR v[3] IS NULL OR TRY_CAST(v[3] AS BIGINT) IN (FROM all_artists)
+),
+all_albums AS (SELECT albumid FROM albums UNION SELECT id FROM credited WHERE table_name = 'albums'),
+latest AS MATERIALIZED (
+    FROM credited WHERE table_name <> 'tracks' OR v[4] IS NULL OR TRY_CAST(v[4] AS BIGINT) IN (FROM all_albums)
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY table_name, id)
+),
+offered(table_name, id, texts) AS (
+    SELECT 'dim_artist', id, [v[2], v[3]] FROM latest WHERE table_name = 'artists'
+    UNION ALL SELECT 'dim_album', id, [v[2], v[5]] FROM latest WHERE table_name = 'albums'
+    UNION ALL SELECT 'subscription_plan', id, [v[2]] FROM latest WHERE table_name = 'subscription_plans'
+    UNION ALL SELECT 'dim_track', id, [v[2], v[5]::INT::VARCHAR, v[6], v[3]::BIGINT::VARCHAR]
+              FROM latest WHERE table_name = 'tracks'
+),
+stored(table_name, id, stored_texts) AS (
+    SELECT 'dim_artist', artistid, [name, genre] FROM artists
+    UNION ALL SELECT 'dim_album', albumid, [title, releasedate::VARCHAR] FROM albums
+    UNION ALL SELECT 'subscription_plan', subscription_plan_id, [name] FROM subscription_plans
+    UNION ALL SELECT 'dim_track', trackid, [title, playcount::VARCHAR, duration, artistid::VARCHAR] FROM tracks
+)
+SELECT table_name, id, if(stored_texts IS NULL, 'inserted', 'updated') AS action
+FROM offered LEFT JOIN stored USING (table_name, id) WHERE texts IS DISTINCT FROM stored_texts
+"""
+
 FACT_STREAMING_UPSERT = f"""
 WITH {TIMED_TRACKS},
 added AS (SELECT trackid, sum(playcount)::BIGINT AS added FROM (SELECT DISTINCT * FROM plays) GROUP BY trackid),
 merged AS (
-    SELECT trackid, seconds, added IS NOT NULL AS updated, if(updated, coalesce(playcount, 0) + added, playcount) AS total
+    SELECT trackid, seconds, added IS NOT NULL AS updated,
+           if(updated, coalesce(playcount, 0) + added, playcount) AS total
     FROM timed_tracks LEFT JOIN added USING (trackid)
 )
 SELECT trackid, total AS playcount, total * seconds AS listeningtime, updated FROM merged
@@ -140,11 +185,13 @@ FROM changes WINDOW in_order AS (PARTITION BY userid ORDER BY seq NULLS FIRST)
 
 PUBLISH_REPORTS = f"""
 WITH totals(report, row_count, total) AS (
-    SELECT 'monthly_active_users', count(*), sum(monthlyactiveusers)::DECIMAL(38, 2) FROM ({reports.MONTHLY_ACTIVE_USERS})
+    SELECT 'monthly_active_users', count(*), sum(monthlyactiveusers)::DECIMAL(38, 2)
+    FROM ({reports.MONTHLY_ACTIVE_USERS})
     UNION ALL SELECT 'monthly_revenue', count(*), sum(totalrevenue) FROM ({reports.MONTHLY_REVENUE})
     UNION ALL SELECT 'top_tracks', count(*), sum(totalplays)::BIGINT FROM ({reports.TOP_TRACKS})
     UNION ALL SELECT 'revenue_by_artist', count(*), sum(totalrevenue) FROM ({reports.REVENUE_BY_ARTIST})
-    UNION ALL SELECT 'monthly_engagement', count(*), sum(totallisteningtime)::BIGINT FROM ({reports.MONTHLY_ENGAGEMENT})
+    UNION ALL SELECT 'monthly_engagement', count(*), sum(totallisteningtime)::BIGINT
+              FROM ({reports.MONTHLY_ENGAGEMENT})
     UNION ALL SELECT 'plan_performance', count(*), sum(totalrevenue) FROM ({reports.PLAN_PERFORMANCE})
     UNION ALL SELECT 'user_growth', count(*), sum(newusers)::BIGINT FROM ({reports.USER_GROWTH})
     UNION ALL SELECT 'artist_trend', count(*), sum(totalplays)::BIGINT FROM ({reports.ARTIST_TREND})

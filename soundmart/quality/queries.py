@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.functions.durations import duration_seconds
-from soundmart.quality import audits
+from soundmart.quality import audits, plausibility
 from soundmart.quality.records import records_for, typed_rows
 from soundmart.schema import Table
 from soundmart.sources.snapshot import Snapshot
@@ -54,6 +54,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_foreign_keys(Snapshot(spark, data_dir), (*SNAPSHOT_TABLES, SUBSCRIPTIONS, PLAYS))
 
 
+def check_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each rule that no constraint enforces, such as plays before their track's release."""
+    return plausibility.check_plausibility(Snapshot(spark, data_dir))
+
+
 def _typed(spark: SparkSession, data_dir: str, table: Table, by_name: bool = False) -> DataFrame:
     records = records_for(Snapshot(spark, data_dir).read(CSV_RECORDS), table)
     return typed_rows(records, table, by_name).drop("file_name", "record_text")

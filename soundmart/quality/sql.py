@@ -5,7 +5,8 @@ from soundmart.sql import CLOCK_PATTERN
 _FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
 
 # Rounding half away from zero depends only on the first three decimals.
-_CENTS = r"TRY_CAST(round(TRY_CAST(regexp_extract(value, '^[^.]*(\.[0-9]{1,3})?') AS DECIMAL(38, 3)), 2) AS DECIMAL(10, 2))"
+_MILLS = r"TRY_CAST(regexp_extract(value, '^[^.]*(\.[0-9]{1,3})?') AS DECIMAL(38, 3))"
+_CENTS = f"TRY_CAST(round({_MILLS}, 2) AS DECIMAL(10, 2))"
 
 _PROBLEM = rf"""CASE
     WHEN kind = 'name' AND length(value) > 255 OR kind = 'method' AND length(value) > 50 THEN 'length'
@@ -128,3 +129,28 @@ parents(parent, missing_id) AS (
 SELECT child_table, child_column, missing_id, count(*) AS row_count
 FROM pointers ANTI JOIN parents USING (parent, missing_id) WHERE missing_id IS NOT NULL GROUP BY ALL
 """
+
+CHECK_PLAUSIBILITY = f"""
+WITH verdicts(table_name, rule, broken) AS (
+    SELECT 'tracks', unnest(['invalid duration', 'other artist than its album', 'released before its album']),
+           unnest([
+               NOT regexp_full_match(duration, '{CLOCK_PATTERN}'),
+               t.artistid <> a.artistid,
+               t.releasedate < a.releasedate
+           ])
+    FROM tracks t LEFT JOIN albums a USING (albumid)
+    UNION ALL
+    SELECT 'plays', unnest(['count not positive', 'played before release', 'received before played']),
+           unnest([p.playcount <= 0, playdate < releasedate, received_at::DATE < playdate])
+    FROM plays p LEFT JOIN tracks USING (trackid)
+    UNION ALL
+    SELECT 'payments', unnest(['paid for a free plan', 'paid for more than a year']),
+           unnest([price = 0 AND amount > 0, price > 0 AND amount > 12 * price])
+    FROM payments LEFT JOIN subscription_plans USING (subscription_plan_id)
+    UNION ALL
+    SELECT 'subscriptions', unnest(['lacks a date', 'ends before it starts']),
+           unnest([start_date IS NULL OR end_date IS NULL, end_date < start_date])
+    FROM subscriptions
+)
+SELECT table_name, rule, count(*) AS rows_checked, count(*) FILTER (broken) AS rows_broken FROM verdicts GROUP BY ALL
+"""

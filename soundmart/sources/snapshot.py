@@ -20,14 +20,20 @@ class Snapshot:
         self.folder = str(folder)
 
     def path(self, table: Table) -> str:
+        """Where the table's file or folder lies."""
         return f"{self.folder}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        """Whether the snapshot holds the table."""
+        return Location(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
+        """The table's files as they are now."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream, including those that arrive later."""
-        if not Location(self.spark, self.path(table)).exists():
+        if not self.has(table):
             raise FileNotFoundError(self.path(table))
         batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
         reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from soundmart.operators.joins import lookup, without_nulls
+from soundmart.schema import Table
+from soundmart.sources.base import Source
 from soundmart.star.payers import paid_through, payment_summary, payment_summary_history
-from soundmart.tables import DIM_ALBUM, DIM_ARTIST, DIM_TRACK, DIM_USER
+from soundmart.tables import ALBUMS, ARTISTS, DIM_ALBUM, DIM_ARTIST, DIM_PLAN, DIM_TRACK, DIM_USER, PLANS, TRACKS
 
 
 def dim_user(users: DataFrame, payments: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
@@ -52,3 +54,13 @@ def dim_track(tracks: DataFrame) -> DataFrame:
 def subscription_plan(plans: DataFrame) -> DataFrame:
     """The plans' names. Their prices are in the facts."""
     return plans.selectExpr("subscription_plan_id AS subscriptionplanid", "name")
+
+
+def mirrored(source: Source) -> dict[Table, DataFrame]:
+    """The four dimensions that have one row for each row of an operational table."""
+    return {
+        DIM_ARTIST: dim_artist(source.read(ARTISTS)),
+        DIM_ALBUM: dim_album(source.read(ALBUMS)),
+        DIM_TRACK: dim_track(source.read(TRACKS)),
+        DIM_PLAN: subscription_plan(source.read(PLANS)),
+    }

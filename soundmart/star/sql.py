@@ -60,7 +60,9 @@ WITH days AS (
 SELECT (row_number() OVER (ORDER BY date))::INT AS dateid, date, {CALENDAR_PARTS} FROM days
 """
 
-FACT_STREAMING = f"WITH {TIMED_TRACKS} SELECT trackid, playcount, playcount * seconds AS listeningtime FROM timed_tracks"
+FACT_STREAMING = f"""
+WITH {TIMED_TRACKS} SELECT trackid, playcount, playcount * seconds AS listeningtime FROM timed_tracks
+"""
 
 FACT_SUBSCRIPTION = f"""
 WITH {FEES}

@@ -3,6 +3,7 @@
 `follow_plays` removes repeated deliveries and hands the new plays to any of the updates below, which commit together.
 A watermark would bound Spark's state only by dropping late plays, and without one the state would hold every id ever
 seen. So all that a job must remember lies in its tables, of which a batch reads only the days that it touches.
+The tracks of a `catalogue` are read afresh for each batch, so that new releases are known without a restart.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from soundmart.sources.store import TableStore, Transaction
 from soundmart.star.facts import distinct_plays, with_listening_time
 from soundmart.streaming.changelog import Changelog
 from soundmart.streaming.sink import Update, into_store, read_span
-from soundmart.tables import PLAYS
+from soundmart.tables import PLAYS, TRACKS
+
+STREAM_NAME = "plays"
 
 LOADED_PLAYS = Table(
     "loaded_plays",
@@ -41,9 +44,7 @@ LOADED_PLAYS = Table(
 REFUSED_PLAYS = LOADED_PLAYS.quarantine(PLAYS.domains)
 
 MONTH_LISTENERS = Table("month_listeners", {"playmonth": DATE, "userid": BIGINT}, cluster_by=("playmonth",))
-ENGAGEMENT = Table(
-    "live_engagement", {"year": INT, "month": INT, "activeusers": BIGINT, "totallisteningtime": BIGINT}
-)
+ENGAGEMENT = Table("live_engagement", {"year": INT, "month": INT, "activeusers": BIGINT, "totallisteningtime": BIGINT})
 
 TRACK_DAY_PLAYS = Table(
     "track_day_plays", {"playdate": DATE, "trackid": BIGINT, "playcount": BIGINT}, cluster_by=("playdate",)
@@ -63,7 +64,7 @@ STREAKS = Changelog(
 )
 
 
-def follow_plays(plays: DataFrame, store: TableStore, *updates: Update, name: str = "plays") -> DataStreamWriter:
+def follow_plays(plays: DataFrame, store: TableStore, *updates: Update, name: str = STREAM_NAME) -> DataStreamWriter:
     """A writer that applies the updates to each play once. Streams that share a store need a `name` each."""
 
     def update_all(tables: Transaction, batch: DataFrame) -> None:
@@ -90,17 +91,17 @@ def first_deliveries(tables: Transaction, ledger: Table, batch: DataFrame) -> Da
     return tables.append(ledger, distinct_plays(dated).join(seen, "playid", "anti")).drop("received_on")
 
 
-def load_plays(tables: Transaction, plays: DataFrame, tracks: DataFrame) -> None:
+def load_plays(tables: Transaction, plays: DataFrame, catalogue: Source) -> None:
     """Append each play with its artist and listening time. Undated plays and unknown tracks are quarantined."""
-    judged = with_refusals(plays, tracks, "reason", "artistid")
+    judged = with_refusals(plays, catalogue.read(TRACKS), "reason", "artistid")
     tables.append(LOADED_PLAYS, judged.where("reason IS NULL"))
     tables.append(REFUSED_PLAYS, judged.where("reason IS NOT NULL").hint("rebalance"))
 
 
-def update_engagement(tables: Transaction, plays: DataFrame, tracks: DataFrame) -> None:
+def update_engagement(tables: Transaction, plays: DataFrame, catalogue: Source) -> None:
     """Keep each month's distinct listeners and listening time. A listener is added when first seen in a month."""
     dated = without_nulls(plays, "playdate").withColumn("playmonth", month_start("playdate"))
-    listening = with_listening_time(dated, tracks)
+    listening = with_listening_time(dated, catalogue.read(TRACKS))
     known = read_span(tables, MONTH_LISTENERS, "playmonth", dated.select("playmonth"))
     seen = without_nulls(listening, "userid").select(MONTH_LISTENERS.columns).distinct()
     newcomers = tables.append(MONTH_LISTENERS, seen.join(known, MONTH_LISTENERS.columns, "anti"))
@@ -113,7 +114,7 @@ def update_engagement(tables: Transaction, plays: DataFrame, tracks: DataFrame)
     tables.replace(ENGAGEMENT, union_all(parts).groupBy("year", "month").agg(*totals))
 
 
-def update_daily_chart(tables: Transaction, plays: DataFrame, tracks: DataFrame, length: int = 10) -> None:
+def update_daily_chart(tables: Transaction, plays: DataFrame, catalogue: Source, length: int = 10) -> None:
     """Keep each day's most played tracks. A batch adds its counts and ranks only its own days again."""
     heard = plays.where("playdate IS NOT NULL AND playcount > 0")
     days = heard.select("playdate").distinct()
@@ -121,7 +122,7 @@ def update_daily_chart(tables: Transaction, plays: DataFrame, tracks: DataFrame,
     added = tables.append(TRACK_DAY_PLAYS, heard.groupBy("playdate", "trackid").agg(*sums("playcount")))
 
     totals = earlier.union(added).groupBy("playdate", "trackid").agg(F.sum("playcount").alias("totalplays"))
-    titled = totals.join(tracks.select("trackid", "title"), "trackid")
+    titled = totals.join(catalogue.read(TRACKS).select("trackid", "title"), "trackid")
     charts = top_k(titled, ["playdate"], [F.desc("totalplays"), "trackid"], length)
     tables.replace(DAILY_CHART, tables.read(DAILY_CHART).join(days, "playdate", "anti").unionByName(charts))
 

@@ -13,7 +13,7 @@ from soundmart.sources.snapshot import Snapshot
 from soundmart.sources.store import TableStore, scratch_store
 from soundmart.streaming import likes, payments, plays
 from soundmart.streaming.sink import Update, drain
-from soundmart.tables import CSV_RECORDS, PAYMENTS, PLAYS, ROUTINE_CALLS, TRACKS
+from soundmart.tables import CSV_RECORDS, PAYMENTS, PLAYS, ROUTINE_CALLS
 
 
 def stream_load_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def _after_plays(snapshot: Snapshot, update: Update) -> TableStore:
 
 
 def _after_plays_of_tracks(snapshot: Snapshot, update: Callable[..., None]) -> TableStore:
-    return _after_plays(snapshot, partial(update, tracks=snapshot.read(TRACKS)))
+    return _after_plays(snapshot, partial(update, catalogue=snapshot))
