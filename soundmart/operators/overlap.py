@@ -6,7 +6,7 @@ catalogue would outweigh all others together. Such heavy members are kept out of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import sums
@@ -42,7 +42,7 @@ def shared_counts(links: DataFrame) -> DataFrame:
     tiles = (
         tile_sides.repartition(shuffle_partitions(links.sparkSession), "member", "low", "high")
         .groupBy("member", "low", "high")
-        .agg(F.min_by("items", "chunk").alias("rows"), F.max_by("items", "chunk").alias("columns"))
+        .agg(_side("low").alias("rows"), _side("high").alias("columns"))
     )
     pairs = (
         tiles.selectExpr("low = high AS diagonal", "columns", "explode(rows) AS a")
@@ -74,6 +74,11 @@ def top_partners(links: DataFrame, k: int, min_shared: int, light_limit: int = L
     return top_k(pairs.where(F.col("shared") >= min_shared), ["item"], [F.desc("shared"), "other"], k)
 
 
+def _side(chunk: str) -> Column:
+    """The items of one of a tile's two chunks, or null if no item hashed to it."""
+    return F.first(F.when(F.col("chunk") == F.col(chunk), F.col("items")), ignorenulls=True)
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
 
