@@ -128,16 +128,15 @@ def _unstored(target: Target, table: Table, rows: DataFrame, key: Sequence[str])
 def _refusing_repeats(rows: DataFrame, key: Sequence[str]) -> ScreenedBatch:
     """Only the keys are shuffled for counting. The rows are joined with the repeated ones, if there are any."""
     competes = F.col("outcome").isin(INSERTED, ORPHAN)
+    rivals, settled = rows.where(competes), rows.where(~competes)
     key_outcome = F.when(F.count("*") > 1, REPEATED_KEY).when(F.some(F.col("outcome") == ORPHAN), ORPHAN)
-    per_key = rows.where(competes).groupBy(*key)
-    per_key = per_key.agg(key_outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
-    settled = rows.where(~competes).select("outcome", F.lit(1).alias("count"))
-    outcomes = _tally(union_all([per_key, settled]).groupBy("outcome").sum("count"))
+    per_key = rivals.groupBy(*key).agg(key_outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
+    outcomes = _tally(union_all([per_key, settled.withColumn("count", F.lit(1))]).groupBy("outcome").sum("count"))
 
     if outcomes[REPEATED_KEY]:
-        flagged = flag_matches(rows, key_violations(rows.where(competes), key), key, "_repeated")
-        outcome = F.when(competes & F.col("_repeated"), REPEATED_KEY).otherwise(F.col("outcome"))
-        rows = flagged.withColumn("outcome", outcome).drop("_repeated")
+        flagged = flag_matches(rivals, key_violations(rivals, key), key, "_repeated")
+        outcome = F.when(F.col("_repeated"), REPEATED_KEY).otherwise(F.col("outcome"))
+        rows = flagged.withColumn("outcome", outcome).drop("_repeated").unionByName(settled)
     return ScreenedBatch(rows, outcomes)
 
 

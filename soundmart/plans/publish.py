@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,8 @@ from soundmart.schema import BIGINT, INT, MONEY_TOTAL, TEXT, Table
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore
-from soundmart.star.calendar import with_date
-from soundmart.tables import DIM_ARTIST, DIM_PLAN, DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_SUBSCRIPTION
+from soundmart.star.facts import played_in
+from soundmart.tables import DIM_ARTIST, DIM_PLAN, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_SUBSCRIPTION
 
 # The last column of each report is its main measure.
 _MONTH = {"year": INT, "month": INT}
@@ -50,16 +49,15 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
 
     All eight replace their earlier versions in one commit, so readers never see a half-written or mixed set.
     """
-    days, tracks, artists = map(warehouse.read, (DIM_TIME, DIM_TRACK, DIM_ARTIST))
-    listening = with_date(warehouse.read(FACT_PLAYS), days, "playdate")
-    fees = warehouse.read(FACT_SUBSCRIPTION)
-    in_year = listening.where(F.col("playmonth").between(date(year, 1, 1), date(year, 12, 1)))
+    plays, fees, tracks, artists = map(warehouse.read, (FACT_PLAYS, FACT_SUBSCRIPTION, DIM_TRACK, DIM_ARTIST))
+    # No report looks at anything finer than a month, so the partition column stands in for a join with the calendar.
+    listening = plays.withColumnRenamed("playmonth", "playdate")
     paid = lookup(listening, standard.version_fees(fees), ["userid", "startdate"], "inner")
     reports = {
         REVENUE_BY_ARTIST: standard.revenue_by_artist(paid, tracks, artists),
         ARTIST_TREND: standard.artist_trend(listening, tracks, artists),
         MONTHLY_ENGAGEMENT: standard.monthly_engagement(listening),
-        TOP_TRACKS: standard.top_tracks(in_year, tracks),
+        TOP_TRACKS: standard.top_tracks(played_in(listening, year), tracks),
         MONTHLY_REVENUE: standard.monthly_revenue(fees),
         PLAN_PERFORMANCE: standard.plan_performance(fees, warehouse.read(DIM_PLAN)),
         USER_GROWTH: standard.user_growth(warehouse.read(DIM_USER_HISTORY)),

@@ -49,8 +49,8 @@ def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     fees = standard.version_fees(_fees(spark, data_dir)).withColumn("booked", F.lit(True))
     # A payment without a known plan books no fee, but still ends the version before it.
     versions = dimensions.user_versions(users, payments).join(fees, ["userid", "startdate"], "left")
-    paid = facts.with_user_version(plays, versions, "fee", "booked").where("booked")
-    return standard.revenue_by_artist(facts.distinct_plays(paid.select("playid", "trackid", "fee")), tracks, artists)
+    paid = facts.versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
+    return standard.revenue_by_artist(paid, tracks, artists)
 
 
 def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
 from soundmart.operators.joins import lookup, with_latest_event, without_nulls
 from soundmart.star.calendar import date_id
-from soundmart.tables import FACT_PLAYS, FACT_SUBSCRIPTION
+from soundmart.tables import FACT_SUBSCRIPTION
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
@@ -78,6 +78,16 @@ def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: s
     return with_latest_event(plays, starts, "userid", "playdate", "startdate")
 
 
+def versioned_plays(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
+    """The distinct, dated plays `with_user_version`.
+
+    The as-of join reads its rows twice, once only to list their months. The optimizer drops a plain `distinct` from
+    that pass, so copies are removed a single time.
+    """
+    dated = without_nulls(plays, "playdate").drop("received_at")
+    return with_user_version(dated.distinct(), versions, *version_columns)
+
+
 def booked_fees(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
     """The dated payments of known users and plans. Each books its plan's price, whatever amount was paid."""
     dated = without_nulls(payments, "date").selectExpr(
@@ -119,6 +129,6 @@ def agreeing_with_versions(subscriptions: DataFrame, versions: DataFrame) -> Dat
 
 def fact_plays(plays: DataFrame, tracks: DataFrame, versions: DataFrame, origin: Column) -> DataFrame:
     """One row per dated play of a known track, tied to its day and to the user version then in force."""
-    tied = with_user_version(without_nulls(plays, "playdate"), versions)
-    timed = with_listening_time(distinct_plays(tied), tracks).withColumn("dateid", date_id("playdate", origin))
-    return timed.select(*(name for name in FACT_PLAYS.columns if name not in FACT_PLAYS.partition_by))
+    timed = with_listening_time(versioned_plays(plays, versions), tracks)
+    dateid = date_id("playdate", origin).alias("dateid")
+    return timed.select("playid", "userid", "startdate", "trackid", dateid, "playcount", "listeningtime")
