@@ -29,6 +29,7 @@ COMMANDS = (
     commands.extract,
     commands.stream,
     commands.query,
+    commands.sql,
     commands.show,
     commands.compact,
 )
@@ -38,6 +39,7 @@ SHOWN_ROWS = 50
 _POSITIONALS = {
     "name": {"choices": registry.QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "table": {"choices": [*registry.TABLES, *registry.CHANGELOGS], "metavar": "TABLE", "help": "one of: %(choices)s"},
+    "statement": {"help": "a query in Spark SQL"},
     "job": {"choices": commands.STREAMS, "help": "the feed to follow and the tables to keep"},
 }
 _OPTIONS = {

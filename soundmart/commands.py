@@ -130,8 +130,16 @@ def stream(spark: SparkSession, job: str, snapshot: str, target: str, as_of: dat
 
 def query(spark: SparkSession, name: str, snapshot: str, save_to: str | None) -> DataFrame | None:
     """Run one named query on a Parquet snapshot."""
-    result = registry.QUERIES[name](spark, snapshot)
-    return result.write.parquet(save_to) if save_to else result
+    return _saved_or_shown(registry.QUERIES[name](spark, snapshot), save_to)
+
+
+def sql(spark: SparkSession, statement: str, source: str, save_to: str | None) -> DataFrame | None:
+    """Run a SQL query of your own, with the source's tables as views under their names."""
+    stored = _open_source(spark, source)
+    for name, table in registry.TABLES.items():
+        if stored.has(table):
+            stored.read(table).createOrReplaceTempView(name)
+    return _saved_or_shown(spark.sql(statement), save_to)
 
 
 def show(spark: SparkSession, table: str, source: str) -> DataFrame:
@@ -171,6 +179,13 @@ def _stream_writer(job: str, feeds: Snapshot, store: TableStore, as_of: date) ->
     raise ValueError(f"{job} is none of {STREAMS}")
 
 
+def _saved_or_shown(result: DataFrame, save_to: str | None) -> DataFrame | None:
+    if save_to is None:
+        return result
+    result.write.parquet(save_to)
+    return None
+
+
 def _declared(names: Sequence[str]) -> list[Table]:
     return [registry.TABLES[name] for name in names]
 

@@ -7,9 +7,10 @@ are the accepted ones appended and the refused ones quarantined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
 from soundmart.schema import ForeignKey, Table
 from soundmart.scratch import staged
+from soundmart.session import run_concurrently
 from soundmart.sources.base import Target, read_parents
 
 # What can become of an offered row, in order of precedence.
@@ -54,14 +56,12 @@ def load_checked(
 
     The others go to `quarantine` with a reason. If there are any, a `strict` load raises and appends nothing.
     """
+    quarantine = quarantine or table.quarantine()
     with screened(judge(rows, table, target.read(table), read_parents(target, table)), unique=table.key) as batch:
-        if refused := refusals(batch.outcomes):
-            set_aside(target, quarantine or table.quarantine(), batch.refused)
-            if strict:
-                raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
-        if batch.outcomes[INSERTED]:
-            target.append(table, batch.accepted)
-        return batch.outcomes
+        if strict and (refused := refusals(batch.outcomes)):
+            set_aside(target, quarantine, batch.refused)
+            raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
+        return batch.write(target, table, quarantine)
 
 
 def judge(rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame]) -> DataFrame:
@@ -88,12 +88,26 @@ class ScreenedBatch:
 
     @property
     def accepted(self) -> DataFrame:
+        """The rows to insert."""
         return self.rows.where(F.col("outcome") == INSERTED)
 
     @property
     def refused(self) -> DataFrame:
+        """The rows to quarantine, with their `reason`."""
         return self.rows.where(~F.col("outcome").isin(INSERTED, ALREADY_STORED)).withColumnRenamed("outcome", "reason")
 
+    def write(
+        self, target: Target, table: Table, quarantine: Table, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Counter[str]:
+        """Append the accepted rows, after any step to `finish` them, quarantine the refused ones, and count both."""
+        writes = {}
+        if self.outcomes[INSERTED]:
+            writes[table] = partial(target.append, table, finish(self.accepted) if finish else self.accepted)
+        if refusals(self.outcomes):
+            writes[quarantine] = partial(set_aside, target, quarantine, self.refused)
+        run_concurrently(target.spark, writes)
+        return self.outcomes
+
 
 @contextmanager
 def screened(judged: DataFrame, unique: Sequence[str] = ()) -> Iterator[ScreenedBatch]:

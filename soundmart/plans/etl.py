@@ -14,7 +14,7 @@ from soundmart.operators.loading import ALREADY_STORED, INSERTED, load_checked,
 from soundmart.plans.increments import append_to_play_fact
 from soundmart.schema import BIGINT, DATE, TEXT, Table
 from soundmart.session import run_concurrently
-from soundmart.sources.base import Source, Target, row_counts
+from soundmart.sources.base import OpenedTables, Source, Target, row_counts
 from soundmart.star import calendar, dimensions, facts
 from soundmart.tables import (
     ALBUMS,
@@ -74,8 +74,9 @@ def load_star(source: Source, target: Target, as_of: date) -> DataFrame:
     Rows that break a key are quarantined, chiefly users whose period lacks a start or an end. Each table is appended
     in one step and only with keys that it lacks, so a load that stopped is finished by running it again.
     """
-    rows_read = row_counts(source, dict.fromkeys(MAIN_SOURCES.values()))
+    source = OpenedTables(source, MAIN_SOURCES.values())
     target.create_missing(*MAIN_SOURCES, LOAD_LOG)
+    rows_read = row_counts(source, source.tables)
     outcomes = _load_dimensions(source, target, as_of)
     outcomes |= _load_facts(source, target, as_of)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup, union_all, without_nulls
-from soundmart.operators.loading import INSERTED, append_new_keys, judge, refusals, screened, set_aside
+from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
+from soundmart.operators.loading import append_new_keys, judge, screened
 from soundmart.operators.merging import merge
-from soundmart.schema import BIGINT, DATE, INT, Table
+from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Source, Target
 from soundmart.sources.store import TableStore
@@ -27,9 +27,7 @@ UNKNOWN_TRACK = "unknown_track"
 PLAY_QUARANTINE = PLAYS.quarantine()
 
 # The plays that have been added to `fact_streaming`.
-MERGED_PLAYS = Table("fact_streaming_plays", {"playid": BIGINT, "trackid": BIGINT, "playcount": INT}, key=("playid",))
-
-_DATES = Table("dates", {"date": DATE})
+MERGED_PLAYS = play_ledger("fact_streaming_plays", "trackid", "playcount")
 
 
 def extend_calendar(target: Target, dates: DataFrame) -> int:
@@ -50,15 +48,13 @@ def load_play_batch(target: Target, plays: DataFrame) -> Counter[str]:
     """Append a batch of listening records to the play fact, each to the month of its `playdate`, and count outcomes.
 
     Undated plays and those whose track is not in `dim_track` are quarantined. A repeated delivery has the same date,
-    so only the batch's months are searched for stored ids and the cost of a batch does not grow with the history.
+    so only the batch's months are searched for stored ids, not the whole fact.
     """
     target.create_missing(FACT_PLAYS)
-    first, last = plays.agg(F.min("playdate"), F.max("playdate")).first()
-    extend_calendar(target, _DATES.of(target.spark, [(first,), (last,)]))
-
+    extend_calendar(target, calendar.dates_in(plays, "playdate"))
     listening = with_refusals(facts.distinct_plays(plays), target.read(DIM_TRACK), "outcome")
-    same_months = F.col("playmonth").between(month_start(F.lit(first)), F.lit(last))
-    return append_to_play_fact(target, listening, target.read(FACT_PLAYS).where(same_months))
+    same_months = within_range(target.read(FACT_PLAYS), "playmonth", plays, month_start("playdate"))
+    return append_to_play_fact(target, listening, same_months)
 
 
 def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame) -> Counter[str]:
@@ -71,12 +67,9 @@ def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame)
     dated = listening.withColumns(
         {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
     )
+    tie_to_version = partial(facts.with_user_version, versions=target.read(DIM_USER_HISTORY))
     with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
-        if refusals(batch.outcomes):
-            set_aside(target, PLAY_QUARANTINE, batch.refused)
-        if batch.outcomes[INSERTED]:
-            target.append(FACT_PLAYS, facts.with_user_version(batch.accepted, target.read(DIM_USER_HISTORY)))
-        return batch.outcomes
+        return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
 
 
 def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: DataFrame) -> None:
@@ -88,8 +81,7 @@ def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: D
     with store.transaction() as tables:
         fact = tables.read(FACT_STREAMING)
         counted = facts.of_known_tracks(without_nulls(plays, "playcount"), fact)
-        unmerged = facts.distinct_plays(counted).join(tables.read(MERGED_PLAYS), "playid", "anti")
-        tables.replace(FACT_STREAMING, facts.add_plays(fact, tables.append(MERGED_PLAYS, unmerged), tracks))
+        tables.replace(FACT_STREAMING, facts.add_plays(fact, first_deliveries(tables, MERGED_PLAYS, counted), tracks))
 
 
 def merge_email_changes(store: TableStore, users: DataFrame, calls: DataFrame) -> DataFrame:

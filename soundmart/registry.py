@@ -66,7 +66,7 @@ TABLES = {
         EMAIL_VERSIONS,
         etl.LOAD_LOG,
         *publish.REPORTS,
-        plays.play_ledger(plays.STREAM_NAME),
+        plays.received_plays(),
         plays.LOADED_PLAYS,
         plays.REFUSED_PLAYS,
         plays.MONTH_LISTENERS,

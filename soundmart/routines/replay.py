@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.operators.joins import within_range
 from soundmart.routines import accounts, billing, catalog, likes, playlists
 from soundmart.routines.batch import CALL_OUTCOMES, CallBatch, is_call
 from soundmart.routines.names import UNKNOWN_ROUTINE
@@ -48,4 +49,4 @@ def _pending(tables: Transaction, calls: DataFrame) -> DataFrame:
     """The calls without an outcome. They are read many times, but compared with the log only once."""
     if not tables.folders(CALL_OUTCOMES):
         return calls
-    return materialize(calls.join(tables.read(CALL_OUTCOMES), "seq", "anti"))
+    return materialize(calls.join(within_range(tables.read(CALL_OUTCOMES), "seq", calls, "seq"), "seq", "anti"))

@@ -18,6 +18,9 @@ class Source(Protocol):
 
     spark: SparkSession
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists, with or without rows."""
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns and types."""
 
@@ -32,6 +35,22 @@ class Target(Source, Protocol):
         """Add `rows` by column name."""
 
 
+class OpenedTables:
+    """Some tables of a source, each opened once, so that all steps of a job see the same files."""
+
+    def __init__(self, source: Source, tables: Iterable[Table]):
+        self.spark = source.spark
+        self.tables = {table: source.read(table) for table in dict.fromkeys(tables)}
+
+    def has(self, table: Table) -> bool:
+        """Whether the table is one of those opened."""
+        return table in self.tables
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it was when it was opened."""
+        return self.tables[table]
+
+
 def read_parents(source: Source, table: Table) -> dict[ForeignKey, DataFrame]:
     """The rows that each of the table's foreign keys may point to."""
     return {foreign: source.read(foreign.parent) for foreign in table.foreign_keys}

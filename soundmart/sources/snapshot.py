@@ -11,6 +11,9 @@ from soundmart.sources.files import Location
 # A stream works off a backlog in batches of this much input for each shuffle partition.
 _BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
+# By default Spark ignores a file that was last changed a week before the newest, as one that is moved in late may be.
+_ANY_AGE = "36500d"
+
 
 class Snapshot:
     """Reads tables by their declared schemas. A missing table is an error."""
@@ -36,7 +39,7 @@ class Snapshot:
         if not self.has(table):
             raise FileNotFoundError(self.path(table))
         batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
-        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 

@@ -49,6 +49,10 @@ class TableStore:
         """Whether anything has been committed under this root."""
         return self.latest().number > 0
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been declared or written."""
+        return self.begin().has(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later commits do not change the result."""
         return self.begin().read(table)
@@ -183,13 +187,17 @@ class Transaction:
         """The folders that make up the table, oldest first."""
         return self.changed.get(table.name, self.base.folders.get(table.name, []))
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been declared or written."""
+        return table.name in self.changed or table.name in self.base.folders
+
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes so far."""
         return self._store.read_folders(table, self.folders(table))
 
     def create(self, table: Table, *folders: str) -> None:
         """Declare the table, made of the given folders, unless it exists."""
-        if table.name not in self.base.folders:
+        if not self.has(table):
             self.changed.setdefault(table.name, list(folders))
 
     def create_missing(self, *tables: Table) -> None:

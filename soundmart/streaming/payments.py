@@ -10,18 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart.functions.aggregates import sums
 from soundmart.functions.dates import month_start
-from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
 from soundmart.operators.loading import INSERTED, judge, refusals, screened
 from soundmart.plans.ingest import offered_rows, record_quarantine
+from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.quality.records import records_for
 from soundmart.schema import BIGINT, BOOLEAN, DATE, Table
 from soundmart.sources.base import Source, read_parents
 from soundmart.sources.store import TableStore, Transaction
 from soundmart.star.payers import paid_through, payment_summary
 from soundmart.streaming.changelog import Changelog
-from soundmart.streaming.plays import first_deliveries, play_ledger
-from soundmart.streaming.sink import changes_into_store, into_store, read_span
-from soundmart.tables import PAYMENTS, PLANS, PLAYS, USERS
+from soundmart.streaming.sink import changes_into_store, into_store
+from soundmart.tables import PAYMENTS, PLANS, USERS
 
 PAID_PERIODS = Changelog(
     "paid_periods", {"userid": BIGINT, "startdate": DATE, "enddate": DATE, "iscurrent": BOOLEAN}, key=("userid",)
@@ -32,7 +32,7 @@ REFUSED_PAYMENTS = record_quarantine(STREAMED_PAYMENTS)
 
 SEEN_PAYMENTS = Table("seen_payments", {"payment_id": BIGINT, "user_id": BIGINT, "date": DATE}, cluster_by=("date",))
 PERIOD_PLAYS = Table("period_plays", {"user_id": BIGINT, "date": DATE, "records": BIGINT, "totalplays": BIGINT})
-SEEN_PLAYS = play_ledger(PERIOD_PLAYS.name)
+SEEN_PLAYS = play_ledger("seen_plays", "userid", "playdate", "playcount")
 
 _PERIOD = ["user_id", "date"]
 _USE = ["records", "totalplays"]
@@ -88,10 +88,11 @@ def read_payment_use(source: Source) -> DataFrame:
 
 
 def _update_payment_use(tables: Transaction, events: DataFrame) -> None:
-    paid, played = without_nulls(events, "payment_id"), without_nulls(events, "playid").select(PLAYS.columns)
-    days = events.select(F.coalesce("date", "playdate").alias("day"))
-    earlier_periods = read_span(tables, SEEN_PAYMENTS, "date", days, _LONGEST_PERIOD_DAYS).select(_PERIOD).distinct()
-    earlier_plays = read_span(tables, SEEN_PLAYS, "playdate", paid.select("date"), _LONGEST_PERIOD_DAYS)
+    paid, played = without_nulls(events, "payment_id"), without_nulls(events, "playid")
+    earliest_start = F.date_sub("playdate", _LONGEST_PERIOD_DAYS)
+    earlier_payments = within_range(tables.read(SEEN_PAYMENTS), "date", events, "date", earliest_start, "playdate")
+    earlier_periods = earlier_payments.select(_PERIOD).distinct()
+    earlier_plays = within_range(tables.read(SEEN_PLAYS), "playdate", paid, "date", F.add_months("date", 1))
 
     new_periods = tables.append(SEEN_PAYMENTS, paid).select(_PERIOD).distinct().join(earlier_periods, _PERIOD, "anti")
     new_plays = first_deliveries(tables, SEEN_PLAYS, played)

@@ -14,16 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import month_start, year_and_month
-from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.operators.periods import merge_periods
 from soundmart.plans.increments import with_refusals
+from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.schema import BIGINT, DATE, INT, TEXT, Table
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore, Transaction
-from soundmart.star.facts import distinct_plays, with_listening_time
+from soundmart.star.facts import with_listening_time
 from soundmart.streaming.changelog import Changelog
-from soundmart.streaming.sink import Update, into_store, read_span
+from soundmart.streaming.sink import Update, into_store
 from soundmart.tables import PLAYS, TRACKS
 
 STREAM_NAME = "plays"
@@ -68,27 +69,16 @@ def follow_plays(plays: DataFrame, store: TableStore, *updates: Update, name: st
     """A writer that applies the updates to each play once. Streams that share a store need a `name` each."""
 
     def update_all(tables: Transaction, batch: DataFrame) -> None:
-        new = first_deliveries(tables, play_ledger(name), batch)
+        new = first_deliveries(tables, received_plays(name), batch)
         for update in updates:
             update(tables, new)
 
     return into_store(plays, store, name, update_all)
 
 
-def play_ledger(stream: str) -> Table:
-    """The table of the distinct plays that a stream has received."""
-    domains = {**PLAYS.domains, "received_on": DATE}
-    return Table(f"{stream}_received", domains, key=("playid",), cluster_by=("received_on",))
-
-
-def first_deliveries(tables: Transaction, ledger: Table, batch: DataFrame) -> DataFrame:
-    """Add the batch's unseen plays to the ledger, each once, and return them.
-
-    However late a copy comes, it still bears the time of the first arrival, so only those days are searched.
-    """
-    dated = batch.withColumn("received_on", F.to_date("received_at"))
-    seen = read_span(tables, ledger, "received_on", dated.select("received_on"))
-    return tables.append(ledger, distinct_plays(dated).join(seen, "playid", "anti")).drop("received_on")
+def received_plays(stream: str = STREAM_NAME) -> Table:
+    """The ledger of the distinct plays that a stream has received."""
+    return play_ledger(f"{stream}_received", *PLAYS.columns)
 
 
 def load_plays(tables: Transaction, plays: DataFrame, catalogue: Source) -> None:
@@ -102,7 +92,7 @@ def update_engagement(tables: Transaction, plays: DataFrame, catalogue: Source)
     """Keep each month's distinct listeners and listening time. A listener is added when first seen in a month."""
     dated = without_nulls(plays, "playdate").withColumn("playmonth", month_start("playdate"))
     listening = with_listening_time(dated, catalogue.read(TRACKS))
-    known = read_span(tables, MONTH_LISTENERS, "playmonth", dated.select("playmonth"))
+    known = within_range(tables.read(MONTH_LISTENERS), "playmonth", dated, "playmonth")
     seen = without_nulls(listening, "userid").select(MONTH_LISTENERS.columns).distinct()
     newcomers = tables.append(MONTH_LISTENERS, seen.join(known, MONTH_LISTENERS.columns, "anti"))
     parts = [
@@ -118,7 +108,8 @@ def update_daily_chart(tables: Transaction, plays: DataFrame, catalogue: Source,
     """Keep each day's most played tracks. A batch adds its counts and ranks only its own days again."""
     heard = plays.where("playdate IS NOT NULL AND playcount > 0")
     days = heard.select("playdate").distinct()
-    earlier = lookup(read_span(tables, TRACK_DAY_PLAYS, "playdate", days), days, ["playdate"], "semi")
+    nearby = within_range(tables.read(TRACK_DAY_PLAYS), "playdate", heard, "playdate")
+    earlier = lookup(nearby, days, ["playdate"], "semi")
     added = tables.append(TRACK_DAY_PLAYS, heard.groupBy("playdate", "trackid").agg(*sums("playcount")))
 
     totals = earlier.union(added).groupBy("playdate", "trackid").agg(F.sum("playcount").alias("totalplays"))
@@ -149,9 +140,8 @@ def update_day_totals(tables: Transaction, plays: DataFrame, grace_days: int = 2
 def update_streaks(tables: Transaction, plays: DataFrame) -> None:
     """Keep each listener's runs of consecutive days. A late play may lengthen a run or join two."""
     active = without_nulls(plays, "userid", "playdate")
-    (earliest,) = active.agg(F.min("playdate")).first()
-    nearby = STREAKS.read(tables, within=active.select("userid").distinct())
-    nearby = nearby.where(F.col("last_day") >= F.date_sub(F.lit(earliest), 1))
+    in_reach = F.col("last_day") >= active.agg(F.date_sub(F.min("playdate"), 1)).scalar()
+    nearby = STREAKS.read(tables, within=active.select("userid").distinct()).where(in_reach)
 
     days = active.selectExpr("userid", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
     runs = merge_periods(union_all([nearby, days]), "userid", "first_day", "last_day", "records", "new")

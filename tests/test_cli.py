@@ -1,5 +1,7 @@
 """The commands, run the way the README chains them."""
 
+import shlex
+
 import pytest
 
 from soundmart import cli
@@ -18,7 +20,7 @@ from tests.support.tables import add_file
 @pytest.fixture
 def run(spark, capsys):
     def printed_by(command_line):
-        cli.main(command_line.split(), spark)
+        cli.main(shlex.split(command_line), spark)
         return capsys.readouterr().out
 
     return printed_by
@@ -41,6 +43,8 @@ def test_from_generated_files_to_reports_and_on_to_later_changes(spark, run, tmp
     assert totals["monthly_revenue"].total == totals["plan_performance"].total > 0
     assert totals["top_tracks"].row_count == 10
     assert warehouse.reports.read(TOP_TRACKS).first().title in run(f"show top_tracks --source {home}/reports")
+    joined = "SELECT count(*) FROM fact_plays JOIN dim_time USING (dateid) JOIN dim_track USING (trackid)"
+    assert "|800 " in run(f"sql '{joined}' --source {home}/star")
 
     assert "|already_stored|800" in run(f"load-plays --batch {files}/plays.parquet --target {home}/star")
     add_file(tmp_path, ROUTINE_CALLS, [call(1, names.CREATE_ARTIST, name="Newcomer")])

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import flag_matches, lookup, with_latest_event
+from soundmart.operators.joins import flag_matches, lookup, with_latest_event, within_range
 from tests.support.compare import bag
 from tests.support.tables import frame
 
@@ -58,6 +58,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_files_outside_the_range_of_a_batch_are_not_read(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    spark.range(1000, numPartitions=10).write.parquet(str(tmp_path / "stored"))
+    batch = frame(spark, [(420, None), (450, 510)], "low bigint, high bigint")
+    near = within_range(spark.read.parquet(str(tmp_path / "stored")), "id", batch, "low", "high")
+    assert sorted(row.id for row in near.collect()) == list(range(420, 511))
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 def test_as_of_join_matches_a_search_of_all_events(spark):
     rng = random.Random(1)
     days = [date(2023, 12, 25) + timedelta(offset) for offset in range(100)] + [date(1, 1, 1), date(9999, 12, 31), None]
