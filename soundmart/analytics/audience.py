@@ -17,6 +17,8 @@ from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import daily_levels, fill_months
 from soundmart.scratch import materialize
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def rolling_active_users(listening: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For every day, the distinct listeners of each span of days that ends on it.
@@ -90,6 +92,22 @@ def listening_rollup(listening: DataFrame) -> DataFrame:
     return periods.groupBy("genre", "period").agg(listeners, *measures)
 
 
+def suspicious_listening(listening: DataFrame, min_plays: int = 100, min_percent: int = 80) -> DataFrame:
+    """The days on which a user listened for more than a day, or gave one track `min_percent` of `min_plays` or more.
+
+    Both point to a shared account or to bought plays, which should be looked at before artists are paid.
+    """
+    measures = sums("playcount", "listeningtime")
+    per_track = without_nulls(listening, "userid").groupBy("userid", "playdate", "trackid").agg(*measures)
+    days = per_track.groupBy("userid", "playdate").agg(
+        F.count("*").alias("tracks"), *measures, F.max("playcount").alias("top_track_plays")
+    )
+    plays = F.col("playcount")
+    is_looped = (plays >= min_plays) & (F.col("top_track_plays") * 100 >= plays * min_percent)
+    reason = F.when(is_looped, "one track on repeat").when(F.col("listeningtime") > SECONDS_PER_DAY, "over 24 hours")
+    return without_nulls(days.withColumn("reason", reason), "reason").withColumnRenamed("playcount", "totalplays")
+
+
 def year_in_review(listening: DataFrame, users: DataFrame) -> DataFrame:
     """Each known user's active days, `listeningtime`, favourite track and artist, and rank among all listeners.
 

@@ -1,17 +1,19 @@
-"""How tracks and albums perform. `heard` has the distinct, dated plays with a positive count."""
+"""How tracks, albums and artists perform. `heard` has the distinct, dated plays with a positive count."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import maxima, sums
-from soundmart.functions.dates import week_start
+from soundmart.functions.aggregates import maxima, sum_or_zero, sums
+from soundmart.functions.dates import week_start, year_and_month
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
+from soundmart.scratch import materialize
 from soundmart.star.facts import distinct_plays, of_known_tracks, with_genre
 
 LAUNCH_DAYS = 28
+RECENT_DAYS = 548
 
 
 def weekly_genre_charts(heard: DataFrame, tracks: DataFrame, artists: DataFrame, length: int = 10) -> DataFrame:
@@ -27,7 +29,7 @@ def weekly_genre_charts(heard: DataFrame, tracks: DataFrame, artists: DataFrame,
 def album_performance(albums: DataFrame, tracks: DataFrame, heard: DataFrame, likes: DataFrame) -> DataFrame:
     """Each album's tracks, plays, plays in its first four weeks, distinct listeners and distinct fans."""
     releases = albums.select("albumid", "releasedate")
-    on_album = lookup(tracks.select("trackid", "albumid"), releases, ["albumid"], "inner")
+    on_album = materialize(lookup(tracks.select("trackid", "albumid"), releases, ["albumid"], "inner"))
     events = union_all([heard, likes.withColumn("liked", F.lit(True))])
     in_launch = F.datediff("playdate", "releasedate").between(0, LAUNCH_DAYS - 1)
     by_user = lookup(events, on_album, ["trackid"], "inner").groupBy("albumid", "userid")
@@ -66,6 +68,43 @@ def track_like_conversion(tracks: DataFrame, plays: DataFrame, likes: DataFrame)
     return report.withColumn("like_rate", F.try_divide("listening_likers", "listeners"))
 
 
+def catalog_age_mix(heard: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each month's plays by how old the track was on the day: not out yet, in its launch, recent or older."""
+    age = F.datediff("playdate", "releasedate")
+    bands = {
+        "unreleased": age < 0,
+        "launch": age.between(0, LAUNCH_DAYS - 1),
+        "recent": age.between(LAUNCH_DAYS, RECENT_DAYS - 1),
+        "older": age >= RECENT_DAYS,
+        "undated": F.isnull(age),
+    }
+    aged = lookup(heard, tracks.select("trackid", "releasedate"), ["trackid"], "inner")
+    plays = (sum_or_zero(F.when(band, F.col("playcount"))).alias(f"{name}_plays") for name, band in bands.items())
+    return aged.groupBy(*year_and_month("playdate")).agg(*plays)
+
+
+def artist_concentration(heard: DataFrame) -> DataFrame:
+    """How unevenly each month's plays fall on the `artistid`s played: the leader's share and the Gini coefficient.
+
+    Artists with equal plays are ranked as one level. A month with n plays has fewer than the square root of 2n levels,
+    which bounds the window.
+    """
+    per_artist = heard.groupBy(*year_and_month("playdate"), "artistid").agg(F.sum("playcount").alias("plays"))
+    levels = per_artist.groupBy("year", "month", "plays").agg(F.count("*").alias("tied"))
+    plays, tied = F.col("plays"), F.col("tied")
+    mean_rank = F.sum(tied).over(Window.partitionBy("year", "month").orderBy("plays")) - (tied - 1) / 2
+
+    artists, total = F.sum(tied), F.sum(plays * tied)
+    gini = (2 * F.sum(F.col("mean_rank") * plays * tied) / total - artists - 1) / artists
+    by_month = levels.withColumn("mean_rank", mean_rank).groupBy("year", "month")
+    return by_month.agg(
+        artists.alias("artists"),
+        total.alias("totalplays"),
+        (F.max(plays) / total).alias("leader_share"),
+        gini.alias("gini"),
+    )
+
+
 def play_spikes(
     plays: DataFrame, tracks: DataFrame, min_plays: int = 100, factor: int = 10, prior_days: int = 28
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from soundmart.analytics import audience, catalog, network, revenue, subscribers
-from soundmart.defaults import REPORT_YEAR
+from soundmart.analytics import audience, catalog, lifecycle, network, revenue, subscribers
+from soundmart.defaults import AS_OF, REPORT_YEAR
 from soundmart.operators.joins import without_nulls
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import facts
@@ -64,6 +66,21 @@ def listening_by_subscription_status(spark: SparkSession, data_dir: str) -> Data
     return subscribers.listening_by_subscription_status(listening, subscriptions)
 
 
+def listener_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new listeners go on to pay, and how soon."""
+    return lifecycle.listener_conversion(*read_tables(spark, data_dir, PLAYS, PAYMENTS))
+
+
+def payer_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The share of payers who keep paying month after month, by the plan that they start on."""
+    return lifecycle.payer_survival(_fees(spark, data_dir), as_of)
+
+
+def subscription_renewals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many of each month's expiring subscriptions were renewed, won back or lost."""
+    return lifecycle.subscription_renewals(*read_tables(spark, data_dir, SUBSCRIPTIONS), as_of)
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listeners of the last 1, 7 and 30 days, for every day."""
     return audience.rolling_active_users(_activity(spark, data_dir))
@@ -82,10 +99,16 @@ def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listening time and distinct listeners by genre at every level of the calendar."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    with_genre = facts.with_artist_genre(tracks, artists)
+    with_genre = facts.track_genres(tracks, artists, "duration")
     return audience.listening_rollup(facts.with_listening_time(facts.dated_plays(plays), with_genre, "genre"))
 
 
+def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an account played one track on repeat, or listened for more than 24 hours."""
+    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
+    return audience.suspicious_listening(facts.with_listening_time(facts.heard_plays(plays), tracks))
+
+
 def user_year_in_review(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each user's year: time listened, active days, favourite track and artist, and rank."""
     plays, tracks, users = read_tables(spark, data_dir, PLAYS, TRACKS, USERS)
@@ -110,6 +133,17 @@ def track_like_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.track_like_conversion(*read_tables(spark, data_dir, TRACKS, PLAYS, LIKES))
 
 
+def catalog_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's plays of new releases against those of older tracks."""
+    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
+    return catalog.catalog_age_mix(facts.heard_plays(plays), tracks)
+
+
+def artist_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each month's plays fall on the artists."""
+    return catalog.artist_concentration(_heard_by_artist(spark, data_dir))
+
+
 def play_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a track's plays jump far above its recent level."""
     return catalog.play_spikes(*read_tables(spark, data_dir, PLAYS, TRACKS))

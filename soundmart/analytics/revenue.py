@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import money_sum, money_sum_or_zero, sum_or_zero
+from soundmart.functions.aggregates import money_sum_or_zero, sum_or_zero
 from soundmart.functions.dates import month_number, month_start, year_and_month
 from soundmart.functions.text import tidy_label
 from soundmart.operators.joins import flag_matches, lookup, without_nulls

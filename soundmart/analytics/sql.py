@@ -149,6 +149,53 @@ SELECT year, month, status, count(*) AS records, count(DISTINCT userid) AS liste
 FROM judged GROUP BY ALL
 """
 
+LISTENER_CONVERSION = """
+WITH firsts AS (
+    SELECT min(playdate) AS first_play,
+           (SELECT min(date) FROM payments WHERE user_id = userid AND amount > 0) - min(playdate) AS wait
+    FROM plays WHERE userid IS NOT NULL AND playdate IS NOT NULL GROUP BY userid
+)
+SELECT year(first_play)::INT AS year, month(first_play)::INT AS month, count(*) AS listeners,
+       count(*) FILTER (wait < 0) AS paid_before, count(*) FILTER (wait BETWEEN 0 AND 30) AS converted_quickly,
+       count(*) FILTER (wait > 30) AS converted_later, count(*) FILTER (wait IS NULL) AS never_paid
+FROM firsts GROUP BY ALL
+"""
+
+PAYER_SURVIVAL = f"""
+WITH {FEES},
+paid AS (SELECT *, year * 12 + month AS number FROM fees WHERE date <= DATE '2024-03-01'),
+ends AS (
+    SELECT user_id, min(number) AS last_number FROM paid p
+    WHERE NOT EXISTS (FROM paid n WHERE n.user_id = p.user_id AND n.number = p.number + 1) GROUP BY user_id
+),
+runs AS (
+    SELECT first(plan_id ORDER BY number, payment_id) AS first_plan_id, last_number - min(number) + 1 AS months,
+           last_number < 2024 * 12 + 2 AS has_stopped
+    FROM paid JOIN ends USING (user_id) GROUP BY user_id, last_number
+),
+steps AS (
+    SELECT first_plan_id, months::BIGINT AS months,
+           (SELECT count(*) FROM runs o WHERE o.first_plan_id = r.first_plan_id AND o.months >= r.months) AS at_risk,
+           count(*) FILTER (has_stopped) AS stopped
+    FROM runs r GROUP BY r.first_plan_id, r.months
+)
+SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY first_plan_id ORDER BY months) AS survival FROM steps
+"""
+
+SUBSCRIPTION_RENEWALS = f"""
+WITH {_TERMS},
+expiries AS (
+    SELECT DISTINCT user_id, end_date, (
+        SELECT min(n.start_date) - t.end_date - 1 FROM terms n WHERE n.user_id = t.user_id AND n.end_date > t.end_date
+    ) AS gap
+    FROM terms t WHERE end_date < DATE '2024-03-01'
+)
+SELECT year(end_date)::INT AS year, month(end_date)::INT AS month, count(*) AS expiries,
+       count(*) FILTER (gap <= 0) AS renewed, count(*) FILTER (gap BETWEEN 1 AND 30) AS won_back,
+       count(*) FILTER (gap IS NULL OR gap > 30) AS lapsed
+FROM expiries GROUP BY ALL
+"""
+
 ROLLING_ACTIVE_USERS = f"""
 WITH {LISTENING},
 active AS (SELECT DISTINCT userid, playdate FROM listening WHERE userid IS NOT NULL),
@@ -198,6 +245,19 @@ SELECT genre, period, count(DISTINCT userid) AS listeners, sum(playcount)::BIGIN
 FROM by_period GROUP BY ALL
 """
 
+SUSPICIOUS_LISTENING = f"""
+WITH {_HEARD},
+days AS (
+    SELECT userid, playdate, count(DISTINCT trackid) AS tracks, sum(playcount)::BIGINT AS totalplays,
+           sum(listeningtime)::BIGINT AS listeningtime, max(track_plays)::BIGINT AS top_track_plays
+    FROM (SELECT *, sum(playcount) OVER (PARTITION BY userid, playdate, trackid) AS track_plays FROM heard)
+    WHERE userid IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN totalplays >= 100 AND 5 * top_track_plays >= 4 * totalplays THEN 'one track on repeat'
+               WHEN listeningtime > 86400 THEN 'over 24 hours' END AS reason
+FROM days WHERE reason IS NOT NULL
+"""
+
 USER_YEAR_IN_REVIEW = f"""
 WITH {_HEARD},
 own AS (SELECT * FROM heard WHERE year = 2023 AND userid IN (SELECT userid FROM users)),
@@ -260,6 +320,30 @@ counted AS (
 SELECT *, listening_likers / nullif(listeners, 0) AS like_rate FROM counted
 """
 
+CATALOG_AGE_MIX = f"""
+WITH {_HEARD},
+aged AS (SELECT h.*, playdate - releasedate AS age FROM heard h JOIN tracks USING (trackid))
+SELECT year, month, sum(if(age < 0, playcount, 0))::BIGINT AS unreleased_plays,
+       sum(if(age BETWEEN 0 AND 27, playcount, 0))::BIGINT AS launch_plays,
+       sum(if(age BETWEEN 28 AND 547, playcount, 0))::BIGINT AS recent_plays,
+       sum(if(age > 547, playcount, 0))::BIGINT AS older_plays,
+       sum(if(age IS NULL, playcount, 0))::BIGINT AS undated_plays
+FROM aged GROUP BY ALL
+"""
+
+ARTIST_CONCENTRATION = f"""
+WITH {_HEARD},
+ranked AS (
+    SELECT year, month, sum(playcount) AS plays,
+           2 * row_number() OVER (PARTITION BY year, month ORDER BY sum(playcount))
+           - count(*) OVER (PARTITION BY year, month) - 1 AS weight
+    FROM heard JOIN artists USING (artistid) GROUP BY year, month, artistid
+)
+SELECT year, month, count(*) AS artists, sum(plays)::BIGINT AS totalplays, max(plays) / sum(plays) AS leader_share,
+       sum(weight * plays) / count(*) / sum(plays) AS gini
+FROM ranked GROUP BY ALL
+"""
+
 PLAY_SPIKES = f"""
 WITH {_HEARD},
 busy AS (

@@ -65,10 +65,12 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in declared order."""
         return list(self.domains)
 
     @property
     def ddl(self) -> str:
+        """The schema, as Spark's readers take it."""
         return ", ".join(f"`{name}` {domain.sql_type}" for name, domain in self.domains.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:

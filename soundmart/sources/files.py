@@ -19,6 +19,7 @@ class Location:
         self.uri: str = self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
@@ -26,6 +27,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self) -> str:
+        """The contents of this small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 

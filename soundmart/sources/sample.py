@@ -56,6 +56,7 @@ class Sample:
         return _FIXED_ROWS.get(table) or math.ceil(_SCALED_ROWS[table] * self.scale)
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows. Each foreign key is drawn on its own, so a track's artist need not be its album's."""
         draw = _Draw(f"{self.seed}/{table.name}", self.last_day)
         parents = {key.columns[0]: draw.number(key.columns[0], 1, self.size(key.parent)) for key in table.foreign_keys}
         columns = {table.columns[0]: F.col("id"), **parents, **_OWN_COLUMNS[table](draw)}

@@ -11,6 +11,7 @@ from soundmart.functions.aggregates import maxima
 from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
 from soundmart.operators.joins import lookup, with_latest_event, without_nulls
+from soundmart.scratch import materialize
 from soundmart.star.calendar import date_id
 from soundmart.tables import FACT_SUBSCRIPTION
 
@@ -60,10 +61,17 @@ def with_artist_genre(rows: DataFrame, artists: DataFrame) -> DataFrame:
     return lookup(rows, artists.select("artistid", tidy_label("genre").alias("genre")), ["artistid"])
 
 
+def track_genres(tracks: DataFrame, artists: DataFrame, *columns: str) -> DataFrame:
+    """Each track's `genre`, which is its artist's, with any other of its columns.
+
+    The result is written out, as Spark cannot guess the size of a join and would shuffle all plays to find it small.
+    """
+    return materialize(with_artist_genre(tracks, artists).select("trackid", "genre", *columns))
+
+
 def with_genre(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """The rows whose track has an artist with a genre, with that tidied `genre`."""
-    genres = without_nulls(with_artist_genre(tracks, artists), "genre")
-    return lookup(rows, genres.select("trackid", "genre"), ["trackid"], "inner")
+    return lookup(rows, without_nulls(track_genres(tracks, artists), "genre"), ["trackid"], "inner")
 
 
 def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str) -> DataFrame:
