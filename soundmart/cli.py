@@ -71,7 +71,6 @@ _OPTIONS = {
     "save_to": {"help": "new folder for the whole result as Parquet, instead of printing its first rows"},
     "scale": {"type": float, "default": 1.0, "help": "hundreds of users (default: %(default)s)"},
     "seed": {"type": int, "default": 0, "help": "the same seed gives the same rows (default: %(default)s)"},
-    "keep": {"type": int, "default": 0, "help": "number of oldest folders to leave as they are"},
 }
 
 

@@ -150,13 +150,13 @@ def show(spark: SparkSession, table: str, source: str) -> DataFrame:
     return stored.read(registry.TABLES[table])
 
 
-def compact(spark: SparkSession, table: str, target: str, keep: int) -> DataFrame:
-    """Merge the folders that appends have added to a table, and list those that are no longer used."""
+def compact(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Merge the small folders that appends have added to a table, and list those that are no longer used."""
     store = TableStore(spark, target)
     if changelog := registry.CHANGELOGS.get(table):
         changelog.compact(store)
     else:
-        store.compact(registry.TABLES[table], keep)
+        store.compact(registry.TABLES[table])
     unused = store.unused_paths(changelog.table if changelog else registry.TABLES[table])
     return _UNUSED_PATHS.of(spark, [(path,) for path in unused])
 

@@ -26,6 +26,10 @@ class Location:
         """The names in this folder, in sorted order."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The contents of this small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:

@@ -22,6 +22,8 @@ from soundmart.scratch import scratch_folder
 from soundmart.sources.files import Location
 from soundmart.sources.snapshot import Snapshot
 
+SMALL_FOLDER_BYTES = 2**30
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table while this transaction was changing it too."""
@@ -113,16 +115,16 @@ class TableStore:
         written = {f"{home.uri}/{name}" for name in home.names()} if home.exists() else set()
         return sorted(written.difference(self.paths(table)))
 
-    def compact(self, table: Table, keep: int = 0) -> None:
-        """Merge the table's folders, but for the `keep` oldest, into one with well-sized files."""
+    def compact(self, table: Table, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the table's small folders into one with well-sized files. Large ones are never rewritten."""
         with self.transaction() as transaction:
-            folders = transaction.folders(table)
-            if len(folders) <= keep + 1:
-                return
-            rows = self.read_folders(table, folders[keep:])
-            transaction.changed[table.name] = folders[:keep]
-            spread = rows.repartitionByRange(*table.cluster_by) if table.cluster_by else rows.hint("rebalance")
-            transaction.append(table, spread)
+            sizes = {name: Location(self.spark, self._resolve(name)).size() for name in transaction.folders(table)}
+            small = [folder for folder, size in sizes.items() if size < below_bytes]
+            if len(small) > 1:
+                rows = self.read_folders(table, small)
+                spread = rows.repartitionByRange(*table.cluster_by) if table.cluster_by else rows.hint("rebalance")
+                transaction.changed[table.name] = [folder for folder, size in sizes.items() if size >= below_bytes]
+                transaction.append(table, spread)
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -179,6 +181,7 @@ class Transaction:
         self.base = base
         self.number = base.number + 1
         self.changed: dict[str, list[str]] = {}
+        self.appended_to: set[Table] = set()
         self.batches: dict[str, int] = {}
         self._store = store
         self._lock = threading.Lock()
@@ -215,6 +218,7 @@ class Transaction:
         folder = self._store.write_folder(table, rows)
         with self._lock:
             self.changed[table.name] = [*self.folders(table), folder]
+            self.appended_to.add(table)
         return self._store.read_folders(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

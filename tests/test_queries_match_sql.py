@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,17 +10,30 @@ from soundmart import registry
 from tests.support.compare import assert_matches_sql
 
 
-def _queries_with_sql():
-    for module in registry.QUERY_MODULES:
-        sql_module = f"{module.__package__}.sql"
-        statements = vars(importlib.import_module(sql_module)) if importlib.util.find_spec(sql_module) else {}
-        for name, query in registry.queries_in(module).items():
-            if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+def _sql_beside(module):
+    sql_module = f"{module.__package__}.sql"
+    statements = vars(importlib.import_module(sql_module)) if importlib.util.find_spec(sql_module) else {}
+    return {name: statements[name.upper()] for name in registry.queries_in(module) if name.upper() in statements}
+
+
+SQL = {name: sql for module in registry.QUERY_MODULES for name, sql in _sql_beside(module).items()}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases of this module, running side by side, since one tiny job at a time leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(name, snapshot):
+        folder = request.getfixturevalue(snapshot)
+        return pool.submit(lambda: assert_matches_sql(registry.QUERIES[name](spark, folder), folder, SQL[name]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["name"], case["snapshot"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("snapshot", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_sql(spark, request, query, sql, snapshot):
-    folder = request.getfixturevalue(snapshot)
-    assert_matches_sql(query(spark, folder), folder, sql)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql(comparisons, name, snapshot):
+    comparisons[name, snapshot].result()

@@ -72,14 +72,15 @@ def test_a_copied_store_with_a_partitioned_table_is_readable(spark, store, tmp_p
     assert all("/copy/" in name and "/month=2024-0" in name for name in copy.inputFiles())
 
 
-def test_compaction_keeps_the_rows_and_removes_no_file(spark, store):
-    for number in range(4):
+def test_compaction_merges_only_small_folders_and_removes_no_file(spark, store):
+    store.append(NOTES, spark.range(5000).selectExpr("id", "md5(string(id)) AS text"))
+    for number in range(3):
         store.append(NOTES, NOTES.of(spark, [(number, "a")]))
-    before = store.paths(NOTES)
-    store.compact(NOTES, keep=1)
-    assert bag(store.read(NOTES)) == bag((number, "a") for number in range(4))
-    assert len(store.paths(NOTES)) == 2
-    assert store.unused_paths(NOTES) == sorted(before[1:])
+    rows, (large, *small) = bag(store.read(NOTES)), store.paths(NOTES)
+    store.compact(NOTES, below_bytes=50_000)
+    assert bag(store.read(NOTES)) == rows
+    assert len(store.paths(NOTES)) == 2 and large in store.paths(NOTES)
+    assert store.unused_paths(NOTES) == sorted(small)
 
 
 def test_a_changelog_gives_the_last_revision_before_and_after_compaction(spark, store):
