@@ -115,7 +115,8 @@ def play_spikes(
     """
     counted = plays.where("playdate IS NOT NULL AND playcount > 0")
     upper_bounds = counted.groupBy("trackid", "playdate").agg(*sums("playcount"))
-    busy_tracks = tracks.join(upper_bounds.where(F.col("playcount") >= min_plays), "trackid", "semi")
+    busy_days = upper_bounds.where(F.col("playcount") >= min_plays)
+    busy_tracks = materialize(tracks.select("trackid").join(busy_days, "trackid", "semi"))
 
     by_day = distinct_plays(of_known_tracks(counted, busy_tracks)).groupBy("trackid", "playdate")
     daily = by_day.agg(F.sum("playcount").alias("totalplays"), F.count_distinct("userid").alias("listeners"))

@@ -10,7 +10,7 @@ from soundmart.operators.graphs import bipartite_rank, connected_components
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.overlap import top_partners
 from soundmart.scratch import materialize
-from soundmart.star.facts import of_known_tracks, with_artist
+from soundmart.star.facts import activity, of_known_tracks, with_artist
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
@@ -33,13 +33,13 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
 
 def artist_influence_rank(likes: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Each liked artist's distinct fans, and a score that is high when those fans also like high-scoring artists."""
-    liked = with_artist(without_nulls(likes, "userid"), tracks, artists)
+    liked = with_artist(activity(without_nulls(likes, "userid"), tracks), tracks, artists)
     links = liked.selectExpr("artistid AS item", "userid AS member").distinct()
     return bipartite_rank(links).toDF("artistid", "fans", "score")
 
 
 def tracks_liked_together(likes: DataFrame, tracks: DataFrame, k: int = 10, min_shared_fans: int = 2) -> DataFrame:
     """For each track, the `k` tracks that most of its fans like too. Every fan counts, however many likes they have."""
-    liked = of_known_tracks(without_nulls(likes, "userid"), tracks)
+    liked = of_known_tracks(activity(without_nulls(likes, "userid"), tracks), tracks)
     partners = top_partners(liked.selectExpr("trackid AS item", "userid AS member").distinct(), k, min_shared_fans)
     return partners.selectExpr("item AS trackid", "position", "other AS other_trackid", "shared AS shared_fans")

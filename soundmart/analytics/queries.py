@@ -62,7 +62,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_by_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's listening, split by whether the listener was subscribed on the day."""
     plays, tracks, subscriptions = read_tables(spark, data_dir, PLAYS, TRACKS, SUBSCRIPTIONS)
-    listening = facts.dated_plays(facts.of_known_tracks(plays, tracks))
+    listening = facts.of_known_tracks(facts.dated_plays(plays), tracks)
     return subscribers.listening_by_subscription_status(listening, subscriptions)
 
 
@@ -83,12 +83,15 @@ def subscription_renewals(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listeners of the last 1, 7 and 30 days, for every day."""
-    return audience.rolling_active_users(_activity(spark, data_dir))
+    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
+    daily = facts.activity(without_nulls(plays, "playdate"), tracks, "playdate")
+    return audience.rolling_active_users(facts.of_known_tracks(daily, tracks))
 
 
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's first-time, retained, returned and lapsed listeners."""
-    return audience.listener_retention(_activity(spark, data_dir))
+    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
+    return audience.listener_retention(facts.of_known_tracks(facts.monthly_activity(plays, tracks), tracks))
 
 
 def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +174,3 @@ def _fees(spark: SparkSession, data_dir: str) -> DataFrame:
 def _heard_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
     return facts.with_artist(facts.heard_plays(plays), tracks, artists)
-
-
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated plays of known tracks with their repeats left in, for analyses that only count distinct users."""
-    plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return facts.of_known_tracks(without_nulls(plays, "playdate"), tracks)

@@ -18,7 +18,8 @@ def recommend_tracks(spark: SparkSession, data_dir: str, before: date = date(202
     """Ten tracks for each listener that they have not played, learned from the plays `before` a day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
     heard = plays.where("userid IS NOT NULL AND playcount > 0").where(F.col("playdate") < before)
-    return recommender.recommend_tracks(lookup(heard, tracks.select("trackid", "artistid"), ["trackid"], "inner"))
+    listening = lookup(facts.activity(heard, tracks), tracks.select("trackid", "artistid"), ["trackid"], "inner")
+    return recommender.recommend_tracks(listening)
 
 
 def predict_payer_churn(spark: SparkSession, data_dir: str, month: date = date(2023, 12, 1)) -> DataFrame:
@@ -38,11 +39,12 @@ def forecast_daily_listeners(
     spark: SparkSession, data_dir: str, first: date = date(2024, 2, 1), last: date = date(2024, 2, 29)
 ) -> DataFrame:
     """Each genre's forecast listeners for the days from `first` to `last`, beside the actual ones."""
-    listening = facts.with_genre(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS))
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    listening = facts.with_genre(facts.activity(plays, tracks, "playdate"), tracks, artists)
     return forecast.forecast_daily_listeners(listening, first, last)
 
 
 def infer_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre that each artist's audience suggests, beside the stored one."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return genres.infer_genres(facts.with_artist(plays, tracks, artists), artists)
+    return genres.infer_genres(facts.with_artist(facts.activity(plays, tracks), tracks, artists), artists)

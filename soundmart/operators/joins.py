@@ -47,6 +47,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), reduce(and_, conditions), how).drop(*hidden.values())
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes the table to be small enough to join with it without a shuffle."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str) -> DataFrame:
     """Add the boolean column `flag`, which says whether `table`, with one row per key, has the row's key."""
     marked = table.select(*_paired_names(on).values(), F.lit(True).alias(flag))

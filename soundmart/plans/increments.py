@@ -80,7 +80,8 @@ def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: D
     """
     with store.transaction() as tables:
         fact = tables.read(FACT_STREAMING)
-        counted = facts.of_known_tracks(without_nulls(plays, "playcount"), fact)
+        offered = facts.activity(without_nulls(plays, "playcount"), tracks, "playid", "playcount", "received_at")
+        counted = facts.of_known_tracks(offered, fact)
         tables.replace(FACT_STREAMING, facts.add_plays(fact, first_deliveries(tables, MERGED_PLAYS, counted), tracks))
 
 

@@ -65,7 +65,9 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
     with output.transaction() as tables:
         writes = {report: partial(tables.replace, report, rows) for report, rows in reports.items()}
         run_concurrently(output.spark, writes)
-        tables.replace(MONTHLY_ACTIVE_USERS, standard.monthly_active_users(tables.read(MONTHLY_ENGAGEMENT)))
+        # The engagement report has counted the same listeners, which saves a pass over the plays.
+        engagement = tables.read(MONTHLY_ENGAGEMENT)
+        tables.replace(MONTHLY_ACTIVE_USERS, engagement.withColumnRenamed("activeusers", "monthlyactiveusers"))
 
 
 def control_totals(output: Source) -> DataFrame:

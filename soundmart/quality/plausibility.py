@@ -11,11 +11,15 @@ from soundmart.functions.durations import plain_clock
 from soundmart.operators.joins import lookup, union_all
 from soundmart.schema import Table
 from soundmart.sources.base import Source
+from soundmart.star.facts import distinct_plays
 from soundmart.tables import ALBUMS, PAYMENTS, PLANS, PLAYS, SUBSCRIPTIONS, TRACKS
 
 
 def check_plausibility(source: Source) -> DataFrame:
-    """Per table with rows and per rule, the `rows_checked` and `rows_broken`. A comparison with null breaks nothing."""
+    """Per table with rows and per rule, the `rows_checked` and `rows_broken`.
+
+    Each play is checked once, however often it was delivered. A comparison with null breaks nothing.
+    """
     return union_all(check(source) for check in (_tracks, _plays, _payments, _subscriptions))
 
 
@@ -36,7 +40,7 @@ def _plays(source: Source) -> DataFrame:
         "played before release": F.expr("playdate < releasedate"),
         "received before played": F.expr("date(received_at) < playdate"),
     }
-    return _breaches(PLAYS, lookup(source.read(PLAYS), releases, ["trackid"]), rules)
+    return _breaches(PLAYS, lookup(distinct_plays(source.read(PLAYS)), releases, ["trackid"]), rules)
 
 
 def _payments(source: Source) -> DataFrame:

@@ -142,7 +142,7 @@ WITH verdicts(table_name, rule, broken) AS (
     UNION ALL
     SELECT 'plays', unnest(['count not positive', 'played before release', 'received before played']),
            unnest([p.playcount <= 0, playdate < releasedate, received_at::DATE < playdate])
-    FROM plays p LEFT JOIN tracks USING (trackid)
+    FROM (SELECT DISTINCT * FROM plays) p LEFT JOIN tracks USING (trackid)
     UNION ALL
     SELECT 'payments', unnest(['paid for a free plan', 'paid for more than a year']),
            unnest([price = 0 AND amount > 0, price > 0 AND amount > 12 * price])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundmart.defaults import REPORT_YEAR
-from soundmart.operators.joins import without_nulls
 from soundmart.reports import standard
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import dimensions, facts
@@ -16,9 +15,7 @@ from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners per month."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    # Repeated deliveries cannot change a distinct count, so the shuffle that removes them is saved.
-    listening = facts.with_listening_time(without_nulls(plays, "playdate"), tracks)
-    return standard.monthly_active_users(standard.monthly_engagement(listening))
+    return standard.monthly_active_users(facts.of_known_tracks(facts.monthly_activity(plays, tracks), tracks))
 
 
 def monthly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +58,13 @@ def plan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per month of their latest payment, which is when their row of the user dimension starts."""
-    return standard.user_growth(dimensions.payment_days(*read_tables(spark, data_dir, USERS, PAYMENTS)))
+    return standard.user_growth(dimensions.user_versions(*read_tables(spark, data_dir, USERS, PAYMENTS)))
 
 
 def first_time_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per month of their first payment."""
-    days = dimensions.payment_days(*read_tables(spark, data_dir, USERS, PAYMENTS))
-    return standard.user_growth(days, first_payment=True)
+    versions = dimensions.user_versions(*read_tables(spark, data_dir, USERS, PAYMENTS))
+    return standard.user_growth(versions, first_payment=True)
 
 
 def artist_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from soundmart.functions.dates import month_start, year_and_month
 from soundmart.operators.joins import lookup, without_nulls
 
 
-def monthly_active_users(engagement: DataFrame) -> DataFrame:
-    """Distinct listeners per month, taken from `monthly_engagement` so that both reports cost one pass."""
-    return engagement.selectExpr("year", "month", "activeusers AS monthlyactiveusers")
+def monthly_active_users(listening: DataFrame) -> DataFrame:
+    """Distinct listeners per month. Repeated plays make no difference."""
+    return listening.groupBy(*year_and_month("playdate")).agg(F.count_distinct("userid").alias("monthlyactiveusers"))
 
 
 def monthly_engagement(listening: DataFrame) -> DataFrame:

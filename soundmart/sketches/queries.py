@@ -19,7 +19,8 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly listeners."""
-    return estimates.artist_reach(facts.with_artist(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)))
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    return estimates.artist_reach(facts.with_artist(facts.monthly_activity(plays, tracks), tracks, artists))
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +36,5 @@ def approx_listening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists whose audiences overlap strongly."""
-    return estimates.similar_artists(facts.with_artist(*read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)))
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    return estimates.similar_artists(facts.with_artist(facts.activity(plays, tracks), tracks, artists))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import maxima
+from soundmart.functions.dates import month_start
 from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
-from soundmart.operators.joins import lookup, with_latest_event, without_nulls
+from soundmart.operators.joins import is_broadcast, lookup, with_latest_event, without_nulls
 from soundmart.scratch import materialize
 from soundmart.star.calendar import date_id
 from soundmart.tables import FACT_SUBSCRIPTION
@@ -35,6 +36,21 @@ def heard_plays(plays: DataFrame) -> DataFrame:
     return dated_plays(plays.where("playcount > 0"))
 
 
+def activity(rows: DataFrame, tracks: DataFrame, *columns: str | Column) -> DataFrame:
+    """The `userid`, `trackid` and other columns of plays or likes, for analyses to which repeats make no difference.
+
+    If the rows must be shuffled to meet the tracks, their repeats are removed first. A mass of equal rows compresses
+    so well that Spark would not see it as a hot key.
+    """
+    pairs = rows.select("userid", "trackid", *columns)
+    return pairs if is_broadcast(tracks.select("trackid", "artistid")) else pairs.distinct()
+
+
+def monthly_activity(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The `activity` of dated plays, with the first day of their month as `playdate`."""
+    return activity(without_nulls(plays, "playdate"), tracks, month_start("playdate").alias("playdate"))
+
+
 def played_in(plays: DataFrame, year: int) -> DataFrame:
     """The plays whose day lies in the year."""
     return plays.where(F.col("playdate").between(date(year, 1, 1), date(year, 12, 31)))

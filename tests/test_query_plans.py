@@ -8,7 +8,12 @@ from soundmart import registry
 from soundmart.analytics import queries as analytics
 from soundmart.quality import queries as quality
 from soundmart.reports import queries as reports
+from soundmart.reports.sql import MONTHLY_ACTIVE_USERS
+from soundmart.sources.snapshot import read_tables
+from soundmart.star import facts
 from soundmart.star import queries as star
+from soundmart.tables import PLAYS, TRACKS
+from tests.support.compare import assert_matches_sql
 
 ITERATIVE = ("duplicate_accounts", "artist_influence_rank")
 QUERIES = {
@@ -41,10 +46,18 @@ def test_the_year_of_the_top_tracks_reaches_the_parquet_reader(plan_of):
     assert "ReadSchema: struct<playid:bigint,trackid:bigint,playdate:date,playcount:int>" in plan
 
 
-def test_active_users_skip_the_removal_of_repeats_and_the_durations(plan_of):
+def test_active_users_read_neither_play_ids_nor_durations(plan_of):
     read = " ".join(re.findall("ReadSchema: .*", plan_of(reports.monthly_active_users)))
     assert "playid" not in read and "duration" not in read
 
 
+def test_repeats_are_removed_ahead_of_a_join_only_if_it_shuffles(spark, awkward_dir, configure):
+    plays, tracks = read_tables(spark, awkward_dir, PLAYS, TRACKS)
+    assert facts.activity(plays, tracks).count() == plays.count()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert facts.activity(plays, tracks).count() == plays.select("userid", "trackid").distinct().count()
+    assert_matches_sql(reports.monthly_active_users(spark, awkward_dir), awkward_dir, MONTHLY_ACTIVE_USERS)
+
+
 def test_passwords_are_not_even_read_for_the_user_dimension(plan_of):
     assert "password" not in plan_of(star.dim_user)
