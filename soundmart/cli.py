@@ -19,9 +19,12 @@ COMMANDS = (
     commands.generate,
     commands.attach,
     commands.ingest,
+    commands.upsert,
     commands.replay,
     commands.load_star,
     commands.load_plays,
+    commands.merge_plays,
+    commands.merge_emails,
     commands.refresh_dimensions,
     commands.publish_reports,
     commands.refresh,
@@ -37,7 +40,7 @@ COMMANDS = (
 SHOWN_ROWS = 50
 
 _POSITIONALS = {
-    "name": {"choices": registry.QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": registry.QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
     "table": {"choices": [*registry.TABLES, *registry.CHANGELOGS], "metavar": "TABLE", "help": "one of: %(choices)s"},
     "statement": {"help": "a query in Spark SQL"},
     "job": {"choices": commands.STREAMS, "help": "the feed to follow and the tables to keep"},
@@ -51,7 +54,7 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the operational, star and reports stores"},
     "calls": {"required": True, "help": "Parquet file or folder of routine calls"},
     "batch": {"required": True, "help": "Parquet file or folder of plays"},
-    "as_of": {"type": date.fromisoformat, "required": True, "help": "the day that counts as today, as YYYY-MM-DD"},
+    "as_of": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
     "year": {"type": int, "default": REPORT_YEAR, "help": "year of the top tracks (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "fail a table's load if any of its records is refused"},
     "by_name": {"action": "store_true", "help": "bind fields by the files' headers rather than by position"},
@@ -82,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
+        if command is commands.query:
+            subparser.epilog, subparser.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
         for name in list(inspect.signature(command).parameters)[1:]:
             if name in _POSITIONALS:
                 subparser.add_argument(name, **_POSITIONALS[name])
@@ -98,3 +103,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     report = arguments.pop("command")(spark or build_session(), **arguments)
     if report is not None:
         report.show(SHOWN_ROWS, truncate=False)
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in registry.QUERIES.items())

@@ -11,9 +11,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart import registry
+from soundmart.operators.joins import union_all
 from soundmart.plans import etl, increments, publish, transfer
 from soundmart.plans import ingest as ingestion
 from soundmart.plans.refresh import Warehouse, refresh_warehouse
@@ -28,7 +30,16 @@ from soundmart.sources.snapshot import Snapshot
 from soundmart.sources.store import TableStore
 from soundmart.streaming import likes, payments, plays
 from soundmart.streaming.sink import drain
-from soundmart.tables import CSV_RECORDS, DELIVERED_TABLES, PAYMENTS, PLAYS, ROUTINE_CALLS, SUBSCRIPTIONS
+from soundmart.tables import (
+    CSV_RECORDS,
+    DELIVERED_TABLES,
+    DIM_TRACK,
+    PAYMENTS,
+    PLAYS,
+    ROUTINE_CALLS,
+    SUBSCRIPTIONS,
+    USERS,
+)
 
 # The Spark setting that names a JSON file with further arguments for `Database`, which keeps passwords off the
 # command line: {"properties": {"user": ..., "password": ...}, "names": {"users": "user"}, "connections": 8}
@@ -62,10 +73,20 @@ def ingest(spark: SparkSession, delivery: str, target: str, strict: bool, by_nam
     return ingestion.ingest(deliveries, _open_target(spark, target), strict, by_name)
 
 
+def upsert(spark: SparkSession, delivery: str, target: str, by_name: bool, multiline: bool) -> DataFrame | None:
+    """Merge delivered CSV files into the operational tables. A key's last record in the last file by name wins."""
+    store, order = TableStore(spark, target), ("file_name", "record_id")
+    actions = [
+        ingestion.upsert(records, store, table, by_name, order).select(F.lit(table.name).alias("table_name"), "action")
+        for table, records in read_deliveries(spark, delivery, multiline, with_headers=by_name).items()
+    ]
+    return _counts(union_all(actions), "table_name", "action") if actions else None
+
+
 def replay(spark: SparkSession, calls: str, target: str) -> DataFrame:
     """Apply a Parquet log of routine calls to the operational tables, skipping those that were applied before."""
-    outcomes = replay_calls(TableStore(spark, target), spark.read.schema(ROUTINE_CALLS.ddl).parquet(calls))
-    return outcomes.groupBy("routine", "outcome").count().orderBy("routine", "outcome")
+    outcomes = replay_calls(TableStore(spark, target), _read_feed(spark, ROUTINE_CALLS, calls))
+    return _counts(outcomes, "routine", "outcome")
 
 
 def load_star(spark: SparkSession, source: str, target: str, as_of: date) -> DataFrame:
@@ -75,14 +96,26 @@ def load_star(spark: SparkSession, source: str, target: str, as_of: date) -> Dat
 
 def load_plays(spark: SparkSession, batch: str, target: str) -> DataFrame:
     """Append a Parquet batch of listening records to the play fact of a loaded star."""
-    outcomes = increments.load_play_batch(_open_target(spark, target), spark.read.schema(PLAYS.ddl).parquet(batch))
+    outcomes = increments.load_play_batch(_open_target(spark, target), _read_feed(spark, PLAYS, batch))
     return _OUTCOME_COUNTS.of(spark, sorted(outcomes.items()))
 
 
+def merge_plays(spark: SparkSession, batch: str, target: str) -> None:
+    """Add a Parquet batch of listening records to the per-track totals of a loaded star, each record only once."""
+    star = TableStore(spark, target)
+    increments.merge_plays_into_track_totals(star, _read_feed(spark, PLAYS, batch), star.read(DIM_TRACK))
+
+
+def merge_emails(spark: SparkSession, calls: str, source: str, target: str) -> None:
+    """Add the email changes in a log of calls to the versioned email dimension. Run it before replaying that log."""
+    users = _open_source(spark, source).read(USERS)
+    increments.merge_email_changes(TableStore(spark, target), users, _read_feed(spark, ROUTINE_CALLS, calls))
+
+
 def refresh_dimensions(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Carry changed artists, albums, tracks and plans over to a loaded star."""
     changes = increments.refresh_dimensions(_open_source(spark, source), TableStore(spark, target))
-    return changes.groupBy("table_name", "action").count().orderBy("table_name", "action")
+    return _counts(changes, "table_name", "action")
 
 
 def publish_reports(spark: SparkSession, source: str, output: str, year: int) -> DataFrame:
@@ -179,6 +212,14 @@ def _stream_writer(job: str, feeds: Snapshot, store: TableStore, as_of: date) ->
     raise ValueError(f"{job} is none of {STREAMS}")
 
 
+def _counts(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).count().orderBy(*columns)
+
+
+def _read_feed(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 def _saved_or_shown(result: DataFrame, save_to: str | None) -> DataFrame | None:
     if save_to is None:
         return result

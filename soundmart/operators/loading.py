@@ -64,9 +64,18 @@ def load_checked(
         return batch.write(target, table, quarantine)
 
 
-def judge(rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame]) -> DataFrame:
-    """Give each row the `outcome` that it would have if it were offered alone. One that it brings along stands."""
-    flagged = flag_orphans(flag_matches(rows, stored, table.key, "_stored"), parents, "_orphan")
+def judge(
+    rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame], distinct: bool = False
+) -> DataFrame:
+    """Give each row the `outcome` that it would have if it were offered alone. One that it brings along stands.
+
+    Rows with `distinct` keys have no hot key, so their join with the stored ones may reuse an earlier shuffle.
+    """
+    if distinct:
+        flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
+    else:
+        flagged = flag_matches(rows, stored, table.key, "_stored")
+    flagged = flag_orphans(flagged, parents, "_orphan")
     outcome = (
         F.when(any_null(table.key), NULL_KEY)
         .when(F.col("_stored"), ALREADY_STORED)

@@ -68,7 +68,7 @@ def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame)
         {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
     )
     tie_to_version = partial(facts.with_user_version, versions=target.read(DIM_USER_HISTORY))
-    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
+    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days}, distinct=True)) as batch:
         return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
 
 

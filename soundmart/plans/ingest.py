@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -132,10 +133,12 @@ def _stage_files(tables: Transaction, table: Table, records: DataFrame, by_name:
         tables.append(staging_table(table), lookup(rows, failed, ["file_name"], "anti"))
 
 
-def upsert(records: DataFrame, store: TableStore, table: Table, by_name: bool = False) -> DataFrame:
+def upsert(
+    records: DataFrame, store: TableStore, table: Table, by_name: bool = False, order: Sequence[str] = ("record_id",)
+) -> DataFrame:
     """Merge delivered records into a table, and return it with each row's `action`.
 
-    Of a key's records, the one with the highest `record_id` replaces all its values, even with null. No row is deleted.
+    Of a key's records, the last in `order` replaces all its values, even with null. No row is deleted.
     Records that are malformed, lack a key or point to a missing parent are quarantined.
     """
     key = list(table.key)
@@ -144,6 +147,6 @@ def upsert(records: DataFrame, store: TableStore, table: Table, by_name: bool =
         with screened(judge(rows, table, table.empty(store.spark), read_parents(tables, table))) as batch:
             if refusals(batch.outcomes):
                 set_aside(tables, record_quarantine(table), batch.refused)
-            last_record = F.max_by(F.struct(*table.columns), "record_id").alias("last")
+            last_record = F.max_by(F.struct(*table.columns), F.struct(*order)).alias("last")
             changes = merge(tables, table, batch.accepted.groupBy(key).agg(last_record).select("last.*"))
     return store.read(table).join(changes.select(*key, "action"), key, "left").fillna({"action": UNCHANGED})

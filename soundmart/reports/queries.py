@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from soundmart.defaults import REPORT_YEAR
 from soundmart.reports import standard
@@ -42,10 +41,8 @@ def top_tracks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> D
 
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees credited to the artists whom the payers went on to play, once for each play."""
-    plays, tracks, artists, users, payments = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS, USERS, PAYMENTS)
-    fees = standard.version_fees(_fees(spark, data_dir)).withColumn("booked", F.lit(True))
-    # A payment without a known plan books no fee, but still ends the version before it.
-    versions = dimensions.user_versions(users, payments).join(fees, ["userid", "startdate"], "left")
+    plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
+    versions = facts.priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
     paid = facts.versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
     return standard.revenue_by_artist(paid, tracks, artists)
 

@@ -72,7 +72,7 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
 
 
 def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
-    """The `file_name` and exact `record_text` of every record below the headers, with a `record_id`.
+    """Each record's `file_name` and exact `record_text`, and a `record_id` that rises in each file.
 
     Spark's reader only finds where records end. It would quietly repair stray quotes and change quoted line ends, so
     it is given a schema that no record fits and hands over each one unparsed. The lines that an unclosed quote has

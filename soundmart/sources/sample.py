@@ -55,6 +55,10 @@ class Sample:
         """The table's number of rows. Its ids run from 1 to that."""
         return _FIXED_ROWS.get(table) or math.ceil(_SCALED_ROWS[table] * self.scale)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table is one that can be made up."""
+        return table in _OWN_COLUMNS
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Each foreign key is drawn on its own, so a track's artist need not be its album's."""
         draw = _Draw(f"{self.seed}/{table.name}", self.last_day)

@@ -121,6 +121,14 @@ def booked_fees(payments: DataFrame, users: DataFrame, plans: DataFrame) -> Data
     return lookup(lookup(dated, users, ["userid"], "semi"), prices, ["subscriptionplanid"], "inner")
 
 
+def priced_versions(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every user version with its `fee`, and whether any was `booked`, which takes a payment for a known plan."""
+    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("booked"))
+    priced = lookup(without_nulls(payments, "date"), prices, ["subscription_plan_id"])
+    by_version = priced.groupBy(F.col("user_id").alias("userid"), F.col("date").alias("startdate"))
+    return by_version.agg(F.sum("price").alias("fee"), *maxima("booked")).join(users, "userid", "semi")
+
+
 def fact_streaming(tracks: DataFrame) -> DataFrame:
     """Each track's lifetime plays and seconds listened."""
     timed = track_seconds(tracks, "playcount")

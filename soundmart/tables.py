@@ -203,7 +203,6 @@ FACT_PLAYS = Table(
     key=("playid",),
     foreign_keys=(TO_TRACK, TO_DAY),
     partition_by=("playmonth",),
-    sort_by=("dateid", "trackid"),
 )
 
 DIMENSIONS = (DIM_USER, DIM_USER_HISTORY, DIM_ARTIST, DIM_ALBUM, DIM_TRACK, DIM_TIME, DIM_PLAN)

@@ -6,10 +6,12 @@ import pytest
 
 from soundmart import cli
 from soundmart.operators.loading import ConstraintViolation
+from soundmart.plans.increments import MERGED_PLAYS
 from soundmart.plans.publish import TOP_TRACKS, control_totals
 from soundmart.plans.refresh import Warehouse
 from soundmart.routines import names
 from soundmart.sources.sample import Sample
+from soundmart.star.email_versions import EMAIL_VERSIONS
 from soundmart.tables import DELIVERED_TABLES, DIM_ARTIST, FACT_PLAYS, ROUTINE_CALLS
 from tests.support.awkward import call
 from tests.support.compare import bag
@@ -47,7 +49,13 @@ def test_from_generated_files_to_reports_and_on_to_later_changes(spark, run, tmp
     assert "|800 " in run(f"sql '{joined}' --source {home}/star")
 
     assert "|already_stored|800" in run(f"load-plays --batch {files}/plays.parquet --target {home}/star")
-    add_file(tmp_path, ROUTINE_CALLS, [call(1, names.CREATE_ARTIST, name="Newcomer")])
+    run(f"merge-plays --batch {files}/plays.parquet --target {home}/star")
+    assert warehouse.star.read(MERGED_PLAYS).count() == 800
+
+    log = [call(1, names.CREATE_ARTIST, name="Newcomer"), call(2, names.UPDATE_EMAIL, userid=1)]
+    add_file(tmp_path, ROUTINE_CALLS, log)
+    run(f"merge-emails --calls {tmp_path}/routine_calls.parquet --source {home}/operational --target {home}/star")
+    assert warehouse.star.read(EMAIL_VERSIONS).where("userid = 1").count() == 2
     assert "inserted" in run(f"replay --calls {tmp_path}/routine_calls.parquet --target {home}/operational")
     run(f"refresh-dimensions --source {home}/operational --target {home}/star")
     assert run(f"compact dim_artist --target {home}/star").count("/dim_artist/write=") == 2
@@ -61,6 +69,13 @@ def test_a_failed_ingest_stops_the_later_stages(spark, run, tmp_path):
     assert not Warehouse(spark, f"{tmp_path}/warehouse").star.exists()
 
 
+def test_an_upsert_takes_the_last_record_of_the_last_file(run, tmp_path):
+    (tmp_path / "artists_1.csv").write_text("h\n1,first,\n")
+    (tmp_path / "artists_2.csv").write_text("h\n1,second and longer,\n1,third,\n")
+    run(f"upsert --delivery {tmp_path} --target {tmp_path}/store")
+    assert "third" in run(f"show artists --source {tmp_path}/store")
+
+
 def test_export_and_ingest_of_chosen_tables(run, small_dir, tmp_path):
     run(f"export --source {small_dir} --output {tmp_path}/export --tables subscription_plans")
     assert "|subscription_plans|9 " in run(f"ingest --delivery {tmp_path}/export --target {tmp_path}/store")
