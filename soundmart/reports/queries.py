@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.defaults import REPORT_YEAR
 from soundmart.reports import standard
+from soundmart.scratch import materialize
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import dimensions, facts
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
@@ -42,7 +43,7 @@ def top_tracks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> D
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees credited to the artists whom the payers went on to play, once for each play."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    versions = facts.priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
+    versions = materialize(facts.priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS)))
     paid = facts.versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
     return standard.revenue_by_artist(paid, tracks, artists)
 

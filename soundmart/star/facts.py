@@ -11,7 +11,8 @@ from soundmart.functions.aggregates import maxima
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
-from soundmart.operators.joins import is_broadcast, lookup, with_latest_event, without_nulls
+from soundmart.operators.as_of import with_latest_event
+from soundmart.operators.joins import is_broadcast, lookup, without_nulls
 from soundmart.scratch import materialize
 from soundmart.star.calendar import date_id
 from soundmart.tables import FACT_SUBSCRIPTION
@@ -105,8 +106,8 @@ def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: s
 def versioned_plays(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
     """The distinct, dated plays `with_user_version`.
 
-    The as-of join reads its rows twice, once only to list their months. The optimizer drops a plain `distinct` from
-    that pass, so copies are removed a single time.
+    The as-of join may read its rows twice, once only to list their months. The optimizer drops a plain `distinct`
+    from that pass, so copies are removed a single time.
     """
     dated = without_nulls(plays, "playdate").drop("received_at")
     return with_user_version(dated.distinct(), versions, *version_columns)

@@ -4,7 +4,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import flag_matches, lookup, with_latest_event, within_range
+from soundmart.operators.as_of import with_latest_event
+from soundmart.operators.joins import flag_matches, lookup, within_range
 from tests.support.compare import bag
 from tests.support.tables import frame
 
@@ -68,7 +69,9 @@ def test_files_outside_the_range_of_a_batch_are_not_read(spark, tmp_path, config
     assert scan.metrics().apply("numOutputRows").value() == 200
 
 
-def test_as_of_join_matches_a_search_of_all_events(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_as_of_join_matches_a_search_of_all_events(spark, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
     rng = random.Random(1)
     days = [date(2023, 12, 25) + timedelta(offset) for offset in range(100)] + [date(1, 1, 1), date(9999, 12, 31), None]
     starts = {(1, day) for day in days} | {(rng.choice([2, 3, None]), rng.choice(days)) for _ in range(12)}
