@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from soundmart.functions.dates import month_start
 from soundmart.operators.joins import is_broadcast, lookup, union_all, without_nulls
 
+# Spark guesses sizes from compressed files, and dates compress very well, so the events are counted too.
+MAX_BROADCAST_EVENTS = 3_000_000
+
 
 def with_latest_event(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
     """Add the columns of the key's latest event on or before the row's `day`, or nulls.
@@ -18,7 +21,7 @@ def with_latest_event(rows: DataFrame, events: DataFrame, key: str, day: str, ev
     event = F.struct(event_day, *(name for name in events.columns if name not in (key, event_day))).alias("_event")
     events = without_nulls(events, key, event_day).select(key, event)
     timelines = events.groupBy(key).agg(F.sort_array(F.collect_list("_event")).alias("_timeline"))
-    if is_broadcast(timelines):
+    if is_broadcast(timelines) and events.count() <= MAX_BROADCAST_EVENTS:
         matched = _search_timelines(rows, timelines, key, day, event_day)
     else:
         matched = _join_by_month(rows, events, key, day, event_day)

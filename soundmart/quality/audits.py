@@ -13,7 +13,7 @@ from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.schema import INT, TEXT, ForeignKey, Table
 from soundmart.sources.base import Source
 
-# Where each column lies in a record that has its table's `width`, and the number of its domain.
+# One row per declared column: where it lies in a record that has its table's `width`, and the number of its domain.
 _LAYOUT = Table("layout", {"table_name": TEXT, "width": INT, "place": INT, "column_name": TEXT, "domain": INT})
 
 
@@ -30,7 +30,7 @@ def check_domains(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     ]
     split = records.withColumn("fields", split_fields(F.col("record_text"))).withColumn("width", F.array_size("fields"))
     fields = split.select("record_id", "table_name", "width", F.posexplode_outer("fields").alias("place", "value"))
-    cells = lookup(fields, _LAYOUT.of(records.sparkSession, layout), ["table_name", "width", "place"])
+    cells = lookup(fields, F.broadcast(_LAYOUT.of(records.sparkSession, layout)), ["table_name", "width", "place"])
 
     def problem_in(number: int) -> Column:
         return F.when(F.col("domain") == number, value_problem(F.col("value"), domains[number]))

@@ -27,7 +27,7 @@ PAID_PERIODS = Changelog(
     "paid_periods", {"userid": BIGINT, "startdate": DATE, "enddate": DATE, "iscurrent": BOOLEAN}, key=("userid",)
 )
 
-STREAMED_PAYMENTS = Table("streamed_payments", {**PAYMENTS.domains, "record_id": BIGINT}, key=("payment_id",))
+STREAMED_PAYMENTS = Table("streamed_payments", {**PAYMENTS.domains, "record_id": BIGINT}, key=("record_id",))
 REFUSED_PAYMENTS = record_quarantine(STREAMED_PAYMENTS)
 
 SEEN_PAYMENTS = Table("seen_payments", {"payment_id": BIGINT, "user_id": BIGINT, "date": DATE}, cluster_by=("date",))
@@ -52,8 +52,8 @@ def follow_paid_periods(payments: DataFrame, operational: Source, store: TableSt
 def ingest_payments(records: DataFrame, operational: Source, store: TableStore) -> DataStreamWriter:
     """Append the valid payment records whose id neither `operational` nor an earlier record has.
 
-    Of several records with one id, the first valid one wins. Malformed records, and those without an id or with an
-    unknown user or plan, are quarantined.
+    Of several records with one id, the valid one with the lowest `record_id` wins. Malformed records, and those
+    without an id or with an unknown user or plan, are quarantined.
     """
 
     def update(tables: Transaction, delivered: DataFrame) -> None:
@@ -62,14 +62,19 @@ def ingest_payments(records: DataFrame, operational: Source, store: TableStore)
             if refusals(batch.outcomes):
                 tables.append(REFUSED_PAYMENTS, batch.refused)
             if batch.outcomes[INSERTED]:
-                first = F.min_by(F.struct(*STREAMED_PAYMENTS.columns), "record_id").alias("first")
-                winners = batch.accepted.groupBy("payment_id").agg(first)
-                new = winners.join(tables.read(STREAMED_PAYMENTS), "payment_id", "anti")
-                tables.append(STREAMED_PAYMENTS, new.select("first.*"))
+                stored = tables.read(STREAMED_PAYMENTS).select("payment_id", F.col("record_id").alias("stored_from"))
+                is_beaten = F.col("stored_from") <= F.col("record_id")
+                winners = lookup(_first_records(batch.accepted), stored, ["payment_id"], "anti", is_beaten)
+                tables.append(STREAMED_PAYMENTS, winners)
 
     return into_store(records_for(records, PAYMENTS), store, STREAMED_PAYMENTS.name, update)
 
 
+def read_streamed_payments(source: Source) -> DataFrame:
+    """One row per appended payment. The table has two if a later record's file was picked up before an earlier one."""
+    return _first_records(source.read(STREAMED_PAYMENTS))
+
+
 def follow_payment_use(payments: DataFrame, plays: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count the plays in the month that each payment covers, whichever of the two arrives first.
 
@@ -87,6 +92,11 @@ def read_payment_use(source: Source) -> DataFrame:
     return lookup(source.read(SEEN_PAYMENTS), use, _PERIOD).fillna(0, _USE)
 
 
+def _first_records(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*STREAMED_PAYMENTS.columns), "record_id").alias("first")
+    return rows.groupBy("payment_id").agg(first).select("first.*")
+
+
 def _update_payment_use(tables: Transaction, events: DataFrame) -> None:
     paid, played = without_nulls(events, "payment_id"), without_nulls(events, "playid")
     earliest_start = F.date_sub("playdate", _LONGEST_PERIOD_DAYS)

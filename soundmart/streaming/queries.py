@@ -52,7 +52,7 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered payments that were valid and new."""
     snapshot, store = Snapshot(spark, data_dir), scratch_store(spark)
     drain(payments.ingest_payments(snapshot.stream(CSV_RECORDS), snapshot, store))
-    return store.read(payments.STREAMED_PAYMENTS)
+    return payments.read_streamed_payments(store)
 
 
 def stream_plays_after_payment(spark: SparkSession, data_dir: str) -> DataFrame:

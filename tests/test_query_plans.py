@@ -40,7 +40,10 @@ def plan_of(spark, awkward_dir, configure, capsys):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_nothing_runs_in_python_is_crossed_or_is_broadcast_unchecked(plan_of, name):
-    assert not re.findall(r"\w*(?:Python|Pandas|Cartesian|Broadcast)\w*", plan_of(QUERIES[name]))
+    plan = plan_of(QUERIES[name])
+    assert not re.findall(r"Python|Pandas|Cartesian|NestedLoop", plan)
+    # Only the list of declared columns is broadcast regardless, since no data can make it grow.
+    assert ("Broadcast" in plan) == (name == "check_domains")
 
 
 def test_the_year_of_the_top_tracks_reaches_the_parquet_reader(plan_of):
