@@ -10,7 +10,7 @@ from soundmart.functions.dates import week_start, year_and_month
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.scratch import materialize
-from soundmart.star.facts import distinct_plays, of_known_tracks, with_genre
+from soundmart.star.facts import distinct_plays, join_tracks, of_known_tracks, with_genre
 
 LAUNCH_DAYS = 28
 RECENT_DAYS = 548
@@ -29,10 +29,10 @@ def weekly_genre_charts(heard: DataFrame, tracks: DataFrame, artists: DataFrame,
 def album_performance(albums: DataFrame, tracks: DataFrame, heard: DataFrame, likes: DataFrame) -> DataFrame:
     """Each album's tracks, plays, plays in its first four weeks, distinct listeners and distinct fans."""
     releases = albums.select("albumid", "releasedate")
-    on_album = materialize(lookup(tracks.select("trackid", "albumid"), releases, ["albumid"], "inner"))
-    events = union_all([heard, likes.withColumn("liked", F.lit(True))])
+    on_album = lookup(tracks.select("trackid", "albumid"), releases, ["albumid"], "inner", spread_by="trackid")
+    events = union_all([heard, likes.withColumn("liked", F.lit(True))]).withColumn("id", F.coalesce("playid", "likeid"))
     in_launch = F.datediff("playdate", "releasedate").between(0, LAUNCH_DAYS - 1)
-    by_user = lookup(events, on_album, ["trackid"], "inner").groupBy("albumid", "userid")
+    by_user = lookup(events, materialize(on_album), ["trackid"], "inner", spread_by="id").groupBy("albumid", "userid")
     per_user = by_user.agg(
         F.sum("playcount").alias("totalplays"),
         F.sum(F.when(in_launch, F.col("playcount"))).alias("launch_plays"),
@@ -78,7 +78,7 @@ def catalog_age_mix(heard: DataFrame, tracks: DataFrame) -> DataFrame:
         "older": age >= RECENT_DAYS,
         "undated": F.isnull(age),
     }
-    aged = lookup(heard, tracks.select("trackid", "releasedate"), ["trackid"], "inner")
+    aged = join_tracks(heard, tracks.select("trackid", "releasedate"))
     plays = (sum_or_zero(F.when(band, F.col("playcount"))).alias(f"{name}_plays") for name, band in bands.items())
     return aged.groupBy(*year_and_month("playdate")).agg(*plays)
 

@@ -22,13 +22,14 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     accounts = users.select("userid", login_form("email").alias("email"), login_form("username").alias("username"))
     tied = accounts
     for column in ("email", "username"):
-        tied = lookup(tied, accounts.groupBy(column).agg(F.min("userid").alias(f"by_{column}")), [column]).drop(column)
+        lowest = accounts.groupBy(column).agg(F.min("userid").alias(f"by_{column}"))
+        tied = lookup(tied, lowest, [column], spread_by="userid").drop(column)
     tied = materialize(tied.selectExpr("userid", "coalesce(by_email, by_username, userid) AS a", "by_username AS b"))
 
     labelled = lookup(tied, connected_components(tied), {"a": "node"})
     labelled = materialize(labelled.selectExpr("userid", "coalesce(component, a) AS component"))
     groups = labelled.groupBy("component").agg(F.min("userid").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(labelled, groups, ["component"]).drop("component")
+    return lookup(labelled, groups, ["component"], spread_by="userid").drop("component")
 
 
 def artist_influence_rank(likes: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import fill_months
 from soundmart.schema import MONEY_TOTAL
 from soundmart.scratch import materialize
+from soundmart.star.facts import with_price
 
 
 def payer_cohorts(payments: DataFrame) -> DataFrame:
@@ -89,10 +90,9 @@ def plan_transitions(fees: DataFrame) -> DataFrame:
 
 def payment_reconciliation(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
     """Each month's cash against the fees that the warehouse books, with the payments left out or charged twice."""
-    dated = flag_matches(without_nulls(payments, "date"), users, {"user_id": "userid"}, "user_known")
-    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("plan_known"))
+    dated = flag_matches(without_nulls(payments, "date"), users, {"user_id": "userid"}, "user_known", "payment_id")
     booked = F.col("user_known") & F.isnotnull("plan_known")
-    by_charge = lookup(dated, prices, ["subscription_plan_id"]).groupBy("user_id", "date", "amount")
+    by_charge = with_price(dated, plans).groupBy("user_id", "date", "amount")
     alike = by_charge.agg(
         F.count("*").alias("charges"),
         F.count_if(~booked).alias("unbooked"),
@@ -143,5 +143,6 @@ def artist_revenue_user_centric(fees: DataFrame, listening: DataFrame) -> DataFr
     per_artist = materialize(by_artist.agg(F.sum("playcount").alias("plays")))
     played = per_artist.groupBy(payer_month).agg(F.sum("plays").alias("all_plays"))
     rates = played.join(paid.where("fee > 0"), payer_month).selectExpr(*payer_month, "double(fee) / all_plays AS rate")
-    shares = lookup(per_artist, rates, payer_month, "inner").groupBy(*year_and_month("start"), "artistid")
-    return shares.agg(F.count("*").alias("payers"), F.sum(F.col("plays") * F.col("rate")).alias("revenue"))
+    shares = lookup(per_artist, rates, payer_month, "inner")
+    by_month = shares.groupBy(*year_and_month("start"), "artistid")
+    return by_month.agg(F.count("*").alias("payers"), F.sum(F.col("plays") * F.col("rate")).alias("revenue"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_number
 from soundmart.functions.nulls import is_true
-from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.joins import union_all, without_nulls
 from soundmart.scratch import materialize
+from soundmart.star.facts import with_price
 
 QUIET_MONTHS = 2
 
@@ -48,7 +49,7 @@ def churned(payments: DataFrame, month: date) -> DataFrame:
 
 def _user_months(payments: DataFrame, plays: DataFrame, plans: DataFrame) -> DataFrame:
     """What each user paid and played in each month. `days_played` has a bit for each day of the month."""
-    priced = lookup(payments, plans.select("subscription_plan_id", "price"), ["subscription_plan_id"])
+    priced = with_price(payments, plans)
     timely = plays.where(F.to_date("received_at") <= F.last_day("playdate")).withColumnRenamed("userid", "user_id")
     events = without_nulls(union_all([priced, timely]), "user_id")
     return events.groupBy("user_id", month_number(F.coalesce("date", "playdate")).alias("month")).agg(

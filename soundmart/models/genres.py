@@ -22,7 +22,7 @@ def infer_genres(listening: DataFrame, artists: DataFrame) -> DataFrame:
     An artist whose listeners know nobody else gets the commonest genre of the other artists, with confidence 0.
     """
     pairs = without_nulls(listening, "userid").select("userid", "artistid").distinct()
-    links = materialize(with_artist_genre(pairs, artists))
+    links = materialize(with_artist_genre(pairs, artists, "userid"))
     played = materialize(links.groupBy("artistid", "genre").agg(F.count("*").alias("audience")))
     by_genre = without_nulls(played, "genre").groupBy("genre")
     genres = by_genre.agg(F.count("*").alias("count"), F.sum("audience").alias("reach"))
@@ -44,7 +44,8 @@ def _votes(links: DataFrame) -> DataFrame:
     favourites = leaders.join(counts.groupBy("userid").agg(F.sum("count").alias("followed")), "userid")
 
     others = F.col("followed") - F.isnotnull("genre").cast("int")
-    choices = lookup(links, favourites, ["userid"], "inner").withColumn("choice", _leader_without_own())
+    choices = lookup(links, favourites, ["userid"], "inner", spread_by="artistid")
+    choices = choices.withColumn("choice", _leader_without_own())
     by_candidate = choices.groupBy("artistid", F.col("choice.genre").alias("candidate"))
     return by_candidate.agg(F.sum(F.try_divide(-F.col("choice.minus_count"), others)).alias("votes")).where("votes > 0")
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundmart.models import churn, forecast, genres, recommender, segments
-from soundmart.operators.joins import lookup
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import facts
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS
@@ -18,7 +17,7 @@ def recommend_tracks(spark: SparkSession, data_dir: str, before: date = date(202
     """Ten tracks for each listener that they have not played, learned from the plays `before` a day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
     heard = plays.where("userid IS NOT NULL AND playcount > 0").where(F.col("playdate") < before)
-    listening = lookup(facts.activity(heard, tracks), tracks.select("trackid", "artistid"), ["trackid"], "inner")
+    listening = facts.join_tracks(facts.activity(heard, tracks), tracks.select("trackid", "artistid"))
     return recommender.recommend_tracks(listening)
 
 

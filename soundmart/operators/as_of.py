@@ -1,47 +1,70 @@
-"""The as-of join. A plain range join would compare every row of a busy key with every one of its events."""
+"""The as-of join.
+
+A plain range join would compare every row of a busy key with every one of its events. Here a key's timeline is cut into
+pieces that last `_from` one day `_until` another, such that a row has only a few dozen of them to check.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
-from soundmart.operators.joins import is_broadcast, lookup, union_all, without_nulls
+from soundmart.operators.joins import lookup, union_all, without_nulls
+from soundmart.operators.skew import is_broadcast
 
-# Spark guesses sizes from compressed files, and dates compress very well, so the events are counted too.
+# The most events that are broadcast, in all and for one key.
 MAX_BROADCAST_EVENTS = 3_000_000
+MAX_BROADCAST_TIMELINE = 2048
+
+_EVENTS_PER_CHUNK = 32
 
 
-def with_latest_event(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
+def with_latest_event(
+    rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str, spread_by: str | None = None
+) -> DataFrame:
     """Add the columns of the key's latest event on or before the row's `day`, or nulls.
 
     `events` has at most one row per key and `event_day`, so the calendar bounds each key's timeline. If the timelines
-    are small enough to broadcast, the rows are not shuffled at all.
+    are small enough to broadcast, the rows are not shuffled at all. `spread_by` is as for `lookup`.
     """
     event = F.struct(event_day, *(name for name in events.columns if name not in (key, event_day))).alias("_event")
     events = without_nulls(events, key, event_day).select(key, event)
-    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list("_event")).alias("_timeline"))
-    if is_broadcast(timelines) and events.count() <= MAX_BROADCAST_EVENTS:
-        matched = _search_timelines(rows, timelines, key, day, event_day)
+    covers_day = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+    if _are_few(events, key):
+        begun = F.filter("_chunk", lambda candidate: candidate[event_day] <= F.col(day))
+        matched = lookup(rows, F.broadcast(_chunks(events, key, event_day)), [key], where=covers_day)
+        matched = matched.withColumn("_event", F.element_at(begun, -1))
     else:
-        matched = _join_by_month(rows, events, key, day, event_day)
+        by_month = rows.withColumn("_month", month_start(day))
+        pieces = _monthly_pieces(by_month, events, key, event_day)
+        matched = lookup(by_month, pieces, [key, "_month"], where=covers_day, spread_by=spread_by)
     return matched.select(*rows.columns, "_event.*")
 
 
-def _search_timelines(rows: DataFrame, timelines: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
-    """A binary search, which finds the place of the latest event in steps of halving length."""
+def _are_few(events: DataFrame, key: str) -> bool:
+    """Spark guesses sizes from compressed files, and dates compress very well, so a small guess is checked."""
+    if not is_broadcast(events):
+        return False
+    total, longest = events.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    return not total or (total <= MAX_BROADCAST_EVENTS and longest <= MAX_BROADCAST_TIMELINE)
 
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get("_timeline", place + step)[event_day] <= F.col(day), place + step).otherwise(place)
 
-    steps = F.expr("transform(sequence(length(bin(size(_timeline))) - 1, 0), bit -> shiftleft(1, bit))")
-    latest = F.get("_timeline", F.aggregate("_steps", F.lit(-1), advance))
-    return lookup(rows, timelines.withColumn("_steps", steps), [key]).withColumn("_event", latest)
+def _chunks(events: DataFrame, key: str, event_day: str) -> DataFrame:
+    """The timelines, cut into pieces that each hold a `_chunk` of consecutive events."""
+    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list("_event")).alias("_timeline"))
+    starts, start = F.sequence(F.lit(0), F.array_size("_timeline") - 1, F.lit(_EVENTS_PER_CHUNK)), F.col("_start")
+    return timelines.withColumn("_start", F.explode(starts)).select(
+        key,
+        F.get("_timeline", start)[event_day].alias("_from"),
+        F.get("_timeline", start + _EVENTS_PER_CHUNK)[event_day].alias("_until"),
+        F.slice("_timeline", start + 1, _EVENTS_PER_CHUNK).alias("_chunk"),
+    )
 
 
-def _join_by_month(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
-    """Timelines are cut at each event and at each month that has rows, and a row meets only the pieces of its month."""
-    months = without_nulls(rows, key, day).select(key, month_start(day).alias("_from")).distinct()
+def _monthly_pieces(rows: DataFrame, events: DataFrame, key: str, event_day: str) -> DataFrame:
+    """The timelines, cut at each event and at each `_month` with rows, so that a row meets only its month's pieces."""
+    months = without_nulls(rows, key, "_month").select(key, F.col("_month").alias("_from")).distinct()
     cuts = union_all([months, events.withColumn("_from", F.col("_event")[event_day])])
     in_order = Window.partitionBy(key).orderBy("_from", "_is_event")
     pieces = cuts.withColumn("_is_event", F.isnotnull("_event")).select(
@@ -51,6 +74,4 @@ def _join_by_month(rows: DataFrame, events: DataFrame, key: str, day: str, event
         F.lead("_from").over(in_order).alias("_until"),
         F.last("_event", ignorenulls=True).over(in_order).alias("_event"),
     )
-    covers_day = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
-    by_month = rows.withColumn("_month", month_start(day))
-    return lookup(by_month, without_nulls(pieces, "_event"), [key, "_month"], where=covers_day)
+    return without_nulls(pieces, "_event")

@@ -23,12 +23,12 @@ def missing_parents(child: DataFrame, foreign: ForeignKey, parent: DataFrame) ->
     return lookup(_counted(without_nulls(child, *foreign.columns), foreign.columns), parent, foreign.on, "anti")
 
 
-def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str) -> DataFrame:
+def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str, spread_by: str) -> DataFrame:
     """Add the boolean column `flag`, which says whether any of the row's foreign keys points to a missing parent."""
     rows = rows.withColumn(flag, F.lit(False))
     for foreign, parent in parents.items():
         is_missing = none_null(foreign.columns) & ~F.col("_has_parent")
-        rows = flag_matches(rows, parent, foreign.on, "_has_parent")
+        rows = flag_matches(rows, parent, foreign.on, "_has_parent", spread_by)
         rows = rows.withColumn(flag, F.col(flag) | is_missing).drop("_has_parent")
     return rows
 

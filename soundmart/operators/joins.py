@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.nulls import none_null
+from soundmart.operators.skew import SALT, is_broadcast, salted
 
 # The key columns of a join, or a mapping from their names on the left to those on the right.
 JoinColumns = Sequence[str] | Mapping[str, str]
@@ -22,40 +23,41 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one or a few rows per key, in a way that lets Spark split hot keys.
+    """Join `rows` to a `table` that has one or a few rows per key, without leaving a hot key to one task.
 
     `how` is left, inner, semi or anti, and `where` is a further condition on a match.
 
-    A table that Spark measures as small is broadcast. Otherwise adaptive execution cuts a hot key's partition into
-    many tasks, but only if both sides are shuffled for this join alone: it gives up when `table` is an aggregate on the
-    key, or when the next step groups by the key. Null-safe equality partitions by its own expressions, so neither side
-    shares a shuffle with its neighbours and the split always applies.
+    A table that Spark finds small is broadcast. Otherwise, given a column to `spread_by`, hot keys are salted.
+
+    Failing that, adaptive execution cuts an oversized partition into many tasks, but only if both sides are shuffled
+    for this join alone: it gives up when `table` is an aggregate on the key, or when the next step groups by the key.
+    Null-safe equality partitions by its own expressions, so neither side shares a shuffle with its neighbours.
     """
     names = _paired_names(on)
-    hidden = {theirs: f"_lookup_{theirs}" for theirs in names.values()}
     if how in ("semi", "anti") and where is None:
-        table = table.select(*hidden)
+        table = table.select(*names.values())
     if not nulls_match:
-        table = without_nulls(table, *hidden)
+        table = without_nulls(table, *names.values())
         if how in ("inner", "semi"):
             rows = without_nulls(rows, *names)
+    if spread_by and not is_broadcast(table):
+        rows, table, names = salted(rows, table, names, spread_by)
+
+    hidden = {theirs: f"_lookup_{theirs}" for theirs in names.values()}
     conditions = [F.equal_null(ours, hidden[theirs]) for ours, theirs in names.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(hidden), reduce(and_, conditions), how).drop(*hidden.values())
+    return rows.join(table.withColumnsRenamed(hidden), reduce(and_, conditions), how).drop(SALT, *hidden.values())
 
 
-def is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark takes the table to be small enough to join with it without a shuffle."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def flag_matches(rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str, spread_by: str | None = None
+) -> DataFrame:
     """Add the boolean column `flag`, which says whether `table`, with one row per key, has the row's key."""
     marked = table.select(*_paired_names(on).values(), F.lit(True).alias(flag))
-    return lookup(rows, marked, on).withColumn(flag, F.isnotnull(flag))
+    return lookup(rows, marked, on, spread_by=spread_by).withColumn(flag, F.isnotnull(flag))
 
 
 def within_range(stored: DataFrame, column: str, batch: DataFrame, *bounds: str | Column) -> DataFrame:

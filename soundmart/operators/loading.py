@@ -50,14 +50,21 @@ def append_new_keys(target: Target, table: Table, batch: DataFrame, key: Sequenc
 
 
 def load_checked(
-    target: Target, table: Table, rows: DataFrame, quarantine: Table | None = None, strict: bool = False
+    target: Target,
+    table: Table,
+    rows: DataFrame,
+    quarantine: Table | None = None,
+    strict: bool = False,
+    row_id: str | None = None,
 ) -> Counter[str]:
     """Append the rows that are new and keep the table's constraints, and count the outcomes.
 
     The others go to `quarantine` with a reason. If there are any, a `strict` load raises and appends nothing.
+    `row_id` is as for `judge`.
     """
     quarantine = quarantine or table.quarantine()
-    with screened(judge(rows, table, target.read(table), read_parents(target, table)), unique=table.key) as batch:
+    judged = judge(rows, table, target.read(table), read_parents(target, table), row_id)
+    with screened(judged, unique=table.key) as batch:
         if strict and (refused := refusals(batch.outcomes)):
             set_aside(target, quarantine, batch.refused)
             raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
@@ -65,17 +72,18 @@ def load_checked(
 
 
 def judge(
-    rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame], distinct: bool = False
+    rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame], row_id: str | None = None
 ) -> DataFrame:
     """Give each row the `outcome` that it would have if it were offered alone. One that it brings along stands.
 
-    Rows with `distinct` keys have no hot key, so their join with the stored ones may reuse an earlier shuffle.
+    Rows from outside may repeat one key any number of times, and need a `row_id` by which to spread those. Built rows
+    have distinct keys, so their join with the stored ones may reuse an earlier shuffle.
     """
-    if distinct:
-        flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
+    if row_id:
+        flagged = flag_matches(rows, stored, table.key, "_stored", spread_by=row_id)
     else:
-        flagged = flag_matches(rows, stored, table.key, "_stored")
-    flagged = flag_orphans(flagged, parents, "_orphan")
+        flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
+    flagged = flag_orphans(flagged, parents, "_orphan", spread_by=row_id or table.key[0])
     outcome = (
         F.when(any_null(table.key), NULL_KEY)
         .when(F.col("_stored"), ALREADY_STORED)

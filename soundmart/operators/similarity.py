@@ -36,7 +36,7 @@ class JaccardSearch:
         """Each similar `item` and `other`, the lower id first, with their `similarity`."""
         links = materialize(links)
         sizes = links.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= self.min_size)
-        sized = lookup(links, materialize(sizes), ["item"], "inner")
+        sized = lookup(links, materialize(sizes), ["item"], "inner", spread_by="member")
         candidates = materialize(self._candidates(materialize(self._sketches(sized))))
         return _measure(candidates, sized).where(F.col("similarity") >= self.min_similarity)
 

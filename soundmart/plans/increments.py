@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
+from soundmart.operators.joins import union_all, within_range, without_nulls
 from soundmart.operators.loading import append_new_keys, judge, screened
 from soundmart.operators.merging import merge
 from soundmart.plans.ledger import first_deliveries, play_ledger
@@ -40,7 +40,7 @@ def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns
     """Add each play's `listeningtime`, any other columns of its track, and as `name` any reason to refuse it."""
     known = facts.track_seconds(tracks, *track_columns).withColumn("track_known", F.lit(True))
     reason = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("track_known"), UNKNOWN_TRACK)
-    judged = lookup(plays, known, ["trackid"]).withColumns({"listeningtime": listening_time(), name: reason})
+    judged = facts.join_tracks(plays, known, "left").withColumns({"listeningtime": listening_time(), name: reason})
     return judged.drop("seconds", "track_known")
 
 
@@ -68,7 +68,7 @@ def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame)
         {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
     )
     tie_to_version = partial(facts.with_user_version, versions=target.read(DIM_USER_HISTORY))
-    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days}, distinct=True)) as batch:
+    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
         return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
 
 

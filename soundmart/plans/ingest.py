@@ -90,7 +90,7 @@ def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name
 
     def load(table: Table) -> Counter[str]:
         rows = offered_rows(deliveries[table], table, by_name)
-        counts = load_checked(target, table, rows, record_quarantine(table), strict)
+        counts = load_checked(target, table, rows, record_quarantine(table), strict, row_id="record_id")
         log.info("Ingested %s: %s", table.name, dict(counts))
         return counts
 
@@ -130,7 +130,7 @@ def _stage_files(tables: Transaction, table: Table, records: DataFrame, by_name:
             F.when(F.every("valid"), F.count("*")).otherwise(0).alias("rows_staged"),
         )
         failed = tables.append(FILE_REPORT, files).where("bad_records > 0")
-        tables.append(staging_table(table), lookup(rows, failed, ["file_name"], "anti"))
+        tables.append(staging_table(table), lookup(rows, failed, ["file_name"], "anti", spread_by="record_id"))
 
 
 def upsert(
@@ -144,7 +144,7 @@ def upsert(
     key = list(table.key)
     with store.transaction() as tables:
         rows = offered_rows(records, table, by_name)
-        with screened(judge(rows, table, table.empty(store.spark), read_parents(tables, table))) as batch:
+        with screened(judge(rows, table, table.empty(store.spark), read_parents(tables, table), "record_id")) as batch:
             if refusals(batch.outcomes):
                 set_aside(tables, record_quarantine(table), batch.refused)
             last_record = F.max_by(F.struct(*table.columns), F.struct(*order)).alias("last")

@@ -52,7 +52,7 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
     plays, fees, tracks, artists = map(warehouse.read, (FACT_PLAYS, FACT_SUBSCRIPTION, DIM_TRACK, DIM_ARTIST))
     # No report looks at anything finer than a month, so the partition column stands in for a join with the calendar.
     listening = plays.withColumnRenamed("playmonth", "playdate")
-    paid = lookup(listening, standard.version_fees(fees), ["userid", "startdate"], "inner")
+    paid = lookup(listening, standard.version_fees(fees), ["userid", "startdate"], "inner", spread_by="playid")
     reports = {
         REVENUE_BY_ARTIST: standard.revenue_by_artist(paid, tracks, artists),
         ARTIST_TREND: standard.artist_trend(listening, tracks, artists),

@@ -11,7 +11,7 @@ from soundmart.functions.durations import plain_clock
 from soundmart.operators.joins import lookup, union_all
 from soundmart.schema import Table
 from soundmart.sources.base import Source
-from soundmart.star.facts import distinct_plays
+from soundmart.star.facts import distinct_plays, join_tracks, with_price
 from soundmart.tables import ALBUMS, PAYMENTS, PLANS, PLAYS, SUBSCRIPTIONS, TRACKS
 
 
@@ -30,7 +30,7 @@ def _tracks(source: Source) -> DataFrame:
         "other artist than its album": F.expr("artistid != album_artist"),
         "released before its album": F.expr("releasedate < album_release"),
     }
-    return _breaches(TRACKS, lookup(source.read(TRACKS), albums, ["albumid"]), rules)
+    return _breaches(TRACKS, lookup(source.read(TRACKS), albums, ["albumid"], spread_by="trackid"), rules)
 
 
 def _plays(source: Source) -> DataFrame:
@@ -40,7 +40,7 @@ def _plays(source: Source) -> DataFrame:
         "played before release": F.expr("playdate < releasedate"),
         "received before played": F.expr("date(received_at) < playdate"),
     }
-    return _breaches(PLAYS, lookup(distinct_plays(source.read(PLAYS)), releases, ["trackid"]), rules)
+    return _breaches(PLAYS, join_tracks(distinct_plays(source.read(PLAYS)), releases, "left"), rules)
 
 
 def _payments(source: Source) -> DataFrame:
@@ -48,7 +48,7 @@ def _payments(source: Source) -> DataFrame:
         "paid for a free plan": F.expr("price = 0 AND amount > 0"),
         "paid for more than a year": F.expr("price > 0 AND amount > 12 * price"),
     }
-    return _breaches(PAYMENTS, lookup(source.read(PAYMENTS), source.read(PLANS), ["subscription_plan_id"]), rules)
+    return _breaches(PAYMENTS, with_price(source.read(PAYMENTS), source.read(PLANS)), rules)
 
 
 def _subscriptions(source: Source) -> DataFrame:

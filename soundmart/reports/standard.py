@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.aggregates import money_sum, sums
 from soundmart.functions.dates import month_start, year_and_month
-from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.joins import without_nulls
+from soundmart.star.facts import join_tracks
 
 
 def monthly_active_users(listening: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def user_growth(versions: DataFrame, first_payment: bool = False) -> DataFrame:
 
 def artist_trend(listening: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Plays per artist name and month. Namesakes merge. Names are joined to the totals, not to every play."""
-    credited = lookup(listening, tracks.select("trackid", "artistid"), ["trackid"], "inner")
+    credited = join_tracks(listening, tracks.select("trackid", "artistid"))
     per_artist = credited.groupBy("artistid", month_start("playdate").alias("start")).agg(*sums("playcount"))
     named = per_artist.join(artists, "artistid")
     report = named.groupBy("name", *year_and_month("start")).agg(F.sum("playcount").alias("totalplays"))

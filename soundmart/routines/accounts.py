@@ -16,7 +16,7 @@ ROUTINES = (UPDATE_EMAIL,)
 def apply_calls(batch: CallBatch) -> None:
     """Set each known user's email exactly as given, unless it is too long. The last valid call wins."""
     users = batch.tables.read(USERS)
-    calls = flag_matches(batch.calls, users, ["userid"], "found")
+    calls = flag_matches(batch.calls, users, ["userid"], "found", spread_by="seq")
     outcome = F.when(~F.col("found"), NOT_FOUND).when(too_long(USERS, "email"), REJECTED).otherwise(UPDATED)
     outcomes = batch.record(calls.withColumn("outcome", outcome))
     batch.tables.replace(USERS, after_updates(users, outcomes, UPDATE_EMAIL, "userid", "email"))

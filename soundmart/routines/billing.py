@@ -70,12 +70,13 @@ def subscription_status(requests: DataFrame, subscriptions: DataFrame, bought_un
         .when(latest < F.to_date("called_at"), EXPIRED)
         .otherwise(ACTIVE)
     )
-    return lookup(requests, ends, {"userid": "user_id"}).select(*requests.columns, status.alias("status"))
+    answered = lookup(requests, ends, {"userid": "user_id"}, spread_by="seq")
+    return answered.select(*requests.columns, status.alias("status"))
 
 
 def _decide_payments(batch: CallBatch) -> DataFrame:
-    calls = flag_matches(batch.calls_with_ids(), batch.tables.read(USERS), ["userid"], "user_known")
-    calls = flag_matches(calls, batch.tables.read(PLANS), {"plan_id": "subscription_plan_id"}, "plan_known")
+    calls = flag_matches(batch.calls_with_ids(), batch.tables.read(USERS), ["userid"], "user_known", "seq")
+    calls = flag_matches(calls, batch.tables.read(PLANS), {"plan_id": "subscription_plan_id"}, "plan_known", "seq")
     unknown_user = F.isnotnull("userid") & ~F.col("user_known")
     too_large = F.isnotnull("amount") & F.isnull(_in_cents())
     outcome = (

@@ -75,15 +75,15 @@ def _with_targets(batch: CallBatch) -> DataFrame:
 
     new_artists = batch.needed_by(calls.where(is_call(CREATE_ARTIST) & _artist_fits()), CREATE_ARTIST)
     known_artists = origins(artists, new_artists, "artistid", "artist")
-    calls = lookup(calls, batch.needed_by(known_artists, CREATE_ALBUM, DELETE_ARTIST), ["artistid"])
+    calls = lookup(calls, batch.needed_by(known_artists, CREATE_ALBUM, DELETE_ARTIST), ["artistid"], spread_by="seq")
 
     may_succeed = _album_fits() & (F.isnull("artistid") | existed("artist"))
     new_albums = batch.needed_by(calls.where(is_call(CREATE_ALBUM) & may_succeed), CREATE_ALBUM)
     known_albums = origins(albums, new_albums, "albumid", "album", "artistid")
-    calls = lookup(calls, batch.needed_by(known_albums, MOVE_TRACK, DELETE_ALBUM), ["albumid"])
+    calls = lookup(calls, batch.needed_by(known_albums, MOVE_TRACK, DELETE_ALBUM), ["albumid"], spread_by="seq")
 
     known_tracks = tracks.select("trackid", F.struct("albumid").alias("track"))
-    calls = lookup(calls, batch.needed_by(known_tracks, MOVE_TRACK), ["trackid"])
+    calls = lookup(calls, batch.needed_by(known_tracks, MOVE_TRACK), ["trackid"], spread_by="seq")
     owner = F.when(is_call(MOVE_TRACK, DELETE_ALBUM), F.col("album.artistid")).otherwise(F.col("artistid"))
     return calls.withColumn("owner", owner)
 
@@ -93,8 +93,8 @@ def _with_stored_uses(batch: CallBatch, calls: DataFrame) -> DataFrame:
     album_uses = tracks.groupBy("albumid").agg(F.count("*").alias("album_uses"))
     credits = tracks.select("artistid").union(albums.select("artistid"))
     artist_uses = credits.groupBy("artistid").agg(F.count("*").alias("artist_uses"))
-    calls = lookup(calls, batch.needed_by(album_uses, DELETE_ALBUM), ["albumid"])
-    return lookup(calls, batch.needed_by(artist_uses, DELETE_ARTIST), ["artistid"])
+    calls = lookup(calls, batch.needed_by(album_uses, DELETE_ALBUM), ["albumid"], spread_by="seq")
+    return lookup(calls, batch.needed_by(artist_uses, DELETE_ARTIST), ["artistid"], spread_by="seq")
 
 
 def _settle(batch: CallBatch, calls: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def apply_calls(batch: CallBatch) -> None:
 
     removals = with_outcome(outcomes, REMOVE_LIKE, DELETED).groupBy(_PAIR).agg(F.max("seq").alias("removed_by"))
     lasting = lookup(outcomes, removals, _PAIR).where("removed_by IS NULL OR removed_by < seq")
-    batch.tables.replace(LIKES, lookup(likes, removals, _PAIR, "anti").union(inserted_rows(lasting, ADD_LIKE)))
+    kept = lookup(likes, removals, _PAIR, "anti", spread_by="likeid")
+    batch.tables.replace(LIKES, kept.union(inserted_rows(lasting, ADD_LIKE)))
 
 
 def _decide(batch: CallBatch, likes: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def _decide(batch: CallBatch, likes: DataFrame) -> DataFrame:
     calls = batch.calls_with_ids()
     calls = batch.scan.max_before(calls, _PAIR, last_add=F.when(adds, seq), last_removal=F.when(removes, seq))
 
-    called_for = lookup(likes, batch.calls.select(_PAIR).distinct(), _PAIR, "semi")
+    called_for = lookup(likes, batch.calls.select(_PAIR).distinct(), _PAIR, "semi", spread_by="likeid")
     calls = lookup(calls, called_for.groupBy(_PAIR).agg(F.count("*").alias("stored")), _PAIR)
-    calls = flag_orphans(calls, read_parents(batch.tables, LIKES) if batch.has(ADD_LIKE) else {}, "orphan")
+    calls = flag_orphans(calls, read_parents(batch.tables, LIKES) if batch.has(ADD_LIKE) else {}, "orphan", "seq")
 
     is_orphan = F.col("orphan")
     added_last = F.col("last_add") == F.greatest("last_add", "last_removal")

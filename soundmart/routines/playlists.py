@@ -41,12 +41,12 @@ def apply_calls(batch: CallBatch) -> None:
 
 def _decide_creations(batch: CallBatch) -> DataFrame:
     calls = batch.calls_with_ids().where(is_call(CREATE_PLAYLIST))
-    calls = flag_orphans(calls, read_parents(batch.tables, PLAYLISTS), "orphan")
+    calls = flag_orphans(calls, read_parents(batch.tables, PLAYLISTS), "orphan", spread_by="seq")
     invalid = F.col("orphan") | too_long(PLAYLISTS, "title")
     return calls.withColumn("outcome", F.when(invalid, REJECTED).otherwise(INSERTED))
 
 
 def _decide_renames(batch: CallBatch, playlists: DataFrame) -> DataFrame:
-    calls = lookup(batch.calls.where(is_call(RENAME_PLAYLIST)), playlists, ["playlistid"])
+    calls = lookup(batch.calls.where(is_call(RENAME_PLAYLIST)), playlists, ["playlistid"], spread_by="seq")
     outcome = F.when(~existed("playlist"), NOT_FOUND).when(too_long(PLAYLISTS, "title"), REJECTED).otherwise(UPDATED)
     return calls.withColumn("outcome", outcome)

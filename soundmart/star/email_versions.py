@@ -54,7 +54,7 @@ def merge_email_changes(versions: DataFrame, calls: DataFrame) -> DataFrame:
 def _effective_changes(current: DataFrame, calls: DataFrame, scan: OrderedScan) -> DataFrame:
     """The unmerged calls whose email differs from the one before, each with its user's stored `version`."""
     stored = current.selectExpr("userid", "version", "email AS stored_email", "opened_by")
-    unseen = lookup(calls, stored, ["userid"], "inner").where("opened_by IS NULL OR seq > opened_by")
+    unseen = lookup(calls, stored, ["userid"], "inner", spread_by="seq").where("opened_by IS NULL OR seq > opened_by")
     compared = scan.max_before(unseen, ["userid"], previous=F.struct("seq", "email"))
     earlier_email = F.when(F.isnull("previous"), F.col("stored_email")).otherwise(F.col("previous.email"))
     changes = compared.where(~F.equal_null("email", earlier_email))

@@ -12,7 +12,8 @@ from soundmart.functions.dates import month_start
 from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
 from soundmart.operators.as_of import with_latest_event
-from soundmart.operators.joins import is_broadcast, lookup, without_nulls
+from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.skew import is_broadcast
 from soundmart.scratch import materialize
 from soundmart.star.calendar import date_id
 from soundmart.tables import FACT_SUBSCRIPTION
@@ -62,20 +63,27 @@ def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:
     return tracks.select("trackid", *columns, duration_seconds("duration").alias("seconds"))
 
 
+def join_tracks(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per `trackid`. The plays or listeners of a hit are shared among many tasks."""
+    spread_by = next((name for name in ("playid", "userid") if name in rows.columns), None)
+    return lookup(rows, tracks, ["trackid"], how, spread_by=spread_by)
+
+
 def of_known_tracks(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     """The rows whose `trackid` is in `tracks`."""
-    return lookup(rows, tracks, ["trackid"], "semi")
+    return join_tracks(rows, tracks, "semi")
 
 
 def with_artist(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """The rows whose track has a known artist, with that `artistid`."""
-    credited = lookup(tracks.select("trackid", "artistid"), artists, ["artistid"], "semi")
-    return lookup(rows, credited, ["trackid"], "inner")
+    credited = lookup(tracks.select("trackid", "artistid"), artists, ["artistid"], "semi", spread_by="trackid")
+    return join_tracks(rows, credited)
 
 
-def with_artist_genre(rows: DataFrame, artists: DataFrame) -> DataFrame:
+def with_artist_genre(rows: DataFrame, artists: DataFrame, spread_by: str) -> DataFrame:
     """Add the tidied `genre` of each row's `artistid`, or null."""
-    return lookup(rows, artists.select("artistid", tidy_label("genre").alias("genre")), ["artistid"])
+    genres = artists.select("artistid", tidy_label("genre").alias("genre"))
+    return lookup(rows, genres, ["artistid"], spread_by=spread_by)
 
 
 def track_genres(tracks: DataFrame, artists: DataFrame, *columns: str) -> DataFrame:
@@ -83,24 +91,24 @@ def track_genres(tracks: DataFrame, artists: DataFrame, *columns: str) -> DataFr
 
     The result is written out, as Spark cannot guess the size of a join and would shuffle all plays to find it small.
     """
-    return materialize(with_artist_genre(tracks, artists).select("trackid", "genre", *columns))
+    return materialize(with_artist_genre(tracks, artists, "trackid").select("trackid", "genre", *columns))
 
 
 def with_genre(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """The rows whose track has an artist with a genre, with that tidied `genre`."""
-    return lookup(rows, without_nulls(track_genres(tracks, artists), "genre"), ["trackid"], "inner")
+    return join_tracks(rows, without_nulls(track_genres(tracks, artists), "genre"))
 
 
 def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str) -> DataFrame:
     """The plays of known tracks, with their `listeningtime` and any other columns of the track."""
-    timed = lookup(plays, track_seconds(tracks, *track_columns), ["trackid"], "inner")
+    timed = join_tracks(plays, track_seconds(tracks, *track_columns))
     return timed.withColumn("listeningtime", listening_time()).drop("seconds")
 
 
 def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
     """Add the `startdate`, and any other columns, of the user version in force on each `playdate`, or nulls."""
     starts = versions.select("userid", "startdate", *version_columns)
-    return with_latest_event(plays, starts, "userid", "playdate", "startdate")
+    return with_latest_event(plays, starts, "userid", "playdate", "startdate", spread_by="playid")
 
 
 def versioned_plays(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
@@ -119,15 +127,22 @@ def booked_fees(payments: DataFrame, users: DataFrame, plans: DataFrame) -> Data
         "payment_id", "user_id AS userid", "date AS startdate", "subscription_plan_id AS subscriptionplanid"
     )
     prices = plans.selectExpr("subscription_plan_id AS subscriptionplanid", "price AS monthlyfee")
-    return lookup(lookup(dated, users, ["userid"], "semi"), prices, ["subscriptionplanid"], "inner")
+    of_known_users = lookup(dated, users, ["userid"], "semi", spread_by="payment_id")
+    return lookup(of_known_users, prices, ["subscriptionplanid"], "inner", spread_by="payment_id")
+
+
+def with_price(payments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add the `price` of each payment's plan, and `plan_known`, which is true or null."""
+    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("plan_known"))
+    return lookup(payments, prices, ["subscription_plan_id"], spread_by="payment_id")
 
 
 def priced_versions(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
     """Every user version with its `fee`, and whether any was `booked`, which takes a payment for a known plan."""
-    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("booked"))
-    priced = lookup(without_nulls(payments, "date"), prices, ["subscription_plan_id"])
+    priced = with_price(without_nulls(payments, "date"), plans)
     by_version = priced.groupBy(F.col("user_id").alias("userid"), F.col("date").alias("startdate"))
-    return by_version.agg(F.sum("price").alias("fee"), *maxima("booked")).join(users, "userid", "semi")
+    versions = by_version.agg(F.sum("price").alias("fee"), F.some("plan_known").alias("booked"))
+    return versions.join(users, "userid", "semi")
 
 
 def fact_streaming(tracks: DataFrame) -> DataFrame:
@@ -157,7 +172,8 @@ def fact_subscription(fees: DataFrame, origin: Column, as_of: date) -> DataFrame
 
 def agreeing_with_versions(subscriptions: DataFrame, versions: DataFrame) -> DataFrame:
     """The `fact_subscription` rows whose calendar month is exactly the period that the user's amount paid for."""
-    return lookup(subscriptions, versions, ["userid", "startdate", "enddate", "iscurrent"], "semi")
+    period = ["userid", "startdate", "enddate", "iscurrent"]
+    return lookup(subscriptions, versions, period, "semi", spread_by="payment_id")
 
 
 def fact_plays(plays: DataFrame, tracks: DataFrame, versions: DataFrame, origin: Column) -> DataFrame:

@@ -60,7 +60,7 @@ def paid_through(summary: DataFrame, plans: DataFrame, as_of: date) -> DataFrame
     prices = plans.select("subscription_plan_id", "price")
     months = F.try_divide(F.col("last_amount").cast("double"), F.col("price").cast("double"))
     days = (months * DAYS_PER_MONTHLY_PRICE).cast("bigint")
-    periods = lookup(summary, prices, {"last_plan_id": "subscription_plan_id"}).select(
+    periods = lookup(summary, prices, {"last_plan_id": "subscription_plan_id"}, spread_by="user_id").select(
         F.col("user_id").alias("userid"),
         F.col("latest_date").alias("startdate"),
         try_add_days("latest_date", days).alias("enddate"),

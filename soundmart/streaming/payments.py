@@ -57,8 +57,8 @@ def ingest_payments(records: DataFrame, operational: Source, store: TableStore)
     """
 
     def update(tables: Transaction, delivered: DataFrame) -> None:
-        rows = offered_rows(delivered, PAYMENTS)
-        with screened(judge(rows, PAYMENTS, operational.read(PAYMENTS), read_parents(operational, PAYMENTS))) as batch:
+        rows, parents = offered_rows(delivered, PAYMENTS), read_parents(operational, PAYMENTS)
+        with screened(judge(rows, PAYMENTS, operational.read(PAYMENTS), parents, "record_id")) as batch:
             if refusals(batch.outcomes):
                 tables.append(REFUSED_PAYMENTS, batch.refused)
             if batch.outcomes[INSERTED]:
@@ -89,7 +89,7 @@ def follow_payment_use(payments: DataFrame, plays: DataFrame, store: TableStore)
 def read_payment_use(source: Source) -> DataFrame:
     """Every payment seen so far, with the `records` and `totalplays` of its period."""
     use = source.read(PERIOD_PLAYS).groupBy(_PERIOD).agg(*sums(*_USE))
-    return lookup(source.read(SEEN_PAYMENTS), use, _PERIOD).fillna(0, _USE)
+    return lookup(source.read(SEEN_PAYMENTS), use, _PERIOD, spread_by="payment_id").fillna(0, _USE)
 
 
 def _first_records(rows: DataFrame) -> DataFrame:

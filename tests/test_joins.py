@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from soundmart.operators import skew
 from soundmart.operators.as_of import with_latest_event
 from soundmart.operators.joins import flag_matches, lookup, within_range
 from tests.support.compare import bag
@@ -42,7 +43,19 @@ def test_flags_are_never_null(rows, table):
     assert bag(flag_matches(rows, table, {"key": "id"}, "found")) == bag(expected)
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_evens_out_hot_and_null_keys_without_changing_the_result(spark, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    rows, table = spark.range(60_000).selectExpr("id", key), spark.range(0, 60_000, 3).selectExpr("id key", "-id value")
+    joined = lookup(rows, table, ["key"], how, spread_by="id")
+    assert bag(joined) == bag(rows.join(table, "key", how).select(joined.columns))
+    task_rows = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_rows) < 0.25 * sum(task_rows)
+
+
+def test_an_unsalted_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it returns the same columns, types and rows as DuckDB."""
+"""Every query that has SQL beside it returns the same columns, types and rows as DuckDB, whichever plan it takes."""
 
 import importlib
 import importlib.util
@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from soundmart import registry
-from tests.support.compare import assert_matches_sql
+from soundmart.operators import skew
+from tests.support.compare import assert_matches_sql, bag
 
 
 def _sql_beside(module):
@@ -20,20 +21,49 @@ SQL = {name: sql for module in registry.QUERY_MODULES for name, sql in _sql_besi
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def as_if_large(spark):
+    """A session that takes the paths for large inputs: nothing is broadcast, and any key with three rows is salted."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "PROBE_RATE", 1)
+        patch.setattr(skew, "ROWS_PER_SALT", 2)
+        yield session
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
     """The selected cases of this module, running side by side, since one tiny job at a time leaves most cores idle."""
-    pool = ThreadPoolExecutor(4)
 
-    def start(name, snapshot):
-        folder = request.getfixturevalue(snapshot)
-        return pool.submit(lambda: assert_matches_sql(registry.QUERIES[name](spark, folder), folder, SQL[name]))
+    def check(name, folder, session):
+        result = registry.QUERIES[name](session, folder)
+        if name in SQL:
+            assert_matches_sql(result, folder, SQL[name])
+        else:
+            assert _exact_part(result) == _exact_part(registry.QUERIES[name](spark, folder))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    yield {(case["name"], case["snapshot"]): start(**case) for case in cases}
+    cases = [(case["name"], case["snapshot"], case["session"]) for case in cases]
+    fixtures = {name: request.getfixturevalue(name) for case in cases for name in case[1:]}
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, case[0], *map(fixtures.get, case[1:])) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("snapshot", ["small_dir", "awkward_dir"])
+def _exact_part(result):
+    """The rows without their doubles, and without the numbering of segments, which is free."""
+    return bag(result.drop("segment", *(name for name, kind in result.dtypes if kind == "double")))
+
+
+@pytest.mark.parametrize(
+    ("snapshot", "session"), [("small_dir", "spark"), ("awkward_dir", "spark"), ("awkward_dir", "as_if_large")]
+)
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(comparisons, name, snapshot):
-    comparisons[name, snapshot].result()
+def test_query_matches_sql(checks, name, snapshot, session):
+    checks[name, snapshot, session].result()
+
+
+@pytest.mark.parametrize(("snapshot", "session"), [("awkward_dir", "as_if_large")])
+@pytest.mark.parametrize("name", [name for name in registry.QUERIES if name not in SQL])
+def test_query_without_sql_gives_the_same_rows_on_the_paths_for_large_inputs(checks, name, snapshot, session):
+    checks[name, snapshot, session].result()

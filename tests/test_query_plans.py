@@ -6,17 +6,12 @@ import pytest
 
 from soundmart import registry
 from soundmart.analytics import queries as analytics
-from soundmart.analytics import sql as analytics_sql
-from soundmart.plans import sql as plans_sql
 from soundmart.quality import queries as quality
 from soundmart.reports import queries as reports
-from soundmart.reports import sql as reports_sql
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import facts
 from soundmart.star import queries as star
-from soundmart.star import sql as star_sql
 from soundmart.tables import PLAYS, TRACKS
-from tests.support.compare import assert_matches_sql
 
 ITERATIVE = ("duplicate_accounts", "artist_influence_rank")
 QUERIES = {
@@ -64,21 +59,5 @@ def test_repeats_are_removed_ahead_of_a_join_only_if_it_shuffles(spark, awkward_
     assert facts.activity(plays, tracks).count() == plays.select("userid", "trackid").distinct().count()
 
 
-@pytest.mark.parametrize(
-    ("name", "statements"),
-    [
-        ("monthly_active_users", reports_sql),
-        ("revenue_by_artist", reports_sql),
-        ("fact_plays", star_sql),
-        ("rolling_active_users", analytics_sql),
-        ("fact_streaming_upsert", plans_sql),
-        ("publish_reports", plans_sql),
-    ],
-)
-def test_the_plans_for_large_inputs_give_the_same_rows(spark, awkward_dir, configure, name, statements):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(registry.QUERIES[name](spark, awkward_dir), awkward_dir, getattr(statements, name.upper()))
-
-
 def test_passwords_are_not_even_read_for_the_user_dimension(plan_of):
     assert "password" not in plan_of(star.dim_user)
