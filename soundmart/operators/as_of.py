@@ -6,7 +6,7 @@ pieces that last `_from` one day `_until` another, such that a row has only a fe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
@@ -15,9 +15,9 @@ from soundmart.operators.skew import is_broadcast
 
 # The most events that are broadcast, in all and for one key.
 MAX_BROADCAST_EVENTS = 3_000_000
-MAX_BROADCAST_TIMELINE = 2048
+MAX_BROADCAST_TIMELINE = 1024
 
-_EVENTS_PER_CHUNK = 32
+_EVENTS_PER_CHUNK = 16
 
 
 def with_latest_event(
@@ -32,9 +32,8 @@ def with_latest_event(
     events = without_nulls(events, key, event_day).select(key, event)
     covers_day = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
     if _are_few(events, key):
-        begun = F.filter("_chunk", lambda candidate: candidate[event_day] <= F.col(day))
         matched = lookup(rows, F.broadcast(_chunks(events, key, event_day)), [key], where=covers_day)
-        matched = matched.withColumn("_event", F.element_at(begun, -1))
+        matched = matched.withColumn("_event", _latest_in_chunk(day))
     else:
         by_month = rows.withColumn("_month", month_start(day))
         pieces = _monthly_pieces(by_month, events, key, event_day)
@@ -51,7 +50,7 @@ def _are_few(events: DataFrame, key: str) -> bool:
 
 
 def _chunks(events: DataFrame, key: str, event_day: str) -> DataFrame:
-    """The timelines, cut into pieces that each hold a `_chunk` of consecutive events."""
+    """The timelines, cut into pieces that each hold a `_chunk` of consecutive events and their `_days`."""
     timelines = events.groupBy(key).agg(F.sort_array(F.collect_list("_event")).alias("_timeline"))
     starts, start = F.sequence(F.lit(0), F.array_size("_timeline") - 1, F.lit(_EVENTS_PER_CHUNK)), F.col("_start")
     return timelines.withColumn("_start", F.explode(starts)).select(
@@ -59,9 +58,16 @@ def _chunks(events: DataFrame, key: str, event_day: str) -> DataFrame:
         F.get("_timeline", start)[event_day].alias("_from"),
         F.get("_timeline", start + _EVENTS_PER_CHUNK)[event_day].alias("_until"),
         F.slice("_timeline", start + 1, _EVENTS_PER_CHUNK).alias("_chunk"),
+        F.slice(F.col("_timeline")[event_day], start + 1, _EVENTS_PER_CHUNK).alias("_days"),
     )
 
 
+def _latest_in_chunk(day: str) -> Column:
+    """Spelled out place by place, because Spark's array functions with a lambda would not be compiled."""
+    places = (F.when(F.get("_days", place) <= F.col(day), place) for place in reversed(range(_EVENTS_PER_CHUNK)))
+    return F.get("_chunk", F.coalesce(*places))
+
+
 def _monthly_pieces(rows: DataFrame, events: DataFrame, key: str, event_day: str) -> DataFrame:
     """The timelines, cut at each event and at each `_month` with rows, so that a row meets only its month's pieces."""
     months = without_nulls(rows, key, "_month").select(key, F.col("_month").alias("_from")).distinct()
