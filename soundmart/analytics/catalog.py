@@ -10,7 +10,7 @@ from soundmart.functions.dates import week_start, year_and_month
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.scratch import materialize
-from soundmart.star.facts import distinct_plays, join_tracks, of_known_tracks, with_genre
+from soundmart.star.listening import distinct_plays, join_tracks, of_known_tracks, with_genre
 
 LAUNCH_DAYS = 28
 RECENT_DAYS = 548

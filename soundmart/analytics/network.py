@@ -10,7 +10,7 @@ from soundmart.operators.graphs import bipartite_rank, connected_components
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.overlap import top_partners
 from soundmart.scratch import materialize
-from soundmart.star.facts import activity, of_known_tracks, with_artist
+from soundmart.star.listening import activity, of_known_tracks, with_artist
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:

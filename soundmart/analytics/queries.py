@@ -10,7 +10,18 @@ from soundmart.analytics import audience, catalog, lifecycle, network, revenue,
 from soundmart.defaults import AS_OF, REPORT_YEAR
 from soundmart.operators.joins import without_nulls
 from soundmart.sources.snapshot import read_tables
-from soundmart.star import facts
+from soundmart.star.fees import booked_fees
+from soundmart.star.listening import (
+    activity,
+    dated_plays,
+    heard_plays,
+    monthly_activity,
+    of_known_tracks,
+    played_in,
+    track_genres,
+    with_artist,
+    with_listening_time,
+)
 from soundmart.tables import ALBUMS, ARTISTS, LIKES, PAYMENTS, PLANS, PLAYLISTS, PLAYS, SUBSCRIPTIONS, TRACKS, USERS
 
 
@@ -62,7 +73,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_by_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's listening, split by whether the listener was subscribed on the day."""
     plays, tracks, subscriptions = read_tables(spark, data_dir, PLAYS, TRACKS, SUBSCRIPTIONS)
-    listening = facts.of_known_tracks(facts.dated_plays(plays), tracks)
+    listening = of_known_tracks(dated_plays(plays), tracks)
     return subscribers.listening_by_subscription_status(listening, subscriptions)
 
 
@@ -84,14 +95,14 @@ def subscription_renewals(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listeners of the last 1, 7 and 30 days, for every day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    daily = facts.activity(without_nulls(plays, "playdate"), tracks, "playdate")
-    return audience.rolling_active_users(facts.of_known_tracks(daily, tracks))
+    daily = activity(without_nulls(plays, "playdate"), tracks, "playdate")
+    return audience.rolling_active_users(of_known_tracks(daily, tracks))
 
 
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's first-time, retained, returned and lapsed listeners."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return audience.listener_retention(facts.of_known_tracks(facts.monthly_activity(plays, tracks), tracks))
+    return audience.listener_retention(of_known_tracks(monthly_activity(plays, tracks), tracks))
 
 
 def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,33 +113,33 @@ def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listening time and distinct listeners by genre at every level of the calendar."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    with_genre = facts.track_genres(tracks, artists, "duration")
-    return audience.listening_rollup(facts.with_listening_time(facts.dated_plays(plays), with_genre, "genre"))
+    with_genre = track_genres(tracks, artists, "duration")
+    return audience.listening_rollup(with_listening_time(dated_plays(plays), with_genre, "genre"))
 
 
 def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an account played one track on repeat, or listened for more than 24 hours."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return audience.suspicious_listening(facts.with_listening_time(facts.heard_plays(plays), tracks))
+    return audience.suspicious_listening(with_listening_time(heard_plays(plays), tracks))
 
 
 def user_year_in_review(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each user's year: time listened, active days, favourite track and artist, and rank."""
     plays, tracks, users = read_tables(spark, data_dir, PLAYS, TRACKS, USERS)
-    heard = facts.heard_plays(facts.played_in(plays, year))
-    return audience.year_in_review(facts.with_listening_time(heard, tracks, "artistid"), users)
+    heard = heard_plays(played_in(plays, year))
+    return audience.year_in_review(with_listening_time(heard, tracks, "artistid"), users)
 
 
 def weekly_genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's weekly top ten tracks, with their positions the week before."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return catalog.weekly_genre_charts(facts.heard_plays(plays), tracks, artists)
+    return catalog.weekly_genre_charts(heard_plays(plays), tracks, artists)
 
 
 def album_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album's size, plays, launch plays, listeners and fans."""
     albums, tracks, plays, likes = read_tables(spark, data_dir, ALBUMS, TRACKS, PLAYS, LIKES)
-    return catalog.album_performance(albums, tracks, facts.heard_plays(plays), likes)
+    return catalog.album_performance(albums, tracks, heard_plays(plays), likes)
 
 
 def track_like_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +150,7 @@ def track_like_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's plays of new releases against those of older tracks."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return catalog.catalog_age_mix(facts.heard_plays(plays), tracks)
+    return catalog.catalog_age_mix(heard_plays(plays), tracks)
 
 
 def artist_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +179,9 @@ def tracks_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.booked_fees(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
+    return booked_fees(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
 
 
 def _heard_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return facts.with_artist(facts.heard_plays(plays), tracks, artists)
+    return with_artist(heard_plays(plays), tracks, artists)

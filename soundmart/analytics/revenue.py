@@ -1,6 +1,6 @@
 """Where revenue comes from, how it moves, and how it is shared among artists.
 
-`fees` are booked payments as `star.facts.booked_fees` gives them. `listening` has one row per heard play of a known
+`fees` are booked payments as `star.fees.booked_fees` gives them. `listening` has one row per heard play of a known
 artist, with its `artistid`.
 """
 
@@ -17,7 +17,7 @@ from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import fill_months
 from soundmart.schema import MONEY_TOTAL
 from soundmart.scratch import materialize
-from soundmart.star.facts import with_price
+from soundmart.star.fees import with_price
 
 
 def payer_cohorts(payments: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from soundmart.functions.dates import month_number
 from soundmart.functions.nulls import is_true
 from soundmart.operators.joins import union_all, without_nulls
 from soundmart.scratch import materialize
-from soundmart.star.facts import with_price
+from soundmart.star.fees import with_price
 
 QUIET_MONTHS = 2
 

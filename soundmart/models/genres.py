@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.scratch import materialize
-from soundmart.star.facts import with_artist_genre
+from soundmart.star.listening import with_artist_genre
 
 
 def infer_genres(listening: DataFrame, artists: DataFrame) -> DataFrame:

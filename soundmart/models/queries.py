@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from soundmart.models import churn, forecast, genres, recommender, segments
 from soundmart.sources.snapshot import read_tables
-from soundmart.star import facts
+from soundmart.star.listening import activity, distinct_plays, join_tracks, with_artist, with_genre
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS
 
 
@@ -17,7 +17,7 @@ def recommend_tracks(spark: SparkSession, data_dir: str, before: date = date(202
     """Ten tracks for each listener that they have not played, learned from the plays `before` a day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
     heard = plays.where("userid IS NOT NULL AND playcount > 0").where(F.col("playdate") < before)
-    listening = facts.join_tracks(facts.activity(heard, tracks), tracks.select("trackid", "artistid"))
+    listening = join_tracks(activity(heard, tracks), tracks.select("trackid", "artistid"))
     return recommender.recommend_tracks(listening)
 
 
@@ -30,8 +30,8 @@ def predict_payer_churn(spark: SparkSession, data_dir: str, month: date = date(2
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of listeners with a similar mix of genres."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    heard = facts.distinct_plays(plays.where("userid IS NOT NULL AND playcount > 0"))
-    return segments.listener_segments(facts.with_genre(heard, tracks, artists))
+    heard = distinct_plays(plays.where("userid IS NOT NULL AND playcount > 0"))
+    return segments.listener_segments(with_genre(heard, tracks, artists))
 
 
 def forecast_daily_listeners(
@@ -39,11 +39,11 @@ def forecast_daily_listeners(
 ) -> DataFrame:
     """Each genre's forecast listeners for the days from `first` to `last`, beside the actual ones."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    listening = facts.with_genre(facts.activity(plays, tracks, "playdate"), tracks, artists)
+    listening = with_genre(activity(plays, tracks, "playdate"), tracks, artists)
     return forecast.forecast_daily_listeners(listening, first, last)
 
 
 def infer_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre that each artist's audience suggests, beside the stored one."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return genres.infer_genres(facts.with_artist(facts.activity(plays, tracks), tracks, artists), artists)
+    return genres.infer_genres(with_artist(activity(plays, tracks), tracks, artists), artists)

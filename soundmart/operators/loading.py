@@ -79,11 +79,11 @@ def judge(
     Rows from outside may repeat one key any number of times, and need a `row_id` by which to spread those. Built rows
     have distinct keys, so their join with the stored ones may reuse an earlier shuffle.
     """
+    rows = flag_orphans(rows, parents, "_orphan", spread_by=row_id or table.key[0])
     if row_id:
         flagged = flag_matches(rows, stored, table.key, "_stored", spread_by=row_id)
     else:
         flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
-    flagged = flag_orphans(flagged, parents, "_orphan", spread_by=row_id or table.key[0])
     outcome = (
         F.when(any_null(table.key), NULL_KEY)
         .when(F.col("_stored"), ALREADY_STORED)

@@ -16,6 +16,8 @@ from soundmart.schema import BIGINT, DATE, TEXT, Table
 from soundmart.session import run_concurrently
 from soundmart.sources.base import OpenedTables, Source, Target, row_counts
 from soundmart.star import calendar, dimensions, facts
+from soundmart.star.fees import booked_fees
+from soundmart.star.listening import dated_plays, with_listening_time
 from soundmart.tables import (
     ALBUMS,
     ARTISTS,
@@ -107,8 +109,8 @@ def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table,
 def _load_facts(source: Source, target: Target, as_of: date) -> dict[Table, Counter[str]]:
     users, tracks, plans, payments, plays = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS, PLAYS))
     origin = calendar.origin_of(target.read(DIM_TIME))
-    subscriptions = facts.fact_subscription(facts.booked_fees(payments, users, plans), origin, as_of)
-    listening = facts.with_listening_time(facts.dated_plays(plays), target.read(DIM_TRACK))
+    subscriptions = facts.fact_subscription(booked_fees(payments, users, plans), origin, as_of)
+    listening = with_listening_time(dated_plays(plays), target.read(DIM_TRACK))
     loads = {
         FACT_PLAYS: partial(append_to_play_fact, target, listening, target.read(FACT_PLAYS)),
         FACT_SUBSCRIPTION: partial(load_checked, target, FACT_SUBSCRIPTION, subscriptions),

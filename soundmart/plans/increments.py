@@ -19,6 +19,14 @@ from soundmart.sources.base import Source, Target
 from soundmart.sources.store import TableStore
 from soundmart.star import calendar, dimensions, email_versions, facts
 from soundmart.star.email_versions import EMAIL_VERSIONS
+from soundmart.star.listening import (
+    activity,
+    distinct_plays,
+    join_tracks,
+    of_known_tracks,
+    track_seconds,
+    with_user_version,
+)
 from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_STREAMING, PLAYS, TO_DAY
 
 UNDATED = "undated"
@@ -38,9 +46,9 @@ def extend_calendar(target: Target, dates: DataFrame) -> int:
 
 def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns: str) -> DataFrame:
     """Add each play's `listeningtime`, any other columns of its track, and as `name` any reason to refuse it."""
-    known = facts.track_seconds(tracks, *track_columns).withColumn("track_known", F.lit(True))
+    known = track_seconds(tracks, *track_columns).withColumn("track_known", F.lit(True))
     reason = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("track_known"), UNKNOWN_TRACK)
-    judged = facts.join_tracks(plays, known, "left").withColumns({"listeningtime": listening_time(), name: reason})
+    judged = join_tracks(plays, known, "left").withColumns({"listeningtime": listening_time(), name: reason})
     return judged.drop("seconds", "track_known")
 
 
@@ -52,7 +60,7 @@ def load_play_batch(target: Target, plays: DataFrame) -> Counter[str]:
     """
     target.create_missing(FACT_PLAYS)
     extend_calendar(target, calendar.dates_in(plays, "playdate"))
-    listening = with_refusals(facts.distinct_plays(plays), target.read(DIM_TRACK), "outcome")
+    listening = with_refusals(distinct_plays(plays), target.read(DIM_TRACK), "outcome")
     same_months = within_range(target.read(FACT_PLAYS), "playmonth", plays, month_start("playdate"))
     return append_to_play_fact(target, listening, same_months)
 
@@ -67,7 +75,7 @@ def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame)
     dated = listening.withColumns(
         {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
     )
-    tie_to_version = partial(facts.with_user_version, versions=target.read(DIM_USER_HISTORY))
+    tie_to_version = partial(with_user_version, versions=target.read(DIM_USER_HISTORY))
     with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
         return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
 
@@ -80,8 +88,8 @@ def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: D
     """
     with store.transaction() as tables:
         fact = tables.read(FACT_STREAMING)
-        offered = facts.activity(without_nulls(plays, "playcount"), tracks, "playid", "playcount", "received_at")
-        counted = facts.of_known_tracks(offered, fact)
+        offered = activity(without_nulls(plays, "playcount"), tracks, "playid", "playcount", "received_at")
+        counted = of_known_tracks(offered, fact)
         tables.replace(FACT_STREAMING, facts.add_plays(fact, first_deliveries(tables, MERGED_PLAYS, counted), tracks))
 
 

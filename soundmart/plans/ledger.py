@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soundmart.operators.joins import within_range
 from soundmart.schema import DATE, Table
 from soundmart.sources.store import Transaction
-from soundmart.star.facts import distinct_plays
+from soundmart.star.listening import distinct_plays
 from soundmart.tables import PLAYS
 
 

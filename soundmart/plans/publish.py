@@ -15,7 +15,7 @@ from soundmart.schema import BIGINT, INT, MONEY_TOTAL, TEXT, Table
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore
-from soundmart.star.facts import played_in
+from soundmart.star.listening import played_in
 from soundmart.tables import DIM_ARTIST, DIM_PLAN, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_SUBSCRIPTION
 
 # The last column of each report is its main measure.

@@ -11,7 +11,8 @@ from soundmart.functions.durations import plain_clock
 from soundmart.operators.joins import lookup, union_all
 from soundmart.schema import Table
 from soundmart.sources.base import Source
-from soundmart.star.facts import distinct_plays, join_tracks, with_price
+from soundmart.star.fees import with_price
+from soundmart.star.listening import distinct_plays, join_tracks
 from soundmart.tables import ALBUMS, PAYMENTS, PLANS, PLAYS, SUBSCRIPTIONS, TRACKS
 
 

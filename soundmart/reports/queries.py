@@ -8,20 +8,30 @@ from soundmart.defaults import REPORT_YEAR
 from soundmart.reports import standard
 from soundmart.scratch import materialize
 from soundmart.sources.snapshot import read_tables
-from soundmart.star import dimensions, facts
+from soundmart.star import dimensions
+from soundmart.star.fees import booked_fees, priced_versions
+from soundmart.star.listening import (
+    dated_plays,
+    distinct_plays,
+    monthly_activity,
+    of_known_tracks,
+    played_in,
+    versioned_plays,
+    with_listening_time,
+)
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners per month."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return standard.monthly_active_users(facts.of_known_tracks(facts.monthly_activity(plays, tracks), tracks))
+    return standard.monthly_active_users(of_known_tracks(monthly_activity(plays, tracks), tracks))
 
 
 def monthly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners and seconds listened per month."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return standard.monthly_engagement(facts.with_listening_time(facts.dated_plays(plays), tracks))
+    return standard.monthly_engagement(with_listening_time(dated_plays(plays), tracks))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +47,14 @@ def monthly_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tracks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The ten most played tracks of a year."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return standard.top_tracks(facts.distinct_plays(facts.played_in(plays, year)), tracks)
+    return standard.top_tracks(distinct_plays(played_in(plays, year)), tracks)
 
 
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees credited to the artists whom the payers went on to play, once for each play."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    versions = materialize(facts.priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS)))
-    paid = facts.versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
+    versions = materialize(priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS)))
+    paid = versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
     return standard.revenue_by_artist(paid, tracks, artists)
 
 
@@ -68,8 +78,8 @@ def first_time_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per artist name and month."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return standard.artist_trend(facts.dated_plays(plays), tracks, artists)
+    return standard.artist_trend(dated_plays(plays), tracks, artists)
 
 
 def _fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.booked_fees(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))
+    return booked_fees(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from soundmart.functions.aggregates import money_sum, sums
 from soundmart.functions.dates import month_start, year_and_month
 from soundmart.operators.joins import without_nulls
-from soundmart.star.facts import join_tracks
+from soundmart.star.listening import join_tracks
 
 
 def monthly_active_users(listening: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from soundmart.sketches import estimates
 from soundmart.sources.snapshot import read_tables
 from soundmart.sources.store import scratch_store
-from soundmart.star import facts
+from soundmart.star.listening import (
+    activity,
+    dated_plays,
+    heard_plays,
+    monthly_activity,
+    with_artist,
+    with_listening_time,
+)
 from soundmart.tables import ARTISTS, PLAYS, TRACKS
 
 
@@ -20,21 +27,21 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly listeners."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return estimates.artist_reach(facts.with_artist(facts.monthly_activity(plays, tracks), tracks, artists))
+    return estimates.artist_reach(with_artist(monthly_activity(plays, tracks), tracks, artists))
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that take half a percent or more of a month's listening records."""
-    return estimates.heavy_tracks(facts.dated_plays(*read_tables(spark, data_dir, PLAYS)))
+    return estimates.heavy_tracks(dated_plays(*read_tables(spark, data_dir, PLAYS)))
 
 
 def approx_listening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of each month's listening time per user."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return estimates.listening_quantiles(facts.with_listening_time(facts.heard_plays(plays), tracks))
+    return estimates.listening_quantiles(with_listening_time(heard_plays(plays), tracks))
 
 
 def approx_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists whose audiences overlap strongly."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return estimates.similar_artists(facts.with_artist(facts.activity(plays, tracks), tracks, artists))
+    return estimates.similar_artists(with_artist(activity(plays, tracks), tracks, artists))

@@ -1,4 +1,4 @@
-"""The facts, and the cleaned plays and fees that they and most analyses start from."""
+"""The three facts: lifetime totals per track, one subscription month per payment, and one row per play."""
 
 from __future__ import annotations
 
@@ -7,144 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import maxima
-from soundmart.functions.dates import month_start
-from soundmart.functions.durations import duration_seconds, listening_time
-from soundmart.functions.text import tidy_label
-from soundmart.operators.as_of import with_latest_event
-from soundmart.operators.joins import lookup, without_nulls
-from soundmart.operators.skew import is_broadcast
-from soundmart.scratch import materialize
+from soundmart.functions.durations import listening_time
+from soundmart.operators.joins import lookup
 from soundmart.star.calendar import date_id
+from soundmart.star.listening import track_seconds, versioned_plays, with_listening_time
 from soundmart.tables import FACT_SUBSCRIPTION
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per `playid`.
-
-    Repeated deliveries are exact copies, so a column's maximum is its value. That shuffles half as many fields as
-    `dropDuplicates` does, and still lets the optimizer prune the columns that nothing reads.
-    """
-    return plays.groupBy("playid").agg(*maxima(*(name for name in plays.columns if name != "playid")))
-
-
-def dated_plays(plays: DataFrame) -> DataFrame:
-    """The distinct plays that have a day."""
-    return distinct_plays(without_nulls(plays, "playdate"))
-
-
-def heard_plays(plays: DataFrame) -> DataFrame:
-    """The distinct, dated plays with a positive count, which leaves out skips and corrections."""
-    return dated_plays(plays.where("playcount > 0"))
-
-
-def activity(rows: DataFrame, tracks: DataFrame, *columns: str | Column) -> DataFrame:
-    """The `userid`, `trackid` and other columns of plays or likes, for analyses to which repeats make no difference.
-
-    If the rows must be shuffled to meet the tracks, their repeats are removed first. A mass of equal rows compresses
-    so well that Spark would not see it as a hot key.
-    """
-    pairs = rows.select("userid", "trackid", *columns)
-    return pairs if is_broadcast(tracks.select("trackid", "artistid")) else pairs.distinct()
-
-
-def monthly_activity(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The `activity` of dated plays, with the first day of their month as `playdate`."""
-    return activity(without_nulls(plays, "playdate"), tracks, month_start("playdate").alias("playdate"))
-
-
-def played_in(plays: DataFrame, year: int) -> DataFrame:
-    """The plays whose day lies in the year."""
-    return plays.where(F.col("playdate").between(date(year, 1, 1), date(year, 12, 31)))
-
-
-def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:
-    """Each track's length in `seconds`, with any other of its columns."""
-    return tracks.select("trackid", *columns, duration_seconds("duration").alias("seconds"))
-
-
-def join_tracks(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per `trackid`. The plays or listeners of a hit are shared among many tasks."""
-    spread_by = next((name for name in ("playid", "userid") if name in rows.columns), None)
-    return lookup(rows, tracks, ["trackid"], how, spread_by=spread_by)
-
-
-def of_known_tracks(rows: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The rows whose `trackid` is in `tracks`."""
-    return join_tracks(rows, tracks, "semi")
-
-
-def with_artist(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The rows whose track has a known artist, with that `artistid`."""
-    credited = lookup(tracks.select("trackid", "artistid"), artists, ["artistid"], "semi", spread_by="trackid")
-    return join_tracks(rows, credited)
-
-
-def with_artist_genre(rows: DataFrame, artists: DataFrame, spread_by: str) -> DataFrame:
-    """Add the tidied `genre` of each row's `artistid`, or null."""
-    genres = artists.select("artistid", tidy_label("genre").alias("genre"))
-    return lookup(rows, genres, ["artistid"], spread_by=spread_by)
-
-
-def track_genres(tracks: DataFrame, artists: DataFrame, *columns: str) -> DataFrame:
-    """Each track's `genre`, which is its artist's, with any other of its columns.
-
-    The result is written out, as Spark cannot guess the size of a join and would shuffle all plays to find it small.
-    """
-    return materialize(with_artist_genre(tracks, artists, "trackid").select("trackid", "genre", *columns))
-
-
-def with_genre(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The rows whose track has an artist with a genre, with that tidied `genre`."""
-    return join_tracks(rows, without_nulls(track_genres(tracks, artists), "genre"))
-
-
-def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str) -> DataFrame:
-    """The plays of known tracks, with their `listeningtime` and any other columns of the track."""
-    timed = join_tracks(plays, track_seconds(tracks, *track_columns))
-    return timed.withColumn("listeningtime", listening_time()).drop("seconds")
-
-
-def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
-    """Add the `startdate`, and any other columns, of the user version in force on each `playdate`, or nulls."""
-    starts = versions.select("userid", "startdate", *version_columns)
-    return with_latest_event(plays, starts, "userid", "playdate", "startdate", spread_by="playid")
-
-
-def versioned_plays(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
-    """The distinct, dated plays `with_user_version`.
-
-    The as-of join may read its rows twice, once only to list their months. The optimizer drops a plain `distinct`
-    from that pass, so copies are removed a single time.
-    """
-    dated = without_nulls(plays, "playdate").drop("received_at")
-    return with_user_version(dated.distinct(), versions, *version_columns)
-
-
-def booked_fees(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
-    """The dated payments of known users and plans. Each books its plan's price, whatever amount was paid."""
-    dated = without_nulls(payments, "date").selectExpr(
-        "payment_id", "user_id AS userid", "date AS startdate", "subscription_plan_id AS subscriptionplanid"
-    )
-    prices = plans.selectExpr("subscription_plan_id AS subscriptionplanid", "price AS monthlyfee")
-    of_known_users = lookup(dated, users, ["userid"], "semi", spread_by="payment_id")
-    return lookup(of_known_users, prices, ["subscriptionplanid"], "inner", spread_by="payment_id")
-
-
-def with_price(payments: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add the `price` of each payment's plan, and `plan_known`, which is true or null."""
-    prices = plans.select("subscription_plan_id", "price", F.lit(True).alias("plan_known"))
-    return lookup(payments, prices, ["subscription_plan_id"], spread_by="payment_id")
-
-
-def priced_versions(payments: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
-    """Every user version with its `fee`, and whether any was `booked`, which takes a payment for a known plan."""
-    priced = with_price(without_nulls(payments, "date"), plans)
-    by_version = priced.groupBy(F.col("user_id").alias("userid"), F.col("date").alias("startdate"))
-    versions = by_version.agg(F.sum("price").alias("fee"), F.some("plan_known").alias("booked"))
-    return versions.join(users, "userid", "semi")
-
-
 def fact_streaming(tracks: DataFrame) -> DataFrame:
     """Each track's lifetime plays and seconds listened."""
     timed = track_seconds(tracks, "playcount")

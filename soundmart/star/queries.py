@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from soundmart.defaults import AS_OF
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import calendar, dimensions, facts, payers
+from soundmart.star.fees import booked_fees
 from soundmart.tables import ALBUMS, ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
 
 
@@ -67,7 +68,7 @@ def fact_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_subscription(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A one-month period and its fee for each payment."""
     payments, users, plans, tracks = read_tables(spark, data_dir, PAYMENTS, USERS, PLANS, TRACKS)
-    return facts.fact_subscription(facts.booked_fees(payments, users, plans), calendar.first_release(tracks), as_of)
+    return facts.fact_subscription(booked_fees(payments, users, plans), calendar.first_release(tracks), as_of)
 
 
 def fact_subscription_exact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -22,7 +22,7 @@ from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.schema import BIGINT, DATE, INT, TEXT, Table
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore, Transaction
-from soundmart.star.facts import with_listening_time
+from soundmart.star.listening import with_listening_time
 from soundmart.streaming.changelog import Changelog
 from soundmart.streaming.sink import Update, into_store
 from soundmart.tables import PLAYS, TRACKS

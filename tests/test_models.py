@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from soundmart.models import churn, forecast, genres, queries, segments
 from soundmart.sources.snapshot import read_tables
-from soundmart.star import facts
+from soundmart.star.listening import with_artist, with_genre
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS
 from tests.support.compare import sql_rows
 from tests.support.tables import frame
@@ -146,7 +146,7 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark,
     naive_error = sum(abs(row.actual - guess) for row, guess in zip(rows, naive, strict=True))
     assert sum(abs(row.actual - row.forecast) for row in rows) < 0.9 * naive_error
 
-    past = facts.with_genre(*read_tables(spark, medium_dir, PLAYS, TRACKS, ARTISTS)).where("playdate < '2024-02-01'")
+    past = with_genre(*read_tables(spark, medium_dir, PLAYS, TRACKS, ARTISTS)).where("playdate < '2024-02-01'")
     blind = forecast.forecast_daily_listeners(past, date(2024, 2, 1), date(2024, 2, 29)).collect()
     assert {row[:2]: row.forecast for row in blind} == pytest.approx({row[:2]: row.forecast for row in rows})
 
@@ -166,5 +166,5 @@ def test_inferred_genres_beat_the_commonest_and_ignore_an_artists_own(spark, med
     plays, tracks, artists = read_tables(spark, medium_dir, PLAYS, TRACKS, ARTISTS)
     is_chosen = F.col("artistid") == rows[0].artistid
     relabelled = artists.withColumn("genre", F.when(is_chosen, "yodel").otherwise(F.col("genre")))
-    again = genres.infer_genres(facts.with_artist(plays, tracks, artists), relabelled).where(is_chosen).first()
+    again = genres.infer_genres(with_artist(plays, tracks, artists), relabelled).where(is_chosen).first()
     assert again[2:] == (rows[0].predicted_genre, pytest.approx(rows[0].confidence))

@@ -9,8 +9,8 @@ from soundmart.analytics import queries as analytics
 from soundmart.quality import queries as quality
 from soundmart.reports import queries as reports
 from soundmart.sources.snapshot import read_tables
-from soundmart.star import facts
 from soundmart.star import queries as star
+from soundmart.star.listening import activity
 from soundmart.tables import PLAYS, TRACKS
 
 ITERATIVE = ("duplicate_accounts", "artist_influence_rank")
@@ -54,9 +54,9 @@ def test_active_users_read_neither_play_ids_nor_durations(plan_of):
 
 def test_repeats_are_removed_ahead_of_a_join_only_if_it_shuffles(spark, awkward_dir, configure):
     plays, tracks = read_tables(spark, awkward_dir, PLAYS, TRACKS)
-    assert facts.activity(plays, tracks).count() == plays.count()
+    assert activity(plays, tracks).count() == plays.count()
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert facts.activity(plays, tracks).count() == plays.select("userid", "trackid").distinct().count()
+    assert activity(plays, tracks).count() == plays.select("userid", "trackid").distinct().count()
 
 
 def test_passwords_are_not_even_read_for_the_user_dimension(plan_of):
