@@ -26,7 +26,7 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
         tied = lookup(tied, lowest, [column], spread_by="userid").drop(column)
     tied = materialize(tied.selectExpr("userid", "coalesce(by_email, by_username, userid) AS a", "by_username AS b"))
 
-    labelled = lookup(tied, connected_components(tied), {"a": "node"})
+    labelled = lookup(tied, connected_components(tied), {"a": "node"}, spread_by="userid")
     labelled = materialize(labelled.selectExpr("userid", "coalesce(component, a) AS component"))
     groups = labelled.groupBy("component").agg(F.min("userid").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(labelled, groups, ["component"], spread_by="userid").drop("component")
@@ -34,13 +34,13 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
 
 def artist_influence_rank(likes: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Each liked artist's distinct fans, and a score that is high when those fans also like high-scoring artists."""
-    liked = with_artist(activity(without_nulls(likes, "userid"), tracks), tracks, artists)
+    liked = with_artist(activity(without_nulls(likes, "userid")), tracks, artists)
     links = liked.selectExpr("artistid AS item", "userid AS member").distinct()
     return bipartite_rank(links).toDF("artistid", "fans", "score")
 
 
 def tracks_liked_together(likes: DataFrame, tracks: DataFrame, k: int = 10, min_shared_fans: int = 2) -> DataFrame:
     """For each track, the `k` tracks that most of its fans like too. Every fan counts, however many likes they have."""
-    liked = of_known_tracks(activity(without_nulls(likes, "userid"), tracks), tracks)
+    liked = of_known_tracks(activity(without_nulls(likes, "userid")), tracks)
     partners = top_partners(liked.selectExpr("trackid AS item", "userid AS member").distinct(), k, min_shared_fans)
     return partners.selectExpr("item AS trackid", "position", "other AS other_trackid", "shared AS shared_fans")

@@ -95,14 +95,14 @@ def subscription_renewals(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listeners of the last 1, 7 and 30 days, for every day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    daily = activity(without_nulls(plays, "playdate"), tracks, "playdate")
+    daily = activity(without_nulls(plays, "playdate"), "playdate")
     return audience.rolling_active_users(of_known_tracks(daily, tracks))
 
 
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's first-time, retained, returned and lapsed listeners."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return audience.listener_retention(of_known_tracks(monthly_activity(plays, tracks), tracks))
+    return audience.listener_retention(of_known_tracks(monthly_activity(plays), tracks))
 
 
 def playlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:

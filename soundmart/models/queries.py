@@ -17,7 +17,7 @@ def recommend_tracks(spark: SparkSession, data_dir: str, before: date = date(202
     """Ten tracks for each listener that they have not played, learned from the plays `before` a day."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
     heard = plays.where("userid IS NOT NULL AND playcount > 0").where(F.col("playdate") < before)
-    listening = join_tracks(activity(heard, tracks), tracks.select("trackid", "artistid"))
+    listening = join_tracks(activity(heard), tracks.select("trackid", "artistid"))
     return recommender.recommend_tracks(listening)
 
 
@@ -39,11 +39,11 @@ def forecast_daily_listeners(
 ) -> DataFrame:
     """Each genre's forecast listeners for the days from `first` to `last`, beside the actual ones."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    listening = with_genre(activity(plays, tracks, "playdate"), tracks, artists)
+    listening = with_genre(activity(plays, "playdate"), tracks, artists)
     return forecast.forecast_daily_listeners(listening, first, last)
 
 
 def infer_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre that each artist's audience suggests, beside the stored one."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return genres.infer_genres(with_artist(activity(plays, tracks), tracks, artists), artists)
+    return genres.infer_genres(with_artist(activity(plays), tracks, artists), artists)

@@ -25,12 +25,13 @@ def recommend_tracks(listening: DataFrame, k: int = 10) -> DataFrame:
     """For each user in `listening` (`userid`, `trackid`, `artistid`), the `k` likeliest tracks that others played."""
     played = materialize(listening.select("userid", "trackid", "artistid").distinct())
     shelves = _shelves(played)
-    wishes = _wishes(played, shelves).withColumn("depth", F.least("length", F.col("known") + k))
+    wishes = materialize(_wishes(played, shelves).withColumn("depth", F.least("length", F.col("known") + k)))
 
     places = count_up(wishes.select("userid", *_SHELF, "chance_per_listener", "depth"), "depth", "place")
     score = F.max(F.col("chance_per_listener") * F.col("listeners")).alias("score")
-    offered = lookup(places, shelves, [*_SHELF, "place"]).groupBy("userid", "trackid").agg(score)
-    unplayed = offered.join(played, ["userid", "trackid"], "anti")
+    # Everyone asks for the catalogue's first places.
+    offered = lookup(places, shelves, [*_SHELF, "place"], spread_by="userid")
+    unplayed = offered.groupBy("userid", "trackid").agg(score).join(played, ["userid", "trackid"], "anti")
     return top_k(unplayed, ["userid"], [F.desc("score"), "trackid"], k).select("userid", "position", "trackid", "score")
 
 
@@ -53,11 +54,14 @@ def _wishes(played: DataFrame, shelves: DataFrame) -> DataFrame:
     users = tastes.groupBy("userid").agg(F.sum("known").alias("choices"), F.sum("returns").alias("all_returns"))
     sizes = shelves.groupBy(_SHELF).agg(F.count("*").alias("length"), F.sum("listeners").alias("weight"))
 
-    favourites = lookup(_by_artist(tastes.where("returns > 0")), users, ["userid"])
-    browsing = _in_catalogue(users).withColumns({"known": F.col("choices"), "returns": F.lit(0)})
-    by_return = F.col("returns") / F.col("weight")
-    by_discovery = (F.col("choices") - F.col("all_returns")) / played.groupBy().count().scalar()
-    wishes = lookup(union_all([favourites, browsing]), sizes, _SHELF)
+    favourites = lookup(_by_artist(tastes.where("returns > 0")), users, ["userid"], spread_by="artistid")
+    favourites = lookup(favourites, sizes, _SHELF, spread_by="userid")
+    catalogue = sizes.where("NOT is_artist")
+    length, weight = (catalogue.agg(F.max(name)).scalar() for name in ("length", "weight"))
+    browsing = _in_catalogue(users).withColumns({"known": F.col("choices"), "length": length})
+    by_return = F.zeroifnull(F.col("returns") / F.col("weight"))
+    by_discovery = (F.col("choices") - F.col("all_returns")) / weight
+    wishes = union_all([favourites, browsing])
     return wishes.withColumn("chance_per_listener", (by_return + by_discovery) / F.col("choices"))
 
 

@@ -1,83 +1,42 @@
 """The as-of join.
 
-A plain range join would compare every row of a busy key with every one of its events. Here a key's timeline is cut into
-pieces that last `_from` one day `_until` another, such that a row has only a few dozen of them to check.
+A plain range join would compare every row of a busy key with every one of its events. Here each key's events become one
+sorted timeline, so the join is on the key alone, and a row finds its event by binary search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.dates import month_start
-from soundmart.operators.joins import lookup, union_all, without_nulls
-from soundmart.operators.skew import is_broadcast
+from soundmart.operators.joins import Spread, lookup, without_nulls
 
-# The most events that are broadcast, in all and for one key.
-MAX_BROADCAST_EVENTS = 3_000_000
-MAX_BROADCAST_TIMELINE = 1024
-
-_EVENTS_PER_CHUNK = 16
+# The years 1 to 9999 have fewer than 2^22 days.
+_SEARCH_STEPS = 22
 
 
 def with_latest_event(
-    rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str, spread_by: str | None = None
+    rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str, spread_by: Spread = None
 ) -> DataFrame:
     """Add the columns of the key's latest event on or before the row's `day`, or nulls.
 
-    `events` has at most one row per key and `event_day`, so the calendar bounds each key's timeline. If the timelines
-    are small enough to broadcast, the rows are not shuffled at all. `spread_by` is as for `lookup`.
+    `events` has at most one row per key and `event_day`, so the calendar bounds each key's timeline. `spread_by` is as
+    for `lookup`.
     """
-    event = F.struct(event_day, *(name for name in events.columns if name not in (key, event_day))).alias("_event")
-    events = without_nulls(events, key, event_day).select(key, event)
-    covers_day = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
-    if _are_few(events, key):
-        matched = lookup(rows, F.broadcast(_chunks(events, key, event_day)), [key], where=covers_day)
-        matched = matched.withColumn("_event", _latest_in_chunk(day))
-    else:
-        by_month = rows.withColumn("_month", month_start(day))
-        pieces = _monthly_pieces(by_month, events, key, event_day)
-        matched = lookup(by_month, pieces, [key, "_month"], where=covers_day, spread_by=spread_by)
-    return matched.select(*rows.columns, "_event.*")
-
-
-def _are_few(events: DataFrame, key: str) -> bool:
-    """Spark guesses sizes from compressed files, and dates compress very well, so a small guess is checked."""
-    if not is_broadcast(events):
-        return False
-    total, longest = events.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
-    return not total or (total <= MAX_BROADCAST_EVENTS and longest <= MAX_BROADCAST_TIMELINE)
-
+    event = F.struct(event_day, *(name for name in events.columns if name not in (key, event_day)))
+    by_key = without_nulls(events, key, event_day).groupBy(key)
+    timelines = by_key.agg(F.sort_array(F.collect_list(event)).alias("_timeline"))
+    searched = lookup(rows, timelines, [key], spread_by=spread_by).selectExpr("*", *_binary_search(day, event_day))
+    return searched.withColumn("_event", F.get("_timeline", "_place_0")).select(*rows.columns, "_event.*")
 
-def _chunks(events: DataFrame, key: str, event_day: str) -> DataFrame:
-    """The timelines, cut into pieces that each hold a `_chunk` of consecutive events and their `_days`."""
-    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list("_event")).alias("_timeline"))
-    starts, start = F.sequence(F.lit(0), F.array_size("_timeline") - 1, F.lit(_EVENTS_PER_CHUNK)), F.col("_start")
-    return timelines.withColumn("_start", F.explode(starts)).select(
-        key,
-        F.get("_timeline", start)[event_day].alias("_from"),
-        F.get("_timeline", start + _EVENTS_PER_CHUNK)[event_day].alias("_until"),
-        F.slice("_timeline", start + 1, _EVENTS_PER_CHUNK).alias("_chunk"),
-        F.slice(F.col("_timeline")[event_day], start + 1, _EVENTS_PER_CHUNK).alias("_days"),
-    )
 
+def _binary_search(day: str, event_day: str) -> list[str]:
+    """Columns that narrow down the place of the last event that has begun, ending with `_place_0`; -1 means none.
 
-def _latest_in_chunk(day: str) -> Column:
-    """Spelled out place by place, because Spark's array functions with a lambda would not be compiled."""
-    places = (F.when(F.get("_days", place) <= F.col(day), place) for place in reversed(range(_EVENTS_PER_CHUNK)))
-    return F.get("_chunk", F.coalesce(*places))
-
-
-def _monthly_pieces(rows: DataFrame, events: DataFrame, key: str, event_day: str) -> DataFrame:
-    """The timelines, cut at each event and at each `_month` with rows, so that a row meets only its month's pieces."""
-    months = without_nulls(rows, key, "_month").select(key, F.col("_month").alias("_from")).distinct()
-    cuts = union_all([months, events.withColumn("_from", F.col("_event")[event_day])])
-    in_order = Window.partitionBy(key).orderBy("_from", "_is_event")
-    pieces = cuts.withColumn("_is_event", F.isnotnull("_event")).select(
-        key,
-        month_start("_from").alias("_month"),
-        "_from",
-        F.lead("_from").over(in_order).alias("_until"),
-        F.last("_event", ignorenulls=True).over(in_order).alias("_event"),
-    )
-    return without_nulls(pieces, "_event")
+    The steps are spelled out, because Spark's array functions with a lambda would not be compiled.
+    """
+    steps = [f"-1 AS _place_{_SEARCH_STEPS}"]
+    for step in reversed(range(_SEARCH_STEPS)):
+        known, further = f"_place_{step + 1}", f"_place_{step + 1} + {2**step}"
+        steps.append(f"if(get(_timeline, {further}).`{event_day}` <= `{day}`, {further}, {known}) AS _place_{step}")
+    return steps

@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.operators.joins import lookup
-from soundmart.scratch import materialize
+from soundmart.operators.skew import HotKeys
+from soundmart.scratch import materialize, staged, successive_stages
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges (`a`, `b`) a `component`: one of its nodes, the same for all that are connected.
 
-    Each iteration merges every node into the neighbour with the lowest hash and drops the edges that this closes. A
-    fresh hash each time shrinks any graph by a constant share, so even a chain takes only logarithmically many
-    iterations (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node whose only edges
-    lead to itself is left out.
+    Each iteration merges every node into its lowest neighbour and drops the edges that this closes. Ranking the nodes
+    by a fresh hash shrinks any graph by a constant share, so even a chain takes only logarithmically many iterations
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other iteration ranks them by
+    value instead, which closes a star around a least id at once. A node whose only edges lead to itself is left out.
     """
     merges = []
-    edges = _distinct_edges(edges, "a", "b")
-    while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.withColumnRenamed("component", f"merged_{end}"), {end: "node"})
-        edges = _distinct_edges(edges, "merged_a", "merged_b")
-        merges.append(merge)
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = edges.select("a", "b").toDF("node", "component").limit(0)
+    with successive_stages() as stage:
+        edges = stage(_distinct_edges(edges, "a", "b"))
+        while not edges.isEmpty():
+            merge = _lowest_neighbours(edges, iteration=len(merges))
+            edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+            hubs = HotKeys(edges, "a", "b", spread_by="edge")
+            for end in ("a", "b"):
+                edges = lookup(edges, merge.toDF("node", f"merged_{end}"), {end: "node"}, spread_by=hubs)
+            edges = stage(_distinct_edges(edges, "merged_a", "merged_b"))
+            merges.append(merge)
+
     for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("merged", "final"), {"component": "merged"})
+        followed = lookup(merge, components.toDF("merged", "final"), {"component": "merged"}, spread_by="node")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
 def _distinct_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
-    ordered = edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return materialize(ordered.distinct())
+    return edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
+    """Per `node`, the `component` that it merges into: whichever of itself and its neighbours ranks lowest."""
 
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(iteration), node) if iteration % 2 else F.col(node)
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per `node`, the `component` that it merges into: whichever of itself and its neighbours hashes lowest."""
-    salt = F.lit(seed)
-    lower = F.when(F.xxhash64(salt, "a") < F.xxhash64(salt, "b"), F.col("a")).otherwise(F.col("b"))
+    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(salt, "offer")).alias("component")))
+    return materialize(offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component")))
 
 
 def bipartite_rank(
@@ -59,7 +67,15 @@ def bipartite_rank(
     Chronopoulos and Gear (1989) takes one walk and one set of sums per pass. An item's state is its `score`, the
     `residual` of its equation, the search `direction`, and the `effect` of that direction on the residual.
     """
-    links = materialize(links)
+    with staged(links) as links, successive_stages() as stage:
+        return materialize(_solve_ranks(links, stage, damping, tolerance, max_iterations))
+
+
+def _solve_ranks(
+    links: DataFrame, stage: Callable[[DataFrame], DataFrame], damping: float, tolerance: float, max_iterations: int
+) -> DataFrame:
+    links = links.withColumn("link", F.xxhash64("item", "member"))
+    hubs = HotKeys(links, "item", "member", spread_by="link")
     state = links.groupBy("item").agg(F.count("*").alias("members"))
     state = state.withColumns({"residual": F.lit(1.0), **dict.fromkeys(("score", "direction", "effect"), F.lit(0.0))})
     score, residual, response, members = map(F.col, ("score", "residual", "response", "members"))
@@ -72,8 +88,8 @@ def bipartite_rank(
 
     previous_norm = step = None
     for _ in range(max_iterations):
-        walked = state.join(_walk(links, state), "item")
-        state = materialize(walked.withColumn("response", residual - damping * F.col("received")).drop("received"))
+        walked = state.join(_walk(links, state, hubs), "item")
+        state = stage(walked.withColumn("response", residual - damping * F.col("received")).drop("received"))
         items, worst, norm, curvature = state.agg(*progress).first()
         if not items or worst <= tolerance:
             return state.select("item", "members", (score * ((1 - damping) / max(items, 1))).alias("score"))
@@ -87,8 +103,8 @@ def bipartite_rank(
     raise ArithmeticError(f"The ranks did not settle within {max_iterations} iterations")
 
 
-def _walk(links: DataFrame, state: DataFrame) -> DataFrame:
+def _walk(links: DataFrame, state: DataFrame, hubs: HotKeys) -> DataFrame:
     """What each item has `received` after all residuals are split among members, and by them among their items."""
-    given = lookup(links, state.selectExpr("item", "residual / members AS share"), ["item"])
-    returned = lookup(links, given.groupBy("member").agg(F.avg("share").alias("share")), ["member"])
+    given = lookup(links, state.selectExpr("item", "residual / members AS share"), ["item"], spread_by=hubs)
+    returned = lookup(links, given.groupBy("member").agg(F.avg("share").alias("share")), ["member"], spread_by=hubs)
     return returned.groupBy("item").agg(F.sum("share").alias("received"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.nulls import any_null, none_null
-from soundmart.operators.joins import flag_matches, lookup, without_nulls
+from soundmart.operators.joins import Spread, flag_matches, lookup, without_nulls
+from soundmart.operators.skew import HotKeys
 from soundmart.schema import ForeignKey
 
 
@@ -23,8 +24,10 @@ def missing_parents(child: DataFrame, foreign: ForeignKey, parent: DataFrame) ->
     return lookup(_counted(without_nulls(child, *foreign.columns), foreign.columns), parent, foreign.on, "anti")
 
 
-def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str, spread_by: str) -> DataFrame:
+def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str, spread_by: Spread) -> DataFrame:
     """Add the boolean column `flag`, which says whether any of the row's foreign keys points to a missing parent."""
+    if isinstance(spread_by, str):
+        spread_by = HotKeys(rows, *(foreign.columns for foreign in parents), spread_by=spread_by)
     rows = rows.withColumn(flag, F.lit(False))
     for foreign, parent in parents.items():
         is_missing = none_null(foreign.columns) & ~F.col("_has_parent")

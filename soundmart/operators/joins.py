@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.nulls import none_null
-from soundmart.operators.skew import SALT, is_broadcast, salted
+from soundmart.operators.skew import SALT, HotKeys, is_broadcast
 
 # The key columns of a join, or a mapping from their names on the left to those on the right.
 JoinColumns = Sequence[str] | Mapping[str, str]
 
+# How hot keys are salted: by a column of the rows that varies within them, or as found earlier for several joins.
+Spread = str | HotKeys | None
+
 
 def lookup(
     rows: DataFrame,
@@ -23,13 +26,13 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
-    spread_by: str | None = None,
+    spread_by: Spread = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one or a few rows per key, without leaving a hot key to one task.
 
     `how` is left, inner, semi or anti, and `where` is a further condition on a match.
 
-    A table that Spark finds small is broadcast. Otherwise, given a column to `spread_by`, hot keys are salted.
+    A table that Spark finds small is broadcast. Otherwise, given what to `spread_by`, hot keys are salted.
 
     Failing that, adaptive execution cuts an oversized partition into many tasks, but only if both sides are shuffled
     for this join alone: it gives up when `table` is an aggregate on the key, or when the next step groups by the key.
@@ -43,7 +46,8 @@ def lookup(
         if how in ("inner", "semi"):
             rows = without_nulls(rows, *names)
     if spread_by and not is_broadcast(table):
-        rows, table, names = salted(rows, table, names, spread_by)
+        hot = HotKeys(rows, list(names), spread_by=spread_by) if isinstance(spread_by, str) else spread_by
+        rows, table, names = hot.salted(rows, table, names)
 
     hidden = {theirs: f"_lookup_{theirs}" for theirs in names.values()}
     conditions = [F.equal_null(ours, hidden[theirs]) for ours, theirs in names.items()]
@@ -52,9 +56,7 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), reduce(and_, conditions), how).drop(SALT, *hidden.values())
 
 
-def flag_matches(
-    rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str, spread_by: str | None = None
-) -> DataFrame:
+def flag_matches(rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str, spread_by: Spread = None) -> DataFrame:
     """Add the boolean column `flag`, which says whether `table`, with one row per key, has the row's key."""
     marked = table.select(*_paired_names(on).values(), F.lit(True).alias(flag))
     return lookup(rows, marked, on, spread_by=spread_by).withColumn(flag, F.isnotnull(flag))

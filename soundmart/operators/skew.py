@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -29,33 +29,54 @@ def is_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def salted(
-    rows: DataFrame, table: DataFrame, on: Mapping[str, str], spread_by: str
-) -> tuple[DataFrame, DataFrame, Mapping[str, str]]:
-    """The two sides of a join and its columns, with a `SALT` column added to all three if `rows` have hot keys.
+class HotKeys:
+    """The hot values of some `keys` of a table, found in one pass when a join first needs them.
 
-    Each row of a hot key gets one of that key's salts, and the key's rows in `table` are repeated with all of them.
-
-    `spread_by` is a column of the rows that varies within a hot key, ideally their id. It also picks the rows that are
-    counted, and Spark moves that filter below any step that groups by the column, so the count costs little more than
-    a scan.
+    They serve every join of rows that derive from the table. A key is a column or a sequence of columns. `spread_by` is
+    a column that varies within a hot key, ideally the rows' id. It also picks the rows that are counted, and Spark
+    moves that filter below any step that groups by the column, so the count costs little more than a scan.
     """
-    found = _hot_keys(rows, list(on), spread_by).toArrow()
-    if not found.num_rows:
-        return rows, table, on
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
-    one_salt = F.pmod(F.hash(spread_by), "_salts")
-    all_salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return _with_salt(rows, on, hot, one_salt), _with_salt(table, on.values(), hot, all_salts), {**on, SALT: SALT}
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """The hottest keys, each with its number of `_salts`."""
-    most = _MAX_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("count") * PROBE_RATE / ROWS_PER_SALT), F.lit(most))
-    counts = rows.where(F.xxhash64(spread_by) % PROBE_RATE == 0).groupBy(*keys).count()
-    hottest = counts.where(salts > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str], spread_by: str):
+        self._rows = rows
+        self._keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
+        self._spread_by = spread_by
+
+    def salted(
+        self, rows: DataFrame, table: DataFrame, on: Mapping[str, str]
+    ) -> tuple[DataFrame, DataFrame, Mapping[str, str]]:
+        """The two sides of a join on one of the keys and its columns, all three with a `SALT` if it has hot values.
+
+        Each row of a hot value gets one of that value's salts, and its rows in `table` are repeated with all of them.
+        """
+        hot = self._hot_values.get(self._keys.index(tuple(on)))
+        if hot is None:
+            return rows, table, on
+        one_salt = F.pmod(F.hash(self._spread_by), "_salts")
+        all_salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return _with_salt(rows, on, hot, one_salt), _with_salt(table, on.values(), hot, all_salts), {**on, SALT: SALT}
+
+    @cached_property
+    def _hot_values(self) -> dict[int, DataFrame]:
+        """By the number of each key that has any, its hottest values with their numbers of `_salts`."""
+        spark, columns = self._rows.sparkSession, sorted({name for key in self._keys for name in key})
+        probe = self._rows.where(F.xxhash64(self._spread_by) % PROBE_RATE == 0)
+        per_key = probe.withColumn("_key", F.explode(F.lit(list(range(len(self._keys))))))
+
+        def value(name: str) -> Column:
+            users = [number for number, key in enumerate(self._keys) if name in key]
+            return F.when(F.col("_key").isin(users), F.col(name)).alias(f"_hot_{name}")
+
+        most = _MAX_SALTS_PER_PARTITION * shuffle_partitions(spark)
+        salts = F.least(F.ceil(F.col("count") * PROBE_RATE / ROWS_PER_SALT), F.lit(most))
+        counts = per_key.groupBy("_key", *map(value, columns)).count().withColumn("_salts", salts)
+        found = counts.where("_salts > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(self._keys)).toArrow()
+
+        def of_key(number: int) -> DataFrame:
+            values = spark.createDataFrame(found).where(F.col("_key") == number)
+            return F.broadcast(values.select(*(f"_hot_{name}" for name in self._keys[number]), "_salts"))
+
+        return {number: of_key(number) for number in found["_key"].unique().to_pylist()}
 
 
 def _with_salt(side: DataFrame, keys: Iterable[str], hot: DataFrame, salt: Column) -> DataFrame:

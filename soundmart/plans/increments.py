@@ -88,7 +88,7 @@ def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: D
     """
     with store.transaction() as tables:
         fact = tables.read(FACT_STREAMING)
-        offered = activity(without_nulls(plays, "playcount"), tracks, "playid", "playcount", "received_at")
+        offered = activity(without_nulls(plays, "playcount"), "playid", "playcount", "received_at")
         counted = of_known_tracks(offered, fact)
         tables.replace(FACT_STREAMING, facts.add_plays(fact, first_deliveries(tables, MERGED_PLAYS, counted), tracks))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.defaults import REPORT_YEAR
+from soundmart.operators.joins import without_nulls
 from soundmart.reports import standard
 from soundmart.scratch import materialize
 from soundmart.sources.snapshot import read_tables
@@ -16,8 +17,8 @@ from soundmart.star.listening import (
     monthly_activity,
     of_known_tracks,
     played_in,
-    versioned_plays,
     with_listening_time,
+    with_user_version,
 )
 from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
 
@@ -25,7 +26,7 @@ from soundmart.tables import ARTISTS, PAYMENTS, PLANS, PLAYS, TRACKS, USERS
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners per month."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return standard.monthly_active_users(of_known_tracks(monthly_activity(plays, tracks), tracks))
+    return standard.monthly_active_users(of_known_tracks(monthly_activity(plays), tracks))
 
 
 def monthly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees credited to the artists whom the payers went on to play, once for each play."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
     versions = materialize(priced_versions(*read_tables(spark, data_dir, PAYMENTS, USERS, PLANS)))
-    paid = versioned_plays(plays.drop("playcount"), versions, "fee", "booked").where("booked")
+    paid = with_user_version(dated_plays(without_nulls(plays, "userid")), versions, "fee", "booked").where("booked")
     return standard.revenue_by_artist(paid, tracks, artists)
 
 

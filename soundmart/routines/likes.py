@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from soundmart.functions.nulls import none_null
 from soundmart.operators.integrity import flag_orphans
 from soundmart.operators.joins import lookup
+from soundmart.operators.skew import HotKeys
 from soundmart.routines.batch import CallBatch, inserted_rows, is_call, with_outcome
 from soundmart.routines.names import ADD_LIKE, ALREADY_LIKED, DELETED, INSERTED, NO_LIKE, REJECTED, REMOVE_LIKE
+from soundmart.scratch import staged
 from soundmart.sources.base import read_parents
 from soundmart.tables import LIKES
 
@@ -24,7 +26,8 @@ def apply_calls(batch: CallBatch) -> None:
     A pair with a null in it matches nothing, so it is never present and never removed.
     """
     likes = batch.tables.read(LIKES)
-    outcomes = batch.record(_decide(batch, likes))
+    with staged(_checked_calls(batch, likes)) as calls:
+        outcomes = batch.record(_decide(batch, calls))
     if not batch.has(REMOVE_LIKE):
         batch.tables.append(LIKES, inserted_rows(outcomes, ADD_LIKE))
         return
@@ -35,19 +38,21 @@ def apply_calls(batch: CallBatch) -> None:
     batch.tables.replace(LIKES, kept.union(inserted_rows(lasting, ADD_LIKE)))
 
 
-def _decide(batch: CallBatch, likes: DataFrame) -> DataFrame:
+def _checked_calls(batch: CallBatch, likes: DataFrame) -> DataFrame:
+    """The calls with their ids, the number of likes `stored` for their pair, and whether that is an `orphan`."""
+    hot = HotKeys(batch.calls, _PAIR, *_PAIR, spread_by="seq")
+    calls = lookup(batch.calls_with_ids(), likes.groupBy(_PAIR).agg(F.count("*").alias("stored")), _PAIR, spread_by=hot)
+    return flag_orphans(calls, read_parents(batch.tables, LIKES) if batch.has(ADD_LIKE) else {}, "orphan", hot)
+
+
+def _decide(batch: CallBatch, calls: DataFrame) -> DataFrame:
     """The likes that a call finds follow from its pair's last earlier add and removal, whatever their outcomes were.
 
     The stored likes last until the first removal. After that, one like is present if a valid add came last.
     """
     adds, removes, seq = is_call(ADD_LIKE), is_call(REMOVE_LIKE), F.col("seq")
-    calls = batch.calls_with_ids()
     calls = batch.scan.max_before(calls, _PAIR, last_add=F.when(adds, seq), last_removal=F.when(removes, seq))
 
-    called_for = lookup(likes, batch.calls.select(_PAIR).distinct(), _PAIR, "semi", spread_by="likeid")
-    calls = lookup(calls, called_for.groupBy(_PAIR).agg(F.count("*").alias("stored")), _PAIR)
-    calls = flag_orphans(calls, read_parents(batch.tables, LIKES) if batch.has(ADD_LIKE) else {}, "orphan", "seq")
-
     is_orphan = F.col("orphan")
     added_last = F.col("last_add") == F.greatest("last_add", "last_removal")
     present = (

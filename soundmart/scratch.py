@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,18 @@ def staged(rows: DataFrame, *partition_by: str, spark: SparkSession | None = Non
         yield _write_and_read(rows, folder.uri, spark, *partition_by)
 
 
+@contextmanager
+def successive_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages rows and then drops those that it staged before, so that a loop holds one version."""
+    with ExitStack() as current:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(staged(rows))
+
+        yield stage
+
+
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession, *partition_by: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

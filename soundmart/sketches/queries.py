@@ -27,7 +27,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly listeners."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return estimates.artist_reach(with_artist(monthly_activity(plays, tracks), tracks, artists))
+    return estimates.artist_reach(with_artist(monthly_activity(plays), tracks, artists))
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def approx_listening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists whose audiences overlap strongly."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
-    return estimates.similar_artists(with_artist(activity(plays, tracks), tracks, artists))
+    return estimates.similar_artists(with_artist(activity(plays), tracks, artists))

@@ -122,7 +122,9 @@ class TableStore:
             small = [folder for folder, size in sizes.items() if size < below_bytes]
             if len(small) > 1:
                 rows = self.read_folders(table, small)
-                spread = rows.repartitionByRange(*table.cluster_by) if table.cluster_by else rows.hint("rebalance")
+                # The other columns let the ranges cut through a day or month that holds much of the table.
+                order = dict.fromkeys([*table.cluster_by, *(table.key or table.columns)])
+                spread = rows.repartitionByRange(*order) if table.cluster_by else rows.hint("rebalance")
                 transaction.changed[table.name] = [folder for folder, size in sizes.items() if size >= below_bytes]
                 transaction.append(table, spread)
 

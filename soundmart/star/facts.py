@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from soundmart.functions.durations import listening_time
 from soundmart.operators.joins import lookup
 from soundmart.star.calendar import date_id
-from soundmart.star.listening import track_seconds, versioned_plays, with_listening_time
+from soundmart.star.listening import (
+    dated_plays,
+    hot_users_and_tracks,
+    track_seconds,
+    with_listening_time,
+    with_user_version,
+)
 from soundmart.tables import FACT_SUBSCRIPTION
 
 
@@ -47,6 +53,7 @@ def agreeing_with_versions(subscriptions: DataFrame, versions: DataFrame) -> Dat
 
 def fact_plays(plays: DataFrame, tracks: DataFrame, versions: DataFrame, origin: Column) -> DataFrame:
     """One row per dated play of a known track, tied to its day and to the user version then in force."""
-    timed = with_listening_time(versioned_plays(plays, versions), tracks)
+    hot = hot_users_and_tracks(plays)
+    timed = with_user_version(with_listening_time(dated_plays(plays), tracks, hot=hot), versions, hot=hot)
     dateid = date_id("playdate", origin).alias("dateid")
     return timed.select("playid", "userid", "startdate", "trackid", dateid, "playcount", "listeningtime")

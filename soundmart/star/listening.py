@@ -13,7 +13,7 @@ from soundmart.functions.durations import duration_seconds, listening_time
 from soundmart.functions.text import tidy_label
 from soundmart.operators.as_of import with_latest_event
 from soundmart.operators.joins import lookup, without_nulls
-from soundmart.operators.skew import is_broadcast
+from soundmart.operators.skew import HotKeys
 from soundmart.scratch import materialize
 
 
@@ -36,19 +36,19 @@ def heard_plays(plays: DataFrame) -> DataFrame:
     return dated_plays(plays.where("playcount > 0"))
 
 
-def activity(rows: DataFrame, tracks: DataFrame, *columns: str | Column) -> DataFrame:
-    """The `userid`, `trackid` and other columns of plays or likes, for analyses to which repeats make no difference.
-
-    If the rows must be shuffled to meet the tracks, their repeats are removed first, since no salt that is drawn from
-    their values could spread a mass of equal rows.
-    """
-    pairs = rows.select("userid", "trackid", *columns)
-    return pairs if is_broadcast(tracks.select("trackid", "artistid")) else pairs.distinct()
+def activity(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """The distinct values of `userid`, `trackid` and the other columns among plays or likes."""
+    return rows.select("userid", "trackid", *columns).distinct()
 
 
-def monthly_activity(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def monthly_activity(plays: DataFrame) -> DataFrame:
     """The `activity` of dated plays, with the first day of their month as `playdate`."""
-    return activity(without_nulls(plays, "playdate"), tracks, month_start("playdate").alias("playdate"))
+    return activity(without_nulls(plays, "playdate"), month_start("playdate").alias("playdate"))
+
+
+def hot_users_and_tracks(plays: DataFrame) -> HotKeys:
+    """For jobs that join the plays both to users and to tracks."""
+    return HotKeys(plays, "userid", "trackid", spread_by="playid")
 
 
 def played_in(plays: DataFrame, year: int) -> DataFrame:
@@ -61,9 +61,9 @@ def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:
     return tracks.select("trackid", *columns, duration_seconds("duration").alias("seconds"))
 
 
-def join_tracks(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
+def join_tracks(rows: DataFrame, tracks: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Join rows to a table with one row per `trackid`. The plays or listeners of a hit are shared among many tasks."""
-    spread_by = next((name for name in ("playid", "userid") if name in rows.columns), None)
+    spread_by = hot or next((name for name in ("playid", "userid") if name in rows.columns), None)
     return lookup(rows, tracks, ["trackid"], how, spread_by=spread_by)
 
 
@@ -97,23 +97,13 @@ def with_genre(rows: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFr
     return join_tracks(rows, without_nulls(track_genres(tracks, artists), "genre"))
 
 
-def with_listening_time(plays: DataFrame, tracks: DataFrame, *track_columns: str) -> DataFrame:
+def with_listening_time(plays: DataFrame, tracks: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """The plays of known tracks, with their `listeningtime` and any other columns of the track."""
-    timed = join_tracks(plays, track_seconds(tracks, *track_columns))
+    timed = join_tracks(plays, track_seconds(tracks, *columns), hot=hot)
     return timed.withColumn("listeningtime", listening_time()).drop("seconds")
 
 
-def with_user_version(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
+def with_user_version(plays: DataFrame, versions: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the `startdate`, and any other columns, of the user version in force on each `playdate`, or nulls."""
-    starts = versions.select("userid", "startdate", *version_columns)
-    return with_latest_event(plays, starts, "userid", "playdate", "startdate", spread_by="playid")
-
-
-def versioned_plays(plays: DataFrame, versions: DataFrame, *version_columns: str) -> DataFrame:
-    """The distinct, dated plays `with_user_version`.
-
-    The as-of join may read its rows twice, once only to list their months. The optimizer drops a plain `distinct`
-    from that pass, so copies are removed a single time.
-    """
-    dated = without_nulls(plays, "playdate").drop("received_at")
-    return with_user_version(dated.distinct(), versions, *version_columns)
+    starts = versions.select("userid", "startdate", *columns)
+    return with_latest_event(plays, starts, "userid", "playdate", "startdate", spread_by=hot or "playid")

@@ -11,7 +11,7 @@ from soundmart.reports import queries as reports
 from soundmart.sources.snapshot import read_tables
 from soundmart.star import queries as star
 from soundmart.star.listening import activity
-from soundmart.tables import PLAYS, TRACKS
+from soundmart.tables import PLAYS
 
 ITERATIVE = ("duplicate_accounts", "artist_influence_rank")
 QUERIES = {
@@ -52,11 +52,11 @@ def test_active_users_read_neither_play_ids_nor_durations(plan_of):
     assert "playid" not in read and "duration" not in read
 
 
-def test_repeats_are_removed_ahead_of_a_join_only_if_it_shuffles(spark, awkward_dir, configure):
-    plays, tracks = read_tables(spark, awkward_dir, PLAYS, TRACKS)
-    assert activity(plays, tracks).count() == plays.count()
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert activity(plays, tracks).count() == plays.select("userid", "trackid").distinct().count()
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_activity_has_no_repeats_whatever_the_plan(spark, awkward_dir, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    (plays,) = read_tables(spark, awkward_dir, PLAYS)
+    assert activity(plays).count() == plays.select("userid", "trackid").distinct().count()
 
 
 def test_passwords_are_not_even_read_for_the_user_dimension(plan_of):
