@@ -15,8 +15,6 @@ from soundmart.llm.arrays import logistic
 
 Term = tuple[int, ...]
 
-_TREE_DEPTH = 2
-
 # The ridge penalty on a leaf's value, which holds back leaves with few examples.
 _PENALTY = 1.0
 
@@ -65,7 +63,8 @@ class Boosting:
 
     def _cycle(self, model: AdditiveModel, examples: _Examples, terms: list[Term]) -> None:
         for term in terms * self.rounds:
-            step = self.learning_rate * _tree(*examples.histograms(term), _TREE_DEPTH)
+            grow = _tree if len(term) == 1 else _pair_tree
+            step = self.learning_rate * grow(*examples.histograms(term))
             model.tables[term] = model.tables.get(term, 0) + step
             examples.add(term, step)
 
@@ -102,20 +101,32 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     return (distinct[after] + distinct[after + 1]) / 2
 
 
-def _tree(residual: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a greedy regression tree over the cells, as a table of their shape."""
-    cuts = []
-    for axis in range(residual.ndim if depth else 0):
-        others = tuple(other for other in range(residual.ndim) if other != axis)
-        sums, weights = np.cumsum(residual.sum(others)), np.cumsum(curvature.sum(others))
-        gains = (_gain(sums, weights) + _gain(sums[-1] - sums, weights[-1] - weights))[:-1]
-        if len(gains):
-            cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts:
-        return np.full(residual.shape, residual.sum() / (curvature.sum() + _PENALTY))
-    _, axis, cut = max(cuts)
-    sides = zip(np.split(residual, [cut], axis), np.split(curvature, [cut], axis))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
+def _tree(residual: np.ndarray, curvature: np.ndarray, depth: int = 2) -> np.ndarray:
+    """The Newton step of a greedy regression tree over one feature's bins, as a table."""
+    if not depth or len(residual) == 1:
+        return np.full(len(residual), residual.sum() / (curvature.sum() + _PENALTY))
+    sums, weights = np.cumsum(residual), np.cumsum(curvature)
+    cut = (_gain(sums, weights) + _gain(sums[-1] - sums, weights[-1] - weights))[:-1].argmax() + 1
+    return np.concatenate([_tree(residual[side], curvature[side], depth - 1) for side in (np.s_[:cut], np.s_[cut:])])
+
+
+def _pair_tree(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The step of the best tree that cuts one feature of a pair and then, on either side, the other.
+
+    The cuts are chosen together, since in a pure interaction the first one gains nothing by itself.
+    """
+    by_rows, by_columns = _first_cut_gains(residual, curvature), _first_cut_gains(residual.T, curvature.T)
+    if by_columns.max() > by_rows.max():
+        return _pair_tree(residual.T, curvature.T).T
+    table, cut = np.empty(residual.shape), by_rows.argmax() + 1
+    for side in (np.s_[:cut], np.s_[cut:]):
+        table[side] = _tree(residual[side].sum(axis=0), curvature[side].sum(axis=0), depth=1)
+    return table
+
+
+def _first_cut_gains(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    above_left, above_right, below_left, below_right = map(_gain, _quadrants(residual), _quadrants(curvature))
+    return (above_left + above_right).max(axis=1) + (below_left + below_right).max(axis=1)
 
 
 def _interaction(residual: np.ndarray, curvature: np.ndarray) -> float:
