@@ -7,8 +7,6 @@ table stays empty.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from soundmart.llm.near_dedup import drop_near_duplicates
 from soundmart.llm.packing import pack_documents
 from soundmart.llm.quality import drop_low_quality, train_quality_model
 from soundmart.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from soundmart.scratch import materialize, staged
+from soundmart.scratch import materialize, successive_stages
 from soundmart.sources.snapshot import Snapshot
 
 
@@ -66,8 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the snapshot's documents. Each result is written, and dropped once the next one is."""
     *filters, (_, last) = STAGES
     docs = Snapshot(spark, sf_dir).read(DOCUMENTS)
-    with ExitStack() as previous:
+    with successive_stages() as write:
         for _, stage in filters:
-            with previous.pop_all():
-                docs = previous.enter_context(staged(stage(spark, docs, sf_dir)))
+            docs = write(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
