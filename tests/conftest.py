@@ -11,11 +11,27 @@ from soundmart.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_snapshot
 
+# The tests read only the tasks' metrics from the event log.
+_LARGE_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerSQLExecutionStart",
+    "SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
+    (home / "events").mkdir()
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(home / "events"),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_LARGE_EVENTS),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -33,12 +49,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _snapshot("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +83,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample snapshot {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
