@@ -35,7 +35,9 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8, None)
 # A stem explains toxic labels only if at least this share of its uses are in toxic texts, and half of a word's own.
 _MIN_PRECISION = 0.8
 
-_ROUNDS = 2
+# Training ends once words that it has not seen yet raise an alarm in at most this share of the clean sentences.
+_TOLERATED_ALARMS = 1e-3
+_MAX_ROUNDS = 8
 _SUSPECTS_PER_LANDMARK = 3
 _COST = 10.0
 
@@ -156,22 +158,30 @@ def _label_sentences(texts: list[str], toxic: np.ndarray) -> _Sentences:
     cut = pa.array([_SENTENCE_BREAK.split(text) for text in texts])
     words = plain_words(cut.flatten())
     coded = words.flatten().dictionary_encode()
-    sentences = Ragged(coded.indices.to_numpy(), words.value_lengths().to_numpy())
+    sentences = Ragged(coded.indices.to_numpy().astype(np.int64), words.value_lengths().to_numpy())
     text = cut.value_parent_indices().to_numpy()
 
-    evidence = _evidence(coded.dictionary, sentences.values, np.repeat(text, sentences.lengths), toxic)
+    word, holder = np.divmod(pd.unique(sentences.values * len(texts) + text[sentences.rows()]), len(texts))
+    evidence = _evidence(coded.dictionary, word, toxic[holder])
     # The best of n unrelated words reaches about log(n) by chance. A handful of examples cannot get that far.
-    enough = min(np.log(len(evidence)), evidence.max() / 2)
+    enough = min(np.log(len(evidence)), evidence.max() / 3)
+    # Rare insults stand out once the texts that frequent ones explain are set aside.
+    unexplained = ~(toxic & (np.bincount(holder, evidence[word] > enough) > 0))[holder]
+    evidence = np.maximum(evidence, _evidence(coded.dictionary, word[unexplained], toxic[holder[unexplained]]))
+
     witness = _best_words(sentences, evidence)
     clean = Ragged(sentences.values[np.repeat(~toxic[text], sentences.lengths)], sentences.lengths[~toxic[text]])
     vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
     return _Sentences(vocabulary, clean, witness[toxic[text] & (evidence[witness] > enough)])
 
 
-def _evidence(vocabulary: pa.Array, word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log-likelihood ratio by which its best stem marks toxic texts, given where words occur."""
-    word, text = np.divmod(pd.unique(word.astype(np.int64) * len(toxic) + text), len(toxic))
-    word_uses, word_hits, base_rate = np.bincount(word), np.bincount(word, toxic[text]), toxic[text].mean()
+def _evidence(vocabulary: pa.Array, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each word, the log-likelihood ratio by which its best stem marks toxic texts.
+
+    `word` and `toxic` have an entry for each distinct word of each text.
+    """
+    word_uses, word_hits = np.bincount(word, minlength=len(vocabulary)), np.bincount(word, toxic, len(vocabulary))
+    base_rate = (toxic.sum() + 1) / (len(toxic) + 2)
     evidence = np.zeros(len(vocabulary))
     for length in _STEM_LENGTHS:
         stem = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
@@ -182,7 +192,7 @@ def _evidence(vocabulary: pa.Array, word: np.ndarray, text: np.ndarray, toxic: n
 
 
 def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return observed * np.log(np.maximum(observed, 1) / expected)
+    return observed * np.log(np.divide(observed, expected, out=np.ones(len(observed)), where=observed > 0))
 
 
 def _fit(sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int) -> WordClassifier:
@@ -203,11 +213,13 @@ def _fit(sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int) -> Wo
         costs = _COST * np.sqrt(np.concatenate([support[insults], support[insults], uses[harmless]]))
         return Landmarks(kernel, words[chosen]).fit(examples, np.arange(len(examples)) < 2 * len(insults), costs)
 
-    for _ in range(_ROUNDS):
+    for _ in range(_MAX_ROUNDS):
         margins = solve().margins(words)
         suspicion = np.maximum(suspicion, margins)
-        suspects = np.setdiff1d(_best_words(sentences.clean, margins), insults)
+        suspects = np.setdiff1d(_best_words(sentences.clean, margins), np.concatenate([insults, harmless]))
         harmless = np.union1d(harmless, _highest(margins, suspects, _SUSPECTS_PER_LANDMARK * landmarks))
+        if uses[suspects[margins[suspects] > 0]].sum() <= _TOLERATED_ALARMS * len(sentences.clean):
+            break
     return solve()
 
 
