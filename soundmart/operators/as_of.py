@@ -27,7 +27,8 @@ def with_latest_event(
     by_key = without_nulls(events, key, event_day).groupBy(key)
     timelines = by_key.agg(F.sort_array(F.collect_list(event)).alias("_timeline"))
     searched = lookup(rows, timelines, [key], spread_by=spread_by).selectExpr("*", *_binary_search(day, event_day))
-    return searched.withColumn("_event", F.get("_timeline", "_place_0")).select(*rows.columns, "_event.*")
+    # No later filter passes the generator. Pushed into the search, it would repeat each step in the next, threefold.
+    return searched.select(*rows.columns, F.inline(F.array(F.get("_timeline", "_place_0"))))
 
 
 def _binary_search(day: str, event_day: str) -> list[str]:
