@@ -1,7 +1,8 @@
 """Forecasting each genre's daily listeners as a straight-line trend times a weekly pattern.
 
 The pattern is shared by all genres, since a small genre has too few listeners to show its own. After the first
-aggregate there is one row per genre and day, so the regressions are plain grouped aggregates.
+aggregate there is one row per genre and day, so the regressions are plain grouped aggregates. They are fitted
+to every day of history, with more weight on the recent ones.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.scratch import materialize
 
-FITTED_DAYS = 26 * 7
 
-# A slope fitted to fewer days than this is mostly noise, so young genres get a flat forecast.
-MIN_TREND_DAYS = 12 * 7
+def forecast_daily_listeners(
+    listening: DataFrame, first: date, last: date, half_life_days: float = 56, trend_days: float = 56
+) -> DataFrame:
+    """Per `genre` and day from `first` to `last`, the `actual` listeners and a `forecast` from earlier days alone.
 
-
-def forecast_daily_listeners(listening: DataFrame, first: date, last: date) -> DataFrame:
-    """Per `genre` and day from `first` to `last`, the `actual` listeners and a `forecast` from earlier days alone."""
+    A day's weight halves with every `half_life_days` of its age. A slope fitted to few days is mostly noise, so every
+    slope is shrunk, by about half for a genre with `trend_days` of history and hardly at all for an old one.
+    """
     day = F.datediff("playdate", F.lit(first)).alias("day")
     by_day = without_nulls(listening, "userid", "playdate").groupBy("genre", day)
     counts = materialize(by_day.agg(F.count_distinct("userid").alias("actual")))
@@ -31,20 +33,27 @@ def forecast_daily_listeners(listening: DataFrame, first: date, last: date) -> D
         days = genres.select("genre", F.explode(F.sequence(start, F.lit(end))).alias("day"))
         return days.join(counts, ["genre", "day"], "left").fillna(0).withColumn("weekday", F.pmod("day", F.lit(7)))
 
-    history = every_day(F.greatest("since", F.lit(-FITTED_DAYS)), -1)
-    pattern = history.groupBy("weekday").agg(F.avg("actual").alias("factor"))
-    trends = _trends(lookup(history, pattern, ["weekday"]).withColumn("level", F.try_divide("actual", "factor")))
+    history = every_day(F.col("since"), -1).withColumn("weight", F.pow(2, F.col("day") / half_life_days))
+    pattern = F.broadcast(history.groupBy("weekday").agg(_weighted_mean(F.col("actual")).alias("factor")))
+    levels = lookup(history, pattern, ["weekday"]).withColumn("level", F.try_divide("actual", "factor"))
+    trends = _trends(without_nulls(levels, "level"), trend_days)
 
-    future = lookup(every_day(F.lit(0), (last - first).days), pattern, ["weekday"]).join(trends, "genre")
+    future = lookup(every_day(F.lit(0), (last - first).days), pattern, ["weekday"]).join(trends, "genre", "left")
     factor = F.coalesce("factor", pattern.agg(F.avg("factor")).scalar())
     forecast = F.greatest((F.col("level") + F.col("slope") * F.col("day")) * factor, F.lit(0.0))
     return future.select("genre", F.date_add(F.lit(first), "day").alias("date"), "actual", forecast.alias("forecast"))
 
 
-def _trends(levels: DataFrame) -> DataFrame:
-    """Each genre's `level` on day 0 and its `slope` per day."""
-    has_trend = F.count("level") >= MIN_TREND_DAYS
-    return levels.groupBy("genre").agg(
-        F.when(has_trend, F.regr_intercept("level", "day")).otherwise(F.avg("level")).alias("level"),
-        F.when(has_trend, F.regr_slope("level", "day")).otherwise(0).alias("slope"),
-    )
+def _trends(levels: DataFrame, trend_days: float) -> DataFrame:
+    """Each genre's `level` on day 0 and its `slope` per day, by a weighted ridge regression."""
+    day, level = F.col("day").cast("double"), F.col("level")
+    mean_day, mean_level = _weighted_mean(day), _weighted_mean(level)
+    covariance = _weighted_mean(day * level) - mean_day * mean_level
+    variance = _weighted_mean(day * day) - mean_day * mean_day
+    # The squared distances of n days in a row from their mean add up to n^3 / 12.
+    slope = covariance / (variance + F.try_divide(F.lit(trend_days**3 / 12), F.sum("weight")))
+    return levels.groupBy("genre").agg((mean_level - slope * mean_day).alias("level"), slope.alias("slope"))
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value * F.col("weight")), F.sum("weight"))

@@ -3,42 +3,46 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.ordering import OrderedScan
 from soundmart.scratch import materialize
 
-# Genres are free text, so there may be any number. The most played get an axis each, and the rest share axes by hash.
-MAX_AXES = 256
+_FEATURES = StructType().add("features", VectorUDT())
 
 
 def listener_segments(listening: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each user's k-means `segment`, and the `distance` from their profile to the mean profile of that segment.
 
-    A profile holds each `genre`'s share of the user's `playcount`. Distances are exact, over all genres.
+    A profile holds each `genre`'s share of the user's `playcount`. Genres are free text, so there may be any
+    number of them. Each has an axis of its own, and profiles are sparse. With fewer distinct profiles than `segments`,
+    each is a segment.
     """
     counts = without_nulls(listening, "userid").groupBy("userid", "genre").agg(F.sum("playcount").alias("plays"))
     totals = counts.groupBy("userid").agg(F.sum("plays").alias("all_plays"))
     shares = materialize(lookup(counts, totals, ["userid"]).selectExpr("userid", "genre", "plays / all_plays AS share"))
 
-    weights = shares.groupBy("genre").agg(F.round(F.sum("share"), 6).alias("weight"))
-    axes = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(MAX_AXES)]
-    if not axes:
+    if shares.isEmpty():
         return shares.selectExpr("userid", "0 AS segment", "0D AS distance")
 
-    profiles = _as_vectors(shares, axes)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(profiles)
+    profiles = materialize(_as_vectors(shares).sortWithinPartitions("userid"))
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment").fit(profiles)
     return _with_distances(lookup(shares, materialize(model.transform(profiles).drop("features")), ["userid"]))
 
 
-def _as_vectors(shares: DataFrame, axes: list[str]) -> DataFrame:
-    own_axis = F.nullif(F.array_position(F.lit(axes), F.col("genre")), F.lit(0))
-    axis = F.coalesce(own_axis - 1, F.pmod(F.xxhash64("genre"), F.lit(len(axes))))
-    wide = shares.withColumn("axis", axis).groupBy("userid").pivot("axis", list(range(len(axes)))).sum("share")
-    profiles = wide.select("userid", F.array(*map(F.zeroifnull, wide.columns[1:])).alias("features"))
-    return materialize(profiles.sortWithinPartitions("userid")).withColumn("features", array_to_vector("features"))
+def _as_vectors(shares: DataFrame) -> DataFrame:
+    """Each user's `features`. Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    genres = materialize(shares.select("genre").distinct().withColumn("order", F.xxhash64("genre")))
+    axes = materialize(OrderedScan(genres, "order").sum_before(genres, [], axis=F.lit(1)))
+    by_user = lookup(shares, axes, ["genre"], spread_by="userid").groupBy("userid")
+    entries = by_user.agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries"))
+    vector = F.expr(f"struct(0 AS type, {axes.count()} AS size, entries.axis AS indices, entries.share AS values)")
+    parsed = F.from_json(F.to_json(F.struct(vector.alias("features"))), _FEATURES)
+    return entries.select("userid", parsed["features"].alias("features"))
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def _with_distances(shares: DataFrame) -> DataFrame:
 
     mean_squares = F.sum(F.pow("mean", 2))
     norms = means.groupBy("segment").agg(mean_squares.alias("norm"), F.count("*").alias("segment_genres"))
-    by_user = lookup(shares, means, ["segment", "genre"]).groupBy("userid", "segment")
+    by_user = lookup(shares, means, ["segment", "genre"], spread_by="userid").groupBy("userid", "segment")
     per_user = by_user.agg(
         F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("played"),
         mean_squares.alias("covered"),
@@ -57,4 +61,4 @@ def _with_distances(shares: DataFrame) -> DataFrame:
     )
     unplayed = F.expr("if(genres = segment_genres, 0, greatest(norm - covered, 0))")
     distance = F.sqrt(F.col("played") + unplayed).alias("distance")
-    return lookup(per_user, norms, ["segment"]).select("userid", "segment", distance)
+    return lookup(per_user, F.broadcast(norms), ["segment"]).select("userid", "segment", distance)

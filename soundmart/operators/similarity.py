@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundmart.operators.joins import lookup
-from soundmart.operators.overlap import LIGHT_LIMIT, shared_counts
+from soundmart.operators.overlap import shared_counts
 from soundmart.scratch import materialize
 
 MEMBERS_PER_SLICE = 4096
@@ -30,7 +30,6 @@ class JaccardSearch:
     min_similarity: float
     sure_similarity: float
     sketch_size: int = 64
-    light_limit: int = LIGHT_LIMIT
 
     def pairs(self, links: DataFrame) -> DataFrame:
         """Each similar `item` and `other`, the lower id first, with their `similarity`."""
@@ -43,15 +42,16 @@ class JaccardSearch:
     def _sketches(self, links: DataFrame) -> DataFrame:
         """The links whose member hashes low for the item's size, so that all sketches favour the same members.
 
-        An item may `skip` heavy members, but fewer than it shares with any sure partner, which it thus still meets.
+        In the pairing, every item will `skip` its members that are in the most sketches, as they cost the most pairs.
+        They are fewer than it shares with any partner of the least similarity, which it thus still meets.
         """
         sketches = links.where(F.pmod(F.xxhash64("member"), F.lit(2**53)) / 2**53 < self._seen_share(F.col("size")))
         sketched = F.least("size", F.lit(self.sketch_size))
-        smallest_partner = F.greatest(F.lit(self.min_size), sketched * self.sure_similarity)
+        smallest_partner = F.greatest(F.lit(self.min_size), sketched * self.min_similarity)
         heaviest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "member"))
-        may_skip = heaviest_first < _overlap_at(self.sure_similarity, sketched + smallest_partner)
-        weighed = lookup(sketches, sketches.groupBy("member").count(), ["member"])
-        return weighed.select("item", "member", "size", ((F.col("count") > self.light_limit) & may_skip).alias("skip"))
+        skip = heaviest_first < _overlap_at(self.min_similarity, sketched + smallest_partner)
+        weighed = lookup(sketches, sketches.groupBy("member").count(), ["member"], spread_by="item")
+        return weighed.select("item", "member", "size", skip.alias("skip"))
 
     def _candidates(self, sketches: DataFrame) -> DataFrame:
         """The pairs whose sketches overlap enough, if all their skipped members are taken to be shared too."""

@@ -103,7 +103,10 @@ def test_churn_risk_without_any_history_is_even(spark):
 def test_segments_are_tight_and_their_distances_exact(spark, folder):
     counts = f"SELECT userid, genre, sum(playcount)::BIGINT FROM ({WITH_GENRE}) WHERE playcount > 0 AND genre NOTNULL"
     plays = {row[:2]: row[2] for row in sql_rows(folder, f"{counts} GROUP BY ALL")}
-    rows = queries.listener_segments(spark, folder).collect()
+    assert_tight_segments(queries.listener_segments(spark, folder).collect(), plays)
+
+
+def assert_tight_segments(rows, plays):
     assert sorted(row.userid for row in rows) == sorted({user for user, _ in plays})
 
     names = sorted({genre for _, genre in plays})
@@ -119,11 +122,23 @@ def test_segments_are_tight_and_their_distances_exact(spark, folder):
     assert (own**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_segments_with_more_genres_than_axes_and_fewer_profiles_than_segments(spark, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_AXES", 1)
-    listening = frame(spark, [(1, "pop", 5), (2, "pop", 1), (3, "jazz", 1)], "userid int, genre string, playcount int")
-    distances = {row.userid: row.distance for row in segments.listener_segments(listening).collect()}
-    assert distances == pytest.approx({1: math.sqrt(2) / 3, 2: math.sqrt(2) / 3, 3: 2 * math.sqrt(2) / 3})
+def segments_of(spark, plays):
+    listening = frame(spark, [(*key, count) for key, count in plays.items()], "userid int, genre string, playcount int")
+    return segments.listener_segments(listening).collect()
+
+
+def test_rare_genres_tell_segments_apart_among_hundreds_of_common_ones(spark):
+    everyones = {(user, f"common {genre}"): 10 for user in range(24) for genre in range(300)}
+    plays = everyones | {(user, f"rare {user % 8}"): 20 + user // 8 for user in range(24)}
+    rows = segments_of(spark, plays)
+    assert_tight_segments(rows, plays)
+    assert len({(row.userid % 8, row.segment) for row in rows}) == len({row.segment for row in rows}) == 8
+
+
+def test_each_of_fewer_profiles_than_segments_is_a_segment(spark):
+    rows = segments_of(spark, {(user, f"genre {genre}"): 1 for user in range(6) for genre in range(user % 2, 40, 2)})
+    assert len({(row.userid % 2, row.segment) for row in rows}) == len({row.segment for row in rows}) == 2
+    assert [row.distance for row in rows] == pytest.approx([0] * 6, abs=1e-7)
 
 
 def daily_listeners(folder):
@@ -151,6 +166,20 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark,
     assert {row[:2]: row.forecast for row in blind} == pytest.approx({row[:2]: row.forecast for row in rows})
 
 
+def test_plays_of_any_age_move_the_forecast_and_old_ones_less(spark):
+    first = date(2024, 2, 1)
+
+    def forecast_after_a_rush(days_ago):
+        plays = [(0, age) for age in range(1, 500)] + [(user, days_ago) for user in range(1, 200) if days_ago]
+        rows = [(user, first - timedelta(age), "pop") for user, age in plays]
+        listening = frame(spark, rows, "userid int, playdate date, genre string")
+        return forecast.forecast_daily_listeners(listening, first, first).first().forecast
+
+    steady, old, recent = map(forecast_after_a_rush, (None, 420, 7))
+    assert steady == pytest.approx(1)
+    assert 1e-3 < abs(old - steady) < abs(recent - steady)
+
+
 def test_every_played_artist_gets_one_of_the_known_genres(spark, awkward_dir):
     stored = dict(sql_rows(awkward_dir, f"SELECT DISTINCT artistid, genre FROM ({WITH_GENRE})"))
     rows = queries.infer_artist_genre(spark, awkward_dir).collect()

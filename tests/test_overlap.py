@@ -60,7 +60,7 @@ def test_similar_items_are_found_among_sets_far_larger_than_sketches_and_slices(
     sets = {item: members for item, members in members_of(links).items() if len(members) >= 10}
     truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
 
-    search = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15, light_limit=25)
+    search = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15)
     found = {(row.item, row.other): row.similarity for row in search.pairs(frame(spark, links, LINKS)).collect()}
     assert found == pytest.approx({pair: truth[pair] for pair in found})
     assert min(found.values()) >= 0.1
@@ -71,5 +71,5 @@ def test_similar_items_are_found_among_sets_far_larger_than_sketches_and_slices(
 
 def test_small_sets_that_share_only_heavy_members_are_found(spark):
     links = [(item, member) for item in range(8) for member in [-1, -2, -3, *range(10 * item, 10 * item + 7)]]
-    search = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15, light_limit=2)
+    search = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15)
     assert bag(search.pairs(frame(spark, links, LINKS))) == bag((*pair, 3 / 17) for pair in combinations(range(8), 2))
