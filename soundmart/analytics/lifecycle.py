@@ -34,12 +34,13 @@ def listener_conversion(plays: DataFrame, payments: DataFrame, quick_days: int =
 def payer_survival(fees: DataFrame, as_of: date) -> DataFrame:
     """Per plan that payers start on, the share of them who pay for more than so many `months` in a row.
 
-    This is the Kaplan-Meier estimate. A payer whose run reaches the month before `as_of` may yet go on, and so counts
-    as `at_risk` up to there but not as `stopped`.
+    This is the Kaplan-Meier estimate. A payer whose run reaches the month before `as_of` may yet go on, so of a run of
+    m months it is known only that it outlasted m - 1. That is how far such a payer is `at_risk`.
     """
     runs = _first_runs(fees.where(F.col("startdate") <= as_of))
     has_stopped = F.col("last_month") < month_number(F.lit(as_of)) - 1
-    lengths = runs.groupBy("first_plan_id", "months").agg(
+    decided = runs.withColumn("months", F.col("months") - (~has_stopped).cast("int")).where("months > 0")
+    lengths = decided.groupBy("first_plan_id", "months").agg(
         F.count("*").alias("payers"), F.count_if(has_stopped).alias("stopped")
     )
     by_plan = Window.partitionBy("first_plan_id")
@@ -52,17 +53,20 @@ def subscription_renewals(subscriptions: DataFrame, as_of: date, grace_days: int
     """Each month's `expiries` before `as_of`, that is, the days on which one of a user's terms ended.
 
     An expiry is `renewed` if the user is still covered on the next day, `won_back` if they are again after at most
-    `grace_days` without cover, and otherwise `lapsed`.
+    `grace_days` without cover, and otherwise `lapsed`, or `pending` while they can still be won back. Terms that start
+    after `as_of` are not known yet.
     """
-    expiries = valid_terms(subscriptions).where(F.col("end_date") < as_of).select("user_id", "end_date").distinct()
+    begun = subscriptions.where(F.col("start_date") <= as_of)
+    expiries = valid_terms(begun).where(F.col("end_date") < as_of).select("user_id", "end_date").distinct()
     next_gap = F.lead("gap_days").over(Window.partitionBy("user_id").orderBy("start_date"))
-    outcome = F.when(next_gap <= grace_days, "won_back").otherwise("lapsed").alias("outcome")
-    breaks = subscription_coverage(subscriptions).select("user_id", "end_date", outcome)
+    in_grace = F.datediff(F.lit(as_of), "end_date") <= grace_days
+    outcome = F.when(next_gap <= grace_days, "won_back").when(in_grace, "pending").otherwise("lapsed")
+    breaks = subscription_coverage(begun).select("user_id", "end_date", outcome.alias("outcome"))
     by_month = expiries.join(breaks, ["user_id", "end_date"], "left").groupBy(*year_and_month("end_date"))
     return by_month.agg(
         F.count("*").alias("expiries"),
         F.count_if(F.isnull("outcome")).alias("renewed"),
-        *(F.count_if(F.col("outcome") == name).alias(name) for name in ("won_back", "lapsed")),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in ("won_back", "lapsed", "pending")),
     )
 
 

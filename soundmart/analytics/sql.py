@@ -169,15 +169,15 @@ ends AS (
     WHERE NOT EXISTS (FROM paid n WHERE n.user_id = p.user_id AND n.number = p.number + 1) GROUP BY user_id
 ),
 runs AS (
-    SELECT first(plan_id ORDER BY number, payment_id) AS first_plan_id, last_number - min(number) + 1 AS months,
-           last_number < 2024 * 12 + 2 AS has_stopped
+    SELECT first(plan_id ORDER BY number, payment_id) AS first_plan_id, last_number < 2024 * 12 + 2 AS has_stopped,
+           last_number - min(number) + has_stopped::INT AS months
     FROM paid JOIN ends USING (user_id) GROUP BY user_id, last_number
 ),
 steps AS (
     SELECT first_plan_id, months::BIGINT AS months,
            (SELECT count(*) FROM runs o WHERE o.first_plan_id = r.first_plan_id AND o.months >= r.months) AS at_risk,
            count(*) FILTER (has_stopped) AS stopped
-    FROM runs r GROUP BY r.first_plan_id, r.months
+    FROM runs r WHERE r.months > 0 GROUP BY r.first_plan_id, r.months
 )
 SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY first_plan_id ORDER BY months) AS survival FROM steps
 """
@@ -186,13 +186,15 @@ SUBSCRIPTION_RENEWALS = f"""
 WITH {_TERMS},
 expiries AS (
     SELECT DISTINCT user_id, end_date, (
-        SELECT min(n.start_date) - t.end_date - 1 FROM terms n WHERE n.user_id = t.user_id AND n.end_date > t.end_date
+        SELECT min(n.start_date) - t.end_date - 1 FROM terms n
+        WHERE n.user_id = t.user_id AND n.end_date > t.end_date AND n.start_date <= DATE '2024-03-01'
     ) AS gap
     FROM terms t WHERE end_date < DATE '2024-03-01'
 )
 SELECT year(end_date)::INT AS year, month(end_date)::INT AS month, count(*) AS expiries,
        count(*) FILTER (gap <= 0) AS renewed, count(*) FILTER (gap BETWEEN 1 AND 30) AS won_back,
-       count(*) FILTER (gap IS NULL OR gap > 30) AS lapsed
+       count(*) FILTER (gap > 30 OR gap IS NULL AND end_date + 30 < DATE '2024-03-01') AS lapsed,
+       count(*) FILTER (gap IS NULL AND end_date + 30 >= DATE '2024-03-01') AS pending
 FROM expiries GROUP BY ALL
 """
 
