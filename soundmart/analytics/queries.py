@@ -17,7 +17,7 @@ from soundmart.star.listening import (
     heard_plays,
     monthly_activity,
     of_known_tracks,
-    played_in,
+    played_between,
     track_genres,
     with_artist,
     with_listening_time,
@@ -126,7 +126,7 @@ def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_year_in_review(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each user's year: time listened, active days, favourite track and artist, and rank."""
     plays, tracks, users = read_tables(spark, data_dir, PLAYS, TRACKS, USERS)
-    heard = heard_plays(played_in(plays, year))
+    heard = heard_plays(played_between(plays, date(year, 1, 1), date(year, 12, 31)))
     return audience.year_in_review(with_listening_time(heard, tracks, "artistid"), users)
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from soundmart import commands, registry
-from soundmart.defaults import REPORT_YEAR
+from soundmart.defaults import REPORT_END, REPORT_START
 from soundmart.session import build_session
 from soundmart.tables import SNAPSHOT_TABLES
 
@@ -19,6 +19,7 @@ COMMANDS = (
     commands.generate,
     commands.attach,
     commands.ingest,
+    commands.stage,
     commands.upsert,
     commands.replay,
     commands.load_star,
@@ -26,9 +27,13 @@ COMMANDS = (
     commands.merge_plays,
     commands.merge_emails,
     commands.refresh_dimensions,
+    commands.merge_payments,
     commands.publish_reports,
+    commands.top_tracks,
+    commands.audit,
     commands.refresh,
     commands.export,
+    commands.changes,
     commands.extract,
     commands.stream,
     commands.query,
@@ -47,22 +52,20 @@ _POSITIONALS = {
 }
 _OPTIONS = {
     "delivery": {"required": True, "help": "folder of CSV files, each named after its table"},
+    "since": {"required": True, "help": "folder of an earlier CSV export"},
     "snapshot": {"required": True, "help": "folder with a <table>.parquet file or folder for each table"},
     "source": {"required": True, "help": "store, snapshot or JDBC URL to read"},
     "target": {"required": True, "help": "store to write; insert-only loads also take a JDBC URL"},
     "output": {"required": True, "help": "folder to write"},
     "warehouse": {"required": True, "help": "folder of the operational, star and reports stores"},
     "calls": {"required": True, "help": "Parquet file or folder of routine calls"},
-    "batch": {"required": True, "help": "Parquet file or folder of plays"},
+    "batch": {"required": True, "help": "Parquet file or folder of the new rows"},
     "as_of": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
-    "year": {"type": int, "default": REPORT_YEAR, "help": "year of the top tracks (default: %(default)s)"},
+    "start": {"type": date.fromisoformat, "default": REPORT_START, "help": "top tracks from (default: %(default)s)"},
+    "end": {"type": date.fromisoformat, "default": REPORT_END, "help": "top tracks up to (default: %(default)s)"},
+    "limit": {"type": int, "default": 10, "help": "number of tracks (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "fail a table's load if any of its records is refused"},
     "by_name": {"action": "store_true", "help": "bind fields by the files' headers rather than by position"},
-    "multiline": {
-        "action": argparse.BooleanOptionalAction,
-        "default": True,
-        "help": "allow line breaks in quoted fields; without them, large files are read by many tasks",
-    },
     "tables": {
         "nargs": "+",
         "choices": registry.TABLES,

@@ -1,6 +1,6 @@
 """One function per command. Each takes locations and dates, runs a job, and returns its report if it has one.
 
-A location is a JDBC URL, the root of a table store, or, for reading only, the folder of a Parquet snapshot.
+A location is a JDBC URL, the root of a table store, or, for reading only, a Parquet snapshot or published reports.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart import registry
 from soundmart.operators.joins import union_all
-from soundmart.plans import etl, increments, publish, transfer
+from soundmart.plans import changes as change_feed
+from soundmart.plans import etl, increments, late_payments, publish, transfer
 from soundmart.plans import ingest as ingestion
 from soundmart.plans.refresh import Warehouse, refresh_warehouse
+from soundmart.quality.keys import WAREHOUSE_KEYS, audit_keys
 from soundmart.routines.replay import replay_calls
 from soundmart.schema import BIGINT, TEXT, Table
 from soundmart.sources.base import Source, Target
-from soundmart.sources.csv_files import CsvStore, read_deliveries
+from soundmart.sources.csv_files import CsvExport, read_deliveries
 from soundmart.sources.database import Database
 from soundmart.sources.files import Location
+from soundmart.sources.publication import Publication
 from soundmart.sources.sample import Sample
 from soundmart.sources.snapshot import Snapshot
 from soundmart.sources.store import TableStore
@@ -55,7 +58,7 @@ def generate(spark: SparkSession, output: str, scale: float, seed: int) -> None:
     """Write made-up CSV files for the nine operational tables, and plays as Parquet."""
     sample = Sample(spark, scale, seed)
     sample.read(PLAYS).write.parquet(Snapshot(spark, output).path(PLAYS))
-    transfer.export_csv(sample, CsvStore(spark, output), DELIVERED_TABLES)
+    transfer.export_csv(sample, CsvExport(spark, output), DELIVERED_TABLES)
 
 
 def attach(spark: SparkSession, snapshot: str, target: str) -> None:
@@ -67,18 +70,24 @@ def attach(spark: SparkSession, snapshot: str, target: str) -> None:
     TableStore(spark, target).attach(files, *present)
 
 
-def ingest(spark: SparkSession, delivery: str, target: str, strict: bool, by_name: bool, multiline: bool) -> DataFrame:
+def ingest(spark: SparkSession, delivery: str, target: str, strict: bool, by_name: bool) -> DataFrame:
     """Load delivered CSV files into the operational tables, adding only new keys."""
-    deliveries = read_deliveries(spark, delivery, multiline, with_headers=by_name)
+    deliveries = read_deliveries(spark, delivery, with_headers=by_name)
     return ingestion.ingest(deliveries, _open_target(spark, target), strict, by_name)
 
 
-def upsert(spark: SparkSession, delivery: str, target: str, by_name: bool, multiline: bool) -> DataFrame | None:
+def stage(spark: SparkSession, delivery: str, target: str, by_name: bool) -> DataFrame:
+    """Read delivered CSV files all or nothing into staging tables, and list their unfit values in `bad_values`."""
+    deliveries = read_deliveries(spark, delivery, with_headers=by_name)
+    return ingestion.stage_whole_files(deliveries, TableStore(spark, target), by_name).orderBy(F.desc("bad_records"))
+
+
+def upsert(spark: SparkSession, delivery: str, target: str, by_name: bool) -> DataFrame | None:
     """Merge delivered CSV files into the operational tables. A key's last record in the last file by name wins."""
     store, order = TableStore(spark, target), ("file_name", "record_id")
     actions = [
         ingestion.upsert(records, store, table, by_name, order).select(F.lit(table.name).alias("table_name"), "action")
-        for table, records in read_deliveries(spark, delivery, multiline, with_headers=by_name).items()
+        for table, records in read_deliveries(spark, delivery, with_headers=by_name).items()
     ]
     return _counts(union_all(actions), "table_name", "action") if actions else None
 
@@ -118,33 +127,50 @@ def refresh_dimensions(spark: SparkSession, source: str, target: str) -> DataFra
     return _counts(changes, "table_name", "action")
 
 
-def publish_reports(spark: SparkSession, source: str, output: str, year: int) -> DataFrame:
+def merge_payments(spark: SparkSession, batch: str, source: str, target: str, as_of: date) -> DataFrame:
+    """Merge a Parquet batch of late-booked payments into a loaded star, and list the plays whose version changes."""
+    late = _read_feed(spark, PAYMENTS, batch)
+    return late_payments.merge_late_payments(TableStore(spark, target), _open_source(spark, source), late, as_of)
+
+
+def publish_reports(spark: SparkSession, source: str, output: str, start: date, end: date) -> DataFrame:
     """Write the eight standard reports from a stored star, replacing the earlier ones."""
-    reports = TableStore(spark, output)
-    publish.publish_reports(_open_source(spark, source), reports, year)
+    reports = Publication(spark, output)
+    publish.publish_reports(_open_source(spark, source), reports, start, end)
     return publish.control_totals(reports)
 
 
+def top_tracks(spark: SparkSession, source: str, start: date, end: date, limit: int) -> DataFrame:
+    """List the most played tracks of a stored star in any range of days."""
+    return publish.top_tracks(_open_source(spark, source), start, end, limit)
+
+
+def audit(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+    """Check every primary and foreign key of a stored warehouse, and write the offending values."""
+    stored = Warehouse(spark, warehouse).stored({key.table for key in WAREHOUSE_KEYS})
+    return audit_keys(stored, Publication(spark, output))
+
+
 def refresh(
-    spark: SparkSession,
-    delivery: str,
-    warehouse: str,
-    as_of: date,
-    year: int,
-    strict: bool,
-    by_name: bool,
-    multiline: bool,
+    spark: SparkSession, delivery: str, warehouse: str, as_of: date, start: date, end: date, strict: bool, by_name: bool
 ) -> DataFrame:
     """Run the whole chain: ingest CSV files, load the star and publish the reports."""
     stores = Warehouse(spark, warehouse)
-    deliveries = read_deliveries(spark, delivery, multiline, with_headers=by_name)
-    refresh_warehouse(deliveries, stores, as_of, year, strict, by_name)
+    deliveries = read_deliveries(spark, delivery, with_headers=by_name)
+    refresh_warehouse(deliveries, stores, as_of, start, end, strict, by_name)
     return publish.control_totals(stores.reports)
 
 
 def export(spark: SparkSession, source: str, output: str, tables: Sequence[str]) -> None:
-    """Write tables as CSV files that `ingest` reads back without loss, replacing the earlier export."""
-    transfer.export_csv(_open_source(spark, source), CsvStore(spark, output), _declared(tables))
+    """Write tables as CSV files in the form that `ingest` reads, replacing the earlier export."""
+    transfer.export_csv(_open_source(spark, source), CsvExport(spark, output), _declared(tables))
+
+
+def changes(spark: SparkSession, since: str, source: str, output: str, tables: Sequence[str]) -> DataFrame:
+    """Write the rows that were added, changed or deleted since a CSV export, with their old and new values."""
+    old, new = read_deliveries(spark, since), _open_source(spark, source)
+    feed = change_feed.publish_changes(old, new, Publication(spark, output), _declared(tables))
+    return _counts(feed, "table_name", "change")
 
 
 def extract(spark: SparkSession, source: str, target: str, tables: Sequence[str]) -> DataFrame:
@@ -187,7 +213,7 @@ def compact(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Merge the small folders that appends have added to a table, and list those that are no longer used."""
     store = TableStore(spark, target)
     if changelog := registry.CHANGELOGS.get(table):
-        changelog.compact(store)
+        changelog.table.drop_dead_revisions(store)
     else:
         store.compact(registry.TABLES[table])
     unused = store.unused_paths(changelog.table if changelog else registry.TABLES[table])
@@ -235,8 +261,10 @@ def _open_source(spark: SparkSession, location: str) -> Source:
     """A store is pinned to its current commit. A mistyped one is taken for a snapshot, and so fails when it is read."""
     if location.startswith("jdbc:"):
         return _open_database(spark, location)
-    store = TableStore(spark, location)
-    return store.begin() if store.exists() else Snapshot(spark, location)
+    store, published = TableStore(spark, location), Publication(spark, location)
+    if store.exists():
+        return store.begin()
+    return published if published.exists() else Snapshot(spark, location)
 
 
 def _open_target(spark: SparkSession, location: str) -> Target:

@@ -13,7 +13,7 @@ from soundmart.functions.durations import CLOCK_PATTERN
 from soundmart.schema import BIGINT, CLOCK, DATE, INT, MONEY, Domain
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 # How the values of each domain must be written.
@@ -27,7 +27,7 @@ _WRITTEN_FORMS = {
 
 
 def is_well_formed(record: Column) -> Column:
-    """Whether every quote of the record opens, closes or is doubled within a field, and line breaks are quoted."""
+    """Whether every quote of the record opens, closes or is doubled within a field, and line feeds are quoted."""
     return record.rlike(_RECORD)
 
 

@@ -6,6 +6,8 @@ import string
 from functools import reduce
 from operator import or_
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def login_form(text: str) -> Column:
 def too_long(table: Table, *columns: str) -> Column:
     """Whether any of the columns holds more code points than `table` allows it. Null text fits."""
     return is_true(reduce(or_, (F.length(name) > table.domains[name].max_length for name in columns)))
+
+
+def key_text(columns: Iterable[str]) -> Column:
+    """A key's values as one text, with `|` between them and null spelled out."""
+    return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in columns))

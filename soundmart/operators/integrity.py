@@ -19,9 +19,9 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return without_nulls(_counted(rows, key).withColumn("problem", problem), "problem")
 
 
-def missing_parents(child: DataFrame, foreign: ForeignKey, parent: DataFrame) -> DataFrame:
+def missing_parents(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """The foreign key values that `parent` lacks, with their `row_count`. A value with a null in it passes."""
-    return lookup(_counted(without_nulls(child, *foreign.columns), foreign.columns), parent, foreign.on, "anti")
+    return lookup(_counted(without_nulls(child, *on), list(on)), parent, on, "anti")
 
 
 def flag_orphans(rows: DataFrame, parents: Mapping[ForeignKey, DataFrame], flag: str, spread_by: Spread) -> DataFrame:

@@ -62,19 +62,6 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: JoinColumns, flag: str,
     return lookup(rows, marked, on, spread_by=spread_by).withColumn(flag, F.isnotnull(flag))
 
 
-def within_range(stored: DataFrame, column: str, batch: DataFrame, *bounds: str | Column) -> DataFrame:
-    """The stored rows whose `column` lies from the lowest to the highest value that `bounds` take in a batch.
-
-    The two ends are looked up first, so that the file reader can skip the rest of the table's history. They pass
-    through as text, since Spark's dates reach further than Python's.
-    """
-    if stored.isEmpty():
-        return stored
-    values = batch.select(F.explode(F.array(*bounds)).alias("value"))
-    ends = values.agg(F.min("value").cast("string"), F.max("value").cast("string")).first()
-    return stored.where(F.col(column).between(*(F.lit(end).cast(stored.schema[column].dataType) for end in ends)))
-
-
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all the columns. Unlike `dropna`, this filter reaches the Parquet reader."""
     return rows.where(none_null(columns))

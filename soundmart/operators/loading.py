@@ -12,12 +12,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from soundmart.functions.nulls import any_null
 from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
+from soundmart.operators.skew import HotKeys
 from soundmart.schema import ForeignKey, Table
 from soundmart.scratch import staged
 from soundmart.session import run_concurrently
@@ -79,9 +80,10 @@ def judge(
     Rows from outside may repeat one key any number of times, and need a `row_id` by which to spread those. Built rows
     have distinct keys, so their join with the stored ones may reuse an earlier shuffle.
     """
-    rows = flag_orphans(rows, parents, "_orphan", spread_by=row_id or table.key[0])
+    hot = HotKeys(rows, table.key, *(foreign.columns for foreign in parents), spread_by=row_id or table.key[0])
+    rows = flag_orphans(rows, parents, "_orphan", hot)
     if row_id:
-        flagged = flag_matches(rows, stored, table.key, "_stored", spread_by=row_id)
+        flagged = flag_matches(rows, stored, table.key, "_stored", hot)
     else:
         flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
     outcome = (
@@ -130,15 +132,24 @@ class ScreenedBatch:
 def screened(judged: DataFrame, unique: Sequence[str] = ()) -> Iterator[ScreenedBatch]:
     """Stage judged rows for the block, and refuse all those that share a new value of the `unique` columns.
 
-    Rows that are already stored are only counted, so they are staged without their values and take next to no room.
+    Rows that are already stored are only counted on their way, and are not staged.
     """
-    is_new = F.col("outcome") != ALREADY_STORED
-    values = {name: F.when(is_new, F.col(name)) for name in judged.columns if name != "outcome"}
-    with staged(judged.withColumns(values)) as rows:
-        if unique:
-            yield _refusing_repeats(rows, unique)
+    is_new, seen = F.col("outcome") != ALREADY_STORED, Observation()
+    counted = judged.observe(seen, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("stored"))
+    with staged(counted.where(is_new)) as rows:
+        outcomes = +Counter({ALREADY_STORED: seen.get["stored"]})
+        if seen.get["new"]:
+            outcomes += tally(_outcomes_by_key(rows, unique) if unique else rows.withColumn("count", F.lit(1)))
+        if outcomes[REPEATED_KEY]:
+            with staged(key_violations(rows.where(_competes()), unique)) as repeated:
+                yield ScreenedBatch(_refusing(rows, repeated, unique), outcomes)
         else:
-            yield ScreenedBatch(rows, _tally(rows.groupBy("outcome").count()))
+            yield ScreenedBatch(rows, outcomes)
+
+
+def tally(counted: DataFrame) -> Counter[str]:
+    """The total `count` of each `outcome`."""
+    return Counter(dict(counted.groupBy("outcome").sum("count").collect()))
 
 
 def refusals(outcomes: Counter[str]) -> Counter[str]:
@@ -156,20 +167,19 @@ def _unstored(target: Target, table: Table, rows: DataFrame, key: Sequence[str])
     return lookup(table.conform(rows), target.read(table).select(*key).distinct(), key, "anti", nulls_match=True)
 
 
-def _refusing_repeats(rows: DataFrame, key: Sequence[str]) -> ScreenedBatch:
-    """Only the keys are shuffled for counting. The rows are joined with the repeated ones, if there are any."""
-    competes = F.col("outcome").isin(INSERTED, ORPHAN)
-    rivals, settled = rows.where(competes), rows.where(~competes)
-    key_outcome = F.when(F.count("*") > 1, REPEATED_KEY).when(F.some(F.col("outcome") == ORPHAN), ORPHAN)
-    per_key = rivals.groupBy(*key).agg(key_outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
-    outcomes = _tally(union_all([per_key, settled.withColumn("count", F.lit(1))]).groupBy("outcome").sum("count"))
+def _competes() -> Column:
+    return F.col("outcome").isin(INSERTED, ORPHAN)
+
 
-    if outcomes[REPEATED_KEY]:
-        flagged = flag_matches(rivals, key_violations(rivals, key), key, "_repeated")
-        outcome = F.when(F.col("_repeated"), REPEATED_KEY).otherwise(F.col("outcome"))
-        rows = flagged.withColumn("outcome", outcome).drop("_repeated").unionByName(settled)
-    return ScreenedBatch(rows, outcomes)
+def _outcomes_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `count` of rows with each final `outcome`, in parts. Only the keys are shuffled."""
+    outcome = F.when(F.count("*") > 1, REPEATED_KEY).when(F.some(F.col("outcome") == ORPHAN), ORPHAN)
+    by_key = rows.where(_competes()).groupBy(*key)
+    rivals = by_key.agg(outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
+    return union_all([rivals, rows.where(~_competes()).withColumn("count", F.lit(1))])
 
 
-def _tally(counts_by_outcome: DataFrame) -> Counter[str]:
-    return Counter(dict(counts_by_outcome.collect()))
+def _refusing(rows: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    flagged = flag_matches(rows, repeated, key, "_repeated")
+    outcome = F.when(F.col("_repeated") & _competes(), REPEATED_KEY).otherwise(F.col("outcome"))
+    return flagged.withColumn("outcome", outcome).drop("_repeated")

@@ -11,13 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from soundmart.operators.loading import ALREADY_STORED, INSERTED, load_checked, refusals
-from soundmart.plans.increments import append_to_play_fact
+from soundmart.plans.play_fact import UNDATED, UNKNOWN_TRACK, NewPlays, append_to_play_fact, unstored_plays
 from soundmart.schema import BIGINT, DATE, TEXT, Table
 from soundmart.session import run_concurrently
 from soundmart.sources.base import OpenedTables, Source, Target, row_counts
 from soundmart.star import calendar, dimensions, facts
 from soundmart.star.fees import booked_fees
-from soundmart.star.listening import dated_plays, with_listening_time
 from soundmart.tables import (
     ALBUMS,
     ARTISTS,
@@ -78,9 +77,11 @@ def load_star(source: Source, target: Target, as_of: date) -> DataFrame:
     """
     source = OpenedTables(source, MAIN_SOURCES.values())
     target.create_missing(*MAIN_SOURCES, LOAD_LOG)
-    rows_read = row_counts(source, source.tables)
-    outcomes = _load_dimensions(source, target, as_of)
-    outcomes |= _load_facts(source, target, as_of)
+    rows_read = row_counts(source, source.tables.keys() - {PLAYS})
+    with unstored_plays(source.read(PLAYS), target.read(FACT_PLAYS)) as plays:
+        rows_read[PLAYS.name] = plays.delivered
+        outcomes = _load_dimensions(source, plays, target, as_of)
+        outcomes |= _load_facts(source, plays, target, as_of)
 
     load_id, entries = uuid.uuid4().hex, []
     for table, main_source in MAIN_SOURCES.items():
@@ -93,9 +94,9 @@ def load_star(source: Source, target: Target, as_of: date) -> DataFrame:
     return report
 
 
-def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table, Counter[str]]:
-    users, tracks, plans, payments, plays = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS, PLAYS))
-    dates = calendar.activity_dates(tracks, payments, plays)
+def _load_dimensions(source: Source, plays: NewPlays, target: Target, as_of: date) -> dict[Table, Counter[str]]:
+    users, tracks, plans, payments = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS))
+    dates = calendar.activity_dates(tracks, payments, plays.dates.toDF("playdate"))
     built = {
         DIM_USER: dimensions.dim_user(users, payments, plans, as_of),
         DIM_USER_HISTORY: dimensions.dim_user_history(users, payments, plans, as_of),
@@ -106,13 +107,12 @@ def _load_dimensions(source: Source, target: Target, as_of: date) -> dict[Table,
     return run_concurrently(target.spark, loads)
 
 
-def _load_facts(source: Source, target: Target, as_of: date) -> dict[Table, Counter[str]]:
-    users, tracks, plans, payments, plays = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS, PLAYS))
+def _load_facts(source: Source, plays: NewPlays, target: Target, as_of: date) -> dict[Table, Counter[str]]:
+    users, tracks, plans, payments = map(source.read, (USERS, TRACKS, PLANS, PAYMENTS))
     origin = calendar.origin_of(target.read(DIM_TIME))
     subscriptions = facts.fact_subscription(booked_fees(payments, users, plans), origin, as_of)
-    listening = with_listening_time(dated_plays(plays), target.read(DIM_TRACK))
     loads = {
-        FACT_PLAYS: partial(append_to_play_fact, target, listening, target.read(FACT_PLAYS)),
+        FACT_PLAYS: partial(append_to_play_fact, target, plays, ignoring=(UNDATED, UNKNOWN_TRACK)),
         FACT_SUBSCRIPTION: partial(load_checked, target, FACT_SUBSCRIPTION, subscriptions),
         FACT_STREAMING: partial(load_checked, target, FACT_STREAMING, facts.fact_streaming(tracks)),
     }

@@ -9,30 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.dates import month_start
-from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import union_all, within_range, without_nulls
-from soundmart.operators.loading import append_new_keys, judge, screened
+from soundmart.operators.joins import union_all, without_nulls
+from soundmart.operators.loading import append_new_keys
 from soundmart.operators.merging import merge
+from soundmart.operators.pruning import touched
 from soundmart.plans.ledger import first_deliveries, play_ledger
+from soundmart.plans.play_fact import append_to_play_fact, unstored_plays
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Source, Target
 from soundmart.sources.store import TableStore
 from soundmart.star import calendar, dimensions, email_versions, facts
 from soundmart.star.email_versions import EMAIL_VERSIONS
-from soundmart.star.listening import (
-    activity,
-    distinct_plays,
-    join_tracks,
-    of_known_tracks,
-    track_seconds,
-    with_user_version,
-)
-from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_STREAMING, PLAYS, TO_DAY
-
-UNDATED = "undated"
-UNKNOWN_TRACK = "unknown_track"
-
-PLAY_QUARANTINE = PLAYS.quarantine()
+from soundmart.star.listening import activity, of_known_tracks
+from soundmart.tables import DIM_TIME, FACT_PLAYS, FACT_STREAMING
 
 # The plays that have been added to `fact_streaming`.
 MERGED_PLAYS = play_ledger("fact_streaming_plays", "trackid", "playcount")
@@ -44,14 +33,6 @@ def extend_calendar(target: Target, dates: DataFrame) -> int:
     return append_new_keys(target, DIM_TIME, calendar.extended(target.read(DIM_TIME), dates), DIM_TIME.key)
 
 
-def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns: str) -> DataFrame:
-    """Add each play's `listeningtime`, any other columns of its track, and as `name` any reason to refuse it."""
-    known = track_seconds(tracks, *track_columns).withColumn("track_known", F.lit(True))
-    reason = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("track_known"), UNKNOWN_TRACK)
-    judged = join_tracks(plays, known, "left").withColumns({"listeningtime": listening_time(), name: reason})
-    return judged.drop("seconds", "track_known")
-
-
 def load_play_batch(target: Target, plays: DataFrame) -> Counter[str]:
     """Append a batch of listening records to the play fact, each to the month of its `playdate`, and count outcomes.
 
@@ -59,25 +40,9 @@ def load_play_batch(target: Target, plays: DataFrame) -> Counter[str]:
     so only the batch's months are searched for stored ids, not the whole fact.
     """
     target.create_missing(FACT_PLAYS)
-    extend_calendar(target, calendar.dates_in(plays, "playdate"))
-    listening = with_refusals(distinct_plays(plays), target.read(DIM_TRACK), "outcome")
-    same_months = within_range(target.read(FACT_PLAYS), "playmonth", plays, month_start("playdate"))
-    return append_to_play_fact(target, listening, same_months)
-
-
-def append_to_play_fact(target: Target, listening: DataFrame, stored: DataFrame) -> Counter[str]:
-    """Append the plays that are not among the `stored` ones, and count the outcomes.
-
-    `listening` has one row per play, timed by its row of `dim_track`. That settles the key's uniqueness and the track,
-    and leaves the day to be checked. Only the accepted plays are tied to a user version.
-    """
-    days = target.read(DIM_TIME)
-    dated = listening.withColumns(
-        {"dateid": calendar.date_id("playdate", calendar.origin_of(days)), "playmonth": month_start("playdate")}
-    )
-    tie_to_version = partial(with_user_version, versions=target.read(DIM_USER_HISTORY))
-    with screened(judge(dated, FACT_PLAYS, stored, {TO_DAY: days})) as batch:
-        return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
+    with unstored_plays(plays, touched(target.read(FACT_PLAYS), "playmonth", plays, month_start("playdate"))) as new:
+        extend_calendar(target, new.dates)
+        return append_to_play_fact(target, new)
 
 
 def merge_plays_into_track_totals(store: TableStore, plays: DataFrame, tracks: DataFrame) -> None:

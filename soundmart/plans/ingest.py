@@ -26,7 +26,7 @@ from soundmart.operators.loading import (
 )
 from soundmart.operators.merging import UNCHANGED, merge
 from soundmart.quality.records import Deliveries, typed_rows
-from soundmart.schema import BIGINT, TEXT, Table
+from soundmart.schema import BIGINT, BOOLEAN, TEXT, Table
 from soundmart.scratch import staged
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Target, read_parents, row_counts
@@ -63,6 +63,11 @@ FILE_REPORT = Table(
         **dict.fromkeys(("records", "bad_records", "first_bad_record_id", "rows_staged"), BIGINT),
     },
 )
+BAD_VALUES = Table(
+    "bad_values",
+    {"table_name": TEXT, "file_name": TEXT, "record_id": BIGINT, "column_name": TEXT, "problem": TEXT, "value": TEXT},
+)
+_JUDGED_RECORDS = Table("records", {"file_name": TEXT, "record_id": BIGINT, "record_text": TEXT, "valid": BOOLEAN})
 
 
 def record_quarantine(table: Table) -> Table:
@@ -111,18 +116,30 @@ def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name
 def stage_whole_files(deliveries: Deliveries, staging: TableStore, by_name: bool = False) -> DataFrame:
     """Fill the staging tables with the typed rows of every file that has no bad record, and report per file.
 
-    Keys and foreign keys are not checked. The tables and the report of an earlier delivery are replaced.
+    Values that break their column's type, range or length are listed in `bad_values`. Keys and foreign keys are not
+    checked. The tables and reports of an earlier delivery are replaced.
     """
     with staging.transaction() as tables:
-        tables.truncate(FILE_REPORT, *map(staging_table, DELIVERED_TABLES))
+        tables.truncate(FILE_REPORT, BAD_VALUES, *map(staging_table, DELIVERED_TABLES))
         jobs = {table: partial(_stage_files, tables, table, records, by_name) for table, records in deliveries.items()}
         run_concurrently(staging.spark, jobs)
     return staging.read(FILE_REPORT)
 
 
+def staging_outcomes(deliveries: Deliveries, files: DataFrame, by_name: bool = False) -> DataFrame:
+    """Each record with its file and text, whether it is `valid`, and whether the report on `files` has it `staged`."""
+    typed = [_JUDGED_RECORDS.conform(typed_rows(records, table, by_name)) for table, records in deliveries.items()]
+    records = union_all([_JUDGED_RECORDS.empty(files.sparkSession), *typed])
+    verdicts = files.selectExpr("file_name", "bad_records = 0 AS staged")
+    return lookup(records, verdicts, ["file_name"], spread_by="record_id")
+
+
 def _stage_files(tables: Transaction, table: Table, records: DataFrame, by_name: bool) -> None:
     is_bad = ~F.col("valid")
-    with staged(typed_rows(records, table, by_name).drop("record_text")) as rows:
+    typed = typed_rows(records, table, by_name, with_problems=True)
+    with staged(typed.drop("record_text")) as rows:
+        problems = rows.select(F.lit(table.name).alias("table_name"), "file_name", "record_id", F.inline("problems"))
+        tables.append(BAD_VALUES, problems)
         files = rows.groupBy(F.lit(table.name).alias("table_name"), "file_name").agg(
             F.count("*").alias("records"),
             F.count_if(is_bad).alias("bad_records"),

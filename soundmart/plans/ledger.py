@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import within_range
+from soundmart.operators.pruning import touched
 from soundmart.schema import DATE, Table
 from soundmart.sources.store import Transaction
 from soundmart.star.listening import distinct_plays
@@ -24,5 +24,5 @@ def first_deliveries(tables: Transaction, ledger: Table, batch: DataFrame) -> Da
     A copy still bears the time of the first arrival, so only those days of the ledger are searched.
     """
     dated = batch.withColumn("received_on", F.to_date("received_at"))
-    seen = within_range(tables.read(ledger), "received_on", dated, "received_on")
+    seen = touched(tables.read(ledger), "received_on", dated, "received_on")
     return tables.append(ledger, distinct_plays(ledger.conform(dated)).join(seen, "playid", "anti"))

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.defaults import REPORT_YEAR
+from soundmart.defaults import REPORT_END, REPORT_START
 from soundmart.functions.aggregates import sum_or_zero
 from soundmart.operators.joins import lookup, union_all
 from soundmart.reports import standard
 from soundmart.schema import BIGINT, INT, MONEY_TOTAL, TEXT, Table
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Source
-from soundmart.sources.store import TableStore
-from soundmart.star.listening import played_in
-from soundmart.tables import DIM_ARTIST, DIM_PLAN, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_SUBSCRIPTION
+from soundmart.sources.publication import Publication
+from soundmart.tables import DIM_ARTIST, DIM_PLAN, DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, FACT_SUBSCRIPTION
 
 # The last column of each report is its main measure.
 _MONTH = {"year": INT, "month": INT}
@@ -44,10 +44,17 @@ REPORTS = (
 )
 
 
-def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YEAR) -> None:
-    """Compute the reports from the star tables alone and write each to its own folder. `year` is for the top tracks.
+def top_tracks(warehouse: Source, start: date, end: date, k: int = 10) -> DataFrame:
+    """The `k` most played tracks of a stored star from the day `start` to the day `end`. Only their months are read."""
+    months = warehouse.read(FACT_PLAYS).where(F.col("playmonth").between(start.replace(day=1), end))
+    days = warehouse.read(DIM_TIME).where(F.col("date").between(start, end))
+    return standard.top_tracks(months.join(F.broadcast(days), "dateid", "semi"), warehouse.read(DIM_TRACK), k)
 
-    All eight replace their earlier versions in one commit, so readers never see a half-written or mixed set.
+
+def publish_reports(warehouse: Source, output: Publication, start: date = REPORT_START, end: date = REPORT_END) -> None:
+    """Compute the reports from the star tables alone and write each to its own folder.
+
+    They replace their earlier versions only once all eight are complete. `start` and `end` are for the top tracks.
     """
     plays, fees, tracks, artists = map(warehouse.read, (FACT_PLAYS, FACT_SUBSCRIPTION, DIM_TRACK, DIM_ARTIST))
     # No report looks at anything finer than a month, so the partition column stands in for a join with the calendar.
@@ -57,17 +64,16 @@ def publish_reports(warehouse: Source, output: TableStore, year: int = REPORT_YE
         REVENUE_BY_ARTIST: standard.revenue_by_artist(paid, tracks, artists),
         ARTIST_TREND: standard.artist_trend(listening, tracks, artists),
         MONTHLY_ENGAGEMENT: standard.monthly_engagement(listening),
-        TOP_TRACKS: standard.top_tracks(played_in(listening, year), tracks),
+        TOP_TRACKS: top_tracks(warehouse, start, end),
         MONTHLY_REVENUE: standard.monthly_revenue(fees),
         PLAN_PERFORMANCE: standard.plan_performance(fees, warehouse.read(DIM_PLAN)),
         USER_GROWTH: standard.user_growth(warehouse.read(DIM_USER_HISTORY)),
     }
-    with output.transaction() as tables:
-        writes = {report: partial(tables.replace, report, rows) for report, rows in reports.items()}
-        run_concurrently(output.spark, writes)
+    with output.release() as draft:
+        run_concurrently(output.spark, {report: partial(draft.write, report, rows) for report, rows in reports.items()})
         # The engagement report has counted the same listeners, which saves a pass over the plays.
-        engagement = tables.read(MONTHLY_ENGAGEMENT)
-        tables.replace(MONTHLY_ACTIVE_USERS, engagement.withColumnRenamed("activeusers", "monthlyactiveusers"))
+        engagement = draft.read(MONTHLY_ENGAGEMENT)
+        draft.write(MONTHLY_ACTIVE_USERS, engagement.withColumnRenamed("activeusers", "monthlyactiveusers"))
 
 
 def control_totals(output: Source) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from soundmart.defaults import AS_OF
 from soundmart.operators.joins import flag_matches
 from soundmart.plans import etl, increments, ingest, publish, refresh, transfer
-from soundmart.quality.records import records_for, sorted_by_table
+from soundmart.quality.records import by_table, records_for
 from soundmart.schema import BIGINT, TEXT, Table
 from soundmart.scratch import scratch_folder
 from soundmart.sources.base import row_counts
-from soundmart.sources.csv_files import CsvStore
+from soundmart.sources.csv_files import CsvExport
 from soundmart.sources.snapshot import Snapshot, read_tables
 from soundmart.sources.store import scratch_clone, scratch_store
 from soundmart.star import facts
@@ -38,14 +38,12 @@ _GROWTH = Table("growth", {"table_name": TEXT, "rows_inserted": BIGINT, "rows_in
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered records into the operational tables, and count each table's outcomes."""
     snapshot = Snapshot(spark, data_dir)
-    with sorted_by_table(snapshot.read(CSV_RECORDS)) as deliveries:
-        return ingest.ingest(deliveries, scratch_clone(snapshot, *SNAPSHOT_TABLES))
+    return ingest.ingest(by_table(snapshot.read(CSV_RECORDS)), scratch_clone(snapshot, *SNAPSHOT_TABLES))
 
 
 def read_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered files all or nothing, and count each file's good and bad records."""
-    with sorted_by_table(Snapshot(spark, data_dir).read(CSV_RECORDS)) as deliveries:
-        return ingest.stage_whole_files(deliveries, scratch_store(spark))
+    return ingest.stage_whole_files(by_table(Snapshot(spark, data_dir).read(CSV_RECORDS)), scratch_store(spark))
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +109,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     """Run the chain from delivered records to reports, and give the published plan report."""
     snapshot, warehouse = Snapshot(spark, data_dir), refresh.Warehouse(spark, scratch_folder(spark))
     warehouse.operational.attach(snapshot, *SNAPSHOT_TABLES, PLAYS)
-    with sorted_by_table(snapshot.read(CSV_RECORDS)) as deliveries:
-        refresh.refresh_warehouse(deliveries, warehouse, as_of)
+    refresh.refresh_warehouse(by_table(snapshot.read(CSV_RECORDS)), warehouse, as_of)
     return warehouse.reports.read(publish.PLAN_PERFORMANCE)
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the operational tables as CSV, and give the tracks as read back from the files."""
-    export = CsvStore(spark, scratch_folder(spark))
+    export = CsvExport(spark, scratch_folder(spark))
     transfer.export_csv(Snapshot(spark, data_dir), export, SNAPSHOT_TABLES)
     return export.read(TRACKS)

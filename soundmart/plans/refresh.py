@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from soundmart.defaults import REPORT_YEAR
+from soundmart.defaults import REPORT_END, REPORT_START
 from soundmart.plans.etl import load_star
 from soundmart.plans.ingest import ingest
 from soundmart.plans.publish import publish_reports
 from soundmart.quality.records import Deliveries
+from soundmart.schema import Table
+from soundmart.sources.publication import Publication
 from soundmart.sources.store import TableStore
 
 
 class Warehouse:
-    """The three stores under one warehouse root."""
+    """The operational tables, the star and the reports under one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.operational = TableStore(spark, f"{root}/operational")
         self.star = TableStore(spark, f"{root}/star")
-        self.reports = TableStore(spark, f"{root}/reports")
+        self.reports = Publication(spark, f"{root}/reports")
+
+    def stored(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        """The rows of those of the tables that one of the two stores has, as they are now."""
+        stores = (self.operational.begin(), self.star.begin())
+        return {table: store.read(table) for table in tables for store in stores if store.has(table)}
 
 
 def refresh_warehouse(
     deliveries: Deliveries,
     warehouse: Warehouse,
     as_of: date,
-    year: int = REPORT_YEAR,
+    start: date = REPORT_START,
+    end: date = REPORT_END,
     strict: bool = False,
     by_name: bool = False,
 ) -> None:
@@ -37,4 +46,4 @@ def refresh_warehouse(
     """
     ingest(deliveries, warehouse.operational, strict, by_name)
     load_star(warehouse.operational.begin(), warehouse.star, as_of)
-    publish_reports(warehouse.star.begin(), warehouse.reports, year)
+    publish_reports(warehouse.star.begin(), warehouse.reports, start, end)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.functions.csv_text import split_fields, value_problem
+from soundmart.functions.text import key_text
 from soundmart.operators.integrity import key_violations, missing_parents
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.schema import INT, TEXT, ForeignKey, Table
@@ -43,9 +44,8 @@ def check_primary_keys(source: Source, keys: Mapping[Table, Sequence[str]]) -> D
     """Every null or repeated value of the given keys, written as one `key_text` with `|` between its parts."""
 
     def findings(table: Table, key: Sequence[str]) -> DataFrame:
-        parts = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in key)
         return key_violations(source.read(table), key).select(
-            F.lit(table.name).alias("table_name"), F.concat_ws("|", *parts).alias("key_text"), "problem", "row_count"
+            F.lit(table.name).alias("table_name"), key_text(key).alias("key_text"), "problem", "row_count"
         )
 
     return union_all(findings(table, key) for table, key in keys.items())
@@ -56,7 +56,7 @@ def check_foreign_keys(source: Source, tables: Iterable[Table]) -> DataFrame:
 
     def findings(table: Table, foreign: ForeignKey) -> DataFrame:
         (column,) = foreign.columns
-        return missing_parents(source.read(table), foreign, source.read(foreign.parent)).select(
+        return missing_parents(source.read(table), source.read(foreign.parent), foreign.on).select(
             F.lit(table.name).alias("child_table"),
             F.lit(column).alias("child_column"),
             F.col(column).alias("missing_id"),

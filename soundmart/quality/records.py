@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.functions.csv_text import parse_value, split_fields
+from soundmart.functions.csv_text import parse_value, split_fields, value_problem
 from soundmart.schema import Table
-from soundmart.scratch import staged
 from soundmart.tables import DELIVERED_TABLES
 
 # The delivered records of each target table.
@@ -26,20 +24,19 @@ def records_for(records: DataFrame, table: Table) -> DataFrame:
     return records.where(F.col("table_name") == table.name)
 
 
-@contextmanager
-def sorted_by_table(records: DataFrame) -> Iterator[Deliveries]:
-    """Stage a mixed feed of records by target table, so that it is scanned once rather than once per table."""
-    known = records.where(F.col("table_name").isin([table.name for table in DELIVERED_TABLES]))
-    with staged(known, "table_name") as by_table:
-        yield {table: records_for(by_table, table) for table in DELIVERED_TABLES}
+def by_table(records: DataFrame) -> Deliveries:
+    """A mixed feed of records as the deliveries of each table."""
+    return {table: records_for(records, table) for table in DELIVERED_TABLES}
 
 
-def typed_rows(records: DataFrame, table: Table, by_name: bool = False) -> DataFrame:
+def typed_rows(records: DataFrame, table: Table, by_name: bool = False, with_problems: bool = False) -> DataFrame:
     """Each record with its id, file and text, whether it is `valid`, and the table's columns, all null if it is not.
 
     A record is valid when it is well-formed CSV with the right number of fields and every value fits its domain.
     Fields bind by position, or `by_name` to the file's `header_text` in any case. Then the header must name the
     table's key, columns that it lacks are null, and names that the table lacks are ignored.
+
+    `with_problems` adds the list of `problems`: the `column_name`, `problem` and `value` of each field that is unfit.
     """
     split = records.withColumn("_fields", split_fields(F.col("record_text")))
     if by_name:
@@ -52,7 +49,17 @@ def typed_rows(records: DataFrame, table: Table, by_name: bool = False) -> DataF
     checked = typed.withColumn("valid", reduce(and_, fits, F.isnotnull("_texts")))
 
     valid = F.col("valid")
-    return checked.select(*_ORIGIN, valid, *(F.when(valid, F.col(name)).alias(name) for name in table.columns))
+    values = [F.when(valid, F.col(name)).alias(name) for name in table.columns]
+    problems = [F.when(~valid, _problems(texts, table)).alias("problems")] if with_problems else []
+    return checked.select(*_ORIGIN, valid, *values, *problems)
+
+
+def _problems(texts: Mapping[str, Column], table: Table) -> Column:
+    def judged(name: str) -> Column:
+        problem = value_problem(texts[name], table.domains[name]).alias("problem")
+        return F.struct(F.lit(name).alias("column_name"), problem, texts[name].alias("value"))
+
+    return F.filter(F.array(*map(judged, texts)), lambda field: F.isnotnull(field["problem"]))
 
 
 def _by_position(table: Table) -> Column:

@@ -2,7 +2,7 @@
 
 from soundmart.sql import CLOCK_PATTERN
 
-_FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
+_FIELD = r'"(?:[^"]|"")*"|[^",\n]*'
 
 # Rounding half away from zero depends only on the first three decimals.
 _MILLS = r"TRY_CAST(regexp_extract(value, '^[^.]*(\.[0-9]{1,3})?') AS DECIMAL(38, 3))"

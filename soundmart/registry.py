@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from soundmart import tables
 from soundmart.analytics import queries as analytics_queries
 from soundmart.models import queries as model_queries
-from soundmart.plans import etl, increments, ingest, publish, transfer
+from soundmart.plans import changes, etl, increments, ingest, play_fact, publish, transfer
 from soundmart.plans import queries as plan_queries
 from soundmart.quality import queries as quality_queries
+from soundmart.quality.keys import KEY_FINDINGS
 from soundmart.reports import queries as report_queries
 from soundmart.routines import queries as routine_queries
 from soundmart.routines.batch import CALL_OUTCOMES
@@ -55,13 +56,18 @@ TABLES = {
     for table in (
         *tables.DELIVERED_TABLES,
         *map(ingest.record_quarantine, tables.DELIVERED_TABLES),
+        *map(ingest.staging_table, tables.DELIVERED_TABLES),
+        *map(changes.change_table, tables.DELIVERED_TABLES),
+        ingest.FILE_REPORT,
+        ingest.BAD_VALUES,
+        KEY_FINDINGS,
         tables.SUBSCRIPTIONS,
         tables.PLAYS,
         CALL_OUTCOMES,
         transfer.EXTRACT_LOG,
         *tables.STAR_TABLES,
         *(table.quarantine() for table in tables.STAR_TABLES if table is not tables.FACT_PLAYS),
-        increments.PLAY_QUARANTINE,
+        play_fact.PLAY_QUARANTINE,
         increments.MERGED_PLAYS,
         EMAIL_VERSIONS,
         etl.LOAD_LOG,
@@ -85,5 +91,5 @@ TABLES = {
 
 CHANGELOGS = {
     changelog.table.name: changelog
-    for changelog in (plays.STREAKS, payments.PAID_PERIODS, likes.CALLED_PAIRS, likes.LIKE_COUNTS)
+    for changelog in (plays.STREAKS, payments.PAID_PERIODS, likes.LIKED_PAIRS, likes.STORED_FANS, likes.LIKE_COUNTS)
 }

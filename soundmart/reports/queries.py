@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from soundmart.defaults import REPORT_YEAR
+from soundmart.defaults import REPORT_END, REPORT_START
 from soundmart.operators.joins import without_nulls
 from soundmart.reports import standard
 from soundmart.scratch import materialize
@@ -16,7 +18,7 @@ from soundmart.star.listening import (
     distinct_plays,
     monthly_activity,
     of_known_tracks,
-    played_in,
+    played_between,
     with_listening_time,
     with_user_version,
 )
@@ -45,10 +47,12 @@ def monthly_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.monthly_revenue(_fees(spark, data_dir), by_plan=True)
 
 
-def top_tracks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The ten most played tracks of a year."""
+def top_tracks(
+    spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END, k: int = 10
+) -> DataFrame:
+    """The `k` most played tracks from the day `start` to the day `end`."""
     plays, tracks = read_tables(spark, data_dir, PLAYS, TRACKS)
-    return standard.top_tracks(distinct_plays(played_in(plays, year)), tracks)
+    return standard.top_tracks(distinct_plays(played_between(plays, start, end)), tracks, k)
 
 
 def revenue_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundmart.operators.joins import within_range
+from soundmart.operators.pruning import within_range
 from soundmart.routines import accounts, billing, catalog, likes, playlists
 from soundmart.routines.batch import CALL_OUTCOMES, CallBatch, is_call
 from soundmart.routines.names import UNKNOWN_ROUTINE

@@ -11,18 +11,18 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from soundmart.functions.csv_text import is_well_formed
-from soundmart.operators.joins import lookup
+from soundmart.operators.joins import lookup, union_all
 from soundmart.schema import Table
+from soundmart.sources.csv_lines import join_lines, read_lines
 from soundmart.sources.files import Location
-from soundmart.sources.store import TableStore
+from soundmart.sources.publication import Publication
 from soundmart.tables import DELIVERED_TABLES
 
 # Spark reads text equal to `nullValue` as null, which by default would swallow `""`. Unicode reserves this code point
 # for a program's internal use, and an unquoted empty field reads as null regardless.
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": chr(0xFFFF) * 3}
 
-# A file with quoted line breaks is read by one task, so written files are kept to a size that one task handles well.
+# Spark's own reader gives a file with quoted line breaks to one task, so files are kept to a size that suits one.
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -32,69 +32,48 @@ _WRITE_OPTIONS = {
 }
 
 
-class CsvStore(TableStore):
-    """A table store whose files are CSV. They are read by their declared schemas, and a bad record is an error."""
+class CsvExport(Publication):
+    """A publication whose files are CSV. They are read by their declared schemas, and a bad record is an error."""
 
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(**_READ_OPTIONS).csv(paths, multiLine=True, mode="FAILFAST")
+    def _load(self, reader: DataFrameReader, path: str) -> DataFrame:
+        return reader.options(**_READ_OPTIONS).csv(path, multiLine=True, mode="FAILFAST")
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_deliveries(
-    spark: SparkSession, folder: str, multiline: bool = True, with_headers: bool = False
-) -> dict[Table, DataFrame]:
-    """The records of each table that has files in `folder`. Binding fields by name needs them `with_headers`."""
-    deliveries = {}
-    for table, paths in find_deliveries(spark, folder).items():
-        records = read_records(spark, paths, multiline)
-        deliveries[table] = lookup(records, _header_lines(spark, paths), ["file_name"]) if with_headers else records
-    return deliveries
+def read_deliveries(spark: SparkSession, folder: str, with_headers: bool = False) -> dict[Table, DataFrame]:
+    """The unparsed records of each table that has files in `folder`. Binding fields by name needs them `with_headers`.
 
-
-def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
-    """The CSV files of each table in a delivery folder or an export.
-
-    A file or sub-folder belongs to the table that it is named after. Case, underscores and a trailing number or date
-    do not matter, so `PremiumFeatures.csv` and `premium_features_0007.csv.gz` both hold premium features.
+    A record has its `table_name` and `file_name`, its exact `record_text`, and as `record_id` its position in the file,
+    from 1. Spark's own CSV reader would quietly repair stray quotes and let an unclosed one swallow the whole file.
     """
-    export = CsvStore(spark, folder)
-    if export.exists():
-        found = {table: export.paths(table) for table in DELIVERED_TABLES}
-    else:
-        names = Location(spark, export.root).names()
-        found = {
-            table: [f"{export.root}/{name}" for name in names if _is_named_after(name, table)]
-            for table in DELIVERED_TABLES
-        }
-    return {table: paths for table, paths in found.items() if paths}
-
+    found = find_deliveries(spark, folder)
+    if not found:
+        return {}
+    lines = (read_lines(spark, paths).withColumn("table_name", F.lit(table.name)) for table, paths in found.items())
+    with_first = join_lines(union_all(lines), "table_name")
+    records = with_first.where("record_id > 0")
+    if with_headers:
+        header = F.translate("record_text", '"', "").alias("header_text")
+        headers = with_first.where("record_id = 0").select("file_name", header)
+        records = lookup(records, headers, ["file_name"], spread_by="record_id")
+    return {table: records.where(F.col("table_name") == table.name) for table in found}
 
-def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
-    """Each record's `file_name` and exact `record_text`, and a `record_id` that rises in each file.
 
-    Spark's reader only finds where records end. It would quietly repair stray quotes and change quoted line ends, so
-    it is given a schema that no record fits and hands over each one unparsed. The lines that an unclosed quote has
-    swallowed become records of their own again.
+def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
+    """The CSV files and folders of each table in a delivery folder or an export.
 
-    Without `multiline`, Spark splits a large file over many tasks, but fields may not hold line breaks.
+    A file or sub-folder belongs to the table that it is named after. Case, underscores, a trailing number or date and
+    a partition column's name do not matter, so `PremiumFeatures.csv`, `premium_features_0007.csv.gz` and
+    `table=premium_features` all hold premium features.
     """
-    reader = spark.read.options(**_READ_OPTIONS).schema("nothing boolean, unparsed string")
-    records = reader.csv(paths, multiLine=multiline, columnNameOfCorruptRecord="unparsed")
-    unparsed = F.coalesce("unparsed", F.col("nothing").cast("string"), F.lit('""'))
-    texts = F.when(is_well_formed(unparsed), F.array(unparsed)).otherwise(F.split(unparsed, r"\r?\n"))
-    named = records.select(F.col("_metadata.file_path").alias("file_name"), F.explode(texts).alias("record_text"))
-    return named.where("record_text != ''").withColumn("record_id", F.monotonically_increasing_id())
-
-
-def _header_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    first_blocks = spark.read.text(paths).where("_metadata.file_block_start = 0")
-    lines = first_blocks.select(
-        F.col("_metadata.file_path").alias("file_name"), "value", F.monotonically_increasing_id().alias("line")
-    )
-    return lines.groupBy("file_name").agg(F.translate(F.min_by("value", "line"), '"', "").alias("header_text"))
+    root = Location(spark, str(folder))
+    names = root.names()
+    found = {table: [f"{root.uri}/{name}" for name in names if _is_named_after(name, table)] for table in DELIVERED_TABLES}
+    return {table: paths for table, paths in found.items() if paths}
 
 
 def _is_named_after(name: str, table: Table) -> bool:
-    return bool(re.fullmatch(table.name.replace("_", "_?") + r"[-_0-9]*(\.csv(\.gz|\.bz2)?)?", name, re.IGNORECASE))
+    pattern = rf"(\w+=)?{table.name.replace('_', '_?')}[-_0-9]*(\.csv(\.gz|\.bz2)?)?"
+    return bool(re.fullmatch(pattern, name, re.IGNORECASE))

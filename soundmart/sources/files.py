@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -9,6 +10,11 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A name for a new folder, which sorts by the time of its making."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that HDFS and object stores work like a local disk."""
 
@@ -43,10 +49,19 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists() or not self._files.mkdirs(self._path):
             raise FileExistsError(self.uri)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Nothing at the target is ever replaced."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
     @contextmanager

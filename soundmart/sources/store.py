@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import json
 import threading
-import time
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 from soundmart.schema import Table
 from soundmart.scratch import scratch_folder
-from soundmart.sources.files import Location
+from soundmart.sources.files import Location, unique_name
 from soundmart.sources.snapshot import Snapshot
 
 SMALL_FOLDER_BYTES = 2**30
@@ -115,17 +113,18 @@ class TableStore:
         written = {f"{home.uri}/{name}" for name in home.names()} if home.exists() else set()
         return sorted(written.difference(self.paths(table)))
 
-    def compact(self, table: Table, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
-        """Merge the table's small folders into one with well-sized files. Large ones are never rewritten."""
+    def compact(self, table: Table, below_bytes: int = SMALL_FOLDER_BYTES, keep_first: bool = False) -> None:
+        """Merge the table's small folders into one with well-sized files. Large ones stay, and the oldest if asked."""
         with self.transaction() as transaction:
-            sizes = {name: Location(self.spark, self._resolve(name)).size() for name in transaction.folders(table)}
-            small = [folder for folder, size in sizes.items() if size < below_bytes]
+            folders = transaction.folders(table)
+            later = folders[1:] if keep_first else folders
+            small = [folder for folder in later if Location(self.spark, self._resolve(folder)).size() < below_bytes]
             if len(small) > 1:
                 rows = self.read_folders(table, small)
                 # The other columns let the ranges cut through a day or month that holds much of the table.
                 order = dict.fromkeys([*table.cluster_by, *(table.key or table.columns)])
                 spread = rows.repartitionByRange(*order) if table.cluster_by else rows.hint("rebalance")
-                transaction.changed[table.name] = [folder for folder, size in sizes.items() if size >= below_bytes]
+                transaction.changed[table.name] = [folder for folder in folders if folder not in small]
                 transaction.append(table, spread)
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
@@ -139,7 +138,7 @@ class TableStore:
 
     def write_folder(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` to a new folder that no commit names yet."""
-        folder = f"{table.name}/write={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        folder = f"{table.name}/write={unique_name()}"
         rows = table.conform(rows)
         if table.partition_by:
             # Rebalancing splits a large partition value over many tasks and gives a small one a single file.

@@ -51,9 +51,9 @@ def hot_users_and_tracks(plays: DataFrame) -> HotKeys:
     return HotKeys(plays, "userid", "trackid", spread_by="playid")
 
 
-def played_in(plays: DataFrame, year: int) -> DataFrame:
-    """The plays whose day lies in the year."""
-    return plays.where(F.col("playdate").between(date(year, 1, 1), date(year, 12, 31)))
+def played_between(plays: DataFrame, start: date, end: date) -> DataFrame:
+    """The plays from the day `start` to the day `end`, both included."""
+    return plays.where(F.col("playdate").between(start, end))
 
 
 def track_seconds(tracks: DataFrame, *columns: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart.functions.aggregates import sums
 from soundmart.functions.dates import month_start
-from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
+from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.loading import INSERTED, judge, refusals, screened
+from soundmart.operators.pruning import touched
 from soundmart.plans.ingest import offered_rows, record_quarantine
 from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.quality.records import records_for
@@ -99,10 +100,10 @@ def _first_records(rows: DataFrame) -> DataFrame:
 
 def _update_payment_use(tables: Transaction, events: DataFrame) -> None:
     paid, played = without_nulls(events, "payment_id"), without_nulls(events, "playid")
-    earliest_start = F.date_sub("playdate", _LONGEST_PERIOD_DAYS)
-    earlier_payments = within_range(tables.read(SEEN_PAYMENTS), "date", events, "date", earliest_start, "playdate")
+    possible_starts = (F.date_sub("playdate", _LONGEST_PERIOD_DAYS), "playdate")
+    earlier_payments = touched(tables.read(SEEN_PAYMENTS), "date", events, "date", possible_starts)
     earlier_periods = earlier_payments.select(_PERIOD).distinct()
-    earlier_plays = within_range(tables.read(SEEN_PLAYS), "playdate", paid, "date", F.add_months("date", 1))
+    earlier_plays = touched(tables.read(SEEN_PLAYS), "playdate", paid, ("date", F.add_months("date", 1)))
 
     new_periods = tables.append(SEEN_PAYMENTS, paid).select(_PERIOD).distinct().join(earlier_periods, _PERIOD, "anti")
     new_plays = first_deliveries(tables, SEEN_PLAYS, played)

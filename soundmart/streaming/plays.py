@@ -14,11 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import month_start, year_and_month
-from soundmart.operators.joins import lookup, union_all, within_range, without_nulls
+from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
 from soundmart.operators.periods import merge_periods
-from soundmart.plans.increments import with_refusals
+from soundmart.operators.pruning import touched
 from soundmart.plans.ledger import first_deliveries, play_ledger
+from soundmart.plans.play_fact import with_refusals
 from soundmart.schema import BIGINT, DATE, INT, TEXT, Table
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore, Transaction
@@ -58,10 +59,12 @@ LATE_PLAYS = Table("late_plays", {**PLAYS.domains, "delay_days": INT}, key=("pla
 _DAY_COUNTS = ("on_time_records", "on_time_plays", "late_records", "late_plays")
 DAY_TOTALS = Table("day_totals", {"playdate": DATE, **dict.fromkeys(_DAY_COUNTS, BIGINT), "max_delay_days": INT})
 
+# A run of days is stored in one piece for each month, so that a play of any age changes only its own month.
 STREAKS = Changelog(
     "listening_streaks",
-    {"userid": BIGINT, "first_day": DATE, "last_day": DATE, "records": BIGINT},
-    key=("userid", "last_day"),
+    {"userid": BIGINT, "playmonth": DATE, "first_day": DATE, "last_day": DATE, "records": BIGINT},
+    key=("userid", "playmonth", "last_day"),
+    bucket_by=("playmonth",),
 )
 
 
@@ -92,7 +95,7 @@ def update_engagement(tables: Transaction, plays: DataFrame, catalogue: Source)
     """Keep each month's distinct listeners and listening time. A listener is added when first seen in a month."""
     dated = without_nulls(plays, "playdate").withColumn("playmonth", month_start("playdate"))
     listening = with_listening_time(dated, catalogue.read(TRACKS))
-    known = within_range(tables.read(MONTH_LISTENERS), "playmonth", dated, "playmonth")
+    known = touched(tables.read(MONTH_LISTENERS), "playmonth", dated, "playmonth")
     seen = without_nulls(listening, "userid").select(MONTH_LISTENERS.columns).distinct()
     newcomers = tables.append(MONTH_LISTENERS, seen.join(known, MONTH_LISTENERS.columns, "anti"))
     parts = [
@@ -108,7 +111,7 @@ def update_daily_chart(tables: Transaction, plays: DataFrame, catalogue: Source,
     """Keep each day's most played tracks. A batch adds its counts and ranks only its own days again."""
     heard = plays.where("playdate IS NOT NULL AND playcount > 0")
     days = heard.select("playdate").distinct()
-    nearby = within_range(tables.read(TRACK_DAY_PLAYS), "playdate", heard, "playdate")
+    nearby = touched(tables.read(TRACK_DAY_PLAYS), "playdate", heard, "playdate")
     earlier = lookup(nearby, days, ["playdate"], "semi")
     added = tables.append(TRACK_DAY_PLAYS, heard.groupBy("playdate", "trackid").agg(*sums("playcount")))
 
@@ -139,17 +142,18 @@ def update_day_totals(tables: Transaction, plays: DataFrame, grace_days: int = 2
 
 def update_streaks(tables: Transaction, plays: DataFrame) -> None:
     """Keep each listener's runs of consecutive days. A late play may lengthen a run or join two."""
-    active = without_nulls(plays, "userid", "playdate")
-    in_reach = F.col("last_day") >= active.agg(F.date_sub(F.min("playdate"), 1)).scalar()
-    nearby = STREAKS.read(tables, within=active.select("userid").distinct()).where(in_reach)
+    active = without_nulls(plays, "userid", "playdate").withColumn("playmonth", month_start("playdate"))
+    nearby = STREAKS.read(tables, within=active.select("userid", "playmonth").distinct())
 
-    days = active.selectExpr("userid", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
-    runs = merge_periods(union_all([nearby, days]), "userid", "first_day", "last_day", "records", "new")
+    days = active.selectExpr("*", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
+    pieces = union_all([nearby, days]).withColumn("month_of", F.struct("userid", "playmonth"))
+    runs = merge_periods(pieces, "month_of", "first_day", "last_day", "records", "new").select("*", "month_of.*")
     key = list(STREAKS.table.key)
     STREAKS.upsert(tables, runs.where("new > 0"), removed_keys=nearby.select(key).join(runs, key, "anti"))
 
 
 def read_streaks(source: Source, min_days: int = 2) -> DataFrame:
     """The stored runs of at least `min_days`, including those that may still grow."""
-    runs = STREAKS.read(source).withColumn("days", F.datediff("last_day", "first_day") + 1)
+    runs = merge_periods(STREAKS.read(source), "userid", "first_day", "last_day", "records")
+    runs = runs.withColumn("days", F.datediff("last_day", "first_day") + 1)
     return runs.where(F.col("days") >= min_days).select("userid", "first_day", "last_day", "days", "records")

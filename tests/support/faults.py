@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
 
 from soundmart.schema import Table
+from soundmart.sources.publication import Publication
 from soundmart.sources.store import TableStore
 
 
 @contextmanager
 def crash_while_writing(victim: Table) -> Iterator[None]:
     """The block must fail once the table's files are written, before they are committed."""
-    write_folder = TableStore.write_folder
 
-    def write_then_crash(store: TableStore, table: Table, rows: DataFrame) -> str:
-        folder = write_folder(store, table, rows)
-        if table.name == victim.name:
-            raise OSError("simulated crash")
-        return folder
+    def then_crash(write: Callable[..., object]) -> Callable[..., object]:
+        def write_then_crash(owner: object, table: Table, rows: DataFrame) -> object:
+            written = write(owner, table, rows)
+            if table.name == victim.name:
+                raise OSError("simulated crash")
+            return written
+
+        return write_then_crash
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(TableStore, "write_folder", write_then_crash)
+        patch.setattr(TableStore, "write_folder", then_crash(TableStore.write_folder))
+        patch.setattr(Publication, "write", then_crash(Publication.write))
         yield

@@ -47,6 +47,8 @@ def test_from_generated_files_to_reports_and_on_to_later_changes(spark, run, tmp
     assert warehouse.reports.read(TOP_TRACKS).first().title in run(f"show top_tracks --source {home}/reports")
     joined = "SELECT count(*) FROM fact_plays JOIN dim_time USING (dateid) JOIN dim_track USING (trackid)"
     assert "|800 " in run(f"sql '{joined}' --source {home}/star")
+    assert run(f"top-tracks --source {home}/star --start 2023-03-15 --end 2023-11-02 --limit 3").count("\n|") == 4
+    assert "|fact_subscription |foreign|" in run(f"audit --warehouse {home} --output {tmp_path}/audit")
 
     assert "|already_stored|800" in run(f"load-plays --batch {files}/plays.parquet --target {home}/star")
     run(f"merge-plays --batch {files}/plays.parquet --target {home}/star")
@@ -57,6 +59,7 @@ def test_from_generated_files_to_reports_and_on_to_later_changes(spark, run, tmp
     run(f"merge-emails --calls {tmp_path}/routine_calls.parquet --source {home}/operational --target {home}/star")
     assert warehouse.star.read(EMAIL_VERSIONS).where("userid = 1").count() == 2
     assert "inserted" in run(f"replay --calls {tmp_path}/routine_calls.parquet --target {home}/operational")
+    assert "|artists   |inserted|1 " in run(f"changes --since {files} --source {home}/operational --output {tmp_path}/feed")
     run(f"refresh-dimensions --source {home}/operational --target {home}/star")
     assert run(f"compact dim_artist --target {home}/star").count("/dim_artist/write=") == 2
     assert warehouse.star.read(DIM_ARTIST).where("name = 'Newcomer'").count() == 1
@@ -76,6 +79,12 @@ def test_an_upsert_takes_the_last_record_of_the_last_file(run, tmp_path):
     assert "third" in run(f"show artists --source {tmp_path}/store")
 
 
+def test_staging_reports_each_file_and_its_unfit_values(run, tmp_path):
+    (tmp_path / "artists.csv").write_text("h\nseven,a,b\n")
+    assert "artists.csv" in run(f"stage --delivery {tmp_path} --target {tmp_path}/staging")
+    assert "|type   |seven" in run(f"show bad_values --source {tmp_path}/staging")
+
+
 def test_export_and_ingest_of_chosen_tables(run, small_dir, tmp_path):
     run(f"export --source {small_dir} --output {tmp_path}/export --tables subscription_plans")
     assert "|subscription_plans|9 " in run(f"ingest --delivery {tmp_path}/export --target {tmp_path}/store")

@@ -1,20 +1,26 @@
 """Reading and writing real CSV files. Their contents, broken ones included, are made up for the tests."""
 
 import gzip
+import random
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from soundmart.operators.loading import ConstraintViolation
-from soundmart.plans.ingest import ingest, record_quarantine, stage_whole_files, staging_table
+from soundmart.plans.changes import change_table, publish_changes
+from soundmart.plans.ingest import BAD_VALUES, ingest, record_quarantine, stage_whole_files, staging_table
 from soundmart.plans.transfer import export_csv
-from soundmart.sources.csv_files import CsvStore, read_deliveries
+from soundmart.sources.csv_files import CsvExport, read_deliveries
+from soundmart.sources.csv_lines import join_lines, read_lines
+from soundmart.sources.publication import Publication
 from soundmart.sources.store import TableStore
 from soundmart.tables import ALBUMS, ARTISTS, PAYMENTS, PREMIUM_FEATURES, TRACKS
 from tests.support.awkward import TEXTS
 from tests.support.compare import bag
+from tests.support.csv_by_character import records_of
 from tests.support.faults import crash_while_writing
 from tests.support.tables import store_with
 
@@ -40,14 +46,14 @@ def deliver(spark, tmp_path):
 
 
 def test_an_export_comes_back_unchanged_through_both_readers(spark, tmp_path, store):
-    export = CsvStore(spark, str(tmp_path / "export"))
+    export = CsvExport(spark, str(tmp_path / "export"))
     export_csv(store_with(spark, tmp_path, {ARTISTS: ODD_ARTISTS}), export, [ARTISTS, ALBUMS])
     ingest(read_deliveries(spark, export.root), store, strict=True)
     assert bag(export.read(ARTISTS)) == bag(store.read(ARTISTS)) == bag(ODD_ARTISTS)
 
 
 def test_a_second_export_replaces_the_first_and_quotes_only_what_it_must(spark, tmp_path):
-    export = CsvStore(spark, str(tmp_path / "export"))
+    export = CsvExport(spark, str(tmp_path / "export"))
     tracks = [
         (1, " plain\\ ", None, 2, 3, "1900-01-01 00:03:20.5", date(2024, 2, 29)),
         (2, 'a "b"', None, None, None, "nonsense", None),
@@ -55,7 +61,8 @@ def test_a_second_export_replaces_the_first_and_quotes_only_what_it_must(spark,
     ]
     for name, rows in (("first", [(9, *[None] * 6)]), ("second", tracks)):
         export_csv(store_with(spark, tmp_path / name, {TRACKS: rows}), export, [TRACKS])
-    (file,) = (file for path in export.paths(TRACKS) for file in Path(path.removeprefix("file:")).glob("*.csv"))
+    assert spark.read.csv(export.path(TRACKS), header=True).count() == len(tracks)
+    (file,) = (tmp_path / "export" / "tracks").rglob("*.csv")
     assert file.read_text().splitlines() == [
         "trackid,title,artistid,albumid,playcount,duration,releasedate",
         "1, plain\\ ,,2,3,00:03:20,2024-02-29",
@@ -68,23 +75,72 @@ def test_files_are_found_by_name_and_keep_their_quoted_line_ends(store, deliver)
     byte_order_mark = chr(0xFEFF)
     files = {
         "PremiumFeatures.csv": f'{byte_order_mark}Premium_Feature_ID,Name\r\n1,"a\r\nb"\r\n2,"c\nd"\r\n',
-        "premium_features_2024-02-29.csv.gz": "id,name\n\n3,zipped",
+        "premium_features_2024-02-29.csv.gz": "id,name\n3,zipped",
         "premium_features_notes.txt": "id,name\n4,ignored\n",
     }
     ingest(deliver(files), store, strict=True)
     assert bag(store.read(PREMIUM_FEATURES)) == bag([(1, "a\r\nb"), (2, "c\nd"), (3, "zipped")])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_broken_record_costs_only_itself(store, deliver, multiline):
-    broken = ['1,"unclosed', '4,stray"quote,pop', '5,"text"after,pop', "6,short", "true", '8,"unclosed at the end']
-    lines = ["artistid,name,genre", broken[0], "2,b,pop", '3,"c",pop', *broken[1:], "9,d,pop"]
-    ingest(deliver({"artists.csv": "\n".join(lines) + "\n"}, multiline=multiline), store)
-    assert bag(store.read(ARTISTS)) == bag([(2, "b", "pop"), (3, "c", "pop"), (9, "d", "pop")])
+def test_a_broken_record_costs_only_itself(store, deliver):
+    hides_a_record = '7,"line one\n99,ghost,pop\nend",a"b'
+    broken = ['1,"unclosed', '4,stray"quote,pop', '5,"text"after,pop', "6,short", "", hides_a_record, "," * 21_000, '8,"']
+    lines = ["artistid,name,genre", broken[0], "2,b,pop", '3,"two\nlines",pop', *broken[1:], "9,d,pop"]
+    ingest(deliver({"artists.csv": "\n".join(lines) + "\n"}), store)
+    assert bag(store.read(ARTISTS)) == bag([(2, "b", "pop"), (3, "two\nlines", "pop"), (9, "d", "pop")])
     refused = store.read(record_quarantine(ARTISTS)).where("file_name LIKE '%/artists.csv'")
     assert bag(refused.select("record_text", "reason")) == bag((text, "malformed") for text in broken)
 
 
+@pytest.mark.parametrize("block_bytes", ["61", "1m"])
+def test_records_are_cut_as_by_reading_every_character_in_turn(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    rng, parts = random.Random(3), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", '"\n', '\n",', "b\n" * 20]
+    contents = ["".join(rng.choices(parts, k=rng.choice([0, 3, 12, 150]))) for _ in range(60)]
+    contents += map('{}h\n"a{}b"{}'.format, *zip(*product(("", chr(0xFEFF)), ("\n", "\n" * 90), ("\r", "\r\n"))))
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    records = join_lines(read_lines(spark, [str(tmp_path)])).collect()
+    expected = [(number, *record) for number, content in enumerate(contents) for record in enumerate(records_of(content))]
+    assert sorted((int(Path(name).name), place, text) for name, place, text in records) == expected
+
+
+def test_a_large_file_is_read_by_several_tasks_and_survives_an_unclosed_quote(spark, tmp_path, configure, deliver):
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    records = deliver({"artists.csv": 'h\n0,"unclosed\n' + "1,name,genre\n" * 30_000})[ARTISTS]
+    assert read_lines(spark, [str(tmp_path)]).rdd.getNumPartitions() > 4
+    assert records.selectExpr("count(*)", "max(record_id)", "max(length(record_text))").first() == (30_001, 30_001, 12)
+
+
+def test_a_record_is_quarantined_once_when_more_files_join_the_folder(spark, tmp_path, store, deliver):
+    ingest(deliver({"artists_2.csv": "h\n1,a,pop\nbroken\n"}), store)
+    (tmp_path / "delivery" / "artists_1.csv").write_text("h\n" + "".join(f"{key},b,pop\n" for key in range(2, 99)))
+    ingest(read_deliveries(spark, str(tmp_path / "delivery")), store)
+    assert store.read(record_quarantine(ARTISTS)).select("record_id", "record_text").collect() == [(2, "broken")]
+
+
+def test_an_export_may_not_replace_the_folders_of_a_store(spark, tmp_path):
+    source = store_with(spark, tmp_path, {ARTISTS: ODD_ARTISTS})
+    with pytest.raises(ValueError, match="table store"):
+        export_csv(source, CsvExport(spark, source.root), [ARTISTS])
+
+
+def test_changes_since_an_export_ignore_notation_and_are_replaced_by_a_rerun(spark, tmp_path, deliver):
+    files = {
+        "tracks_1.csv": 'h\n"+1","same",,,,1900-01-01 00:01:00.5,\n2,overwritten,,,,,\n3,gone,,,,,\nbroken\n,no key,,,,,\n',
+        "tracks_2.csv": 'h\n2,"",,,7,00:01:00,\n',
+    }
+    titles = {1: "same", 2: None, 4: "new"}
+    source = store_with(spark, tmp_path, {TRACKS: [(*row, None, None, None, "00:01:00", None) for row in titles.items()]})
+    export, output = deliver(files), Publication(spark, str(tmp_path / "changes"))
+    for _ in range(2):
+        feed = publish_changes(export, source, output, [TRACKS, ARTISTS])
+    expected = [(2, "updated", "title,playcount"), (3, "deleted", None), (4, "inserted", None)]
+    assert bag(feed) == bag(("tracks", *row) for row in expected)
+    written = spark.read.parquet(output.path(change_table(TRACKS))).select("trackid", "old_title", "new_title")
+    assert bag(written) == bag([(2, "", None), (3, "gone", None), (4, None, "new")])
+
+
 def test_files_of_different_layouts_bind_by_their_headers(store, deliver):
     files = {
         "Payments.csv": "Payment_ID,User_ID,Amount,Date,Method\n1,,20.5,2024-01-31,Visa\n",
@@ -122,6 +178,7 @@ def test_nothing_is_staged_from_a_file_with_a_bad_record(store, deliver):
     report = stage_whole_files(deliver({"artists_1.csv": "h\n1,a,\n1,a,\n", "artists_2.csv": "h\n2,b,\nx,c,\n"}), store)
     assert bag(report.select("records", "bad_records", "rows_staged")) == bag([(2, 0, 2), (2, 1, 0)])
     assert store.read(staging_table(ARTISTS)).collect() == [(1, "a", None)] * 2
+    assert store.read(BAD_VALUES).drop("file_name").collect() == [("artists", 2, "artistid", "type", "x")]
 
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):

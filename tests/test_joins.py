@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from soundmart.operators import skew
 from soundmart.operators.as_of import with_latest_event
-from soundmart.operators.joins import flag_matches, lookup, within_range
+from soundmart.operators.joins import flag_matches, lookup
+from soundmart.operators.pruning import touched, within_range
 from tests.support.compare import bag
 from tests.support.tables import frame
 
@@ -82,6 +83,17 @@ def test_files_outside_the_range_of_a_batch_are_not_read(spark, tmp_path, config
     assert scan.metrics().apply("numOutputRows").value() == 200
 
 
+def test_files_between_the_days_of_a_batch_are_not_read(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    days = spark.range(1000, numPartitions=10).selectExpr("id", "date_from_unix_date(id) AS day")
+    days.write.parquet(str(tmp_path / "stored"))
+    batch = days.where("id IN (3, 950, 951)")
+    near = touched(spark.read.parquet(str(tmp_path / "stored")), "day", batch, ("day", F.date_add("day", 2)))
+    assert sorted(row.id for row in near.collect()) == [3, 4, 5, 950, 951, 952, 953]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
 def test_as_of_join_matches_a_search_of_all_events(spark, configure, broadcast_threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})

@@ -90,7 +90,7 @@ def test_a_changelog_gives_the_last_revision_before_and_after_compaction(spark,
     with store.transaction() as tables:
         log.upsert(tables, NOTES.of(spark, [(1, None)]), removed_keys=frame(spark, [(2,)], "id bigint"))
     assert bag(log.read(store)) == bag([(1, None), (3, "c")])
-    log.compact(store)
+    log.table.drop_dead_revisions(store)
     assert bag(store.read(log.table).select(log.columns)) == bag([(1, None), (3, "c")])
 
 

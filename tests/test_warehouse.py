@@ -1,14 +1,20 @@
 """Loading, extending and publishing the stored star, also after a stop."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from soundmart.defaults import AS_OF
 from soundmart.plans import increments, publish, sql
-from soundmart.plans.etl import LOAD_LOG, load_star
+from soundmart.plans.etl import LOAD_LOG, MAIN_SOURCES, load_star
 from soundmart.plans.ingest import record_quarantine, upsert
+from soundmart.plans.late_payments import merge_late_payments
+from soundmart.plans.play_fact import PLAY_QUARANTINE
+from soundmart.quality.keys import KEY_FINDINGS, audit_keys
+from soundmart.reports import queries as reports
 from soundmart.reports import sql as reports_sql
+from soundmart.sources.publication import Publication
 from soundmart.sources.snapshot import Snapshot
 from soundmart.sources.store import TableStore
 from soundmart.star import facts
@@ -18,17 +24,22 @@ from soundmart.tables import (
     DIM_TIME,
     DIM_TRACK,
     DIM_USER,
+    DIM_USER_HISTORY,
     FACT_PLAYS,
     FACT_STREAMING,
+    FACT_SUBSCRIPTION,
+    PAYMENTS,
+    PLANS,
     PLAYS,
     ROUTINE_CALLS,
     STAR_TABLES,
     TRACKS,
     USERS,
 )
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, bag, sql_rows
 from tests.support.faults import crash_while_writing
-from tests.support.tables import store_with
+from tests.support.tables import add_file, store_with, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -72,15 +83,73 @@ def test_a_missing_source_table_fails_the_load_before_anything_is_written(spark,
 
 
 def test_reports_from_the_star_are_right_and_are_replaced_all_or_none(spark, star, awkward_dir, tmp_path):
-    output = TableStore(spark, str(tmp_path))
-    publish.publish_reports(star, output, year=2024)
-    first = output.latest()
+    output = Publication(spark, str(tmp_path))
+    publish.publish_reports(star, output, date(2024, 1, 1), date(2024, 12, 31))
+    first = bag(output.read(publish.TOP_TRACKS))
     with crash_while_writing(publish.MONTHLY_ACTIVE_USERS):
         publish.publish_reports(star, output)
-    assert output.latest() == first
+    assert bag(output.read(publish.TOP_TRACKS)) == first
     publish.publish_reports(star, output)
     for report in publish.REPORTS:
-        assert_matches_sql(output.read(report), awkward_dir, getattr(reports_sql, report.name.upper()))
+        plainly_read = spark.read.parquet(str(tmp_path / report.name))
+        assert_matches_sql(plainly_read, awkward_dir, getattr(reports_sql, report.name.upper()))
+
+
+def test_top_tracks_of_a_range_of_days(spark, star, awkward_dir):
+    start, end = date(2023, 1, 30), date(2023, 2, 27)
+    totals = f"""
+    SELECT trackid, title, sum(p.playcount) FROM (SELECT DISTINCT * FROM plays) p JOIN tracks USING (trackid)
+    WHERE playdate BETWEEN '{start}' AND '{end}' GROUP BY ALL ORDER BY 3 DESC NULLS FIRST, 1 LIMIT 3"""
+    assert publish.top_tracks(star, start, end, 3).collect() == sql_rows(awkward_dir, totals)
+    assert reports.top_tracks(spark, awkward_dir, start, end, 3).collect() == sql_rows(awkward_dir, totals)
+
+
+def test_versions_pile_up_over_two_loads_and_date_ids_stay(spark, tmp_path):
+    def payment(key, day):
+        return key, 1, Decimal("5.00"), day, 1, None
+
+    rows = {USERS: [(1, "ann", None, None)], PLANS: [(1, None, Decimal("5.00"), None)]}
+    rows = dict.fromkeys(MAIN_SOURCES.values(), []) | rows | {PAYMENTS: [payment(1, date(2024, 1, 1))]}
+    source, store = Snapshot(spark, write_snapshot(tmp_path, rows)), TableStore(spark, str(tmp_path / "star"))
+    load_star(source, store, date(2024, 1, 15))
+    add_file(tmp_path, PAYMENTS, [payment(2, date(2024, 2, 10))])
+    add_file(tmp_path, TRACKS, [(1, *[None] * 5, date(2023, 12, 30))])
+    load_star(source, store, AS_OF)
+
+    versions = store.read(DIM_USER).select("startdate", "enddate", "iscurrent")
+    periods = [(date(2024, 1, 1), date(2024, 1, 31), True), (date(2024, 2, 10), date(2024, 3, 11), True)]
+    assert bag(versions) == bag(periods)
+    assert bag(store.read(FACT_SUBSCRIPTION).select("payment_id", "dateid")) == bag([(1, 1), (2, 41)])
+    assert store.read(DIM_TIME).orderBy("date").first()[:2] == (-1, date(2023, 12, 30))
+
+
+def test_late_payments_leave_the_star_as_a_fresh_load_would(spark, source, star, tmp_path):
+    tables = awkward_tables()
+    timely = Snapshot(spark, write_snapshot(tmp_path, tables | {PAYMENTS: tables[PAYMENTS][:70]}))
+    store, late = TableStore(spark, str(tmp_path / "star")), PAYMENTS.of(spark, tables[PAYMENTS][70:])
+    load_star(timely, store, AS_OF)
+    before = store.latest()
+    with crash_while_writing(FACT_PLAYS):
+        merge_late_payments(store, timely, late, AS_OF)
+    assert store.latest() == before
+
+    assert not merge_late_payments(store, timely, late, AS_OF).isEmpty()
+    merged = store.latest()
+    assert merge_late_payments(store, source, late, AS_OF).isEmpty() and store.latest() == merged
+    for table in (DIM_USER_HISTORY, FACT_SUBSCRIPTION, FACT_PLAYS):
+        assert bag(store.read(table)) == bag(star.read(table))
+
+
+def test_an_audit_counts_and_writes_what_breaks_a_composite_key(spark, tmp_path):
+    period = (date(2024, 1, 1), date(2024, 1, 31), False)
+    users = [(1, None, None, *period), (2, None, None, *period), (2, None, None, *period), (3, *[None] * 4, False)]
+    fees = [(key, user, *period, None, None, None) for key, user in enumerate([1, 2, 4, 4, None])]
+    stored = {DIM_USER: DIM_USER.of(spark, users), FACT_SUBSCRIPTION: FACT_SUBSCRIPTION.of(spark, fees)}
+    output = Publication(spark, str(tmp_path))
+    report = audit_keys(stored, output).drop("key_columns")
+    assert report.collect() == [("dim_user", "primary", 4, 1, 3), ("fact_subscription", "foreign", 5, 1, 2)]
+    findings = [("2|2024-01-01|2024-01-31|false", 2), ("3|null|null|false", 1), ("4|2024-01-01|2024-01-31|false", 2)]
+    assert bag(output.read(KEY_FINDINGS).select("key_text", "row_count")) == bag(findings)
 
 
 def test_late_plays_go_to_their_own_month_and_keep_stored_date_ids(spark, tmp_path):
@@ -100,7 +169,7 @@ def test_late_plays_go_to_their_own_month_and_keep_stored_date_ids(spark, tmp_pa
     stored = store.read(FACT_PLAYS).select("playid", "dateid", "listeningtime", "playmonth")
     assert bag(stored) == bag([(1, 1, 120, date(2024, 2, 1)), (2, -1, 120, date(2024, 1, 1))])
     assert bag(store.read(DIM_TIME).select("dateid", "day")) == bag([(-1, 30), (0, 31), (1, 1)])
-    refused = store.read(increments.PLAY_QUARANTINE).select("playid", "reason")
+    refused = store.read(PLAY_QUARANTINE).select("playid", "reason")
     assert bag(refused) == bag([(3, "undated"), (4, "unknown_track")])
 
 
