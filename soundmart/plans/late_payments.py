@@ -36,14 +36,16 @@ def merge_late_payments(store: TableStore, source: Source, late: DataFrame, as_o
     """
     users, plans = source.read(USERS), source.read(PLANS)
     late = materialize(without_nulls(PAYMENTS.conform(late), "user_id", "date"))
-    theirs = lookup(source.read(PAYMENTS), late.select("user_id").distinct(), ["user_id"], "semi", spread_by="payment_id")
+    payers = late.select("user_id").distinct()
+    theirs = lookup(source.read(PAYMENTS), payers, ["user_id"], "semi", spread_by="payment_id")
     payments = theirs.join(late, "payment_id", "anti").unionByName(late)
     versions = materialize(dimensions.dim_user_history(users, payments, plans, as_of))
 
     with store.transaction() as tables:
         extend_calendar(tables, late.select("date"))
         corrections = materialize(_corrections(tables, versions))
-        fees = facts.fact_subscription(booked_fees(late, users, plans), calendar.origin_of(tables.read(DIM_TIME)), as_of)
+        origin = calendar.origin_of(tables.read(DIM_TIME))
+        fees = facts.fact_subscription(booked_fees(late, users, plans), origin, as_of)
         writes = {
             FACT_PLAYS: partial(_move_plays, tables, corrections),
             DIM_USER_HISTORY: partial(merge, tables, DIM_USER_HISTORY, versions),

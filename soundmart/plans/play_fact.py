@@ -85,7 +85,9 @@ def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns
     return _with_track(checked, tracks, name, *track_columns).withColumn("listeningtime", listening_time())
 
 
-def _with_track(rows: DataFrame, tracks: DataFrame, reason: str, *columns: str, hot: HotKeys | None = None) -> DataFrame:
+def _with_track(
+    rows: DataFrame, tracks: DataFrame, reason: str, *columns: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the track's `seconds` and other columns, and refuse an unknown one unless there is already a `reason`."""
     known = track_seconds(tracks, *columns).withColumn("track_known", F.lit(True))
     refusal = F.coalesce(reason, F.when(F.isnull("track_known"), UNKNOWN_TRACK))

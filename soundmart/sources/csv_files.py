@@ -70,8 +70,8 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
     """
     root = Location(spark, str(folder))
     names = root.names()
-    found = {table: [f"{root.uri}/{name}" for name in names if _is_named_after(name, table)] for table in DELIVERED_TABLES}
-    return {table: paths for table, paths in found.items() if paths}
+    found = {table: [name for name in names if _is_named_after(name, table)] for table in DELIVERED_TABLES}
+    return {table: [f"{root.uri}/{name}" for name in own] for table, own in found.items() if own}
 
 
 def _is_named_after(name: str, table: Table) -> bool:

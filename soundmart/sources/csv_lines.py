@@ -67,9 +67,8 @@ def _with_effects(lines: DataFrame) -> DataFrame:
     if_outside = F.col("lone_quote") & text.rlike(_OPENS)
     if_inside = ~F.col("lone_quote") | F.when(text.rlike(_CLOSES), text.rlike(_CLOSES_AND_OPENS)).otherwise(if_outside)
     both = quoted.withColumns({"if_outside": if_outside, "if_inside": if_inside})
-    return both.selectExpr(
-        *quoted.columns, "if_outside AND NOT if_inside AS flips", "if(if_outside = if_inside, if_inside, NULL) AS decides"
-    )
+    effects = ("if_outside AND NOT if_inside AS flips", "if(if_outside = if_inside, if_inside, NULL) AS decides")
+    return both.selectExpr(*quoted.columns, *effects)
 
 
 def _marked(lines: DataFrame) -> DataFrame:
@@ -111,15 +110,14 @@ def _surroundings(lines: DataFrame) -> DataFrame:
     effects = {"decides": F.col("decision") != (later_flips % 2 == 1), "flips": F.size("flipped_at")}
     blocks = _with_state(blocks.withColumns(effects), _in_file(), F.lit(False))
 
-    # The reader hides both the line feeds and a byte order mark, so only the size tells whether the last line has ended.
+    # The reader hides line feeds and a byte order mark, so only the size tells whether the last line has ended.
     unseen_bytes = F.col("file_size") - F.sum("bytes").over(_in_file())
     is_last = F.isnull(F.lead("block").over(_in_file())) & ~F.col("file_name").rlike(_COMPRESSED)
     blocks = blocks.withColumn("ends_file_midline", is_last & unseen_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1))
     closes = _text(F.col("first_quoting"), F.col("ends_file_midline") & F.col("quotes_only_last")).rlike(_CLOSES)
     closes_later = is_true(_last_before(closes, Window.partitionBy("file_name").orderBy(F.desc("block"))))
-    return blocks.select(
-        *_BLOCK, "ends_file_midline", F.col("open_before").alias("open_on_entry"), closes_later.alias("closes_after_block")
-    )
+    on_entry = F.col("open_before").alias("open_on_entry")
+    return blocks.select(*_BLOCK, "ends_file_midline", on_entry, closes_later.alias("closes_after_block"))
 
 
 def _with_state(steps: DataFrame, in_order: WindowSpec, at_start: Column) -> DataFrame:

@@ -72,7 +72,10 @@ def test_listeners_convert_quickly_for_thirty_days(run):
 
 def test_payment_methods_merge_spellings_and_net_out_refunds(run):
     charges = [(1, "10.00", "Card"), (1, "-4.00", " card "), (2, "10.00", "CARD"), (None, None, "")]
-    paid = [(key, user, amount and Decimal(amount), day("2024-01-05"), 1, by) for key, (user, amount, by) in enumerate(charges)]
+    paid = [
+        (key, user, amount and Decimal(amount), day("2024-01-05"), 1, method)
+        for key, (user, amount, method) in enumerate(charges)
+    ]
     expected = [(2024, 1, "card", 3, 2, 16, 1, 4), (2024, 1, "unknown", 1, 0, 0, 0, 0)]
     assert bag(run(queries.payment_methods, {PAYMENTS: paid})) == bag(expected)
 

@@ -59,7 +59,8 @@ def test_from_generated_files_to_reports_and_on_to_later_changes(spark, run, tmp
     run(f"merge-emails --calls {tmp_path}/routine_calls.parquet --source {home}/operational --target {home}/star")
     assert warehouse.star.read(EMAIL_VERSIONS).where("userid = 1").count() == 2
     assert "inserted" in run(f"replay --calls {tmp_path}/routine_calls.parquet --target {home}/operational")
-    assert "|artists   |inserted|1 " in run(f"changes --since {files} --source {home}/operational --output {tmp_path}/feed")
+    changes = run(f"changes --since {files} --source {home}/operational --output {tmp_path}/feed")
+    assert "|artists   |inserted|1 " in changes
     run(f"refresh-dimensions --source {home}/operational --target {home}/star")
     assert run(f"compact dim_artist --target {home}/star").count("/dim_artist/write=") == 2
     assert warehouse.star.read(DIM_ARTIST).where("name = 'Newcomer'").count() == 1

@@ -84,7 +84,8 @@ def test_files_are_found_by_name_and_keep_their_quoted_line_ends(store, deliver)
 
 def test_a_broken_record_costs_only_itself(store, deliver):
     hides_a_record = '7,"line one\n99,ghost,pop\nend",a"b'
-    broken = ['1,"unclosed', '4,stray"quote,pop', '5,"text"after,pop', "6,short", "", hides_a_record, "," * 21_000, '8,"']
+    broken = ['1,"unclosed', '4,stray"quote,pop', '5,"text"after,pop', "6,short", "true", ""]
+    broken += [hides_a_record, "," * 21_000, '8,"unclosed at the end']
     lines = ["artistid,name,genre", broken[0], "2,b,pop", '3,"two\nlines",pop', *broken[1:], "9,d,pop"]
     ingest(deliver({"artists.csv": "\n".join(lines) + "\n"}), store)
     assert bag(store.read(ARTISTS)) == bag([(2, "b", "pop"), (3, "two\nlines", "pop"), (9, "d", "pop")])
@@ -95,13 +96,14 @@ def test_a_broken_record_costs_only_itself(store, deliver):
 @pytest.mark.parametrize("block_bytes", ["61", "1m"])
 def test_records_are_cut_as_by_reading_every_character_in_turn(spark, tmp_path, configure, block_bytes):
     configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
-    rng, parts = random.Random(3), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", '"\n', '\n",', "b\n" * 20]
+    rng = random.Random(3)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", '"\n', '\n",', "b\n" * 20]
     contents = ["".join(rng.choices(parts, k=rng.choice([0, 3, 12, 150]))) for _ in range(60)]
     contents += map('{}h\n"a{}b"{}'.format, *zip(*product(("", chr(0xFEFF)), ("\n", "\n" * 90), ("\r", "\r\n"))))
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content.encode())
     records = join_lines(read_lines(spark, [str(tmp_path)])).collect()
-    expected = [(number, *record) for number, content in enumerate(contents) for record in enumerate(records_of(content))]
+    expected = [(number, *record) for number, text in enumerate(contents) for record in enumerate(records_of(text))]
     assert sorted((int(Path(name).name), place, text) for name, place, text in records) == expected
 
 
@@ -127,11 +129,11 @@ def test_an_export_may_not_replace_the_folders_of_a_store(spark, tmp_path):
 
 def test_changes_since_an_export_ignore_notation_and_are_replaced_by_a_rerun(spark, tmp_path, deliver):
     files = {
-        "tracks_1.csv": 'h\n"+1","same",,,,1900-01-01 00:01:00.5,\n2,overwritten,,,,,\n3,gone,,,,,\nbroken\n,no key,,,,,\n',
-        "tracks_2.csv": 'h\n2,"",,,7,00:01:00,\n',
+        "tracks_1.csv": 'h\n"+1","same",,,,1900-01-01 00:01:00.5,\n2,overwritten,,,,,\n3,gone,,,,,\n',
+        "tracks_2.csv": 'h\nbroken\n,no key,,,,,\n2,"",,,7,00:01:00,\n',
     }
-    titles = {1: "same", 2: None, 4: "new"}
-    source = store_with(spark, tmp_path, {TRACKS: [(*row, None, None, None, "00:01:00", None) for row in titles.items()]})
+    tracks = [(*row, None, None, None, "00:01:00", None) for row in ((1, "same"), (2, None), (4, "new"))]
+    source = store_with(spark, tmp_path, {TRACKS: tracks})
     export, output = deliver(files), Publication(spark, str(tmp_path / "changes"))
     for _ in range(2):
         feed = publish_changes(export, source, output, [TRACKS, ARTISTS])

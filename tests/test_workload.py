@@ -43,7 +43,9 @@ def busy_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("busy"), awkward_tables() | feeds)
 
 
-@pytest.mark.parametrize(("query", "scans"), [(star.fact_plays, 2), (reports.revenue_by_artist, 2), (routines.add_like, 10)])
+@pytest.mark.parametrize(
+    ("query", "scans"), [(star.fact_plays, 2), (reports.revenue_by_artist, 2), (routines.add_like, 10)]
+)
 def test_the_largest_table_and_its_copies_are_scanned_few_times(spark, busy_dir, query, scans):
     with recorded(spark) as work:
         query(spark, busy_dir).write.format("noop").mode("overwrite").save()
