@@ -42,7 +42,8 @@ def test_overlaps_are_those_of_trying_every_shift_however_full_the_sieve(spark,
     for item in items * 25:
         leak = writer.edited(item, writer.sample(range(len(item)), writer.randint(0, len(item) // 3)))
         around = [writer.words(writer.choice([0, 20])) for _ in range(2)]
-        texts.append(writer.choice([" ", ",\n"]).join([*around[0], *leak[writer.choice([0, 0, 3]) :], *around[1]]).upper())
+        words = [*around[0], *leak[writer.choice([0, 0, 3]) :], *around[1]]
+        texts.append(writer.choice([" ", ",\n"]).join(words).upper())
 
     expected = [
         (doc_id, item_id, *overlap)
@@ -51,13 +52,15 @@ def test_overlaps_are_those_of_trying_every_shift_however_full_the_sieve(spark,
         for overlap in overlaps_at_every_shift(words_of(text), item)
     ]
     assert 30 < len(expected) < 150
-    assert bag(benchmark_overlaps(documents(spark, texts), benchmark(spark, enumerate(map(" ".join, items))))) == bag(expected)
+    overlaps = benchmark_overlaps(documents(spark, texts), benchmark(spark, enumerate(map(" ".join, items))))
+    assert bag(overlaps) == bag(expected)
 
 
 def test_a_leak_does_not_span_documents_and_odd_items_do_no_harm(spark):
     words = Writer(4).words(20)
     leak, nameless = " ".join(words), Writer(5).prose(15)
-    texts = documents(spark, [" ".join(words[:10]), " ".join(words[10:]), f"{leak} {leak} {nameless}", None]).coalesce(1)
+    texts = documents(spark, [" ".join(words[:10]), " ".join(words[10:]), f"{leak} {leak} {nameless}", None])
     items = benchmark(spark, [(1, leak), (2, leak), (None, nameless), (3, None), (4, "")])
-    assert bag(contamination(texts, items)) == bag([(0, False, 0, 0), (1, False, 0, 0), (2, True, 2, 20), (3, False, 0, 0)])
+    expected = [(0, False, 0, 0), (1, False, 0, 0), (2, True, 2, 20), (3, False, 0, 0)]
+    assert bag(contamination(texts.coalesce(1), items)) == bag(expected)
     assert contamination(texts, items.limit(0)).where("contaminated").isEmpty()

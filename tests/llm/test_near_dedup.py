@@ -31,7 +31,13 @@ def classes_by_comparing_all_pairs(texts):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1], [10]), ([3, 30], [20, 7]), ([1000, 1, 0], [777, 0, 5]), ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90), ([5], [6])],
+    [
+        ([1], [10]),
+        ([5], [6]),
+        ([3, 30], [20, 7]),
+        ([1000, 1, 0], [777, 0, 5]),
+        ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity_says(first, second):
     slots, bags = 20_000, as_bags(first, second)

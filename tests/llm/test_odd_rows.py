@@ -23,7 +23,9 @@ LEAK, LONG = Writer(14).prose(20), Writer(15).prose(150_000)
 ENDING = f"\n{LEAK}\nAll rights reserved.\nann@mail.example"
 ROWS = [(0, None), (1, ""), (2, " \n"), (3, LONG), (4, LONG + ENDING), (5, "Twice."), (5, "Twice."), (6, "x" * 300_000)]
 IDS = [doc_id for doc_id, _ in ROWS]
-CLASHING = "label score kept class_id keep_id count group key run seed words item_id spans license size ids offset _piece"
+CLASHING = """
+label score kept class_id keep_id count group key run seed words item_id spans license size ids offset _piece
+"""
 
 
 def given(docs):
@@ -34,6 +36,10 @@ def benchmark(docs):
     return BENCHMARK.of(docs.sparkSession, [(1, LEAK), (None, None)])
 
 
+def first_pieces(docs):
+    return corpus_pipeline.pack(docs.sparkSession, docs, "").where("start = 0")
+
+
 # Each operator, a condition on its result, and the rows that meet it.
 OPERATORS = {
     "near": (near_duplicate_classes, "NOT kept", [1, 2, 4]),
@@ -44,7 +50,7 @@ OPERATORS = {
     "toxicity": (lambda docs: score_toxicity(docs, train_toxicity_model(docs, given(docs))), "score <= 1", IDS),
     "personal": (find_personal_data, "size(spans) > 0", [4]),
     "quality": (lambda docs: score_quality(docs, train_quality_model(docs, given(docs))), "score <= 1", IDS),
-    "packing": (lambda docs: corpus_pipeline.pack(docs.sparkSession, docs, "").where("start = 0"), "length = 1", [0, 1, 2]),
+    "packing": (first_pieces, "length = 1", [0, 1, 2]),
 }
 
 

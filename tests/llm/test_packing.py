@@ -56,7 +56,8 @@ def test_the_fit_is_optimal_and_the_plan_holds_every_piece_once(seed):
 
 def test_sequences_give_the_documents_back_whatever_the_partitioning(spark):
     writer = Writer(13)
-    texts = [None, "", "a " * 63, "a " * 64, writer.prose(5000), *(writer.prose(writer.randint(1, 30)) for _ in range(300))]
+    texts = [None, "", "a " * 63, "a " * 64, writer.prose(5000)]
+    texts += [writer.prose(writer.randint(1, 30)) for _ in range(300)]
     placed = pack_documents(documents(spark, texts), word_tokenization(), 64)
     again = pack_documents(documents(spark, texts).repartition(3), word_tokenization(), 64)
     assert bag(placed) == bag(again)

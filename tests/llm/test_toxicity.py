@@ -31,7 +31,8 @@ def kernel_by_listing_subsequences(first, second, decay):
 def test_the_kernel_is_that_of_listing_all_subsequences():
     words = ["a", "aaaa", "banana", "bandana", "nab", "字🎧字", "mississippi"]
     expected = [[kernel_by_listing_subsequences(word, landmark, 0.6) for landmark in words[1:]] for word in words]
-    assert Landmarks(SubsequenceKernel(0.6), words[1:]).similarities(words) == pytest.approx(np.array(expected), abs=1e-5)
+    landmarks = Landmarks(SubsequenceKernel(0.6), words[1:])
+    assert landmarks.similarities(words) == pytest.approx(np.array(expected), abs=1e-5)
 
 
 def test_words_lose_their_disguises_and_long_ones_are_read_to_the_end():

@@ -73,5 +73,6 @@ def test_branches_merge_only_if_their_labels_are_alike(spark):
     rows = judge(spark, pages)
     outcomes = {url: (row.template, row.verdict) for url, row in rows.items()}
     assert outcomes["a/red/0.html"] == outcomes["a/blue/19.html"] == ("/*/{n}.html", "block")
-    assert (outcomes["b/red/0.html"], outcomes["b/blue/0.html"]) == (("/red/{n}.html", "block"), ("/blue/{n}.html", "allow"))
+    assert outcomes["b/red/0.html"] == ("/red/{n}.html", "block")
+    assert outcomes["b/blue/0.html"] == ("/blue/{n}.html", "allow")
     assert (outcomes["c/eve/0"], outcomes["c/ann/0"]) == (("/eve/{n}", "block"), ("/*/{n}", "allow"))
