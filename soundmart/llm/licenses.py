@@ -58,7 +58,7 @@ def _templates(spark: SparkSession, templates: Templates) -> DataFrame:
 
 
 def _plausible_passages(texts: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
-    """Each `passage` and its `bigrams`, if at least the `ratio` of those occur in some template, as a match requires."""
+    """Each `passage` and its `bigrams`, if the `ratio` of those occur in some template, as a match requires."""
     vocabulary = [bigram for (bigram,) in templates.select(F.explode("template")).distinct().collect()]
     parts = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
     passages = texts.select("doc_id", F.explode(F.array_distinct(parts)).alias("passage"))

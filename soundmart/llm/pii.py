@@ -25,7 +25,7 @@ _SPANS_IN_ARROW = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(),
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds values of a `kind`: where one of the `anchors` stands, `expand` gives a span, whose text must be `valid`."""
+    """Finds values of a `kind`: at each of the `anchors`, `expand` gives a span, whose text must be `valid`."""
 
     kind: str
     anchors: Collection[str]

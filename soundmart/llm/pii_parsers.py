@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Container
+from math import inf
 
 Span = tuple[int, int]
 
@@ -163,10 +164,10 @@ def _last_digit(text: str, start: int) -> int:
     return start + len(text[start : _skip(text, start, _DIAL)].rstrip(" ().-"))
 
 
-def _groups(text: str, start: int, allowed: Container[str], separators: str, most: int | None = None) -> tuple[int, int]:
+def _groups(text: str, start: int, allowed: Container[str], separators: str, most: float = inf) -> tuple[int, int]:
     """The end and the number of the runs of allowed characters that follow, with one separator between any two."""
     end, count, position = start, 0, start
-    while count != most and (reached := _skip(text, position, allowed)) > position:
+    while count < most and (reached := _skip(text, position, allowed)) > position:
         end, count, position = reached, count + 1, reached + 1
         if end == len(text) or text[end] not in separators:
             break

@@ -54,7 +54,7 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """A trained machine, folded into one weight for each subsequence of a landmark and a last one, 0, for all others."""
+    """A trained machine, folded into a weight for each subsequence of a landmark and a last one, 0, for the rest."""
 
     kernel: SubsequenceKernel
     subsequences: pd.Index

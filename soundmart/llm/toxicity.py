@@ -8,7 +8,6 @@ machine finds most suspect.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
