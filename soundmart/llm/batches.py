@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from soundmart.llm.arrays import run_starts
+from soundmart.llm.arrays import Ragged, run_starts
 
 # Work that keeps several numbers per character stays in the processor's cache at this size.
 SMALL_SLICE_BYTES = 2**19
@@ -30,6 +30,11 @@ def slices(texts: pa.Array, size: int = SMALL_SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, cut into `slices` of their `text`."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SMALL_SLICE_BYTES
 ) -> Column:
@@ -49,6 +54,18 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def by_shard(shard: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """Entries in ascending order of their `shard`, as one row of lists for each shard, which is cheap to shuffle."""
+    shards, sizes = np.unique(shard, return_counts=True)
+    lists = {name: Ragged(values, sizes).to_arrow() for name, values in columns.items()}
+    return pa.record_batch({"shard": shards, **lists})
+
+
+def flattened(lists: pa.ChunkedArray) -> np.ndarray:
+    """The numbers in a column of lists, end to end."""
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 class WordMemo:
     """Computes a value once per distinct word, and remembers up to `capacity` words between calls.
 

@@ -7,16 +7,19 @@ enough verified links to connect what is similar in it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundmart.llm.arrays import Ragged, mix
+from soundmart.llm.arrays import Ragged, count_within, mix
 from soundmart.llm.bag_minhash import exact_similarities, signatures
-from soundmart.llm.batches import map_texts, struct_of
+from soundmart.llm.batches import LARGE_SLICE_BYTES, by_shard, flattened, map_texts, sliced, struct_of
 from soundmart.llm.corpus import drop_ids, keep_ids, texts_of
 from soundmart.llm.words import hash_words, shingles
 from soundmart.operators.graphs import connected_components
@@ -29,6 +32,11 @@ _SHINGLES_PER_PLACE = 1000
 # The second pass sends a text once to every other block of its group, so its blocks are this many times as large.
 _SECOND_PASS_SCALE = 4
 
+_HOLDINGS = "shard long, shingle array<long>, doc_id array<long>, node array<long>, share array<double>"
+_PLACES_PER_SHARD = 512
+_MAX_LISTED_HOLDERS = 8
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -132,7 +140,8 @@ def _components(groups: DataFrame, texts: DataFrame, likeness: Likeness, block_s
 
     known = first.join(crowded.select("doc_id").distinct(), "doc_id", "full")
     known = materialize(known.withColumn("node", F.coalesce("node", "doc_id")))
-    unsettled = _unsettled(texts.join(crowded, "doc_id", "semi").join(known, "doc_id"), likeness)
+    crowd = materialize(crowded.select("doc_id", "places").distinct().join(known, "doc_id"))
+    unsettled = crowd.drop("places").join(_settled(crowd, texts, likeness), "doc_id", "anti")
     with staged(crowded.join(unsettled, "doc_id")) as members:
         tiles = _tiles(members, _SECOND_PASS_SCALE * block_size)
         second = _connect(tiles, ["group", "low", "high"], texts, likeness)
@@ -146,23 +155,47 @@ def _connect(members: DataFrame, block: list[str], texts: DataFrame, likeness: L
     return materialize(connected_components(blocks.applyInArrow(lambda rows: likeness.link(rows), "a long, b long")))
 
 
-def _unsettled(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `doc_id` and `node` of the texts that could still be linked to another node.
+def _settled(crowd: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `doc_id`s that cannot be linked to another `node`, since too many of their shingles occur in no other.
 
-    That takes the threshold's share of a text's shingles to occur in other nodes, which rules out the texts that are
-    in a large group only through boilerplate.
+    That rules out the texts that are in a large group only through boilerplate. Shingles go in lists to shards, each of
+    which owns a range of their hashes.
     """
-    bag = map_texts("text", lambda batch: likeness.bags(batch).to_arrow(), "array<long>")
-    with staged(texts.select("doc_id", "node", bag.alias("bag"))) as bags:
-        held = bags.select("doc_id", "node", F.size("bag").alias("weight"), F.explode("bag").alias("shingle"))
-        contested = held.groupBy("shingle").agg((F.min("node") < F.max("node")).alias("contested")).where("contested")
-        shared = lookup(held, contested, ["shingle"], "semi", spread_by="doc_id").groupBy("doc_id", "node")
-        share = shared.agg((F.count("*") / F.min("weight")).alias("share"))
-        return materialize(share.where(F.col("share") >= likeness.threshold).drop("share"))
+    shards = crowd.agg(_blocks(F.sum("places"), _PLACES_PER_SHARD)).first()[0]
+    holdings = texts.join(crowd, "doc_id").mapInArrow(partial(_holdings, likeness, shards), _HOLDINGS)
+    shares = holdings.groupBy("shard").applyInArrow(_unshared, "doc_id long, share double")
+    unshared = shares.groupBy("doc_id").agg(F.sum("share").alias("share"))
+    return unshared.where(F.col("share") > 1 - likeness.threshold + _ROUNDING)
+
+
+def _holdings(likeness: Likeness, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Who has which shingle, as what share of their bag. One with many holders is sent once, with a share of 0."""
+    for rows in sliced(batches, LARGE_SLICE_BYTES):
+        bags = likeness.bags(rows["text"])
+        distinct, weights = bags.runs()
+        order = np.argsort(distinct.values)
+        holders = np.unique(distinct.values, return_counts=True)[1]
+        is_rare = np.repeat(holders <= _MAX_LISTED_HOLDERS, holders)
+        is_sent = is_rare | (count_within(holders) == 0)
+        shingle, row = distinct.values[order[is_sent]], distinct.rows()[order[is_sent]]
+        entries = {
+            "shingle": shingle,
+            "doc_id": rows["doc_id"].to_numpy()[row],
+            "node": rows["node"].to_numpy()[row],
+            "share": is_rare[is_sent] * weights[order[is_sent]] / bags.lengths[row],
+        }
+        yield by_shard((shingle >> np.uint64(32)).view(np.int64) * shards >> 32, entries)
+
+
+def _unshared(holdings: pa.Table) -> pa.Table:
+    entries = pd.DataFrame({name: flattened(holdings[name]) for name in ("shingle", "doc_id", "node", "share")})
+    holders = entries.groupby("shingle")
+    in_one_node = (holders["node"].transform("nunique") == 1) & (holders["share"].transform("min") > 0)
+    return pa.Table.from_pandas(entries[in_one_node].groupby("doc_id", as_index=False)["share"].sum())
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Repeat the members so that any two of a group with different nodes meet in a tile of two blocks, `low` and `high`.
+    """Repeat the members so that any two of a group with different nodes meet in a tile of blocks `low` and `high`.
 
     The blocks of a group's largest node come last and never meet each other.
     """
