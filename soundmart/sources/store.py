@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from soundmart.schema import Table
 from soundmart.scratch import scratch_folder
@@ -133,8 +133,8 @@ class TableStore:
             return table.empty(self.spark)
         reader, paths = self.spark.read.schema(table.ddl), [self._resolve(folder) for folder in folders]
         if table.partition_by:
-            return self._load(reader.option("basePath", self._resolve(table.name)), paths).select(table.columns)
-        return self._load(reader, paths)
+            return reader.option("basePath", self._resolve(table.name)).parquet(*paths).select(table.columns)
+        return reader.parquet(*paths)
 
     def write_folder(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` to a new folder that no commit names yet."""
@@ -145,15 +145,9 @@ class TableStore:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        self._save(rows.write.partitionBy(*table.partition_by), self._resolve(folder))
+        rows.write.partitionBy(*table.partition_by).parquet(self._resolve(folder))
         return folder
 
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.parquet(*paths)
-
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path)
-
     def _resolve(self, folder: str) -> str:
         """Own folders are kept relative, so that a store can be moved; attached ones are full URIs."""
         return folder if ":" in folder else f"{self.root}/{folder}"
