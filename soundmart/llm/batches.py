@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged, run_starts
@@ -17,16 +17,24 @@ from soundmart.llm.arrays import Ragged, run_starts
 SMALL_SLICE_BYTES = 2**19
 
 # Work that is done once per distinct word gains from seeing more text at a time.
-LARGE_SLICE_BYTES = 2**23
+LARGE_SLICE_BYTES = 2**22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a large slice at a time, unless the session sets a size. Its default holds far more."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, LARGE_SLICE_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SMALL_SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts. A run exceeds `size` bytes by at most its last text."""
+    """Cut a batch into even runs of whole texts, each of about `size` bytes and its last text."""
     costs = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(run_starts((np.cumsum(costs) - costs) // size))
+    starts = np.flatnonzero(run_starts((np.cumsum(costs) - costs) * round(costs.sum() / size) // costs.sum()))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -72,7 +80,7 @@ class WordMemo:
     When it is full, the words that came first stay, since frequent words tend to come early.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 400_000):
         self._compute = compute
         self._capacity = capacity
         self._words = pa.array([], pa.string())
@@ -86,4 +94,7 @@ class WordMemo:
             [self._values, *(self._compute(new[rows].to_pylist()) for rows in slices(new, LARGE_SLICE_BYTES))]
         )
         self._words, self._values = coded.dictionary[: self._capacity], values[: self._capacity]
-        return values.take(coded.indices[known:])
+        result = values.take(coded.indices[known:])
+        # Arrow's allocator would keep the hash table's memory, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+        return result

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.llm.batches import limit_batches
+
 # Up to this many ids (32 MB) are sent to the texts. Beyond that, the texts are shuffled to the ids.
 MAX_BROADCAST_IDS = 4_000_000
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """The documents that have an id."""
+    """The documents that have an id. Every operator starts here, so this also readies the session for long texts."""
+    limit_batches(documents.sparkSession)
     return documents.where(F.isnotnull("doc_id"))
 
 

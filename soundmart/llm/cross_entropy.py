@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged
-from soundmart.llm.batches import LARGE_SLICE_BYTES, slices
+from soundmart.llm.batches import LARGE_SLICE_BYTES, by_shard, flattened, sliced
 from soundmart.llm.corpus import flag_ids, texts_of
 from soundmart.llm.words import hash_words
 from soundmart.scratch import materialize, staged
@@ -28,7 +28,7 @@ _BOUNDARY, _UNKNOWN = 0, 1
 
 _MODELS = ("target", "background")
 _TOKENS_PER_SHARD = 1_000_000
-_BLOCK_BYTES = LARGE_SLICE_BYTES // 2
+_BLOCK_BYTES = LARGE_SLICE_BYTES
 
 # Multiplying by an odd number permutes the bigram keys, which spreads the bigrams of a frequent word over all shards.
 _SCATTER = 0x9E3779B97F4A7C15
@@ -64,7 +64,7 @@ def cross_entropy_difference(
     shards = max(shuffle_partitions(documents.sparkSession), tokens // _TOKENS_PER_SHARD)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Block.encode(rows, vocabulary).to_arrow() for rows in _in_blocks(batches))
+        return (_Block.encode(rows, vocabulary).to_arrow() for rows in sliced(batches, _BLOCK_BYTES))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
@@ -133,12 +133,8 @@ class _Block:
         return np.unique(pairs * np.uint64(_SCATTER) & np.uint64(4**id_bits - 1), return_inverse=True)
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], _BLOCK_BYTES))
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _in_blocks(batches):
+    for rows in sliced(batches, _BLOCK_BYTES):
         words = hash_words(rows["text"], with_punctuation=True)
         codes, distinct = pd.factorize(words.values.view(np.int64))
         in_target = rows["in_target"].to_numpy(zero_copy_only=False)
@@ -168,17 +164,16 @@ def _vocabulary(texts: DataFrame, min_count: int, max_size: int) -> _Vocabulary:
 def _requests(number: int, block: _Block, vocabulary: _Vocabulary, shards: int) -> pa.RecordBatch:
     """The block's bigrams and their counts in it, as one row for each shard, which owns a range of the keys."""
     keys, bigram = block.bigrams(vocabulary.id_bits)
-    shard, sizes = np.unique(keys.view(np.int64) // (4**vocabulary.id_bits // shards + 1), return_counts=True)
     counts = {model: np.bincount(bigram, block.counted_by(model)).astype(np.int32) for model in _MODELS}
-    lists = {name: Ragged(values, sizes).to_arrow() for name, values in {"bigram": keys, **counts}.items()}
-    return pa.record_batch({"block": np.full(len(shard), number), "shard": shard, **lists})
+    requests = by_shard(keys.view(np.int64) // (4**vocabulary.id_bits // shards + 1), {"bigram": keys, **counts})
+    return requests.add_column(0, "block", np.full(len(requests), number))
 
 
 def _totals(requests: pa.Table) -> pa.Table:
     """A shard's answer to each request: the counts of its bigrams over all blocks, in the order asked."""
     asked = requests["bigram"].combine_chunks()
     bigram, sizes = pd.factorize(asked.flatten().to_numpy())[0], asked.value_lengths().to_numpy()
-    totals = {model: np.bincount(bigram, _flat(requests[model])).astype(np.int64)[bigram] for model in _MODELS}
+    totals = {model: np.bincount(bigram, flattened(requests[model])).astype(np.int64)[bigram] for model in _MODELS}
     lists = {model: Ragged(values, sizes).to_arrow() for model, values in totals.items()}
     return pa.table({"block": requests["block"], "shard": requests["shard"], **lists})
 
@@ -192,7 +187,7 @@ def _losses(block: _Block, totals: pa.Table, vocabulary: _Vocabulary, prior_weig
         counted, counts = block.counted_by(model), vocabulary.counts[model]
         word_count = counts[tokens] - counted * own_words
         context_count = counts[block.contexts()] - counted * np.roll(own_words, 1)
-        bigram_count = _flat(totals[model])[bigram] - counted * own_bigrams
+        bigram_count = flattened(totals[model])[bigram] - counted * own_bigrams
         unigram = (word_count + 1) / (counts.sum() - counted * lengths[rows] + len(counts))
         probability = (bigram_count + prior_weight * unigram) / (context_count + prior_weight)
         losses[f"{model}_loss"] = Ragged(-np.log2(probability), lengths).reduce(np.add) / lengths
@@ -203,7 +198,3 @@ def _counts_within(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """How often each value occurs in its own row."""
     codes = pd.factorize(rows * (int(values.max()) + 1) + values)[0]
     return np.bincount(codes)[codes]
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged, count_within
-from soundmart.llm.batches import LARGE_SLICE_BYTES, slices
+from soundmart.llm.batches import LARGE_SLICE_BYTES, sliced
 from soundmart.llm.corpus import texts_of
 from soundmart.llm.packing_plan import Recipe, plan_sequences
 from soundmart.llm.tokenizing import Encoder, Tokenization
@@ -41,9 +41,8 @@ def cut_pieces(documents: DataFrame, tokenization: Tokenization, sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenization)
-        for batch in batches:
-            for rows in slices(batch["text"], LARGE_SLICE_BYTES):
-                yield _pieces(batch["doc_id"][rows].to_numpy(), encoder.encode(batch["text"][rows]), sequence_length)
+        for rows in sliced(batches, LARGE_SLICE_BYTES):
+            yield _pieces(rows["doc_id"].to_numpy(), encoder.encode(rows["text"]), sequence_length)
 
     return texts_of(documents).mapInArrow(cut, _PIECES)
 
@@ -103,7 +102,7 @@ def padded_length(tokens: Column, sequence_length: int = SEQUENCE_LENGTH) -> Col
 def _pieces(doc_ids: np.ndarray, tokens: Ragged, sequence_length: int) -> pa.RecordBatch:
     counts = (tokens.lengths - 1) // sequence_length + 1
     start, doc_tokens = count_within(counts) * sequence_length, np.repeat(tokens.lengths, counts).astype(np.int64)
-    pieces = Ragged(tokens.values.astype(ID_TYPE), np.minimum(doc_tokens - start, sequence_length))
+    pieces = Ragged(tokens.values.astype(ID_TYPE, copy=False), np.minimum(doc_tokens - start, sequence_length))
     columns = {"doc_id": np.repeat(doc_ids, counts), "start": start, "length": pieces.lengths, "doc_tokens": doc_tokens}
     return pa.record_batch({**columns, "ids": [piece.tobytes() for piece in pieces]})
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from soundmart.llm.additive_model import AdditiveModel, Boosting
 from soundmart.llm.arrays import Ragged
-from soundmart.llm.batches import map_texts
+from soundmart.llm.batches import flattened, map_texts
 from soundmart.llm.corpus import identified, labelled_sample, texts_of
 from soundmart.llm.text_features import FEATURES, text_features
 
@@ -26,7 +26,7 @@ def train_quality_model(
     features = map_texts("text", _feature_lists, "array<double>").alias("features")
     sample = labelled_sample(documents, labels, max_examples).select("doc_id", "label", features)
     examples = sample.toArrow().sort_by("doc_id")
-    matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    matrix = flattened(examples["features"]).reshape(-1, len(FEATURES))
     return boosting.fit(matrix, examples["label"].to_numpy())
 
 
