@@ -1,5 +1,27 @@
 """The wording by which common licences are recognised."""
 
+# The paragraphs of the BSD licences, which differ only in whether they have the third clause.
+_BSD_TWO_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
 # By SPDX identifier: the usual one-line notices, the standard headers and the granting paragraphs of public licences.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": (
@@ -15,16 +37,13 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
     "BSD-2-Clause": (
         "Licensed under the BSD 2-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
-        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
-        "other materials provided with the distribution.",
+        _BSD_TWO_CLAUSES,
+        f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}",
     ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        _BSD_THIRD_CLAUSE,
+        f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
     ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
