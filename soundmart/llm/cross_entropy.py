@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged
-from soundmart.llm.batches import LARGE_SLICE_BYTES, by_shard, flattened, sliced
+from soundmart.llm.batches import LARGE_SLICE_BYTES, sliced
 from soundmart.llm.corpus import flag_ids, texts_of
+from soundmart.llm.shards import by_shard, packed, unpacked
 from soundmart.llm.words import hash_words
 from soundmart.scratch import materialize, staged
 from soundmart.session import shuffle_partitions
@@ -35,8 +36,8 @@ _SCATTER = 0x9E3779B97F4A7C15
 
 _WORD_COUNTS = "word long, target long, background long"
 _BLOCKS = "doc_id array<long>, in_target array<boolean>, length array<long>, tokens binary"
-_REQUESTS = "block long, shard long, bigram array<long>, target array<int>, background array<int>"
-_REPLIES = "block long, shard long, target array<long>, background array<long>"
+_REQUESTS = "block long, shard long, bigram binary, target binary, background binary"
+_REPLIES = "block long, shard long, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -171,11 +172,14 @@ def _requests(number: int, block: _Block, vocabulary: _Vocabulary, shards: int)
 
 def _totals(requests: pa.Table) -> pa.Table:
     """A shard's answer to each request: the counts of its bigrams over all blocks, in the order asked."""
-    asked = requests["bigram"].combine_chunks()
-    bigram, sizes = pd.factorize(asked.flatten().to_numpy())[0], asked.value_lengths().to_numpy()
-    totals = {model: np.bincount(bigram, flattened(requests[model])).astype(np.int64)[bigram] for model in _MODELS}
-    lists = {model: Ragged(values, sizes).to_arrow() for model, values in totals.items()}
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **lists})
+    asked = unpacked(requests["bigram"], np.int64)
+    bigram = pd.factorize(asked.values)[0]
+
+    def totals(model: str) -> pa.Array:
+        counts = np.bincount(bigram, unpacked(requests[model], np.int32).values).astype(np.int64)
+        return packed(Ragged(counts[bigram], asked.lengths))
+
+    return pa.table([requests["block"], requests["shard"], *map(totals, _MODELS)], ["block", "shard", *_MODELS])
 
 
 def _losses(block: _Block, totals: pa.Table, vocabulary: _Vocabulary, prior_weight: float) -> pa.Table:
@@ -187,7 +191,7 @@ def _losses(block: _Block, totals: pa.Table, vocabulary: _Vocabulary, prior_weig
         counted, counts = block.counted_by(model), vocabulary.counts[model]
         word_count = counts[tokens] - counted * own_words
         context_count = counts[block.contexts()] - counted * np.roll(own_words, 1)
-        bigram_count = flattened(totals[model])[bigram] - counted * own_bigrams
+        bigram_count = unpacked(totals[model], np.int64).values[bigram] - counted * own_bigrams
         unigram = (word_count + 1) / (counts.sum() - counted * lengths[rows] + len(counts))
         probability = (bigram_count + prior_weight * unigram) / (context_count + prior_weight)
         losses[f"{model}_loss"] = Ragged(-np.log2(probability), lengths).reduce(np.add) / lengths

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged, count_within, mix
 from soundmart.llm.bag_minhash import exact_similarities, signatures
-from soundmart.llm.batches import LARGE_SLICE_BYTES, by_shard, flattened, map_texts, sliced, struct_of
+from soundmart.llm.batches import LARGE_SLICE_BYTES, map_texts, sliced, struct_of
 from soundmart.llm.corpus import drop_ids, keep_ids, texts_of
+from soundmart.llm.shards import by_shard, unpacked
 from soundmart.llm.words import hash_words, shingles
 from soundmart.operators.graphs import connected_components
 from soundmart.operators.joins import lookup
@@ -32,7 +33,8 @@ _SHINGLES_PER_PLACE = 1000
 # The second pass sends a text once to every other block of its group, so its blocks are this many times as large.
 _SECOND_PASS_SCALE = 4
 
-_HOLDINGS = "shard long, shingle array<long>, doc_id array<long>, node array<long>, share array<double>"
+_HOLDINGS = "shard long, shingle binary, doc_id binary, node binary, share binary"
+_HOLDING_TYPES = {"shingle": np.uint64, "doc_id": np.int64, "node": np.int64, "share": np.float64}
 _PLACES_PER_SHARD = 512
 _MAX_LISTED_HOLDERS = 8
 _ROUNDING = 1e-9
@@ -188,7 +190,7 @@ def _holdings(likeness: Likeness, shards: int, batches: Iterator[pa.RecordBatch]
 
 
 def _unshared(holdings: pa.Table) -> pa.Table:
-    entries = pd.DataFrame({name: flattened(holdings[name]) for name in ("shingle", "doc_id", "node", "share")})
+    entries = pd.DataFrame({name: unpacked(holdings[name], kind).values for name, kind in _HOLDING_TYPES.items()})
     holders = entries.groupby("shingle")
     in_one_node = (holders["node"].transform("nunique") == 1) & (holders["share"].transform("min") > 0)
     return pa.Table.from_pandas(entries[in_one_node].groupby("doc_id", as_index=False)["share"].sum())
