@@ -17,8 +17,8 @@ from soundmart.llm.batches import WordMemo
 class Tokenization:
     """A tokenizer's JSON `definition`, and the `end_id` that follows every document.
 
-    Set `by_word` if the tokenizer drops white space and never merges across it. Each distinct word is then encoded
-    only once, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops white space, and merges neither across it nor from a letter into a comma or
+    full stop. Each distinct word is then encoded only once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -39,7 +39,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id."""
         if self._memo:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            words = pc.ascii_split_whitespace(_with_marks_apart(texts))
             encoded = self._memo(words.flatten())
             offsets = encoded.offsets.to_numpy()[words.offsets.to_numpy()]
         else:
@@ -50,3 +50,14 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.StringArray:
+    """The texts with a space between each ASCII letter and a comma or full stop after it."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    content = Ragged(np.frombuffer(b"".join(encoded), np.uint8), np.array([len(text) for text in encoded]))
+    marks = np.flatnonzero((content.values[1:] == ord(",")) | (content.values[1:] == ord("."))) + 1
+    marks = marks[np.char.isalpha(content.values[marks - 1].view("S1"))]
+    offsets = (content.offsets() + marks.searchsorted(content.offsets())).astype(np.int32)
+    spaced = np.insert(content.values, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
