@@ -19,15 +19,16 @@ from soundmart.llm.batches import LARGE_SLICE_BYTES, sliced
 from soundmart.llm.corpus import texts_of
 from soundmart.llm.packing_plan import Recipe, plan_sequences
 from soundmart.llm.tokenizing import Encoder, Tokenization
-from soundmart.operators.ordering import OrderedScan
 from soundmart.schema import BIGINT, Table
 from soundmart.scratch import materialize
+from soundmart.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 
 # Token ids are held as binary: little-endian unsigned numbers of four bytes.
 ID_TYPE = np.dtype("<u4")
 
+_BLOCKS_PER_PARTITION = 4
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = Table("slots", dict.fromkeys(("size", "first_rank", "ranks", "first_sequence", "copies"), BIGINT))
 
@@ -66,8 +67,7 @@ def place_pieces(
     # At most a few recipes for each size, so the table is small whatever the number of pieces.
     slots = F.broadcast(_SLOTS.of(pieces.sparkSession, list(_slots(plan_sequences(histogram, depth)))))
 
-    ranked = OrderedScan(sized, "order").sum_before(sized, ["size"], rank=F.lit(1))
-    dealt = ranked.join(slots, "size").where("rank >= first_rank AND rank < first_rank + ranks")
+    dealt = _ranked(sized, histogram).join(slots, "size").where("rank >= first_rank AND rank < first_rank + ranks")
     placed = dealt.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div copies"))
     offset = F.expr("sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank) - length")
     return stored.join(placed.select("_piece", "sequence_id", offset.alias("offset")), "_piece").drop("_piece")
@@ -107,6 +107,20 @@ def _pieces(doc_ids: np.ndarray, tokens: Ragged, sequence_length: int) -> pa.Rec
     return pa.record_batch({**columns, "ids": [piece.tobytes() for piece in pieces]})
 
 
+def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Add each piece's `rank` from 0 among those of its `size`, by their `order`.
+
+    The hashes of a size are cut into blocks, the more the commoner it is, and each block is ranked by itself.
+    """
+    per_block = histogram.sum() // (_BLOCKS_PER_PARTITION * shuffle_partitions(sized.sparkSession)) + 1
+    blocks = F.get(F.lit(histogram // per_block + 1), F.col("size").cast("int"))
+    blocked = sized.withColumn("block", F.shiftright(F.shiftrightunsigned("order", 32) * blocks, 32))
+    before = F.expr("sum(count) OVER (PARTITION BY size ORDER BY block) - count").alias("before")
+    starts = blocked.groupBy("size", "block").count().select("size", "block", before)
+    rank = F.expr("before + row_number() OVER (PARTITION BY size, block ORDER BY `order`) - 1")
+    return blocked.join(starts, ["size", "block"]).withColumn("rank", rank)
+
+
 def _slots(recipes: list[Recipe]) -> Iterator[tuple[int, ...]]:
     """Rows of `_SLOTS`: which ranks among the pieces of a size go to the sequences of which recipe."""
     dealt, sequences = Counter(), 0
