@@ -42,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenization: Tokenization, sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenization)
-        for rows in sliced(batches, LARGE_SLICE_BYTES):
+        for rows in sliced(batches, LARGE_SLICE_BYTES // 2):
             yield _pieces(rows["doc_id"].to_numpy(), encoder.encode(rows["text"]), sequence_length)
 
     return texts_of(documents).mapInArrow(cut, _PIECES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,11 @@ class Encoder:
     """A loaded tokenizer, for use within one task."""
 
     def __init__(self, tokenization: Tokenization):
-        self._tokenizer = Tokenizer.from_str(tokenization.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(tokenization.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A bound method would tie the memo and the encoder in a cycle, which outlives its task in a reused worker.
+        self._encode_each = partial(_encode_each, tokenizer)
         self._end_id = tokenization.end_id
         self._memo = WordMemo(self._encode_each) if tokenization.by_word else None
 
@@ -47,9 +50,9 @@ class Encoder:
             offsets = encoded.offsets.to_numpy()
         return Ragged(np.insert(encoded.flatten().to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.uint32()))
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.uint32()))
 
 
 def _with_marks_apart(texts: pa.Array) -> pa.StringArray:
