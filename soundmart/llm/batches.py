@@ -43,6 +43,11 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, one row at a time."""
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SMALL_SLICE_BYTES
 ) -> Column:

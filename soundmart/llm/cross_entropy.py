@@ -1,14 +1,14 @@
 """Scoring documents by the cross-entropy difference of a target and a background language model.
 
 After Moore and Lewis (2010). Both are bigram models with the same vocabulary and smoothing. Their counts are exact and
-grow with the corpus, so no machine holds them: each block of documents sends its distinct bigrams to the shards that
-own them, and gets their totals back. A frequent bigram thus costs one entry per block, however often it occurs.
+grow with the corpus, so no machine holds them: each block of documents sends its distinct n-grams to the shards that
+own them, and gets their totals back. A frequent n-gram thus costs one entry per block, however often it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,36 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.llm.arrays import Ragged
-from soundmart.llm.batches import LARGE_SLICE_BYTES, sliced
+from soundmart.llm.batches import single_rows
 from soundmart.llm.corpus import flag_ids, texts_of
 from soundmart.llm.shards import by_shard, packed, unpacked
-from soundmart.llm.words import hash_words
-from soundmart.scratch import materialize, staged
-from soundmart.session import shuffle_partitions
-
-# The ids of the token between documents and of all words outside the vocabulary. The words follow.
-_BOUNDARY, _UNKNOWN = 0, 1
+from soundmart.llm.vocabulary import Block, Extent, encode_corpus
 
 _MODELS = ("target", "background")
-_TOKENS_PER_SHARD = 1_000_000
-_BLOCK_BYTES = LARGE_SLICE_BYTES
 
-# Multiplying by an odd number permutes the bigram keys, which spreads the bigrams of a frequent word over all shards.
+# Multiplying by an odd number permutes the n-grams' keys, which spreads the bigrams of a frequent word over all shards.
 _SCATTER = 0x9E3779B97F4A7C15
 
-_WORD_COUNTS = "word long, target long, background long"
-_BLOCKS = "doc_id array<long>, in_target array<boolean>, length array<long>, tokens binary"
-_REQUESTS = "block long, shard long, bigram binary, target binary, background binary"
+# Keys are distinct for up to two billion token ids. With more, they act as hashes of this length.
+_MAX_KEY_BITS = 62
+
+_REQUESTS = "shard long, ngram binary, target binary, background binary, block long"
 _REPLIES = "block long, shard long, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
 def cross_entropy_difference(
-    documents: DataFrame,
-    target_ids: DataFrame,
-    min_count: int = 2,
-    max_vocabulary: int = 500_000,
-    prior_weight: float = 200.0,
+    documents: DataFrame, target_ids: DataFrame, min_count: int = 2, prior_weight: float = 200.0
 ) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and their difference.
 
@@ -54,145 +44,76 @@ def cross_entropy_difference(
     `target_ids`, and the background model all of them. Each document is scored without its own counts. Repeated rows
     are counted and scored like copies.
 
-    Tokens are the lower-cased pieces between white space, and one more for the document's end, so an empty text has a
-    score too. The vocabulary is the words that the target has at least `min_count` times, or as many more times as it
-    takes to have at most `max_vocabulary`; all others count as one unknown word. A context's bigrams are smoothed with
-    `prior_weight` made-up ones that follow the unigram model.
+    Tokens are the lower-cased pieces between white space, and one more for the document's end, so a null or empty text
+    has a score too. The vocabulary is all the words that the target has at least `min_count` times; the others are
+    one unknown word. A context's bigrams are smoothed with `prior_weight` made-up ones that follow the unigram model.
     """
-    texts = flag_ids(texts_of(documents), target_ids, "in_target")
-    vocabulary = _vocabulary(texts, min_count, max_vocabulary)
-    tokens = int(vocabulary.counts["background"].sum())
-    shards = max(shuffle_partitions(documents.sparkSession), tokens // _TOKENS_PER_SHARD)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Block.encode(rows, vocabulary).to_arrow() for rows in sliced(batches, _BLOCK_BYTES))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            yield _requests(row["block"][0].as_py(), _Block.from_arrow(row), vocabulary, shards)
+    blocks, extent = encode_corpus(flag_ids(texts_of(documents), target_ids, "in_target"), min_count)
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
-        return _losses(_Block.from_arrow(row), replies.sort_by("shard"), vocabulary, prior_weight)
+        return _losses(Block.from_arrow(row), replies.sort_by("shard"), extent, prior_weight)
 
-    # Once written, the blocks and their numbers stay the same for every task that is run again.
-    blocks = materialize(texts.mapInArrow(encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    replies = blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(_totals, _REPLIES)
+    replies = blocks.mapInArrow(partial(_requests, extent), _REQUESTS).groupBy("shard").applyInArrow(_totals, _REPLIES)
     losses = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The hashes of the known `words`, and each model's `counts` of every token id."""
-
-    words: pd.Index
-    counts: dict[str, np.ndarray]
-
-    @property
-    def id_bits(self) -> int:
-        return (len(self.words) + _UNKNOWN).bit_length()
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Some documents as token ids, each ending with the boundary token."""
-
-    doc_ids: np.ndarray
-    in_target: np.ndarray
-    tokens: Ragged
+def _key_limit(extent: Extent) -> int:
+    return 2 ** min((extent.id_limit * (extent.id_limit + 1)).bit_length(), _MAX_KEY_BITS)
 
-    @classmethod
-    def encode(cls, rows: pa.RecordBatch, vocabulary: _Vocabulary) -> _Block:
-        words = hash_words(rows["text"], with_punctuation=True)
-        ids = vocabulary.words.get_indexer(words.values.view(np.int64)) + _UNKNOWN + 1
-        tokens = Ragged(np.insert(ids, words.offsets()[1:], _BOUNDARY).astype(np.int32), words.lengths + 1)
-        return cls(rows["doc_id"].to_numpy(), rows["in_target"].to_numpy(zero_copy_only=False), tokens)
 
-    @classmethod
-    def from_arrow(cls, row: pa.Table | pa.RecordBatch) -> _Block:
-        doc_ids, in_target, lengths = (np.array(row[name][0].as_py()) for name in ("doc_id", "in_target", "length"))
-        planes = np.frombuffer(pa.decompress(row["tokens"][0].as_buffer(), 4 * lengths.sum(), "zstd"), np.uint8)
-        return cls(doc_ids, in_target, Ragged(planes.reshape(4, -1).T.ravel().view(np.int32), lengths))
+def _ngrams(block: Block, extent: Extent) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the block's n-grams, and two rows of places among them: each token's unigram and its bigram.
 
-    def to_arrow(self) -> pa.RecordBatch:
-        """One row. The ids compress best with their first bytes together, then their second bytes, and so on."""
-        planes = self.tokens.values.view(np.uint8).reshape(-1, 4).T.tobytes()
-        columns = {"doc_id": [self.doc_ids], "in_target": [self.in_target], "length": [self.tokens.lengths]}
-        return pa.record_batch({**columns, "tokens": [pa.compress(planes, "zstd", asbytes=True)]})
-
-    def contexts(self) -> np.ndarray:
-        """The token before each token, which for a document's first is the boundary."""
-        return np.roll(self.tokens.values, 1)
-
-    def counted_by(self, model: str) -> np.ndarray:
-        """Whether the model has counted each token."""
-        return np.repeat(self.in_target | (model == "background"), self.tokens.lengths)
-
-    def bigrams(self, id_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the distinct bigrams, and for each token the index of the one that it ends."""
-        pairs = self.contexts().astype(np.uint64) << np.uint64(id_bits) | self.tokens.values.astype(np.uint64)
-        return np.unique(pairs * np.uint64(_SCATTER) & np.uint64(4**id_bits - 1), return_inverse=True)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in sliced(batches, _BLOCK_BYTES):
-        words = hash_words(rows["text"], with_punctuation=True)
-        codes, distinct = pd.factorize(words.values.view(np.int64))
-        in_target = rows["in_target"].to_numpy(zero_copy_only=False)
-        target = np.bincount(codes[np.repeat(in_target, words.lengths)], minlength=len(distinct))
-        yield pa.record_batch({"word": distinct, "target": target, "background": np.bincount(codes)})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "target": [in_target.sum()], "background": [len(rows)]})
-
-
-def _vocabulary(texts: DataFrame, min_count: int, max_size: int) -> _Vocabulary:
-    """Count all words, with the documents' ends as the null word, and keep the target's most frequent."""
-    sums = [F.sum(model).alias(model) for model in _MODELS]
-    with staged(texts.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("word").agg(*sums)) as counts:
-        words = counts.where(F.isnotnull("word"))
-        # Among n tokens, words have fewer than sqrt(2n) different counts.
-        spectrum = words.groupBy("target").count().toArrow().to_pandas().sort_values("target", ascending=False)
-        too_rare = spectrum["target"][spectrum["count"].cumsum() > max_size].to_numpy().max(initial=min_count - 1)
-        known = words.where(F.col("target") > int(too_rare)).toArrow().sort_by([("target", "descending")])
-        totals = {row[0]: row for row in counts.groupBy(F.isnull("word")).agg(*sums).collect()}
+    A bigram's context is the token before, which for a document's first is the boundary. A unigram's is an unused id.
+    """
+    tokens = block.tokens.values.view(np.uint64)
+    contexts = np.stack([np.full_like(tokens, extent.id_limit), np.roll(tokens, 1)])
+    keys = (contexts * np.uint64(extent.id_limit) + tokens) * np.uint64(_SCATTER) & np.uint64(_key_limit(extent) - 1)
+    distinct, places = np.unique(keys.ravel().view(np.int64), return_inverse=True)
+    return distinct, places.reshape(keys.shape)
 
-    def by_id(model: str) -> np.ndarray:
-        ends, tokens = (totals[is_end][model] if is_end in totals else 0 for is_end in (True, False))
-        return np.concatenate([[ends, tokens - known[model].to_numpy().sum()], known[model].to_numpy()])
 
-    return _Vocabulary(pd.Index(known["word"].to_numpy()), {model: by_id(model) for model in _MODELS})
+def _counted_by(model: str, block: Block) -> np.ndarray:
+    return block.of_target() | (model == "background")
 
 
-def _requests(number: int, block: _Block, vocabulary: _Vocabulary, shards: int) -> pa.RecordBatch:
-    """The block's bigrams and their counts in it, as one row for each shard, which owns a range of the keys."""
-    keys, bigram = block.bigrams(vocabulary.id_bits)
-    counts = {model: np.bincount(bigram, block.counted_by(model)).astype(np.int32) for model in _MODELS}
-    requests = by_shard(keys.view(np.int64) // (4**vocabulary.id_bits // shards + 1), {"bigram": keys, **counts})
-    return requests.add_column(0, "block", np.full(len(requests), number))
+def _requests(extent: Extent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's n-grams and their counts in it, as one row for each shard, which owns a range of the keys."""
+    for row in single_rows(batches):
+        block = Block.from_arrow(row)
+        keys, places = _ngrams(block, extent)
+        counts = {
+            model: np.bincount(places[:, _counted_by(model, block)].ravel(), minlength=len(keys)).astype(np.int32)
+            for model in _MODELS
+        }
+        requests = by_shard(keys // (_key_limit(extent) // extent.shards + 1), {"ngram": keys, **counts})
+        yield requests.append_column("block", pa.repeat(row["block"][0], len(requests)))
 
 
 def _totals(requests: pa.Table) -> pa.Table:
-    """A shard's answer to each request: the counts of its bigrams over all blocks, in the order asked."""
-    asked = unpacked(requests["bigram"], np.int64)
-    bigram = pd.factorize(asked.values)[0]
+    """A shard's answer to each request: the counts of its n-grams over all blocks, in the order asked."""
+    asked = unpacked(requests["ngram"], np.int64)
+    ngram = pd.factorize(asked.values)[0]
 
     def totals(model: str) -> pa.Array:
-        counts = np.bincount(bigram, unpacked(requests[model], np.int32).values).astype(np.int64)
-        return packed(Ragged(counts[bigram], asked.lengths))
+        counts = np.bincount(ngram, unpacked(requests[model], np.int32).values).astype(np.int64)
+        return packed(Ragged(counts[ngram], asked.lengths))
 
     return pa.table([requests["block"], requests["shard"], *map(totals, _MODELS)], ["block", "shard", *_MODELS])
 
 
-def _losses(block: _Block, totals: pa.Table, vocabulary: _Vocabulary, prior_weight: float) -> pa.Table:
-    tokens, rows, lengths = block.tokens.values, block.tokens.rows(), block.tokens.lengths
-    bigram = block.bigrams(vocabulary.id_bits)[1]
-    own_words, own_bigrams = _counts_within(rows, tokens), _counts_within(rows, bigram)
+def _losses(block: Block, totals: pa.Table, extent: Extent, prior_weight: float) -> pa.Table:
+    rows, lengths = block.tokens.rows(), block.tokens.lengths
+    word, bigram = _ngrams(block, extent)[1]
+    own_words, own_bigrams = _counts_within(rows, word), _counts_within(rows, bigram)
     losses = {}
-    for model in _MODELS:
-        counted, counts = block.counted_by(model), vocabulary.counts[model]
-        word_count = counts[tokens] - counted * own_words
-        context_count = counts[block.contexts()] - counted * np.roll(own_words, 1)
-        bigram_count = unpacked(totals[model], np.int64).values[bigram] - counted * own_bigrams
-        unigram = (word_count + 1) / (counts.sum() - counted * lengths[rows] + len(counts))
+    for model, size in zip(_MODELS, (extent.target_tokens, extent.tokens)):
+        counted, counts = _counted_by(model, block), unpacked(totals[model], np.int64).values
+        word_count = counts[word] - counted * own_words
+        context_count = np.roll(counts[word], 1) - counted * np.roll(own_words, 1)
+        bigram_count = counts[bigram] - counted * own_bigrams
+        unigram = (word_count + 1) / (size - counted * lengths[rows] + extent.distinct_ids)
         probability = (bigram_count + prior_weight * unigram) / (context_count + prior_weight)
         losses[f"{model}_loss"] = Ragged(-np.log2(probability), lengths).reduce(np.add) / lengths
     return pa.table({"doc_id": block.doc_ids, "n_tokens": lengths, **losses})

@@ -21,7 +21,7 @@ from soundmart.llm.arrays import Ragged, count_within, mix
 from soundmart.llm.bag_minhash import exact_similarities, signatures
 from soundmart.llm.batches import LARGE_SLICE_BYTES, map_texts, sliced, struct_of
 from soundmart.llm.corpus import drop_ids, keep_ids, texts_of
-from soundmart.llm.shards import by_shard, unpacked
+from soundmart.llm.shards import by_shard, owners, unpacked
 from soundmart.llm.words import hash_words, shingles
 from soundmart.operators.graphs import connected_components
 from soundmart.operators.joins import lookup
@@ -186,7 +186,7 @@ def _holdings(likeness: Likeness, shards: int, batches: Iterator[pa.RecordBatch]
             "node": rows["node"].to_numpy()[row],
             "share": is_rare[is_sent] * weights[order[is_sent]] / bags.lengths[row],
         }
-        yield by_shard((shingle >> np.uint64(32)).view(np.int64) * shards >> 32, entries)
+        yield by_shard(owners(shingle, shards), entries)
 
 
 def _unshared(holdings: pa.Table) -> pa.Table:

@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 from soundmart.llm.arrays import Ragged
 
 
+def owners(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each unsigned 64-bit hash. The shards own equal ranges, in ascending order."""
+    return (hashes >> np.uint64(32)).view(np.int64) * shards >> 32
+
+
 def by_shard(shard: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     """Entries in ascending order of their `shard`, as one row of `packed` columns for each shard."""
     shards, sizes = np.unique(shard, return_counts=True)

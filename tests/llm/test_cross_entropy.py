@@ -4,7 +4,8 @@ from itertools import pairwise
 
 import pytest
 
-from soundmart.llm import cross_entropy, queries
+from soundmart.llm import queries, vocabulary
+from soundmart.llm.batches import single_rows
 from soundmart.llm.cross_entropy import cross_entropy_difference
 from tests.llm.corpora import Writer, documents
 from tests.support.compare import sql_rows
@@ -21,19 +22,19 @@ def loss(tokens, training, vocabulary_size, prior_weight):
     return -sum(math.log2(probability(*pair)) for pair in pairwise(tokens)) / (len(tokens) - 1)
 
 
-@pytest.mark.parametrize(("targets", "max_vocabulary"), [(25, 10_000), (25, 20), (0, 10_000)])
-def test_losses_are_those_of_models_trained_on_all_other_documents(spark, monkeypatch, targets, max_vocabulary):
-    monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 1500)
+@pytest.mark.parametrize(("targets", "min_count"), [(25, 2), (25, 5), (64, 1), (0, 2)])
+def test_losses_are_those_of_models_of_all_other_documents(spark, monkeypatch, configure, targets, min_count):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "500"})
+    monkeypatch.setattr(vocabulary, "_TOKENS_PER_SHARD", 50)
     writer = Writer(6)
     texts = [None, "", *(writer.prose(writer.randint(1, 60)) for _ in range(60))] + ["ka ka ka"] * 2
     words = [(text or "").lower().split() for text in texts]
     counts = Counter(word for text in words[:targets] for word in text)
-    vocabularies = ({word for word, count in counts.items() if count >= least} for least in range(2, 1000))
-    known = next(vocabulary for vocabulary in vocabularies if len(vocabulary) <= max_vocabulary)
+    known = {word for word, count in counts.items() if count >= min_count}
     tokens = [["</s>", *(word if word in known else "<unk>" for word in text), "</s>"] for text in words]
 
     target_ids = spark.range(targets).toDF("doc_id")
-    scored = cross_entropy_difference(documents(spark, texts), target_ids, 2, max_vocabulary, prior_weight=5).collect()
+    scored = cross_entropy_difference(documents(spark, texts), target_ids, min_count, prior_weight=5).collect()
     assert sorted(row[:2] for row in scored) == [(key, len(text) + 1) for key, text in enumerate(words)]
     for row in scored:
         target, background = (
@@ -43,6 +44,17 @@ def test_losses_are_those_of_models_trained_on_all_other_documents(spark, monkey
         assert row[2:] == pytest.approx((target, background, target - background))
 
 
+def test_every_word_of_a_large_target_gets_an_id_of_its_own(spark):
+    words = "array_join(sequence(id div 2 * 1000, id div 2 * 1000 + 999), ' ')"
+    texts = spark.range(1200).selectExpr("id AS doc_id", "true AS in_target", f"{words} AS text").repartition(5)
+    blocks, extent = vocabulary.encode_corpus(texts, min_count=2)
+    rows = single_rows(blocks.toArrow().to_batches())
+    uses = Counter(token for row in rows for token in vocabulary.Block.from_arrow(row).tokens.values.tolist())
+    assert Counter(uses.values()) == {2: 600_000, 1200: 1}
+    assert (extent.tokens, extent.distinct_ids) == (1_201_200, 600_002)
+    assert max(uses) < extent.id_limit
+
+
 def test_good_documents_score_lower_than_junk(spark, medium_dir):
     scores = {row.doc_id: row.score for row in queries.language_model_scores(spark, medium_dir).collect()}
     junk, good = (
