@@ -31,6 +31,7 @@ COMMANDS = (
     commands.publish_reports,
     commands.top_tracks,
     commands.audit,
+    commands.erase,
     commands.refresh,
     commands.export,
     commands.changes,
@@ -59,6 +60,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder to write"},
     "warehouse": {"required": True, "help": "folder of the operational, star and reports stores"},
     "calls": {"required": True, "help": "Parquet file or folder of routine calls"},
+    "users": {"required": True, "help": "Parquet file or folder with the column userid"},
     "batch": {"required": True, "help": "Parquet file or folder of the new rows"},
     "as_of": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
     "start": {"type": date.fromisoformat, "default": REPORT_START, "help": "top tracks from (default: %(default)s)"},

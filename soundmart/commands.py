@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from soundmart import registry
 from soundmart.operators.joins import union_all
 from soundmart.plans import changes as change_feed
-from soundmart.plans import etl, increments, late_payments, publish, transfer
+from soundmart.plans import erasure, etl, increments, late_payments, publish, transfer
 from soundmart.plans import ingest as ingestion
 from soundmart.plans.refresh import Warehouse, refresh_warehouse
 from soundmart.quality.keys import WAREHOUSE_KEYS, audit_keys
@@ -151,6 +151,12 @@ def audit(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     return audit_keys(stored, Publication(spark, output))
 
 
+def erase(spark: SparkSession, warehouse: str, users: str, output: str) -> DataFrame:
+    """Write a new warehouse without the listed accounts. The old one still holds them until you remove it."""
+    report = erasure.erase_users(Warehouse(spark, warehouse), spark.read.parquet(users), Warehouse(spark, output))
+    return report.orderBy("table_name")
+
+
 def refresh(
     spark: SparkSession, delivery: str, warehouse: str, as_of: date, start: date, end: date, strict: bool, by_name: bool
 ) -> DataFrame:
