@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 from soundmart.llm.arrays import Ragged
 from soundmart.llm.batches import WordMemo
 
+_WORDS_PER_CALL = 256
+
 
 @dataclass(frozen=True)
 class Tokenization:
@@ -37,7 +40,9 @@ class Encoder:
         # A bound method would tie the memo and the encoder in a cycle, which outlives its task in a reused worker.
         self._encode_each = partial(_encode_each, tokenizer)
         self._end_id = tokenization.end_id
-        self._memo = WordMemo(self._encode_each) if tokenization.by_word else None
+        self._memo = None
+        if tokenization.by_word:
+            self._memo = WordMemo(partial(_encode_words, tokenizer, _word_ends(tokenizer)))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id."""
@@ -55,6 +60,29 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.uint32()))
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether each id is marked as the last of a word."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends
+
+
+def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str]) -> pa.ListArray:
+    """Like `_encode_each`. Words of letters alone share a call, if its ids then have exactly one end for each."""
+
+    def together(some: list[str]) -> pa.ListArray:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+        lengths = np.diff(np.flatnonzero(word_ends[ids]), prepend=-1)
+        return Ragged(ids, lengths).to_arrow() if len(lengths) == len(some) else _encode_each(tokenizer, some)
+
+    is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+    plain, others = list(compress(words, is_plain)), list(compress(words, ~is_plain))
+    parts = [together(plain[start : start + _WORDS_PER_CALL]) for start in range(0, len(plain), _WORDS_PER_CALL)]
+    places = np.argsort(np.argsort(~is_plain, kind="stable"))
+    return pa.concat_arrays([*parts, _encode_each(tokenizer, others)]).take(places)
+
+
 def _with_marks_apart(texts: pa.Array) -> pa.StringArray:
     """The texts with a space between each ASCII letter and a comma or full stop after it."""
     encoded = texts.cast(pa.binary()).to_pylist()
