@@ -95,7 +95,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
             F.min("doc_id").alias("doc_id"), F.first("weight").alias("weight"), F.first("buckets").alias("buckets")
         )
         groups = _candidate_groups(bags, block_size)
-        with staged(keep_ids(texts, groups)) as candidates:
+        with staged(keep_ids(texts, groups).distinct()) as candidates:
             components = _components(groups, candidates, likeness, block_size)
 
         least = components.groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -161,13 +161,15 @@ def _settled(crowd: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     """The `doc_id`s that cannot be linked to another `node`, since too many of their shingles occur in no other.
 
     That rules out the texts that are in a large group only through boilerplate. Shingles go in lists to shards, each of
-    which owns a range of their hashes.
+    which owns a range of their hashes. The shares of an id are summed, which is a bound only if it has one row in
+    `texts`, so an id with several is never ruled out.
     """
     shards = crowd.agg(_blocks(F.sum("places"), _PLACES_PER_SHARD)).first()[0]
     holdings = texts.join(crowd, "doc_id").mapInArrow(partial(_holdings, likeness, shards), _HOLDINGS)
     shares = holdings.groupBy("shard").applyInArrow(_unshared, "doc_id long, share double")
     unshared = shares.groupBy("doc_id").agg(F.sum("share").alias("share"))
-    return unshared.where(F.col("share") > 1 - likeness.threshold + _ROUNDING)
+    ambiguous = texts.groupBy("doc_id").count().where("count > 1")
+    return unshared.where(F.col("share") > 1 - likeness.threshold + _ROUNDING).join(ambiguous, "doc_id", "anti")
 
 
 def _holdings(likeness: Likeness, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

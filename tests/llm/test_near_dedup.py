@@ -71,6 +71,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, configure, monkeypatch,
     assert bag(near_duplicate_classes(documents(spark, texts), block_size=block_size)) == bag(expected)
 
 
+@pytest.mark.parametrize("stored_again", [str, str.upper])
+def test_ids_with_several_rows_keep_their_links_in_a_crowded_group(spark, stored_again):
+    writer = Writer(2)
+    boilerplate = writer.words(150)
+    stems = [boilerplate + writer.words(40) for _ in range(24)]
+    # The two texts of a stem are linked, though just over a tenth of each one's shingles are its own.
+    texts = [" ".join(stem + writer.words(22)) for stem in stems for _ in range(2)]
+
+    expected = classes_by_comparing_all_pairs(texts)
+    assert sum(kept for _, _, kept in expected) == len(stems)
+    rows = documents(spark, texts).union(documents(spark, map(stored_again, texts)))
+    assert bag(near_duplicate_classes(rows, block_size=3)) == bag(expected * 2)
+
+
 def test_repeats_count_the_threshold_is_included_and_short_texts_must_be_equal(spark):
     words = [f"w{number}" for number in range(104)]
     refrain = "la di da di dum "
