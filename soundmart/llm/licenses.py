@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundmart.llm.corpus import texts_of
@@ -23,19 +23,31 @@ _SLACK = 1e-9
 def license_matches(documents: DataFrame, templates: Templates = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Each `doc_id` and distinct `passage` that is like a template, with the best one's `license` and `dice`.
 
-    The passages of a text are the whole of it, its paragraphs, and its sentences within each line. They are compared
-    without case and punctuation, as sets of word bigrams, so a passage of fewer than two words matches nothing. Of
-    equally good licences the first by name wins. `templates` gives the wordings of each licence.
+    The passages of a text are the whole of it, its paragraphs, and all runs of consecutive pieces, where a piece ends
+    with its sentence or its line. Of runs that overlap only the best counts, so that a part of one notice does not pass
+    for another. Passages are compared without case and punctuation, as sets of word bigrams, so one of fewer than two
+    words matches nothing. Of equally good licences the first by name wins. `templates` gives each licence's wordings.
     """
-    known = _templates(documents.sparkSession, templates)
+    texts, known = texts_of(documents), _templates(documents.sparkSession, templates)
     # Sets whose sizes differ by more than this ratio cannot reach the threshold.
     ratio = threshold / (2 - threshold) - _SLACK
     sizes = F.sequence(F.ceil(F.size("template") * ratio), F.floor(F.size("template") / ratio))
     by_size = F.broadcast(known.withColumn("size", F.explode(sizes)))
-
-    compared = _plausible_passages(texts_of(documents), known, ratio).join(by_size, F.size("bigrams") == F.col("size"))
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.col("size") + F.size("template"))
-    matches = compared.withColumn("dice", dice).where(F.col("dice") >= threshold)
+    wordings = [row.template for row in known.collect()]
+    vocabulary, largest = sorted(set().union(*wordings)), max(map(len, wordings), default=0) / ratio
+
+    def matching(passages: DataFrame) -> DataFrame:
+        compared = _plausible(passages, vocabulary, ratio).join(by_size, F.size("bigrams") == F.col("size"))
+        shared = F.size(F.array_intersect("bigrams", "template"))
+        dice = 2 * shared / (F.col("size") + F.size("template"))
+        scores = {"wording": F.xxhash64("template"), "dice": dice, "evidence": shared * dice}
+        return compared.where(dice >= threshold).withColumns(scores).drop("bigrams", "template", "size")
+
+    paragraphs = F.array_distinct(F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK)))
+    in_paragraphs = matching(texts.select("doc_id", F.explode(paragraphs).alias("passage")))
+    runs = _once(_pieces(F.col("text")), lambda pieces: _runs(pieces, vocabulary, ratio, largest))
+    in_runs = matching(texts.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", F.inline(runs)))
+    matches = in_paragraphs.unionByName(_best_runs(in_runs), allowMissingColumns=True)
     return matches.groupBy("doc_id", "passage").agg(*_best())
 
 
@@ -57,20 +69,101 @@ def _templates(spark: SparkSession, templates: Templates) -> DataFrame:
     return words.select("license", _bigrams(F.col("words")).alias("template")).where(F.size("template") > 0)
 
 
-def _plausible_passages(texts: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
+def _plausible(passages: DataFrame, vocabulary: list[int], ratio: float) -> DataFrame:
     """Each `passage` and its `bigrams`, if the `ratio` of those occur in some template, as a match requires."""
-    vocabulary = [bigram for (bigram,) in templates.select(F.explode("template")).distinct().collect()]
-    parts = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
-    passages = texts.select("doc_id", F.explode(F.array_distinct(parts)).alias("passage"))
 
     def plausible(bigrams: Column) -> Column:
-        return F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))) > F.size(bigrams) * ratio
+        return F.size(_known(bigrams, vocabulary)) > F.size(bigrams) * ratio
 
     # As the elements of a list of one, the words and the bigrams are each computed once, however often they are used.
     bigrams = F.filter(F.transform(F.array(_words(F.col("passage"))), _bigrams), plausible)
     return passages.withColumn("bigrams", F.explode(bigrams))
 
 
+def _pieces(text: Column) -> Column:
+    """The `text` and `words` of the sentences within each line, if they have words."""
+    parts = F.split(text, _SENTENCE_BREAK)
+    pieces = F.transform(parts, lambda part: _record(text=part, words=_words(part)))
+    return F.filter(pieces, lambda piece: F.size(piece["words"]) > 0)
+
+
+def _anchors(pieces: Column, vocabulary: list[int]) -> Column:
+    """The pieces in which a template's bigram starts or ends. Any other at either end of a run cannot improve it.
+
+    Each has its `place`, its `own` bigrams, and the `bigrams` that it adds after the piece before, with those `known`.
+    """
+
+    def described(piece: Column, place: Column) -> Column:
+        word_before = F.element_at(F.get(pieces, place - 1)["words"], -1)
+        bigrams = _once(F.array_compact(F.concat(F.array(word_before), piece["words"])), _bigrams)
+        return _once(bigrams, lambda added: _record(place=place, bigrams=added, known=_known(added, vocabulary)))
+
+    def anchors(rows: Column) -> Column:
+        return F.filter(rows, lambda row, at: (F.size(row["known"]) > 0) | (F.size(F.get(rows, at + 1)["known"]) > 0))
+
+    found = _once(F.transform(pieces, described), anchors)
+    return F.transform(found, lambda anchor: anchor.withField("own", _bigrams(pieces[anchor["place"]]["words"])))
+
+
+def _runs(pieces: Column, vocabulary: list[int], ratio: float, largest: float) -> Column:
+    """The `first` and `last` piece and the `passage` of each run that might match better than the runs within it.
+
+    A run grows from anchor to anchor until it has more bigrams than the `largest` match can. It may end wherever it has
+    gained a known bigram, and the `ratio` of its anchors' bigrams are known.
+    """
+
+    def extended(run: Column, anchor: Column) -> Column:
+        def judged(grown: Column) -> Column:
+            may_end = F.size(grown["known"]) > F.greatest(F.size(run["known"]), F.size(grown["bigrams"]) * ratio)
+            ends = F.when(may_end, F.array_append(run["ends"], anchor["place"])).otherwise(run["ends"])
+            return _record(bigrams=grown["bigrams"], known=grown["known"], ends=ends)
+
+        both = _record(**{name: F.array_union(run[name], anchor[name]) for name in ("bigrams", "known")})
+        return F.when(F.size(run["bigrams"]) > largest, run).otherwise(_once(both, judged))
+
+    def between(first: Column, last: Column) -> Column:
+        passage = F.array_join(F.slice(pieces, first + 1, last - first + 1)["text"], " ")
+        return _record(first=first, last=last, passage=passage)
+
+    def runs(anchors: Column) -> Column:
+        def starting_at(anchor: Column, index: Column) -> Column:
+            known = F.array_intersect(anchor["known"], anchor["own"])
+            alone = _record(bigrams=anchor["own"], known=known, ends=F.array(anchor["place"]))
+            ends = F.aggregate(F.slice(anchors, index + 2, F.size(anchors)), alone, extended)["ends"]
+            return F.transform(ends, lambda last: between(anchor["place"], last))
+
+        return F.flatten(F.transform(anchors, starting_at))
+
+    return _once(_anchors(pieces, vocabulary), runs)
+
+
+def _best_runs(matches: DataFrame) -> DataFrame:
+    """Fit each wording to its closest run. Where such runs overlap, the one with the most `evidence` stands."""
+    fitted = _unbeaten(matches, "dice", "wording").groupBy("doc_id", "text_hash", "first", "last", "passage")
+    return _unbeaten(fitted.agg(*_best(), F.max("evidence").alias("evidence")), "evidence")
+
+
+def _unbeaten(runs: DataFrame, score: str, *alike: str) -> DataFrame:
+    """The runs that share no piece with a better one that is the same in `alike`. At equal `score`, shorter wins."""
+    rank = _record(score=F.col(score), brevity=F.col("first") - F.col("last"))
+    leads = rank == F.max(rank).over(Window.partitionBy("doc_id", "text_hash", "place", *alike))
+    places = runs.withColumn("place", F.explode(F.sequence("first", "last"))).withColumn("leads", leads)
+    return places.groupBy(runs.columns).agg(F.bool_and("leads").alias("leads")).where("leads").drop("leads")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _record(**fields: Column) -> Column:
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
+def _known(bigrams: Column, vocabulary: list[int]) -> Column:
+    return F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+
+
 def _words(text: Column) -> Column:
     spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.array_remove(F.split(spelled_alike, _BETWEEN_WORDS), "")

@@ -50,6 +50,31 @@ def test_notices_are_found_as_lines_sentences_and_wrapped_paragraphs(spark):
     ]
 
 
+def test_wrapped_notices_are_found_inside_text_without_blank_lines(spark):
+    # The surroundings and the copyright holder are made up for the test.
+    prose, cases = Writer(9).prose(400), []
+    for name, wording in [(name, text) for name, texts in TEMPLATES.items() for text in texts]:
+        header = textwrap.indent(textwrap.fill(wording, 30), "# ")
+        cases.append((name, f"{prose}\n# Copyright 2020 Someone\n{header}\n{prose}"))
+        cases.append((name, textwrap.fill(f"{prose} {wording.rstrip('.:')}. {prose}", 72)))
+
+    found = scan_licenses(documents(spark, [text for _, text in cases]))
+    assert sorted(found.collect()) == [(key, name, 1.0, [name]) for key, (name, _) in enumerate(cases)]
+
+
+def test_wrapped_notices_may_be_interrupted_adjacent_or_repeated(spark):
+    prose = Writer(10).prose(400)
+    gpl, mit = (textwrap.wrap(TEMPLATES[name][-1], 40) for name in ("GPL-3.0", "MIT"))
+    # The line that interrupts the notice is made up for the test.
+    interrupted = [*gpl[:3], "page seven", *gpl[3:]]
+    texts = ["\n".join([prose, *lines, prose]) for lines in (interrupted, gpl + mit, mit * 3)]
+    assert sorted(scan_licenses(documents(spark, texts)).collect()) == [
+        (0, "GPL-3.0", dice(" ".join(interrupted), " ".join(gpl)), ["GPL-3.0"]),
+        (1, "GPL-3.0", 1.0, ["GPL-3.0", "MIT"]),
+        (2, "MIT", 1.0, ["MIT"]),
+    ]
+
+
 def test_the_scan_runs_no_python(spark, capsys):
     scan_licenses(documents(spark, ["text"])).explain()
     assert not re.findall("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
