@@ -43,13 +43,16 @@ class JaccardSearch:
         """The links whose member hashes low for the item's size, so that all sketches favour the same members.
 
         In the pairing, every item will `skip` its members that are in the most sketches, as they cost the most pairs.
-        They are fewer than it shares with any partner of the least similarity, which it thus still meets.
+        They are fewer than it shares with any partner of the least similarity, which it thus still meets if neither is
+        sampled. They are also fewer than the sketches of a sure pair share at `_MARGIN` below their mean. That count is
+        lowest when the item lies wholly within the largest partner that it can have.
         """
         sketches = links.where(F.pmod(F.xxhash64("member"), F.lit(2**53)) / 2**53 < self._seen_share(F.col("size")))
         sketched = F.least("size", F.lit(self.sketch_size))
         smallest_partner = F.greatest(F.lit(self.min_size), sketched * self.min_similarity)
         heaviest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "member"))
-        skip = heaviest_first < _overlap_at(self.min_similarity, sketched + smallest_partner)
+        when_nested = _surely_seen(F.col("size"), self._seen_share(F.col("size") / self.sure_similarity))
+        skip = heaviest_first < F.least(_overlap_at(self.min_similarity, sketched + smallest_partner), when_nested)
         weighed = lookup(sketches, sketches.groupBy("member").count(), ["member"], spread_by="item")
         return weighed.select("item", "member", "size", skip.alias("skip"))
 
@@ -61,7 +64,7 @@ class JaccardSearch:
 
         total, seen = F.col("size") + F.col("other_size"), self._seen_share(F.greatest("size", "other_size"))
         needed, sure = _overlap_at(self.min_similarity, total), _overlap_at(self.sure_similarity, total)
-        enough = F.least(needed * seen, sure * seen - _MARGIN * F.sqrt(sure * seen * (1 - seen)))
+        enough = F.least(needed * seen, _surely_seen(sure, seen))
         most_shared = F.col("shared") + F.greatest("skipped", "other_skipped")
         plausible = pairs.where((most_shared >= enough) & (F.least("size", "other_size") >= needed))
         return plausible.select("item", "other", "size", "other_size")
@@ -75,6 +78,11 @@ def _overlap_at(similarity: float, total_size: Column) -> Column:
     return total_size * (similarity / (1 + similarity)) - 1e-6
 
 
+def _surely_seen(overlap: Column, seen: Column) -> Column:
+    """A lower confidence bound on how many of `overlap` common members are in a sample of the share `seen`."""
+    return overlap * seen - _MARGIN * F.sqrt(overlap * seen * (1 - seen))
+
+
 def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """The exact similarity of each candidate, summed over slices of its members.
 

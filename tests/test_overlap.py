@@ -69,6 +69,16 @@ def test_similar_items_are_found_among_sets_far_larger_than_sketches_and_slices(
     assert len(sure & found.keys()) >= 0.97 * len(sure)
 
 
+def test_large_sets_nested_in_larger_ones_are_found_at_the_sure_similarity(spark):
+    pairs, small, large = 300, 300, 2000
+    members = spark.range(pairs * large).selectExpr(f"2 * (id DIV {large}) AS item", "id AS member")
+    links = members.union(members.where(f"member % {large} < {small}").selectExpr("item + 1", "member"))
+
+    found = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15).pairs(links).collect()
+    assert set(found) <= {(2 * pair, 2 * pair + 1, 0.15) for pair in range(pairs)}
+    assert len(found) >= 0.99 * pairs
+
+
 def test_small_sets_that_share_only_heavy_members_are_found(spark):
     links = [(item, member) for item in range(8) for member in [-1, -2, -3, *range(10 * item, 10 * item + 7)]]
     search = similarity.JaccardSearch(10, min_similarity=0.1, sure_similarity=0.15)
