@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,9 +33,10 @@ def churn_risk(payments: DataFrame, plays: DataFrame, plans: DataFrame, month: d
     (rate,) = training.agg(F.avg("label")).first()
     if rate in (None, 0, 1):
         return current.select("user_id", F.lit(0.5 if rate is None else rate).alias("risk"))
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
+    examples = training.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
     # Rounding hides the last bits, which depend on the order in which the executors' sums arrive.
-    return model.transform(current).select("user_id", F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    return current.select("user_id", F.round(_probability(model), 6).alias("risk"))
 
 
 def churned(payments: DataFrame, month: date) -> DataFrame:
@@ -47,6 +48,16 @@ def churned(payments: DataFrame, month: date) -> DataFrame:
     return offsets.where("first = 0").selectExpr("user_id", "last = 0 AS churned")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's chance of label 1, given an array of `features`.
+
+    `model.transform` would send the model to the tasks together with its training summary. That holds the session,
+    which cannot be serialized once any job in it has observed metrics, as the loads do.
+    """
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+
+
 def _user_months(payments: DataFrame, plays: DataFrame, plans: DataFrame) -> DataFrame:
     """What each user paid and played in each month. `days_played` has a bit for each day of the month."""
     priced = with_price(payments, plans)
@@ -67,8 +78,7 @@ def _described(months: DataFrame) -> DataFrame:
     features = F.array(*(feature.cast("double") for feature in _features().values()))
     label = (F.count("paid_on").over(_months_from(1, QUIET_MONTHS)) == 0).cast("double")
     described = without_nulls(months.withColumns({"features": features, "label": label}), "paid_on")
-    stored = materialize(described.select("user_id", "month", "features", "label"))
-    return stored.withColumn("features", array_to_vector("features"))
+    return materialize(described.select("user_id", "month", "features", "label"))
 
 
 def _features() -> dict[str, Column]:

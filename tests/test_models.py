@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from soundmart.models import churn, forecast, genres, queries, segments
@@ -94,6 +95,16 @@ def test_churn_risk_ranks_leavers_above_stayers_without_seeing_the_future(spark,
     assert dict(blind.collect()) == pytest.approx({row.user_id: row.risk for row in rows}, abs=2e-6)
 
 
+def test_churn_is_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    months = [(user, month) for user in range(12) for month in (range(1, 13) if user < 3 else [user + 1])]
+    rows = [(key, user, None, date(2023, month, 5), None, None) for key, (user, month) in enumerate(months)]
+    scored = churn.churn_risk(PAYMENTS.of(spark, rows), PLAYS.empty(spark), PLANS.empty(spark), date(2023, 12, 1))
+    risks = dict(scored.collect())
+    assert risks.keys() == {0, 1, 2, 11}
+    assert 0 <= risks[0] < 0.5 < risks[11] <= 1
+
+
 def test_churn_risk_without_any_history_is_even(spark):
     payments = PAYMENTS.of(spark, [(1, 7, None, date(2023, 12, 31), None, None)])
     risks = churn.churn_risk(payments, PLAYS.empty(spark), PLANS.empty(spark), date(2023, 12, 1))
