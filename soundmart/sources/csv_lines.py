@@ -16,8 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import sum_or_zero
 from soundmart.functions.nulls import is_true
-from soundmart.scratch import materialize
+from soundmart.operators.sizing import ROW_BYTES, tasks_for
+from soundmart.scratch import materialize, staged
+
+LINES_PER_BLOCK = 8192
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELDS_THEN_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
@@ -33,11 +37,11 @@ _BLOCK = ["file_name", "block"]
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of all files under the paths, for `join_lines`. A block is the part of a file that one task reads."""
+    """The lines of all files under the paths, for `join_lines`. A split is the part of a file that one task reads."""
     return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_size AS file_size",
-        "_metadata.file_block_start AS block",
+        "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
     )
@@ -47,11 +51,18 @@ def join_lines(lines: DataFrame, *file_columns: str) -> DataFrame:
     """Each record's `file_name`, its position in the file from 0 as `record_id`, and its exact `record_text`.
 
     A blank line is a record too. `file_columns` are further columns that are the same for all lines of a file.
+    Lines are sorted only within short blocks, of which a task takes as many as their size in memory allows.
     """
-    marked = materialize(_marked(_with_effects(lines)).select(*file_columns, *_BLOCK, "line", "text", "begun", "whole"))
+    block = F.struct("split", F.expr(f"line div {LINES_PER_BLOCK}").alias("part"))
+    # Line numbers depend on how the splits are dealt to tasks, so both passes must see the same reading.
+    with staged(_with_effects(lines.withColumn("block", block))) as read, staged(_surroundings(read)) as surroundings:
+        (size,) = surroundings.agg(sum_or_zero("bytes_in_memory")).first()
+        spread = read.repartition(tasks_for(lines.sparkSession, size / ROW_BYTES), *_BLOCK)
+        marked = _marked(spread.join(surroundings, _BLOCK))
+        marked = materialize(marked.select(*file_columns, *_BLOCK, "line", "text", "begun", "whole"))
     blocks = marked.groupBy(_BLOCK).agg(F.max("begun").alias("records"))
     earlier = F.sum("records").over(_in_file()) - F.col("records")
-    numbered = marked.join(blocks.select(*_BLOCK, earlier.alias("earlier")), _BLOCK)
+    numbered = marked.join(materialize(blocks.select(*_BLOCK, earlier.alias("earlier"))), _BLOCK)
     numbered = numbered.withColumn("record_id", F.expr("earlier + begun - 1"))
 
     record = [*file_columns, "file_name", "record_id"]
@@ -71,11 +82,10 @@ def _with_effects(lines: DataFrame) -> DataFrame:
     return both.selectExpr(*quoted.columns, *effects)
 
 
-def _marked(lines: DataFrame) -> DataFrame:
+def _marked(placed: DataFrame) -> DataFrame:
     """Add each line's `text`, the records `begun` in its block up to it, and whether it is a `whole` record."""
     in_block = Window.partitionBy(_BLOCK).orderBy("line")
     backwards = Window.partitionBy(_BLOCK).orderBy(F.desc("line"))
-    placed = lines.join(_surroundings(lines), _BLOCK)
 
     is_cut_off = F.col("ends_file_midline") & F.isnull(F.lead("line").over(in_block))
     stated = _with_state(placed.withColumn("flips", F.col("flips").cast("int")), in_block, F.col("open_on_entry"))
@@ -96,28 +106,41 @@ def _marked(lines: DataFrame) -> DataFrame:
 
 def _surroundings(lines: DataFrame) -> DataFrame:
     """What each block must know of the others. The lines are summed up in the tasks that read them."""
+
+    def closes(text: Column) -> Column:
+        return F.when(F.col("lone_quote"), text.rlike(_CLOSES))
+
     line = F.col("line")
     deciding, quoting = F.when(F.isnotnull("decides"), line), F.when(F.col("lone_quote"), line)
     blocks = lines.groupBy(*_BLOCK, "file_size").agg(
         F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.count("*").alias("lines"),
         F.max(deciding).alias("decided_at"),
         F.max_by("decides", deciding).alias("decision"),
-        F.collect_list(F.when(F.col("flips"), line)).alias("flipped_at"),
-        F.min_by("value", quoting).alias("first_quoting"),
+        F.count_if("flips").alias("flips"),
+        F.min_by(closes(F.col("value")), quoting).alias("closes_if_cut_off"),
+        F.min_by(closes(_without_carriage_return(F.col("value"))), quoting).alias("closes_if_ended"),
         (F.min(quoting) == F.max(line)).alias("quotes_only_last"),
     )
-    later_flips = F.size(F.filter("flipped_at", lambda at: at > F.col("decided_at")))
-    effects = {"decides": F.col("decision") != (later_flips % 2 == 1), "flips": F.size("flipped_at")}
-    blocks = _with_state(blocks.withColumns(effects), _in_file(), F.lit(False))
+    # Collecting a list makes Spark sort its input, so that is done apart, for the flipping lines alone.
+    flipping = lines.where("flips").groupBy(_BLOCK).agg(F.collect_list(line).alias("flipped_at"))
+    later_flips = F.zeroifnull(F.array_size(F.filter("flipped_at", lambda at: at > F.col("decided_at"))))
+    blocks = blocks.join(flipping, _BLOCK, "left").withColumn("decides", F.col("decision") != (later_flips % 2 == 1))
+    blocks = _with_state(blocks, _in_file(), F.lit(False))
 
     # The reader hides line feeds and a byte order mark, so only the size tells whether the last line has ended.
     unseen_bytes = F.col("file_size") - F.sum("bytes").over(_in_file())
     is_last = F.isnull(F.lead("block").over(_in_file())) & ~F.col("file_name").rlike(_COMPRESSED)
     blocks = blocks.withColumn("ends_file_midline", is_last & unseen_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1))
-    closes = _text(F.col("first_quoting"), F.col("ends_file_midline") & F.col("quotes_only_last")).rlike(_CLOSES)
-    closes_later = is_true(_last_before(closes, Window.partitionBy("file_name").orderBy(F.desc("block"))))
-    on_entry = F.col("open_before").alias("open_on_entry")
-    return blocks.select(*_BLOCK, "ends_file_midline", on_entry, closes_later.alias("closes_after_block"))
+    first_closes = F.expr("if(ends_file_midline AND quotes_only_last, closes_if_cut_off, closes_if_ended)")
+    closes_later = is_true(_last_before(first_closes, Window.partitionBy("file_name").orderBy(F.desc("block"))))
+    return blocks.select(
+        *_BLOCK,
+        "ends_file_midline",
+        F.col("open_before").alias("open_on_entry"),
+        closes_later.alias("closes_after_block"),
+        (F.col("bytes") + F.col("lines") * (F.octet_length("file_name") + ROW_BYTES)).alias("bytes_in_memory"),
+    )
 
 
 def _with_state(steps: DataFrame, in_order: WindowSpec, at_start: Column) -> DataFrame:
