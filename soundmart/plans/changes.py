@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from soundmart.functions.durations import duration_seconds
 from soundmart.operators.joins import union_all, without_nulls
+from soundmart.operators.sizing import aggregate_in_tasks, tasks_for
 from soundmart.quality.records import Deliveries, typed_rows
 from soundmart.schema import TEXT, Table
 from soundmart.session import run_concurrently
@@ -18,6 +19,9 @@ from soundmart.sources.publication import Publication
 
 _SIDES = ("old", "new")
 
+# With its values and the path of its file, a record takes about as much memory as this many narrow rows.
+_ROWS_PER_RECORD = 3
+
 
 def change_table(table: Table) -> Table:
     """The table's key, the kind of `change`, the `changed_columns` of an update, and every old and new value."""
@@ -68,8 +72,13 @@ def changes_between(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
 
 
 def _exported_rows(records: DataFrame, table: Table) -> DataFrame:
-    last = F.max_by(F.struct(*table.columns), F.struct("file_name", "record_id")).alias("last")
-    return without_nulls(typed_rows(records, table), *table.key).groupBy(*table.key).agg(last).select("last.*")
+    keyed = without_nulls(typed_rows(records, table), *table.key)
+    placed = keyed.withColumns({"last": F.struct(*table.columns), "place": F.struct("file_name", "record_id")})
+    last = [F.max_by("last", "place").alias("last"), F.max("place").alias("place")]
+    tasks = tasks_for(records.sparkSession, records.count() * _ROWS_PER_RECORD)
+    return aggregate_in_tasks(placed, table.key, last, tasks, "place").select(
+        *table.key, *(f"last.{name}" for name in _value_columns(table))
+    )
 
 
 def _value_columns(table: Table) -> list[str]:

@@ -5,8 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from soundmart.plans.changes import publish_changes
 from soundmart.sources.csv_lines import join_lines, read_lines
+from soundmart.sources.publication import Publication
+from soundmart.tables import ARTISTS
+from tests.support.compare import bag
 from tests.support.csv_by_character import records_of
+from tests.support.tables import store_with
 from tests.support.work import recorded
 
 ROWS = 12_000
@@ -37,3 +42,13 @@ def test_records_do_not_depend_on_where_blocks_end(spark, tmp_path):
     records = join_lines(read_lines(spark, [str(tmp_path)])).collect()
     expected = [(number, *record) for number, text in enumerate(contents) for record in enumerate(records_of(text))]
     assert sorted((int(Path(name).name), place, text) for name, place, text in records) == expected
+
+
+def test_the_last_exported_record_of_each_key_is_found_by_many_tasks(spark, tmp_path):
+    text = "concat(if(id % 2 = 0, 0, id), ',n', id, ',pop') AS record_text"
+    export = {ARTISTS: spark.range(ROWS).selectExpr("'artists.csv' AS file_name", "id AS record_id", text)}
+    source = store_with(spark, tmp_path, {ARTISTS: [(0, f"n{ROWS - 2}", "pop")]})
+    with recorded(spark) as work:
+        feed = publish_changes(export, source, Publication(spark, str(tmp_path / "changes")), [ARTISTS])
+    assert bag(feed.select("id", "change")) == bag((key, "deleted") for key in range(1, ROWS, 2))
+    assert work.largest_share(min_rows=ROWS // 2) < 0.25
