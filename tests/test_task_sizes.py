@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from soundmart.plans.changes import publish_changes
+from soundmart.plans.transfer import export_csv
+from soundmart.sources.csv_files import CsvExport, read_deliveries
 from soundmart.sources.csv_lines import join_lines, read_lines
 from soundmart.sources.publication import Publication
 from soundmart.tables import ARTISTS
@@ -52,3 +54,12 @@ def test_the_last_exported_record_of_each_key_is_found_by_many_tasks(spark, tmp_
         feed = publish_changes(export, source, Publication(spark, str(tmp_path / "changes")), [ARTISTS])
     assert bag(feed.select("id", "change")) == bag((key, "deleted") for key in range(1, ROWS, 2))
     assert work.largest_share(min_rows=ROWS // 2) < 0.25
+
+
+def test_an_export_is_read_back_by_many_tasks(spark, tmp_path):
+    export = CsvExport(spark, str(tmp_path / "export"))
+    export_csv(store_with(spark, tmp_path, {ARTISTS: [(key, "a", "pop") for key in range(ROWS)]}), export, [ARTISTS])
+    with recorded(spark) as work:
+        texts = bag(read_deliveries(spark, export.root)[ARTISTS].select("record_text"))
+    assert texts == bag((f"{key},a,pop",) for key in range(ROWS))
+    assert work.largest_share(min_rows=ROWS) < 0.25
