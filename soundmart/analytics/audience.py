@@ -15,6 +15,7 @@ from soundmart.functions.dates import enclosing_periods, month_start, year_and_m
 from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.ordering import OrderedScan
 from soundmart.operators.periods import daily_levels, fill_months
+from soundmart.operators.sizing import aggregate_in_tasks
 from soundmart.scratch import materialize
 
 SECONDS_PER_DAY = 24 * 60 * 60
@@ -68,19 +69,18 @@ def playlist_activity(playlists: DataFrame) -> DataFrame:
     )
 
 
-def listening_rollup(listening: DataFrame) -> DataFrame:
+def listening_rollup(listening: DataFrame, tasks: int) -> DataFrame:
     """Listeners, plays and `listeningtime` per `genre` and for all genres, by month, quarter, year and all time.
 
     A user counts for a period in their first active month of it, that is, when their previous one lies outside. That
     makes distinct counts additive, so only monthly totals, not users or plays, are fanned out to the four periods.
+    The users are shared among so many `tasks`.
     """
     measures = sums("totalplays", "listeningtime")
-    per_user = (
-        listening.withColumnRenamed("playcount", "totalplays")
-        .withColumn("genre", F.explode(F.array(F.coalesce("genre", F.lit("unknown")), F.lit("ALL"))))
-        .groupBy("userid", "genre", month_start("playdate").alias("month"))
-        .agg(*measures)
-    )
+    genres = F.explode(F.array(F.coalesce("genre", F.lit("unknown")), F.lit("ALL")))
+    dated = listening.withColumnRenamed("playcount", "totalplays").withColumn("month", month_start("playdate"))
+    keys = ["userid", "genre", "month"]
+    per_user = aggregate_in_tasks(dated.withColumn("genre", genres), keys, measures, tasks, "playid")
     monthly = (
         per_user.withColumn("previous", F.lag("month").over(Window.partitionBy("userid", "genre").orderBy("month")))
         .groupBy("genre", "month", "previous")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from soundmart.analytics import audience, catalog, lifecycle, network, revenue, subscribers
 from soundmart.defaults import AS_OF, REPORT_YEAR
 from soundmart.operators.joins import without_nulls
+from soundmart.operators.sizing import tasks_for
 from soundmart.sources.snapshot import read_tables
 from soundmart.star.fees import booked_fees
 from soundmart.star.listening import (
@@ -114,7 +115,10 @@ def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listening time and distinct listeners by genre at every level of the calendar."""
     plays, tracks, artists = read_tables(spark, data_dir, PLAYS, TRACKS, ARTISTS)
     with_genre = track_genres(tracks, artists, "duration")
-    return audience.listening_rollup(with_listening_time(dated_plays(plays), with_genre, "genre"))
+    # Every play counts twice: under its genre, and under all genres.
+    tasks = tasks_for(spark, 2 * plays.count())
+    listening = with_listening_time(dated_plays(plays.repartition(tasks, "playid")), with_genre, "genre")
+    return audience.listening_rollup(listening, tasks)
 
 
 def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,23 @@
 """Large sorts and aggregations are cut by their rows, however well those compress. All inputs are made up."""
 
 import random
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from soundmart.analytics import queries as analytics
+from soundmart.analytics.sql import LISTENING_ROLLUP
 from soundmart.plans.changes import publish_changes
 from soundmart.plans.transfer import export_csv
 from soundmart.sources.csv_files import CsvExport, read_deliveries
 from soundmart.sources.csv_lines import join_lines, read_lines
 from soundmart.sources.publication import Publication
-from soundmart.tables import ARTISTS
-from tests.support.compare import bag
+from soundmart.tables import ARTISTS, PLAYS
+from tests.support.awkward import IDS, awkward_tables
+from tests.support.compare import bag, sql_rows
 from tests.support.csv_by_character import records_of
-from tests.support.tables import store_with
+from tests.support.tables import store_with, write_snapshot
 from tests.support.work import recorded
 
 ROWS = 12_000
@@ -63,3 +67,22 @@ def test_an_export_is_read_back_by_many_tasks(spark, tmp_path):
         texts = bag(read_deliveries(spark, export.root)[ARTISTS].select("record_text"))
     assert texts == bag((f"{key},a,pop",) for key in range(ROWS))
     assert work.largest_share(min_rows=ROWS) < 0.25
+
+
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory):
+    """Many listeners with three days each around a month's end, and one who has a quarter of the plays on one day."""
+    day, moment = date(2023, 5, 29), datetime(2023, 6, 1)
+    users = [key // 4 if key % 4 else 0 for key in range(ROWS)]
+    plays = [(key, user, IDS[key % 11], day + timedelta(key % 4), 1, moment) for key, user in enumerate(users)]
+    return write_snapshot(tmp_path_factory.mktemp("crowd"), awkward_tables() | {PLAYS: plays})
+
+
+def assert_shared_among_tasks(spark, folder, query, sql):
+    with recorded(spark) as work:
+        assert bag(query(spark, folder)) == bag(sql_rows(folder, sql))
+    assert work.largest_share(min_rows=ROWS // 4) < 0.25
+
+
+def test_the_listening_rollup_is_shared_among_tasks(spark, crowd_dir):
+    assert_shared_among_tasks(spark, crowd_dir, analytics.listening_rollup, LISTENING_ROLLUP)
