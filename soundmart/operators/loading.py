@@ -7,7 +7,7 @@ are the accepted ones appended and the refused ones quarantined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -115,13 +115,11 @@ class ScreenedBatch:
         """The rows to quarantine, with their `reason`."""
         return self.rows.where(~F.col("outcome").isin(INSERTED, ALREADY_STORED)).withColumnRenamed("outcome", "reason")
 
-    def write(
-        self, target: Target, table: Table, quarantine: Table, finish: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Counter[str]:
-        """Append the accepted rows, after any step to `finish` them, quarantine the refused ones, and count both."""
+    def write(self, target: Target, table: Table, quarantine: Table) -> Counter[str]:
+        """Append the accepted rows, quarantine the refused ones, and count both."""
         writes = {}
         if self.outcomes[INSERTED]:
-            writes[table] = partial(target.append, table, finish(self.accepted) if finish else self.accepted)
+            writes[table] = partial(target.append, table, self.accepted)
         if refusals(self.outcomes):
             writes[quarantine] = partial(set_aside, target, quarantine, self.refused)
         run_concurrently(target.spark, writes)

@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import maxima, sum_or_zero
+from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup
-from soundmart.operators.loading import ALREADY_STORED, INSERTED, NULL_KEY, ORPHAN, ScreenedBatch, tally
-from soundmart.operators.skew import HotKeys
-from soundmart.scratch import staged
+from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.loading import ALREADY_STORED, INSERTED, NULL_KEY, ORPHAN, refusals, set_aside, tally
+from soundmart.scratch import COMPACT, staged
+from soundmart.session import run_concurrently
 from soundmart.sources.base import Target
 from soundmart.star.listening import hot_users_and_tracks, join_tracks, track_seconds, with_user_version
 from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, PLAYS
@@ -27,16 +27,20 @@ UNKNOWN_TRACK = "unknown_track"
 
 PLAY_QUARANTINE = PLAYS.quarantine()
 
+# What the fact needs of a play. The time of arrival, the largest column, is read only for those that are refused.
+_VALUES = ("userid", "trackid", "playdate", "playcount")
+
 
 @dataclass(frozen=True)
 class NewPlays:
     """The staged `rows` of the distinct plays that are not stored, and the first and last of their `dates`.
 
-    `delivered` counts the offered rows, and `already_stored` the distinct plays that were left out.
+    `delivered` counts the `offered` rows, and `already_stored` the distinct plays that were left out.
     """
 
     rows: DataFrame
     dates: DataFrame
+    offered: DataFrame
     delivered: int
     already_stored: int
 
@@ -44,39 +48,44 @@ class NewPlays:
 @contextmanager
 def unstored_plays(plays: DataFrame, stored: DataFrame) -> Iterator[NewPlays]:
     """Stage the plays whose id is not `stored`, in one scan and one shuffle that also take all counts and dates."""
-    distinct = plays.groupBy("playid").agg(*maxima(*PLAYS.columns[1:]), F.count("*").alias("deliveries"))
+    distinct = plays.groupBy("playid").agg(*maxima(*_VALUES), F.count("*").alias("deliveries"))
     flagged = distinct.join(stored.select("playid", F.lit(True).alias("stored")), "playid", "left")
     # The dates pass through as text, since Spark's reach further than Python's.
     span = F.array(F.min("playdate"), F.max("playdate")).cast("array<string>").alias("span")
     seen = Observation()
     counted = flagged.observe(seen, sum_or_zero("deliveries").alias("all"), F.count("stored").alias("stored"), span)
-    with staged(counted.where(F.isnull("stored")).select(PLAYS.columns)) as rows:
+    with staged(counted.where(F.isnull("stored")).select("playid", *_VALUES), compression=COMPACT) as rows:
         ends = F.lit(seen.get["span"]).cast("array<date>")
         dates = plays.sparkSession.range(1, numPartitions=1).select(F.explode(ends).alias("date"))
-        yield NewPlays(rows, dates, seen.get["all"], seen.get["stored"])
+        yield NewPlays(rows, dates, plays, seen.get["all"], seen.get["stored"])
 
 
 def append_to_play_fact(target: Target, plays: NewPlays, ignoring: Collection[str] = ()) -> Counter[str]:
     """Append the new plays whose day and track the star has, quarantine the others, and count the outcomes.
 
     Plays with one of the outcomes in `ignoring` are neither quarantined nor counted. The outcomes are counted per
-    track before any play is joined, and only accepted plays are tied to a user version.
+    track before any play is joined, and only accepted plays are tied to their track and user version.
     """
-    tracks, hot = target.read(DIM_TRACK), hot_users_and_tracks(plays.rows)
+    tracks = target.read(DIM_TRACK)
     # The calendar has at most one row for each day there is.
-    dated = lookup(plays.rows, F.broadcast(target.read(DIM_TIME).select("date", "dateid")), {"playdate": "date"})
+    days = F.broadcast(target.read(DIM_TIME).select("date", "dateid"))
     flaw = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("playid"), NULL_KEY).when(F.isnull("dateid"), ORPHAN)
-    checked = dated.withColumns({"outcome": flaw, "playmonth": month_start("playdate")})
-
-    def judged(rows: DataFrame, hot_keys: HotKeys | None) -> DataFrame:
-        outcomes = _with_track(rows, tracks, "outcome", hot=hot_keys).fillna({"outcome": INSERTED})
-        return outcomes.where(~F.col("outcome").isin(*ignoring))
-
-    outcomes = tally(judged(checked.groupBy("trackid", "outcome").count(), None))
-    outcomes += Counter({ALREADY_STORED: plays.already_stored})
-    batch = ScreenedBatch(judged(checked, hot).withColumn("listeningtime", listening_time()), outcomes)
-    tie_to_version = partial(with_user_version, versions=target.read(DIM_USER_HISTORY), hot=hot)
-    return batch.write(target, FACT_PLAYS, PLAY_QUARANTINE, finish=tie_to_version)
+    checked = lookup(plays.rows, days, {"playdate": "date"}).withColumn("outcome", flaw)
+
+    per_track = _with_track(checked.groupBy("trackid", "outcome").count(), tracks, "outcome")
+    counted = per_track.fillna({"outcome": INSERTED}).where(~F.col("outcome").isin(*ignoring))
+    unknown_track = F.when(F.col("outcome") == UNKNOWN_TRACK, F.col("trackid")).alias("trackid")
+    with staged(counted.groupBy("outcome", unknown_track).agg(*sums("count"))) as counts:
+        outcomes, writes = tally(counts) + Counter({ALREADY_STORED: plays.already_stored}), {}
+        if outcomes[INSERTED]:
+            sound = checked.where(F.isnull("outcome")).select(plays.rows.columns)
+            fact = _fact_rows(sound, tracks, target.read(DIM_USER_HISTORY), days)
+            writes[FACT_PLAYS] = partial(target.append, FACT_PLAYS, fact)
+        if refusals(outcomes):
+            refused = _refused(checked, counts).where(~F.col("reason").isin(*ignoring))
+            writes[PLAY_QUARANTINE] = partial(_quarantine, target, refused, plays.offered)
+        run_concurrently(target.spark, writes)
+    return outcomes
 
 
 def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns: str) -> DataFrame:
@@ -85,10 +94,31 @@ def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns
     return _with_track(checked, tracks, name, *track_columns).withColumn("listeningtime", listening_time())
 
 
-def _with_track(
-    rows: DataFrame, tracks: DataFrame, reason: str, *columns: str, hot: HotKeys | None = None
-) -> DataFrame:
+def _fact_rows(plays: DataFrame, tracks: DataFrame, versions: DataFrame, days: DataFrame) -> DataFrame:
+    """The plays of known tracks as rows of the fact. What follows from other columns is added after the shuffles."""
+    hot = hot_users_and_tracks(plays)
+    tied = with_user_version(join_tracks(plays, track_seconds(tracks), hot=hot), versions, hot=hot)
+    dated = lookup(tied, days, {"playdate": "date"})
+    return dated.withColumns({"listeningtime": listening_time(), "playmonth": month_start("playdate")})
+
+
+def _refused(checked: DataFrame, counts: DataFrame) -> DataFrame:
+    """The plays with a `reason` to refuse them. They are joined to the unknown tracks alone, which are mostly few."""
+    unknown = counts.where(F.col("outcome") == UNKNOWN_TRACK).selectExpr("trackid", "outcome AS reason")
+    flagged = lookup(checked, unknown, ["trackid"], nulls_match=True, spread_by="playid")
+    return without_nulls(flagged.select("playid", *_VALUES, F.coalesce("outcome", "reason").alias("reason")), "reason")
+
+
+def _quarantine(target: Target, refused: DataFrame, offered: DataFrame) -> None:
+    """Set the refused plays aside, each with the time at which it was received."""
+    with staged(refused) as rows:
+        deliveries = lookup(offered.select("playid", "received_at"), rows, ["playid"], "semi", nulls_match=True)
+        arrivals = deliveries.groupBy("playid").agg(*maxima("received_at"))
+        set_aside(target, PLAY_QUARANTINE, lookup(rows, arrivals, ["playid"], nulls_match=True))
+
+
+def _with_track(rows: DataFrame, tracks: DataFrame, reason: str, *columns: str) -> DataFrame:
     """Add the track's `seconds` and other columns, and refuse an unknown one unless there is already a `reason`."""
     known = track_seconds(tracks, *columns).withColumn("track_known", F.lit(True))
     refusal = F.coalesce(reason, F.when(F.isnull("track_known"), UNKNOWN_TRACK))
-    return join_tracks(rows, known, "left", hot).withColumn(reason, refusal).drop("track_known")
+    return join_tracks(rows, known, "left").withColumn(reason, refusal).drop("track_known")

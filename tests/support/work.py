@@ -18,8 +18,14 @@ class Work:
 
     rows_read: int = 0
     rows_written: int = 0
+    bytes_shuffled: int = 0
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
+    @property
+    def rows_shuffled(self) -> int:
+        """The rows that all stages together read from shuffles."""
+        return sum(map(sum, self.shuffled.values()))
+
     def largest_share(self, min_rows: int) -> float:
         """The most that one task read of a shuffle with at least so many rows."""
         return max(max(tasks) / sum(tasks) for tasks in self.shuffled.values() if sum(tasks) >= min_rows)
@@ -44,4 +50,5 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
                 metrics = task["Task Metrics"]
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_written += metrics["Output Metrics"]["Records Written"]
+                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.shuffled[task["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
