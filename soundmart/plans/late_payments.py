@@ -9,12 +9,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundmart.functions.dates import month_start
 from soundmart.operators.as_of import with_latest_event
-from soundmart.operators.joins import lookup, without_nulls
+from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.merging import merge
+from soundmart.operators.skew import is_broadcast
 from soundmart.plans.increments import extend_calendar
 from soundmart.scratch import materialize
 from soundmart.session import run_concurrently
@@ -36,14 +38,14 @@ def merge_late_payments(store: TableStore, source: Source, late: DataFrame, as_o
     """
     users, plans = source.read(USERS), source.read(PLANS)
     late = materialize(without_nulls(PAYMENTS.conform(late), "user_id", "date"))
-    payers = late.select("user_id").distinct()
+    payers = materialize(late.select("user_id").distinct())
     theirs = lookup(source.read(PAYMENTS), payers, ["user_id"], "semi", spread_by="payment_id")
     payments = theirs.join(late, "payment_id", "anti").unionByName(late)
     versions = materialize(dimensions.dim_user_history(users, payments, plans, as_of))
 
     with store.transaction() as tables:
         extend_calendar(tables, late.select("date"))
-        corrections = materialize(_corrections(tables, versions))
+        corrections = materialize(_corrections(tables, payers, versions))
         origin = calendar.origin_of(tables.read(DIM_TIME))
         fees = facts.fact_subscription(booked_fees(late, users, plans), origin, as_of)
         writes = {
@@ -52,13 +54,15 @@ def merge_late_payments(store: TableStore, source: Source, late: DataFrame, as_o
             FACT_SUBSCRIPTION: partial(merge, tables, FACT_SUBSCRIPTION, fees),
         }
         run_concurrently(store.spark, writes)
-    return corrections
+    return corrections.drop("playdate")
 
 
-def _corrections(tables: Transaction, versions: DataFrame) -> DataFrame:
-    """The stored plays whose version has other dates among the rebuilt `versions`. No other user's play has one."""
+def _corrections(tables: Transaction, payers: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored plays whose version has other dates among the rebuilt `versions`, which only the `payers` have."""
     playdate = F.date_add(calendar.origin_of(tables.read(DIM_TIME)), F.col("dateid") - 1).alias("playdate")
     plays = tables.read(FACT_PLAYS).select("playid", "userid", F.col("startdate").alias("old_startdate"), playdate)
+    if is_broadcast(payers):
+        plays = lookup(plays, payers, {"userid": "user_id"}, "semi")
     periods = versions.select("userid", "startdate", "enddate")
     tied = with_latest_event(without_nulls(plays, "userid"), periods, "userid", "playdate", "startdate", "playid")
 
@@ -66,11 +70,17 @@ def _corrections(tables: Transaction, versions: DataFrame) -> DataFrame:
     affected = materialize(without_nulls(tied, "startdate"))
     compared = lookup(affected, stored, ["userid", "old_startdate"], spread_by="playid")
     changed = compared.where("startdate IS DISTINCT FROM old_startdate OR enddate IS DISTINCT FROM old_enddate")
-    return changed.select("playid", "userid", *_DATES)
+    return changed.select("playid", "userid", *_DATES, "playdate")
 
 
 def _move_plays(tables: Transaction, corrections: DataFrame) -> None:
-    moves = corrections.where("startdate IS DISTINCT FROM old_startdate").selectExpr("playid", "startdate AS moved_to")
-    if not moves.isEmpty():
-        plays = tables.read(FACT_PLAYS).join(moves, "playid", "left")
-        tables.replace(FACT_PLAYS, plays.withColumn("startdate", F.coalesce("moved_to", "startdate")))
+    """Rewrite the fact in one shuffle, which both brings each move to its play and lays the plays out by month."""
+    moved = corrections.where("startdate IS DISTINCT FROM old_startdate")
+    if moved.isEmpty():
+        return
+    moves = moved.select("playid", month_start("playdate").alias("playmonth"), F.col("startdate").alias("moved_to"))
+    place = ["playmonth", "playid"]
+    together = union_all([tables.read(FACT_PLAYS), moves]).repartitionByRange(*place)
+    startdate = F.coalesce(F.max("moved_to").over(Window.partitionBy(*place)), "startdate")
+    plays = together.withColumn("startdate", startdate).where(F.isnull("moved_to"))
+    tables.replace(FACT_PLAYS, plays, keep_layout=True)

@@ -1,12 +1,16 @@
 """How much the loads and rewrites of a warehouse shuffle and write. All rows are made up."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
+from soundmart.defaults import AS_OF
 from soundmart.plans.increments import load_play_batch
+from soundmart.plans.late_payments import merge_late_payments
 from soundmart.plans.play_fact import PLAY_QUARANTINE, unstored_plays
-from soundmart.tables import DIM_TRACK, FACT_PLAYS, PLAYS
+from soundmart.plans.refresh import Warehouse
+from soundmart.tables import DIM_TIME, DIM_TRACK, FACT_PLAYS, PAYMENTS, PLAYS, USERS
 from tests.support.compare import bag
 from tests.support.tables import store_with
 from tests.support.work import recorded
@@ -38,3 +42,24 @@ def test_refused_plays_keep_their_arrival_times(spark, tmp_path):
     reasons = ["undated", "null_key", "unknown_track", "unknown_track", "undated"]
     assert bag(star.read(PLAY_QUARANTINE)) == bag((*row, reason) for row, reason in zip(rows[1:], reasons))
     assert star.read(FACT_PLAYS).collect() == [(1, 7, None, 1, 1, 2, 120, DAY)]
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A star with one day, on which each of 100 users has the same number of plays."""
+    stores = Warehouse(spark, str(tmp_path / "warehouse"))
+    plays = spark.range(ROWS).selectExpr("id AS playid", "id % 100 AS userid", "1 dateid", f"DATE '{DAY}' playmonth")
+    stores.star.append(FACT_PLAYS, FACT_PLAYS.padded(plays))
+    stores.star.append(DIM_TIME, DIM_TIME.of(spark, [(1, DAY, 6, 2, 2023, 1)]))
+    return stores
+
+
+def test_late_payments_shuffle_the_plays_once_to_find_and_once_to_move_them(spark, configure, tmp_path, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = store_with(spark, tmp_path, {USERS: [(7, None, None, None)]})
+    late = PAYMENTS.of(spark, [(1, 7, Decimal("5.00"), DAY, None, None)])
+    with recorded(spark) as work:
+        merge_late_payments(warehouse.star, source, late, AS_OF)
+    starts = warehouse.star.read(FACT_PLAYS).select("playid", "startdate")
+    assert bag(starts) == bag((key, DAY if key % 100 == 7 else None) for key in range(ROWS))
+    assert work.rows_shuffled // ROWS == 2
