@@ -5,6 +5,8 @@ Rows are reduced to one per key and day before any window runs, so the calendar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,17 @@ def merge_periods(periods: DataFrame, key: str, start: str, end: str, *measures:
     Both ends of a period are included.
     """
     by_start = periods.groupBy(key, start).agg(F.max(end).alias(end), *sums(*measures))
-    in_order = Window.partitionBy(key).orderBy(start)
+    return merge_distinct_periods(by_start, [key], start, end, *measures)
+
+
+def merge_distinct_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str, *measures: str) -> DataFrame:
+    """Like `merge_periods`, given one row per key and start. Rows that are partitioned by a key are not shuffled."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
     covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        by_start.withColumn("_follows_gap", F.datediff(start, covered_until) > 1)
+        periods.withColumn("_follows_gap", F.datediff(start, covered_until) > 1)
         .withColumn("_run", F.count_if("_follows_gap").over(in_order))
-        .groupBy(key, "_run")
+        .groupBy(*keys, "_run")
         .agg(F.min(start).alias(start), F.max(end).alias(end), *sums(*measures))
         .drop("_run")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundmart.operators.pruning import touched
+from soundmart.operators.sizing import tasks_for
 from soundmart.schema import DATE, Table
 from soundmart.sources.store import Transaction
 from soundmart.star.listening import distinct_plays
@@ -25,4 +26,5 @@ def first_deliveries(tables: Transaction, ledger: Table, batch: DataFrame) -> Da
     """
     dated = batch.withColumn("received_on", F.to_date("received_at"))
     seen = touched(tables.read(ledger), "received_on", dated, "received_on")
-    return tables.append(ledger, distinct_plays(ledger.conform(dated)).join(seen, "playid", "anti"))
+    spread = ledger.conform(dated).repartition(tasks_for(tables.spark, batch.count()), "playid")
+    return tables.append(ledger, distinct_plays(spread).join(seen, "playid", "anti"))

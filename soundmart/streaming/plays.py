@@ -16,11 +16,13 @@ from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import month_start, year_and_month
 from soundmart.operators.joins import lookup, union_all, without_nulls
 from soundmart.operators.ordering import top_k
-from soundmart.operators.periods import merge_periods
+from soundmart.operators.periods import merge_distinct_periods
 from soundmart.operators.pruning import touched
+from soundmart.operators.sizing import aggregate_in_tasks, tasks_for
 from soundmart.plans.ledger import first_deliveries, play_ledger
 from soundmart.plans.play_fact import with_refusals
 from soundmart.schema import BIGINT, DATE, INT, TEXT, Table
+from soundmart.scratch import staged
 from soundmart.sources.base import Source
 from soundmart.sources.store import TableStore, Transaction
 from soundmart.star.listening import with_listening_time
@@ -143,17 +145,25 @@ def update_day_totals(tables: Transaction, plays: DataFrame, grace_days: int = 2
 def update_streaks(tables: Transaction, plays: DataFrame) -> None:
     """Keep each listener's runs of consecutive days. A late play may lengthen a run or join two."""
     active = without_nulls(plays, "userid", "playdate").withColumn("playmonth", month_start("playdate"))
-    nearby = STREAKS.read(tables, within=active.select("userid", "playmonth").distinct())
-
     days = active.selectExpr("*", "playdate AS first_day", "playdate AS last_day", "1 AS records", "1 AS new")
-    pieces = union_all([nearby, days]).withColumn("month_of", F.struct("userid", "playmonth"))
-    runs = merge_periods(pieces, "month_of", "first_day", "last_day", "records", "new").select("*", "month_of.*")
-    key = list(STREAKS.table.key)
-    STREAKS.upsert(tables, runs.where("new > 0"), removed_keys=nearby.select(key).join(runs, key, "anti"))
+    month, key = ["userid", "playmonth"], list(STREAKS.table.key)
+    measures = [*maxima("last_day"), *sums("records", "new")]
+
+    with staged(STREAKS.read(tables, within=active.select(month).distinct())) as nearby:
+        stored = nearby.count()
+        tasks = tasks_for(tables.spark, stored + plays.count())
+        pieces = aggregate_in_tasks(union_all([nearby, days]), [*month, "first_day"], measures, tasks, "playid")
+        runs = merge_distinct_periods(pieces, month, "first_day", "last_day", "records", "new")
+        outgrown = nearby.select(key).join(runs, key, "anti") if stored else None
+        STREAKS.upsert(tables, runs.where("new > 0"), removed_keys=outgrown)
 
 
 def read_streaks(source: Source, min_days: int = 2) -> DataFrame:
     """The stored runs of at least `min_days`, including those that may still grow."""
-    runs = merge_periods(STREAKS.read(source), "userid", "first_day", "last_day", "records")
+    log = source.read(STREAKS.table)
+    # A task holds each piece twice: to find its current revision, and to merge it into a run.
+    tasks = tasks_for(source.spark, 2 * log.count())
+    pieces = STREAKS.table.current(log.repartition(tasks, "userid"))
+    runs = merge_distinct_periods(pieces, ["userid"], "first_day", "last_day", "records")
     runs = runs.withColumn("days", F.datediff("last_day", "first_day") + 1)
     return runs.where(F.col("days") >= min_days).select("userid", "first_day", "last_day", "days", "records")

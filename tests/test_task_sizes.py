@@ -13,6 +13,8 @@ from soundmart.plans.transfer import export_csv
 from soundmart.sources.csv_files import CsvExport, read_deliveries
 from soundmart.sources.csv_lines import join_lines, read_lines
 from soundmart.sources.publication import Publication
+from soundmart.streaming import queries as streams
+from soundmart.streaming.sql import STREAM_LISTENING_STREAKS
 from soundmart.tables import ARTISTS, PLAYS
 from tests.support.awkward import IDS, awkward_tables
 from tests.support.compare import bag, sql_rows
@@ -86,3 +88,7 @@ def assert_shared_among_tasks(spark, folder, query, sql):
 
 def test_the_listening_rollup_is_shared_among_tasks(spark, crowd_dir):
     assert_shared_among_tasks(spark, crowd_dir, analytics.listening_rollup, LISTENING_ROLLUP)
+
+
+def test_streaks_are_shared_among_tasks(spark, crowd_dir):
+    assert_shared_among_tasks(spark, crowd_dir, streams.stream_listening_streaks, STREAM_LISTENING_STREAKS)
