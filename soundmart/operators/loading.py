@@ -20,7 +20,7 @@ from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
 from soundmart.operators.skew import HotKeys
 from soundmart.schema import ForeignKey, Table
-from soundmart.scratch import staged
+from soundmart.scratch import COMPACT, staged
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Target, read_parents
 
@@ -134,7 +134,7 @@ def screened(judged: DataFrame, unique: Sequence[str] = ()) -> Iterator[Screened
     """
     is_new, seen = F.col("outcome") != ALREADY_STORED, Observation()
     counted = judged.observe(seen, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("stored"))
-    with staged(counted.where(is_new)) as rows:
+    with staged(counted.where(is_new), compression=COMPACT) as rows:
         outcomes = +Counter({ALREADY_STORED: seen.get["stored"]})
         if seen.get["new"]:
             outcomes += tally(_outcomes_by_key(rows, unique) if unique else rows.withColumn("count", F.lit(1)))

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from soundmart.defaults import AS_OF
+from soundmart.operators.loading import screened
 from soundmart.plans.increments import load_play_batch
 from soundmart.plans.late_payments import merge_late_payments
 from soundmart.plans.play_fact import PLAY_QUARANTINE, unstored_plays
@@ -63,3 +64,9 @@ def test_late_payments_shuffle_the_plays_once_to_find_and_once_to_move_them(spar
     starts = warehouse.star.read(FACT_PLAYS).select("playid", "startdate")
     assert bag(starts) == bag((key, DAY if key % 100 == 7 else None) for key in range(ROWS))
     assert work.rows_shuffled // ROWS == 2
+
+
+def test_screened_rows_are_staged_compactly(spark):
+    with screened(spark.range(ROWS).selectExpr("id", "'inserted' AS outcome")) as batch:
+        assert batch.outcomes == {"inserted": ROWS}
+        assert {name.split(".")[-2] for name in batch.rows.inputFiles()} == {"zstd"}
