@@ -70,3 +70,7 @@ def test_screened_rows_are_staged_compactly(spark):
     with screened(spark.range(ROWS).selectExpr("id", "'inserted' AS outcome")) as batch:
         assert batch.outcomes == {"inserted": ROWS}
         assert {name.split(".")[-2] for name in batch.rows.inputFiles()} == {"zstd"}
+
+
+def test_a_later_load_does_not_shuffle_arrival_times(spark):
+    assert_arrival_times_are_not_shuffled(spark, stored=ROWS // 2)
