@@ -74,8 +74,9 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_by_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's listening, split by whether the listener was subscribed on the day."""
     plays, tracks, subscriptions = read_tables(spark, data_dir, PLAYS, TRACKS, SUBSCRIPTIONS)
-    listening = of_known_tracks(dated_plays(plays), tracks)
-    return subscribers.listening_by_subscription_status(listening, subscriptions)
+    tasks = tasks_for(spark, plays.count() + subscriptions.count())
+    listening = of_known_tracks(dated_plays(plays.repartition(tasks, "playid")), tracks)
+    return subscribers.listening_by_subscription_status(listening, subscriptions, tasks)
 
 
 def listener_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from soundmart.functions.aggregates import maxima, sum_or_zero, sums
 from soundmart.functions.dates import year_and_month
 from soundmart.operators.joins import union_all
 from soundmart.operators.periods import daily_levels, merge_periods
+from soundmart.operators.sizing import aggregate_in_tasks
 
 
 def valid_terms(subscriptions: DataFrame) -> DataFrame:
@@ -32,15 +33,16 @@ def daily_active_subscribers(subscriptions: DataFrame) -> DataFrame:
     return daily_levels(changes, "end_date", "subscribers")
 
 
-def listening_by_subscription_status(listening: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def listening_by_subscription_status(listening: DataFrame, subscriptions: DataFrame, tasks: int) -> DataFrame:
     """Each month's plays, split by whether the listener's subscription was active, expired or absent on the day.
 
     Plays and term starts are put on one timeline with a row per user and day. The latest end among the terms begun so
-    far then decides the status, with no join between plays and terms.
+    far then decides the status, with no join between plays and terms. The users are shared among so many `tasks`.
     """
-    played = listening.selectExpr("userid", "playdate AS date", "1 AS records", "playcount")
+    played = listening.selectExpr("playid", "userid", "playdate AS date", "1 AS records", "playcount")
     begun = valid_terms(subscriptions).selectExpr("user_id AS userid", "start_date AS date", "end_date")
-    days = union_all([played, begun]).groupBy("userid", "date").agg(*sums("records", "playcount"), *maxima("end_date"))
+    measures = [*sums("records", "playcount"), *maxima("end_date")]
+    days = aggregate_in_tasks(union_all([played, begun]), ["userid", "date"], measures, tasks, "playid")
     is_covered = F.max("end_date").over(Window.partitionBy("userid").orderBy("date")) >= F.col("date")
     status = F.when(F.col("is_covered"), "active").when(~F.col("is_covered"), "expired").otherwise("none")
     return (

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from soundmart.analytics import queries as analytics
-from soundmart.analytics.sql import LISTENING_ROLLUP
+from soundmart.analytics.sql import LISTENING_BY_SUBSCRIPTION_STATUS, LISTENING_ROLLUP
 from soundmart.plans.changes import publish_changes
 from soundmart.plans.transfer import export_csv
 from soundmart.sources.csv_files import CsvExport, read_deliveries
@@ -92,3 +92,8 @@ def test_the_listening_rollup_is_shared_among_tasks(spark, crowd_dir):
 
 def test_streaks_are_shared_among_tasks(spark, crowd_dir):
     assert_shared_among_tasks(spark, crowd_dir, streams.stream_listening_streaks, STREAM_LISTENING_STREAKS)
+
+
+def test_listening_by_status_is_shared_among_tasks(spark, crowd_dir):
+    query = analytics.listening_by_subscription_status
+    assert_shared_among_tasks(spark, crowd_dir, query, LISTENING_BY_SUBSCRIPTION_STATUS)
