@@ -74,3 +74,7 @@ def test_screened_rows_are_staged_compactly(spark):
 
 def test_a_later_load_does_not_shuffle_arrival_times(spark):
     assert_arrival_times_are_not_shuffled(spark, stored=ROWS // 2)
+
+
+def test_the_play_fact_is_stored_compactly(warehouse):
+    assert {name.split(".")[-2] for name in warehouse.star.read(FACT_PLAYS).inputFiles()} == {"zstd"}
