@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from soundmart import tables
 from soundmart.operators.joins import flag_matches, lookup, union_all
+from soundmart.operators.skew import is_broadcast
 from soundmart.plans.etl import LOAD_LOG
 from soundmart.plans.increments import MERGED_PLAYS
 from soundmart.plans.ingest import record_quarantine
@@ -139,10 +140,12 @@ def erase_users(warehouse: Warehouse, users: DataFrame, output: Warehouse) -> Da
 
 
 def _rewrite(old: Transaction, new: TableStore, erased: DataFrame) -> None:
+    # A list that is broadcast leaves the rows where they were read, already laid out for their table.
+    unmoved = is_broadcast(erased)
     with new.transaction() as written:
 
         def write(rule: Keep | Delete | Unlink | DeleteMentions) -> None:
-            written.replace(rule.table, rule.apply(old.read(rule.table), erased))
+            written.replace(rule.table, rule.apply(old.read(rule.table), erased), keep_layout=unmoved)
 
         run_concurrently(new.spark, {rule: partial(write, rule) for rule in RULES if old.has(rule.table)})
 

@@ -7,6 +7,7 @@ import pytest
 
 from soundmart.defaults import AS_OF
 from soundmart.operators.loading import screened
+from soundmart.plans.erasure import erase_users
 from soundmart.plans.increments import load_play_batch
 from soundmart.plans.late_payments import merge_late_payments
 from soundmart.plans.play_fact import PLAY_QUARANTINE, unstored_plays
@@ -78,3 +79,12 @@ def test_a_later_load_does_not_shuffle_arrival_times(spark):
 
 def test_the_play_fact_is_stored_compactly(warehouse):
     assert {name.split(".")[-2] for name in warehouse.star.read(FACT_PLAYS).inputFiles()} == {"zstd"}
+
+
+def test_erasing_a_few_users_shuffles_no_play(spark, tmp_path, warehouse):
+    output = Warehouse(spark, str(tmp_path / "erased"))
+    with recorded(spark) as work:
+        erase_users(warehouse, spark.range(1).toDF("userid"), output)
+    plays = output.star.read(FACT_PLAYS).select("playid", "userid", "playmonth")
+    assert bag(plays) == bag((key, key % 100 or None, DAY) for key in range(ROWS))
+    assert work.rows_shuffled < ROWS / 100
