@@ -15,9 +15,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import maxima, sums
 from soundmart.functions.nulls import any_null
 from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
+from soundmart.operators.sizing import aggregate_in_tasks, tasks_for
 from soundmart.operators.skew import HotKeys
 from soundmart.schema import ForeignKey, Table
 from soundmart.scratch import COMPACT, staged
@@ -57,15 +59,16 @@ def load_checked(
     quarantine: Table | None = None,
     strict: bool = False,
     row_id: str | None = None,
+    tasks: int | None = None,
 ) -> Counter[str]:
     """Append the rows that are new and keep the table's constraints, and count the outcomes.
 
     The others go to `quarantine` with a reason. If there are any, a `strict` load raises and appends nothing.
-    `row_id` is as for `judge`.
+    `row_id` and `tasks` are as for `judge`.
     """
     quarantine = quarantine or table.quarantine()
-    judged = judge(rows, table, target.read(table), read_parents(target, table), row_id)
-    with screened(judged, unique=table.key) as batch:
+    judged = judge(rows, table, target.read(table), read_parents(target, table), row_id, tasks)
+    with screened(judged, unique=table.key, row_id=row_id) as batch:
         if strict and (refused := refusals(batch.outcomes)):
             set_aside(target, quarantine, batch.refused)
             raise ConstraintViolation(f"{table.name} was not loaded: {dict(refused)}")
@@ -73,14 +76,20 @@ def load_checked(
 
 
 def judge(
-    rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[ForeignKey, DataFrame], row_id: str | None = None
+    rows: DataFrame,
+    table: Table,
+    stored: DataFrame,
+    parents: Mapping[ForeignKey, DataFrame],
+    row_id: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each row the `outcome` that it would have if it were offered alone. One that it brings along stands.
 
     Rows from outside may repeat one key any number of times, and need a `row_id` by which to spread those. Built rows
-    have distinct keys, so their join with the stored ones may reuse an earlier shuffle.
+    have distinct keys, so their join with the stored ones may reuse an earlier shuffle. `tasks` is as for `HotKeys`.
     """
-    hot = HotKeys(rows, table.key, *(foreign.columns for foreign in parents), spread_by=row_id or table.key[0])
+    keys = (table.key, *(foreign.columns for foreign in parents))
+    hot = HotKeys(rows, *keys, spread_by=row_id or table.key[0], tasks=tasks)
     rows = flag_orphans(rows, parents, "_orphan", hot)
     if row_id:
         flagged = flag_matches(rows, stored, table.key, "_stored", hot)
@@ -127,17 +136,18 @@ class ScreenedBatch:
 
 
 @contextmanager
-def screened(judged: DataFrame, unique: Sequence[str] = ()) -> Iterator[ScreenedBatch]:
+def screened(judged: DataFrame, unique: Sequence[str] = (), row_id: str | None = None) -> Iterator[ScreenedBatch]:
     """Stage judged rows for the block, and refuse all those that share a new value of the `unique` columns.
 
-    Rows that are already stored are only counted on their way, and are not staged.
+    Rows that are already stored are only counted on their way, and are not staged. `row_id` is as for `judge`.
     """
     is_new, seen = F.col("outcome") != ALREADY_STORED, Observation()
     counted = judged.observe(seen, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("stored"))
     with staged(counted.where(is_new), compression=COMPACT) as rows:
         outcomes = +Counter({ALREADY_STORED: seen.get["stored"]})
-        if seen.get["new"]:
-            outcomes += tally(_outcomes_by_key(rows, unique) if unique else rows.withColumn("count", F.lit(1)))
+        if new := seen.get["new"]:
+            singly = rows.withColumn("count", F.lit(1))
+            outcomes += tally(_outcomes_by_key(singly, new, unique, row_id) if unique else singly)
         if outcomes[REPEATED_KEY]:
             with staged(key_violations(rows.where(_competes()), unique)) as repeated:
                 yield ScreenedBatch(_refusing(rows, repeated, unique), outcomes)
@@ -169,12 +179,16 @@ def _competes() -> Column:
     return F.col("outcome").isin(INSERTED, ORPHAN)
 
 
-def _outcomes_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `count` of rows with each final `outcome`, in parts. Only the keys are shuffled."""
-    outcome = F.when(F.count("*") > 1, REPEATED_KEY).when(F.some(F.col("outcome") == ORPHAN), ORPHAN)
-    by_key = rows.where(_competes()).groupBy(*key)
-    rivals = by_key.agg(outcome.otherwise(INSERTED).alias("outcome"), F.count("*").alias("count"))
-    return union_all([rivals, rows.where(~_competes()).withColumn("count", F.lit(1))])
+def _outcomes_by_key(rows: DataFrame, size: int, key: Sequence[str], row_id: str | None) -> DataFrame:
+    """The `count` of each final `outcome` among `size` rows, in parts. Only the keys are shuffled."""
+    rivals = rows.where(_competes()).withColumn("_orphan", F.col("outcome") == ORPHAN)
+    measures = [*sums("count"), *maxima("_orphan")]
+    if row_id:
+        by_key = aggregate_in_tasks(rivals, key, measures, tasks_for(rows.sparkSession, size), row_id)
+    else:
+        by_key = rivals.groupBy(*key).agg(*measures)
+    outcome = F.when(F.col("count") > 1, REPEATED_KEY).when(F.col("_orphan"), ORPHAN).otherwise(INSERTED)
+    return union_all([by_key.withColumn("outcome", outcome), rows.where(~_competes())])
 
 
 def _refusing(rows: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:

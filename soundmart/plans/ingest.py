@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundmart.functions.aggregates import sum_or_zero
 from soundmart.operators.joins import lookup, union_all
 from soundmart.operators.loading import (
     ALREADY_STORED,
@@ -25,6 +26,7 @@ from soundmart.operators.loading import (
     set_aside,
 )
 from soundmart.operators.merging import UNCHANGED, merge
+from soundmart.operators.sizing import ROW_BYTES, tasks_for
 from soundmart.quality.records import Deliveries, typed_rows
 from soundmart.schema import BIGINT, BOOLEAN, TEXT, Table
 from soundmart.scratch import staged
@@ -94,8 +96,8 @@ def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name
     """
 
     def load(table: Table) -> Counter[str]:
-        rows = offered_rows(deliveries[table], table, by_name)
-        counts = load_checked(target, table, rows, record_quarantine(table), strict, row_id="record_id")
+        rows, tasks = offered_rows(deliveries[table], table, by_name), _join_tasks(deliveries[table], target, table)
+        counts = load_checked(target, table, rows, record_quarantine(table), strict, row_id="record_id", tasks=tasks)
         log.info("Ingested %s: %s", table.name, dict(counts))
         return counts
 
@@ -113,6 +115,18 @@ def ingest(deliveries: Deliveries, target: Target, strict: bool = False, by_name
     return INGEST_REPORT.of(target.spark, report)
 
 
+def _join_tasks(records: DataFrame, target: Target, table: Table) -> int:
+    """How many tasks should share a join of the records with the stored keys of their table or its parents.
+
+    A record is sorted with its file's name, its text and its values, which take far more in memory than in a shuffle.
+    """
+    texts = F.zeroifnull(F.octet_length("file_name")) + 2 * F.zeroifnull(F.octet_length("record_text").cast("bigint"))
+    joined = (table, *(foreign.parent for foreign in table.foreign_keys))
+    keys = (target.read(other).select(F.lit(ROW_BYTES).alias("bytes")) for other in joined)
+    (size,) = union_all([records.select((texts + ROW_BYTES).alias("bytes")), *keys]).agg(sum_or_zero("bytes")).first()
+    return tasks_for(target.spark, size / ROW_BYTES)
+
+
 def stage_whole_files(deliveries: Deliveries, staging: TableStore, by_name: bool = False) -> DataFrame:
     """Fill the staging tables with the typed rows of every file that has no bad record, and report per file.
 

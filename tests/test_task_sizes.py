@@ -9,13 +9,14 @@ import pytest
 from soundmart.analytics import queries as analytics
 from soundmart.analytics.sql import LISTENING_BY_SUBSCRIPTION_STATUS, LISTENING_ROLLUP
 from soundmart.plans.changes import publish_changes
+from soundmart.plans.ingest import ingest
 from soundmart.plans.transfer import export_csv
 from soundmart.sources.csv_files import CsvExport, read_deliveries
 from soundmart.sources.csv_lines import join_lines, read_lines
 from soundmart.sources.publication import Publication
 from soundmart.streaming import queries as streams
 from soundmart.streaming.sql import STREAM_LISTENING_STREAKS
-from soundmart.tables import ARTISTS, PLAYS
+from soundmart.tables import ARTISTS, LIKES, PLAYS, TRACKS, USERS
 from tests.support.awkward import IDS, awkward_tables
 from tests.support.compare import bag, sql_rows
 from tests.support.csv_by_character import records_of
@@ -71,6 +72,21 @@ def test_an_export_is_read_back_by_many_tasks(spark, tmp_path):
     assert work.largest_share(min_rows=ROWS) < 0.25
 
 
+@pytest.mark.parametrize("track", ["id % 500", "if(id % 2 = 0, 7, id % 500)", "if(id % 2 = 0, '', string(id % 500))"])
+def test_the_keys_of_delivered_records_are_checked_by_many_tasks(spark, configure, monkeypatch, tmp_path, track):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("soundmart.operators.skew.ROWS_PER_SALT", 200)
+    parents = {USERS: [(key, *[None] * 3) for key in range(999)], TRACKS: [(key, *[None] * 6) for key in range(500)]}
+    store = store_with(spark, tmp_path, parents | {LIKES: [(0, 0, 0)]})
+    text = f"concat(id, ',', id % 1000, ',', {track}) AS record_text"
+    records = spark.range(ROWS).selectExpr("'likes.csv' AS file_name", "id AS record_id", text)
+    with recorded(spark) as work:
+        report = ingest({LIKES: records}, store).where("table_name = 'likes'").first()
+    assert (report.already_stored, report.orphan, report.inserted) == (1, 12, ROWS - 13)
+    assert bag(store.read(LIKES).select("likeid")) == bag((key,) for key in range(ROWS) if key % 1000 != 999)
+    assert work.largest_share(min_rows=ROWS // 2) < 0.25
+
+
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     """Many listeners with three days each around a month's end, and one who has a quarter of the plays on one day."""
