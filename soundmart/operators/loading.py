@@ -21,7 +21,7 @@ from soundmart.operators.integrity import flag_orphans, key_violations
 from soundmart.operators.joins import flag_matches, lookup, union_all
 from soundmart.operators.sizing import aggregate_in_tasks, tasks_for
 from soundmart.operators.skew import HotKeys
-from soundmart.schema import ForeignKey, Table
+from soundmart.schema import DATE, ForeignKey, Table
 from soundmart.scratch import COMPACT, staged
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Target, read_parents
@@ -91,10 +91,7 @@ def judge(
     keys = (table.key, *(foreign.columns for foreign in parents))
     hot = HotKeys(rows, *keys, spread_by=row_id or table.key[0], tasks=tasks)
     rows = flag_orphans(rows, parents, "_orphan", hot)
-    if row_id:
-        flagged = flag_matches(rows, stored, table.key, "_stored", hot)
-    else:
-        flagged = rows.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
+    flagged = flag_matches(rows, stored, table.key, "_stored", hot) if row_id else _flag_stored(rows, stored, table)
     outcome = (
         F.when(any_null(table.key), NULL_KEY)
         .when(F.col("_stored"), ALREADY_STORED)
@@ -175,6 +172,15 @@ def _unstored(target: Target, table: Table, rows: DataFrame, key: Sequence[str])
     return lookup(table.conform(rows), target.read(table).select(*key).distinct(), key, "anti", nulls_match=True)
 
 
+def _flag_stored(built: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add `_stored`. Dated versions are built by their owner, and joined by it alone: the calendar bounds its days."""
+    owner, *rest = table.key
+    if [table.domains[name] for name in rest] != [DATE]:
+        return built.join(stored.select(*table.key, F.lit(True).alias("_stored")), list(table.key), "left")
+    days = stored.groupBy(owner).agg(F.collect_list(*rest).alias("_days"))
+    return built.join(days, owner, "left").withColumn("_stored", F.array_contains("_days", F.col(*rest))).drop("_days")
+
+
 def _competes() -> Column:
     return F.col("outcome").isin(INSERTED, ORPHAN)
 

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from soundmart.functions.aggregates import maxima, sum_or_zero, sums
+from soundmart.functions.aggregates import maxima, sum_or_zero
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup, without_nulls
-from soundmart.operators.loading import ALREADY_STORED, INSERTED, NULL_KEY, ORPHAN, refusals, set_aside, tally
+from soundmart.operators.joins import lookup
+from soundmart.operators.loading import ALREADY_STORED, INSERTED, NULL_KEY, ORPHAN, ScreenedBatch, refusals, set_aside
+from soundmart.operators.sizing import tasks_for
+from soundmart.operators.skew import ROWS_PER_SALT, HotKeys, is_broadcast
 from soundmart.scratch import COMPACT, staged
 from soundmart.session import run_concurrently
 from soundmart.sources.base import Target
-from soundmart.star.listening import hot_users_and_tracks, join_tracks, track_seconds, with_user_version
+from soundmart.star.listening import distinct_plays, hot_users_and_tracks, join_tracks, track_seconds, with_user_version
 from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, PLAYS
 
 UNDATED = "undated"
@@ -30,15 +32,22 @@ PLAY_QUARANTINE = PLAYS.quarantine()
 # What the fact needs of a play. The time of arrival, the largest column, is read only for those that are refused.
 _VALUES = ("userid", "trackid", "playdate", "playcount")
 
+_OUTCOMES = (UNDATED, NULL_KEY, ORPHAN, UNKNOWN_TRACK, INSERTED)
+
+# A task that writes plays of more months than this would leave files too small to be worth the saved shuffle.
+MAX_MONTHS_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class NewPlays:
-    """The staged `rows` of the distinct plays that are not stored, and the first and last of their `dates`.
+    """The `rows` of the plays that are not stored, which may hold copies, and the number of `distinct` ones.
 
-    `delivered` counts the `offered` rows, and `already_stored` the distinct plays that were left out.
+    `delivered` counts the `offered` rows, `dates` has their first and last day, and `already_stored` counts the
+    distinct plays that were left out.
     """
 
     rows: DataFrame
+    distinct: int
     dates: DataFrame
     offered: DataFrame
     delivered: int
@@ -47,42 +56,53 @@ class NewPlays:
 
 @contextmanager
 def unstored_plays(plays: DataFrame, stored: DataFrame) -> Iterator[NewPlays]:
-    """Stage the plays whose id is not `stored`, in one scan and one shuffle that also take all counts and dates."""
-    distinct = plays.groupBy("playid").agg(*maxima(*_VALUES), F.count("*").alias("deliveries"))
-    flagged = distinct.join(stored.select("playid", F.lit(True).alias("stored")), "playid", "left")
+    """The plays whose id is not `stored`. Ids are compared as bit sets, in a pass that also takes counts and dates.
+
+    The rows themselves are joined and staged only if some of them are stored and some are not.
+    """
     # The dates pass through as text, since Spark's reach further than Python's.
-    span = F.array(F.min("playdate"), F.max("playdate")).cast("array<string>").alias("span")
-    seen = Observation()
-    counted = flagged.observe(seen, sum_or_zero("deliveries").alias("all"), F.count("stored").alias("stored"), span)
-    with staged(counted.where(F.isnull("stored")).select("playid", *_VALUES), compression=COMPACT) as rows:
-        ends = F.lit(seen.get["span"]).cast("array<date>")
+    span = F.array(F.min("first"), F.max("last")).cast("array<string>").alias("span")
+    ids = (sum_or_zero(F.bit_count(name)).alias(name) for name in ("new", "stored"))
+    seen, totals = Observation(), (sum_or_zero("deliveries").alias("all"), F.max("deliveries").alias("most"))
+    counted = _compared_ids(plays, stored).observe(seen, span, *ids, *totals)
+    with ExitStack() as stages:
+        blocks = stages.enter_context(staged(counted.where("new != 0").select("block", "new"), compression=COMPACT))
+        found, rows = seen.get, plays.select("playid", *_VALUES)
+        if not found["new"]:
+            rows = rows.limit(0)
+        elif found["most"] > ROWS_PER_SALT:
+            # No salt parts the copies of one play, so masses of them are merged in the tasks that read them.
+            rows = distinct_plays(rows)
+        if found["new"] and found["stored"]:
+            is_new = (_id_block() == F.col("block")) & (_id_bit().bitwiseAND(F.col("new")) != 0)
+            rows = stages.enter_context(staged(rows.join(blocks, is_new, "semi"), compression=COMPACT))
+        ends = F.lit(found["span"]).cast("array<date>")
         dates = plays.sparkSession.range(1, numPartitions=1).select(F.explode(ends).alias("date"))
-        yield NewPlays(rows, dates, plays, seen.get["all"], seen.get["stored"])
+        yield NewPlays(rows, found["new"], dates, plays, found["all"], found["stored"])
 
 
 def append_to_play_fact(target: Target, plays: NewPlays, ignoring: Collection[str] = ()) -> Counter[str]:
     """Append the new plays whose day and track the star has, quarantine the others, and count the outcomes.
 
-    Plays with one of the outcomes in `ignoring` are neither quarantined nor counted. The outcomes are counted per
-    track before any play is joined, and only accepted plays are tied to their track and user version.
+    Plays with one of the outcomes in `ignoring` are neither quarantined nor counted. All outcomes are counted before
+    anything is written, and only accepted plays are tied to their user version.
     """
-    tracks = target.read(DIM_TRACK)
+    outcomes = +Counter({ALREADY_STORED: plays.already_stored})
+    if not plays.distinct:
+        return outcomes
     # The calendar has at most one row for each day there is.
     days = F.broadcast(target.read(DIM_TIME).select("date", "dateid"))
-    flaw = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("playid"), NULL_KEY).when(F.isnull("dateid"), ORPHAN)
-    checked = lookup(plays.rows, days, {"playdate": "date"}).withColumn("outcome", flaw)
-
-    per_track = _with_track(checked.groupBy("trackid", "outcome").count(), tracks, "outcome")
-    counted = per_track.fillna({"outcome": INSERTED}).where(~F.col("outcome").isin(*ignoring))
-    unknown_track = F.when(F.col("outcome") == UNKNOWN_TRACK, F.col("trackid")).alias("trackid")
-    with staged(counted.groupBy("outcome", unknown_track).agg(*sums("count"))) as counts:
-        outcomes, writes = tally(counts) + Counter({ALREADY_STORED: plays.already_stored}), {}
+    hot, writes = hot_users_and_tracks(plays.rows), {}
+    with _judged(plays, target.read(DIM_TRACK), days, hot) as (batch, months):
+        outcomes += Counter({name: count for name, count in batch.outcomes.items() if name not in ignoring})
         if outcomes[INSERTED]:
-            sound = checked.where(F.isnull("outcome")).select(plays.rows.columns)
-            fact = _fact_rows(sound, tracks, target.read(DIM_USER_HISTORY), days)
-            writes[FACT_PLAYS] = partial(target.append, FACT_PLAYS, fact)
+            versions = target.read(DIM_USER_HISTORY).select("userid", "startdate")
+            fact = _fact_rows(batch.accepted.drop("outcome"), versions, days, hot)
+            # Plays that are shuffled to their users already lie in well-sized tasks, and are written from there.
+            keep_layout = months <= MAX_MONTHS_PER_TASK and not is_broadcast(versions)
+            writes[FACT_PLAYS] = partial(target.append, FACT_PLAYS, fact, keep_layout)
         if refusals(outcomes):
-            refused = _refused(checked, counts).where(~F.col("reason").isin(*ignoring))
+            refused = batch.refused.where(~F.col("reason").isin(*ignoring)).drop("seconds")
             writes[PLAY_QUARANTINE] = partial(_quarantine, target, refused, plays.offered)
         run_concurrently(target.spark, writes)
     return outcomes
@@ -90,23 +110,72 @@ def append_to_play_fact(target: Target, plays: NewPlays, ignoring: Collection[st
 
 def with_refusals(plays: DataFrame, tracks: DataFrame, name: str, *track_columns: str) -> DataFrame:
     """Add each play's `listeningtime`, any other columns of its track, and as `name` any reason to refuse it."""
-    checked = plays.withColumn(name, F.when(F.isnull("playdate"), UNDATED))
-    return _with_track(checked, tracks, name, *track_columns).withColumn("listeningtime", listening_time())
+    refusal = F.when(F.isnull("playdate"), UNDATED).when(F.isnull("track_known"), UNKNOWN_TRACK)
+    joined = join_tracks(plays, _known(tracks, *track_columns), "left")
+    return joined.withColumns({name: refusal, "listeningtime": listening_time()}).drop("track_known")
 
 
-def _fact_rows(plays: DataFrame, tracks: DataFrame, versions: DataFrame, days: DataFrame) -> DataFrame:
-    """The plays of known tracks as rows of the fact. What follows from other columns is added after the shuffles."""
-    hot = hot_users_and_tracks(plays)
-    tied = with_user_version(join_tracks(plays, track_seconds(tracks), hot=hot), versions, hot=hot)
-    dated = lookup(tied, days, {"playdate": "date"})
-    return dated.withColumns({"listeningtime": listening_time(), "playmonth": month_start("playdate")})
+def _id_block() -> Column:
+    """Which run of 64 ids a play belongs to. Plays without an id count as one, in a block that no id reaches."""
+    return F.coalesce(F.shiftright("playid", 6), F.lit(2**62))
+
+
+def _id_bit() -> Column:
+    return F.expr("shiftleft(1L, int(zeroifnull(playid) & 63))")
+
 
+def _compared_ids(plays: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each `block` of offered ids, with the bits of the `new` and `stored` ones, its `deliveries` and their dates."""
+    block, bits = _id_block().alias("block"), F.bit_or(_id_bit())
+    dates = (F.min("playdate").alias("first"), F.max("playdate").alias("last"))
+    offered = plays.groupBy(block).agg(bits.alias("offered"), F.count("*").alias("deliveries"), *dates)
+    # The fact's files are not in the order of their ids, so bare ids are less to shuffle than partial sets.
+    held = stored.select("playid").repartition(_id_block()).groupBy(block).agg(bits.alias("held"))
+    both = offered.join(held, "block", "left")
+    return both.selectExpr("*", "offered & ~zeroifnull(held) AS new", "offered & zeroifnull(held) AS stored")
 
-def _refused(checked: DataFrame, counts: DataFrame) -> DataFrame:
-    """The plays with a `reason` to refuse them. They are joined to the unknown tracks alone, which are mostly few."""
-    unknown = counts.where(F.col("outcome") == UNKNOWN_TRACK).selectExpr("trackid", "outcome AS reason")
-    flagged = lookup(checked, unknown, ["trackid"], nulls_match=True, spread_by="playid")
-    return without_nulls(flagged.select("playid", *_VALUES, F.coalesce("outcome", "reason").alias("reason")), "reason")
+
+@contextmanager
+def _judged(plays: NewPlays, tracks: DataFrame, days: DataFrame, hot: HotKeys) -> Iterator[tuple[ScreenedBatch, int]]:
+    """Stage one row per new play with its `seconds` and `outcome`, and estimate how many months the plays fall in.
+
+    Copies name the same track, so the shuffle that joins the tracks merges them too. If that leaves more rows than
+    there are ids, some deliveries of one id disagree, and the plays are merged by their ids instead.
+    """
+    known = _known(tracks)
+    if not is_broadcast(known):
+        rows, salted, on = hot.salted(plays.rows, known, {"trackid": "trackid"})
+        by_track = rows.repartition(tasks_for(rows.sparkSession, plays.distinct), *on)
+        merged = by_track.groupBy(*on, "playid").agg(*maxima("userid", "playdate", "playcount"))
+        with _with_outcomes(merged.join(salted, list(on), "left"), days) as (batch, months):
+            if batch.outcomes.total() == plays.distinct:
+                yield batch, months
+                return
+    with _with_outcomes(join_tracks(distinct_plays(plays.rows), known, "left", hot), days) as (batch, months):
+        yield batch, months
+
+
+@contextmanager
+def _with_outcomes(plays: DataFrame, days: DataFrame) -> Iterator[tuple[ScreenedBatch, int]]:
+    """Stage plays that are joined to their tracks, counting their outcomes and months on the way."""
+    outcome = (
+        F.when(F.isnull("playdate"), UNDATED)
+        .when(F.isnull("playid"), NULL_KEY)
+        .when(F.isnull("dateid"), ORPHAN)
+        .when(F.isnull("track_known"), UNKNOWN_TRACK)
+        .otherwise(INSERTED)
+    )
+    judged = lookup(plays, days, {"playdate": "date"}).select("playid", *_VALUES, "seconds", outcome.alias("outcome"))
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
+    seen, months = Observation(), F.approx_count_distinct(month_start("playdate")).alias("months")
+    with staged(judged.observe(seen, months, *counts), compression=COMPACT) as rows:
+        yield ScreenedBatch(rows, +Counter({name: seen.get[name] for name in _OUTCOMES})), seen.get["months"]
+
+
+def _fact_rows(plays: DataFrame, versions: DataFrame, days: DataFrame, hot: HotKeys) -> DataFrame:
+    """Accepted plays as rows of the fact. What follows from other columns is added after the shuffle."""
+    dated = lookup(with_user_version(plays, versions, hot=hot), days, {"playdate": "date"})
+    return dated.withColumns({"listeningtime": listening_time(), "playmonth": month_start("playdate")})
 
 
 def _quarantine(target: Target, refused: DataFrame, offered: DataFrame) -> None:
@@ -117,8 +186,5 @@ def _quarantine(target: Target, refused: DataFrame, offered: DataFrame) -> None:
         set_aside(target, PLAY_QUARANTINE, lookup(rows, arrivals, ["playid"], nulls_match=True))
 
 
-def _with_track(rows: DataFrame, tracks: DataFrame, reason: str, *columns: str) -> DataFrame:
-    """Add the track's `seconds` and other columns, and refuse an unknown one unless there is already a `reason`."""
-    known = track_seconds(tracks, *columns).withColumn("track_known", F.lit(True))
-    refusal = F.coalesce(reason, F.when(F.isnull("track_known"), UNKNOWN_TRACK))
-    return join_tracks(rows, known, "left").withColumn(reason, refusal).drop("track_known")
+def _known(tracks: DataFrame, *columns: str) -> DataFrame:
+    return track_seconds(tracks, *columns).withColumn("track_known", F.lit(True))

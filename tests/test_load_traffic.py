@@ -1,18 +1,18 @@
 """How much the loads and rewrites of a warehouse shuffle and write. All rows are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from soundmart.defaults import AS_OF
-from soundmart.operators.loading import screened
+from soundmart.operators.loading import load_checked, screened
 from soundmart.plans.erasure import erase_users
 from soundmart.plans.increments import load_play_batch
 from soundmart.plans.late_payments import merge_late_payments
 from soundmart.plans.play_fact import PLAY_QUARANTINE, unstored_plays
 from soundmart.plans.refresh import Warehouse
-from soundmart.tables import DIM_TIME, DIM_TRACK, FACT_PLAYS, PAYMENTS, PLAYS, USERS
+from soundmart.tables import DIM_TIME, DIM_TRACK, DIM_USER_HISTORY, FACT_PLAYS, PAYMENTS, PLAYS, USERS
 from tests.support.compare import bag
 from tests.support.tables import store_with
 from tests.support.work import recorded
@@ -88,3 +88,73 @@ def test_erasing_a_few_users_shuffles_no_play(spark, tmp_path, warehouse):
     plays = output.star.read(FACT_PLAYS).select("playid", "userid", "playmonth")
     assert bag(plays) == bag((key, key % 100 or None, DAY) for key in range(ROWS))
     assert work.rows_shuffled < ROWS / 100
+
+
+@pytest.fixture
+def joined_star(spark, configure, tmp_path):
+    """A star of 50 one-minute tracks and 100 users with one version each, neither of which is broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    star = store_with(spark, tmp_path, {DIM_TRACK: [(key, None, None, "00:01:00", None) for key in range(50)]})
+    versions = [(key, None, None, DAY, None, None) for key in range(100)]
+    star.append(DIM_USER_HISTORY, DIM_USER_HISTORY.of(spark, versions))
+    return star
+
+
+def numbered_plays(spark, count, playid="id", day="0"):
+    values = ("playid % 100 AS userid", "playid % 50 AS trackid", f"DATE '{DAY}' + int({day}) AS playdate")
+    return PLAYS.padded(spark.range(count).selectExpr(f"{playid} AS playid", *values, "2 AS playcount"))
+
+
+def test_a_load_shuffles_plays_only_to_their_tracks_and_users(spark, joined_star):
+    with recorded(spark) as work:
+        assert load_play_batch(joined_star, numbered_plays(spark, ROWS + 500, f"id % {ROWS}")) == {"inserted": ROWS}
+    assert bag(joined_star.read(FACT_PLAYS)) == bag((n, n % 100, DAY, n % 50, 1, 2, 120, DAY) for n in range(ROWS))
+    assert work.rows_shuffled // ROWS == 2
+
+
+def test_a_later_load_shuffles_only_the_ids_of_stored_plays(spark, configure, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "3k"})
+    warehouse.star.append(DIM_TRACK, DIM_TRACK.padded(spark.range(50).toDF("trackid")))
+    with recorded(spark) as work:
+        outcomes = load_play_batch(warehouse.star, numbered_plays(spark, ROWS + 500, f"id % {ROWS + 100}"))
+    assert outcomes == {"already_stored": ROWS, "inserted": 100}
+    assert work.rows_shuffled // ROWS == 1
+
+
+def test_stored_plays_are_told_from_their_neighbours_among_any_ids(spark):
+    ids = [-(2**63), 1 - 2**63, -65, -64, -1, 0, 1, 63, 64, 127, 2**62, 2**62 + 1, 2**63 - 2, 2**63 - 1]
+    plays = PLAYS.padded(spark.createDataFrame([(key,) for key in [*ids, None] * 2], "playid bigint"))
+    for stored, others in ((ids[::2], ids[1::2]), (ids[1::2], ids[::2])):
+        with unstored_plays(plays, spark.createDataFrame([(key,) for key in stored], "playid bigint")) as new:
+            assert (new.delivered, new.already_stored, new.distinct) == (30, 7, 8)
+            assert {row.playid for row in new.rows.collect()} == {*others, None}
+
+
+def test_deliveries_of_one_id_that_name_different_tracks_are_stored_once(spark, joined_star):
+    rows = [(1, 7, 3, None, 2, None), (1, None, 4, DAY, 2, None), (1, 7, None, DAY, None, None)]
+    assert load_play_batch(joined_star, PLAYS.of(spark, rows)) == {"inserted": 1}
+    assert joined_star.read(FACT_PLAYS).collect() == [(1, 7, DAY, 4, 1, 2, 120, DAY)]
+
+
+def test_masses_of_copies_are_merged_before_any_shuffle(spark, joined_star):
+    with recorded(spark) as work:
+        assert load_play_batch(joined_star, numbered_plays(spark, ROWS, "least(id, 9)")) == {"inserted": 10}
+    assert work.rows_shuffled < ROWS / 10
+
+
+def test_plays_of_many_months_get_one_file_a_month(spark, configure, monkeypatch, joined_star):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("soundmart.plans.play_fact.MAX_MONTHS_PER_TASK", 2)
+    load_play_batch(joined_star, numbered_plays(spark, 300, day="id % 3 * 31"))
+    assert len(joined_star.read(FACT_PLAYS).inputFiles()) == 3
+
+
+def test_user_versions_meet_the_stored_ones_without_another_shuffle(spark, joined_star):
+    versions = spark.range(ROWS).selectExpr("id % 1000 AS userid", f"DATE '{DAY}' + int(id div 1000) AS startdate")
+    load_checked(joined_star, DIM_USER_HISTORY, DIM_USER_HISTORY.padded(versions.where("userid > 0")))
+    with recorded(spark) as work:
+        outcomes = load_checked(joined_star, DIM_USER_HISTORY, DIM_USER_HISTORY.padded(versions.repartition("userid")))
+    assert outcomes == {"already_stored": ROWS - 19, "inserted": 19}
+    keys = joined_star.read(DIM_USER_HISTORY).select("userid", "startdate")
+    assert bag(keys) == bag((key % 1000, DAY + timedelta(key // 1000)) for key in range(ROWS))
+    assert work.rows_shuffled // ROWS == 1
