@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from soundmart.functions.aggregates import maxima, sum_or_zero
 from soundmart.functions.dates import month_start
 from soundmart.functions.durations import listening_time
-from soundmart.operators.joins import lookup
+from soundmart.operators.joins import lookup, without_nulls
 from soundmart.operators.loading import ALREADY_STORED, INSERTED, NULL_KEY, ORPHAN, ScreenedBatch, refusals, set_aside
 from soundmart.operators.sizing import tasks_for
 from soundmart.operators.skew import ROWS_PER_SALT, HotKeys, is_broadcast
@@ -37,6 +37,9 @@ _OUTCOMES = (UNDATED, NULL_KEY, ORPHAN, UNKNOWN_TRACK, INSERTED)
 # A task that writes plays of more months than this would leave files too small to be worth the saved shuffle.
 MAX_MONTHS_PER_TASK = 64
 
+# A task that writes the fact divides its rows among monthly files, so it gets this many times the usual number.
+_SHARES_PER_WRITER = 4
+
 
 @dataclass(frozen=True)
 class NewPlays:
@@ -92,7 +95,8 @@ def append_to_play_fact(target: Target, plays: NewPlays, ignoring: Collection[st
         return outcomes
     # The calendar has at most one row for each day there is.
     days = F.broadcast(target.read(DIM_TIME).select("date", "dateid"))
-    hot, writes = hot_users_and_tracks(plays.rows), {}
+    writers = tasks_for(target.spark, plays.distinct / _SHARES_PER_WRITER)
+    hot, writes = hot_users_and_tracks(plays.rows, writers), {}
     with _judged(plays, target.read(DIM_TRACK), days, hot) as (batch, months):
         outcomes += Counter({name: count for name, count in batch.outcomes.items() if name not in ignoring})
         if outcomes[INSERTED]:
@@ -130,8 +134,8 @@ def _compared_ids(plays: DataFrame, stored: DataFrame) -> DataFrame:
     dates = (F.min("playdate").alias("first"), F.max("playdate").alias("last"))
     offered = plays.groupBy(block).agg(bits.alias("offered"), F.count("*").alias("deliveries"), *dates)
     # The fact's files are not in the order of their ids, so bare ids are less to shuffle than partial sets.
-    held = stored.select("playid").repartition(_id_block()).groupBy(block).agg(bits.alias("held"))
-    both = offered.join(held, "block", "left")
+    ids = without_nulls(stored.select("playid"), "playid").repartition(_id_block())
+    both = offered.join(ids.groupBy(block).agg(bits.alias("held")), "block", "left")
     return both.selectExpr("*", "offered & ~zeroifnull(held) AS new", "offered & zeroifnull(held) AS stored")
 
 

@@ -158,3 +158,18 @@ def test_user_versions_meet_the_stored_ones_without_another_shuffle(spark, joine
     keys = joined_star.read(DIM_USER_HISTORY).select("userid", "startdate")
     assert bag(keys) == bag((key % 1000, DAY + timedelta(key // 1000)) for key in range(ROWS))
     assert work.rows_shuffled // ROWS == 1
+
+
+def test_more_plays_are_tied_to_their_users_and_written_by_more_tasks(spark, configure, monkeypatch, joined_star):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("soundmart.operators.sizing.ROWS_PER_TASK", 200)
+    with recorded(spark) as work:
+        assert load_play_batch(joined_star, numbered_plays(spark, ROWS)) == {"inserted": ROWS}
+    assert bag(joined_star.read(FACT_PLAYS)) == bag((n, n % 100, DAY, n % 50, 1, 2, 120, DAY) for n in range(ROWS))
+    assert work.largest_share(ROWS) < 0.2
+
+
+def test_a_play_without_an_id_never_counts_as_stored(spark):
+    ids = spark.createDataFrame([(None,), (0,)], "playid bigint")
+    with unstored_plays(PLAYS.padded(ids), ids) as new:
+        assert (new.already_stored, [row.playid for row in new.rows.collect()]) == (1, [None])
